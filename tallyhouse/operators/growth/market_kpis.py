@@ -1,0 +1,190 @@
+"""The marketplace's figures by month, segment, channel and cohort, from its prepared tables."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import or_zero, total
+from tallyhouse.functions.dates import calendar_months_between, month_start
+from tallyhouse.functions.money import amount_per, from_cents, to_cents
+from tallyhouse.functions.ratios import ratio
+from tallyhouse.operators.core.frames import add_up, by_segment, constant_rows, stack, with_overall
+from tallyhouse.operators.experiments.funnels import funnel, stage_position
+from tallyhouse.operators.growth.activity import audience, user_months
+from tallyhouse.operators.growth.market_tables import USER_FIELDS, product_events, with_products
+
+PURCHASE_STEPS = ("page_view", "product_view", "add_to_cart", "checkout_start", "checkout_complete")
+
+
+def order_measures() -> list[Column]:
+    return [F.count("*").alias("orders"), F.sum("cents").alias("cents")]
+
+
+def with_order_totals(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every user with their `orders` and `cents`. Orders of unknown users drop out."""
+    totals = orders.groupBy("user_id").agg(*order_measures())
+    return users.join(totals, "user_id", "left").fillna(0, ["orders", "cents"])
+
+
+def _buyer_measures() -> list[Column]:
+    """Aggregates over one row of order totals per user."""
+    return [
+        F.count_if(F.col("user_id").isNotNull() & (F.col("orders") > 0)).alias("buyers"),
+        F.sum("orders").alias("orders"),
+        F.sum("cents").alias("cents"),
+    ]
+
+
+def _monetisation(users: str) -> list[Column]:
+    return [
+        from_cents("cents").alias("revenue"),
+        ratio("buyers", users).alias("conversion"),
+        amount_per("cents", "orders").alias("aov"),
+        amount_per("cents", users).alias("arpu"),
+        amount_per("cents", "buyers").alias("arppu"),
+    ]
+
+
+def _registered(users: DataFrame) -> DataFrame:
+    dated = users.where(F.col("registered").isNotNull())
+    return dated.withColumn("cohort_month", month_start("registered"))
+
+
+def _spend(costs: DataFrame, *by: str) -> DataFrame:
+    months = costs.groupBy(month_start("cost_month").alias("cohort_month"), *by)
+    return months.agg(total(to_cents("spend")).alias("spend_cents"))
+
+
+def monthly_kpis(events: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Audience, registrations and monetisation of each month with an event or an order."""
+    month = "activity_month"
+    activity = events.select("user_id", "event_ts").union(orders.select("user_id", "order_ts"))
+    per_buyer = orders.groupBy(month_start("order_ts").alias(month), "user_id")
+    registrations = users.groupBy(month_start("registered").alias(month))
+    parts = [
+        audience(user_months(activity, "event_ts")),
+        registrations.agg(F.count("*").alias("new_users")),
+        per_buyer.agg(*order_measures()).groupBy(month).agg(*_buyer_measures()),
+    ]
+    months = add_up(parts, [month]).where(F.col("mau").isNotNull())
+    return months.fillna(0, ["new_users", "orders", "buyers", "cents"]).select(
+        F.col(month).alias("report_month"),
+        "mau",
+        "avg_dau",
+        "stickiness",
+        "new_users",
+        "orders",
+        "buyers",
+        *_monetisation("mau"),
+    )
+
+
+def segment_kpis(users: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Monetisation of everybody, of each user segment, and of each category against all users."""
+    dimensions = {"all": F.lit("all")} | {name: name for name in USER_FIELDS}
+    segments = (
+        by_segment(with_order_totals(users, orders), dimensions, "user_id", "orders", "cents")
+        .groupBy("dimension", "segment")
+        .agg(F.count("*").alias("users"), *_buyer_measures())
+    )
+    categories = (
+        with_products(orders, products)
+        .where(F.col("category").isNotNull())
+        .groupBy("user_id", "category")
+        .agg(*order_measures())
+        .join(users, "user_id", "left_semi")
+        .groupBy(F.lit("category").alias("dimension"), F.col("category").alias("segment"))
+        .agg(*_buyer_measures())
+        .withColumn("users", users.agg(F.count("*")).scalar())
+    )
+    return stack([segments, categories]).select(
+        "dimension",
+        F.col("segment").alias("dimension_value"),
+        "users",
+        "buyers",
+        "orders",
+        *_monetisation("users"),
+    )
+
+
+def channel_mix(users: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each channel's share of a month's registrations and budget, and its revenue per unit spent."""
+    cell = ["cohort_month", "channel"]
+    acquired = with_order_totals(_registered(users), orders).groupBy(cell)
+    acquired = acquired.agg(F.count("*").alias("new_users"), F.sum("cents").alias("cents"))
+    mix = add_up([acquired, _spend(costs, "channel")], cell).dropna(subset=cell).fillna(0)
+    month = Window.partitionBy("cohort_month")
+    return mix.select(
+        *cell,
+        "new_users",
+        ratio("new_users", F.sum("new_users").over(month)).alias("user_share"),
+        from_cents("spend_cents").alias("spend"),
+        ratio("spend_cents", F.sum("spend_cents").over(month)).alias("budget_share"),
+        from_cents("cents").alias("revenue"),
+        ratio("cents", "spend_cents").alias("return_multiple"),
+    )
+
+
+def purchase_funnel(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct users at each purchase step, by channel and, under null, for all of them."""
+    position = stage_position("event_type", PURCHASE_STEPS).alias("stage_position")
+    steps = events.select("user_id", position).dropna().distinct()
+    reached = with_overall(steps.join(users.select("user_id", "channel"), "user_id", "left"), "channel")
+    overall = constant_rows(events.sparkSession, [{"channel": None}])
+    counted = funnel(stack([reached, overall]), PURCHASE_STEPS, ["channel"])
+    return counted.withColumnsRenamed({"stage_position": "step_position", "stage": "step"})
+
+
+def checkout_conversion(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Users who start and complete a checkout per month: by category and, under null, in all."""
+    kind = F.col("event_type")
+    steps = {"started": "checkout_start", "completed": "checkout_complete"}
+    checkouts = events.where(F.col("user_id").isNotNull() & kind.isin(*steps.values()))
+    months = (
+        with_overall(product_events(checkouts, products), "category")
+        .groupBy(month_start("event_ts").alias("report_month"), "category", "user_id")
+        .agg(*[F.bool_or(kind == step).alias(name) for name, step in steps.items()])
+        .groupBy("report_month", "category")
+        .agg(*[F.count_if(name).alias(name) for name in steps])
+        .withColumn("conversion", ratio("completed", "started"))
+    )
+    series = Window.partitionBy("category").orderBy("report_month")
+    adjacent = F.lag("report_month").over(series) == F.add_months("report_month", -1)
+    change = F.col("conversion") - F.lag("conversion").over(series)
+    return months.withColumn("change", F.when(adjacent, change))
+
+
+def cohort_payback(users: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
+    """Cumulative revenue and return of each registration month, for every month of its life."""
+    members = _registered(users).select("user_id", "cohort_month")
+    sizes = members.groupBy("cohort_month").agg(F.count("*").alias("users"))
+    cohorts = add_up([sizes, _spend(costs)], ["cohort_month"]).where(F.col("users").isNotNull())
+
+    def life_month(moment: Column | str) -> Column:
+        return F.greatest(calendar_months_between("cohort_month", moment), F.lit(0))
+
+    lives = cohorts.withColumn("latest", orders.agg(F.max("order_ts")).scalar()).select(
+        *cohorts.columns, F.explode(F.sequence(F.lit(0), life_month("latest"))).alias("life_month")
+    )
+    earned = (
+        orders.groupBy("user_id", month_start("order_ts").alias("order_month"))
+        .agg(F.sum("cents").alias("cents"))
+        .join(members, "user_id")
+        .select("cohort_month", life_month("order_month").alias("life_month"), "cents")
+    )
+    cohort = Window.partitionBy("cohort_month")
+    cum_cents, spend = F.col("cum_cents"), or_zero("spend_cents")
+    curve = (
+        add_up([lives, earned], ["cohort_month", "life_month"])
+        .withColumn("cum_cents", or_zero(F.sum("cents").over(cohort.orderBy("life_month"))))
+        .select(
+            "cohort_month",
+            "life_month",
+            "users",
+            amount_per(spend, "users").alias("cac"),
+            from_cents(cum_cents).alias("cum_revenue"),
+            amount_per(cum_cents, "users").alias("ltv"),
+            ratio(cum_cents - spend, spend).alias("roi"),
+        )
+    )
+    paid_back = F.when(F.col("roi") >= 0, F.col("life_month"))
+    return curve.withColumn("payback_month", F.min(paid_back).over(cohort))

@@ -1,0 +1,88 @@
+"""Significance tests on the marketplace: segments against each other, and the bonus experiment."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import total
+from tallyhouse.functions.dates import day_of
+from tallyhouse.operators.core.frames import by_segment
+from tallyhouse.operators.experiments.inference import (
+    ARMS,
+    CONTROL,
+    MOMENTS,
+    READOUT_COLUMNS,
+    TEST,
+    Metric,
+    compare_arms,
+    contributions,
+    metric_moments,
+)
+from tallyhouse.operators.growth.market_kpis import order_measures, with_order_totals
+from tallyhouse.operators.growth.market_tables import USER_FIELDS
+from tallyhouse.sources.workspace import store_unless_small
+
+
+def segment_tests(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Conversion and revenue per user of each segment, tested against the rest of its dimension.
+
+    The rest is the dimension's totals less the segment's own, so the users are read only once.
+    """
+    metrics = [
+        Metric("conversion", F.col("orders") > 0, is_rate=True),
+        Metric("arpu", "cents", is_rate=False),
+    ]
+    dimensions = {name: name for name in USER_FIELDS}
+    members = by_segment(with_order_totals(users, orders), dimensions, "orders", "cents")
+    own = (
+        contributions(members, metrics, "dimension", "segment")
+        .groupBy("dimension", "segment", "metric", "is_rate")
+        .agg(*[F.sum(name).alias(f"{TEST}_{name}") for name in MOMENTS])
+    )
+    own = store_unless_small(own, "segment-moments")
+    # Two rows per dimension.
+    whole = own.groupBy("dimension", "metric").agg(
+        *[F.sum(f"{TEST}_{name}").alias(name) for name in MOMENTS]
+    )
+    sides = own.join(F.broadcast(whole), ["dimension", "metric"]).withColumns(
+        {f"{CONTROL}_{name}": F.col(name) - F.col(f"{TEST}_{name}") for name in MOMENTS}
+    )
+    shown = {"{}": "test_value", "rest_{}": "control_value", "{}_p": "p_value"}
+    results = [
+        F.max(F.when(F.col("metric") == metric.name, F.col(source))).alias(name.format(metric.name))
+        for metric in metrics
+        for name, source in shown.items()
+    ]
+    return (
+        compare_arms(sides)
+        .groupBy("dimension", F.col("segment").alias("dimension_value"))
+        .agg(F.max("test_n").alias("users"), F.max("control_n").alias("rest_users"), *results)
+    )
+
+
+def bonus_experiment(users: DataFrame, orders: DataFrame, channel: str, days: int) -> DataFrame:
+    """Conversion, ARPU, ARPPU and order value of a channel's two arms in their first `days`.
+
+    Orders of one user are not independent of each other, so the order value is not tested.
+    """
+    observed_until = day_of(orders.agg(F.max("order_ts")).scalar())
+    enrolled = users.where(
+        F.col("bonus_group").isin(*ARMS)
+        & (F.col("channel") == channel)
+        & (F.date_add("registered", days) <= observed_until)
+    ).select("user_id", "bonus_group", "registered")
+    order_days = orders.groupBy("user_id", day_of("order_ts").alias("day")).agg(*order_measures())
+    in_window = F.datediff("day", "registered").between(0, days - 1)
+    units = (
+        enrolled.join(order_days, "user_id", "left")
+        .groupBy("user_id", "bonus_group")
+        .agg(*[total(name, where=in_window).alias(name) for name in ("orders", "cents")])
+    )
+    bought = F.col("orders") > 0
+    metrics = [
+        Metric("conversion", bought, is_rate=True),
+        Metric("arpu", "cents", is_rate=False),
+        Metric("arppu", "cents", is_rate=False, among=bought),
+        Metric("aov", "cents", is_rate=False, per="orders"),
+    ]
+    compared = compare_arms(metric_moments(units, metrics, arm="bonus_group"))
+    return compared.select("metric", *READOUT_COLUMNS, "relative_lift", "p_value")
