@@ -1,6 +1,7 @@
 """The queries' results stated in plain DuckDB SQL over the input tables, for cross-checking.
 
 A file may build on others by naming them in a first line such as `-- uses: clean_sales`.
+Writing `readout_samples as samples` there offers a file under the name that a later one expects.
 """
 
 from collections.abc import Iterable
@@ -20,13 +21,13 @@ def statement(name: str, files: dict[str, Path] | None = None) -> str:
     files = files or sql_files()
     bodies: dict[str, str] = {}
 
-    def include(part: str) -> None:
-        text = files[part].read_text(encoding="utf-8")
+    def include(use: str) -> None:
+        file, _, alias = use.strip().partition(" as ")
+        text = files[file].read_text(encoding="utf-8")
         if text.startswith(_USES):
             for used in text.splitlines()[0].removeprefix(_USES).split(","):
-                if used.strip() not in bodies:
-                    include(used.strip())
-        bodies[part] = text
+                include(used)
+        bodies.setdefault(alias or file, text)
 
     include(name)
     parts = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in bodies.items())
