@@ -158,7 +158,8 @@ def abc_xyz_matrix(items: DataFrame, sales: DataFrame) -> DataFrame:
     flags = in_cells.groupBy(cell).agg(
         *[F.count_if(f"is_{name}").alias(f"{name}_items") for name in ("new", "stopped", "seasonal")]
     )
-    return add_up([sizes, *_cell_reach(items, sales), _cell_medians(in_cells), flags], cell)
+    matrix = add_up([sizes, *_cell_reach(items, sales), _cell_medians(in_cells), flags], cell)
+    return matrix.where(F.col("item_count").isNotNull())
 
 
 def _cell_reach(items: DataFrame, sales: DataFrame) -> list[DataFrame]:
