@@ -1,6 +1,6 @@
-"""Statistics of short series held in an array column, such as an item's units per month.
+"""Variation and correlation of integer series, such as an item's units per month, from their sums.
 
-Thresholds are tested on integer sums: six equal months and six empty ones have a variation of
+Thresholds are tested in integer arithmetic: six equal months and six empty ones have a variation of
 exactly 1, and floating point would put such items on either side of the boundary.
 """
 
@@ -11,14 +11,13 @@ from tallyhouse.functions.columns import ColumnLike, as_column, or_false
 from tallyhouse.functions.ratios import as_fraction, wide
 
 
-def _exact_sum(values: ColumnLike) -> Column:
-    return F.aggregate(values, wide(F.lit(0)), lambda so_far, value: so_far + value)
+def scatter(length: Column | int, products: ColumnLike, first: ColumnLike, second: ColumnLike) -> Column:
+    """The population covariance of two series times their length squared, which is an integer.
 
-
-def scatter(first: ColumnLike, second: ColumnLike) -> Column:
-    """The population covariance of two integer series times their length squared: an integer."""
-    products = F.zip_with(first, second, lambda x, y: wide(x) * y)
-    return F.size(first) * _exact_sum(products) - _exact_sum(first) * _exact_sum(second)
+    It takes the sum of their products and the sum of each. Zeros add nothing to these, so the months
+    without sales need no rows.
+    """
+    return wide(products) * length - wide(first) * as_column(second)
 
 
 def variation(own_scatter: ColumnLike, series_total: ColumnLike) -> Column:
@@ -47,8 +46,8 @@ def correlation_at_least(joint: str, first: str, second: str, bound: float) -> C
     return or_false((F.col(joint) > 0) & reaches)
 
 
-def real_variation(values: ColumnLike) -> Column:
-    """Population standard deviation over the mean, for a series of real numbers."""
+def array_variation(values: ColumnLike) -> Column:
+    """Population standard deviation over the mean, for a short array of real numbers."""
     count = F.size(values)
     mean = F.try_divide(F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x), count)
     squares = F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + F.pow(x - mean, 2))

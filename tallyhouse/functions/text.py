@@ -1,37 +1,14 @@
-"""Text clean-up and strict JSON access."""
-
-from collections.abc import Sequence
+"""Text clean-up."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tallyhouse.functions.columns import ColumnLike
 
 # The look-behind keeps the search linear in texts with long runs of inner white space.
 _EDGE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_text"
-
 
 def strip(text: ColumnLike) -> Column:
     """Remove white space of every kind from both ends; `trim` would leave tabs and line breaks."""
     return F.regexp_replace(text, _EDGE_SPACE, "")
-
-
-def json_members(text: ColumnLike, members: Sequence[str]) -> Column:
-    """Top-level members as a struct of strings, or null unless the whole text is a JSON object.
-
-    `from_json` stops at the first closing brace and ignores what follows. The text is therefore
-    parsed as the first element of a list, and counts only if a marker object comes right after it.
-    """
-    fields = StructType([StructField(name, StringType()) for name in (*members, _END_MARK)])
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
-    parsed = F.from_json(listed, ArrayType(fields), _STRICT_JSON)
-
-    def first_if_marked(elements: Column) -> Column:
-        return F.when(F.get(elements, 1)[_END_MARK].isNotNull(), F.get(elements, 0))
-
-    # Binding the list to a lambda variable makes Spark parse each text once.
-    return F.transform(F.array(parsed), first_if_marked)[0]

@@ -5,24 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.workspace import is_small, store
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.workspace import is_small, store, store_unless_small
 
 # Share of the facts counted to find heavy keys. It steers the layout only; every row is joined.
 _PROBE_FRACTION = 0.02
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, probe: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join to a lookup that has at most one row per key.
 
     A lookup that is small, by estimate or once written, is broadcast. Otherwise both sides are
     shuffled, and the facts of each heavy key are salted over as many tasks as their share calls for.
+    Heavy keys are looked for in the facts, or in `probe` if that has the same keys and is cheaper to read.
     """
-    if not is_small(lookup):
-        lookup = store(lookup, "lookup")
+    lookup = store_unless_small(lookup, "lookup")
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    heavy = store(_heavy_keys(facts, on), "heavy-keys")
+    heavy = store(_heavy_keys(facts if probe is None else probe, on), "heavy-keys")
+    if heavy.isEmpty():
+        return facts.join(lookup, list(on), how)
+
     ways = F.coalesce("_ways", F.lit(1))
     # Salting by input partition also spreads rows that are equal in every column.
     salted = _with_ways(facts, heavy, on).withColumn("_salt", F.spark_partition_id() % ways)
@@ -36,9 +42,9 @@ def _heavy_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
 
     There are at most four such keys per shuffle partition, which makes the result safe to broadcast.
     """
-    quarters = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = facts.select(F.xxhash64(*on).alias("_key")).sample(_PROBE_FRACTION, seed=0)
-    counts = probe.groupBy("_key").count()
+    quarters = 4 * shuffle_partitions(facts.sparkSession)
+    keys = facts.select(F.xxhash64(*on).alias("_key"))
+    counts = keys.sample(_PROBE_FRACTION, seed=0).groupBy("_key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     split = counts.select("_key", F.ceil(share * quarters).cast("int").alias("_ways"))
     return split.where(F.col("_ways") > 1)

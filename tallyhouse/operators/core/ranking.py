@@ -1,21 +1,29 @@
 """Ranks and running totals that never put a whole large group into one task."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, or_zero
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.workspace import is_small, store, store_unless_small
 
 SLICE = "_slice"
 
 
-class Slices(NamedTuple):
+@dataclass(frozen=True)
+class Slices:
     rows: DataFrame
     is_split: bool
 
+    def one_per_task(self) -> DataFrame:
+        """The rows laid out for windows over `SLICE`. Hashing would pile some slices on one task."""
+        if not self.is_split:
+            return self.rows
+        return self.rows.repartitionById(shuffle_partitions(self.rows.sparkSession), SLICE)
+
 
 def sorted_slices(rows: DataFrame, order: Sequence[ColumnLike]) -> Slices:
     """Cut the sort order into consecutive slices of similar size, numbered in column `SLICE`.
@@ -45,7 +53,6 @@ def accumulate(
     outputs = {"_one": ("position", "group_size")}
     outputs |= {name: (f"{name}_running", f"{name}_total") for name in amounts}
     slices = sorted_slices(rows, [*by, *order])
-    counted = slices.rows.withColumn("_one", F.lit(1))
 
     whole_slice = Window.partitionBy(*by, SLICE)
     so_far = whole_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -53,14 +60,15 @@ def accumulate(
     for amount, (running, overall) in outputs.items():
         sums[running] = F.sum(amount).over(so_far)
         sums[overall] = F.sum(amount).over(whole_slice)
-    summed = counted.withColumns(sums)
+    summed = slices.one_per_task().withColumn("_one", F.lit(1)).withColumns(sums)
 
     if slices.is_split:
-        group = F.struct(*by, SLICE).alias("_part")
-        other_slices = _sums_in_other_slices(counted, by, outputs).select(group, "_carry")
-        summed = summed.select("*", group).join(F.broadcast(other_slices), "_part", "left")
-        summed = summed.withColumns(
-            {name: F.col(name) + or_zero(f"_carry.{name}") for name in sums}
+        part = F.struct(*by, SLICE).alias("_part")
+        carries = _sums_in_other_slices(slices.rows.withColumn("_one", F.lit(1)), by, outputs)
+        summed = (
+            summed.select("*", part)
+            .join(F.broadcast(carries.select(part, "_carry")), "_part", "left")
+            .withColumns({name: F.col(name) + or_zero(f"_carry.{name}") for name in sums})
         )
     return summed.select(*rows.columns, *sums)
 

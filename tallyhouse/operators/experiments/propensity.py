@@ -2,23 +2,21 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import one_row_each
 from tallyhouse.functions.ratios import ratio
 from tallyhouse.operators.experiments.events import is_event
 from tallyhouse.sources.workspace import store
 
 FEATURES = ["ab_group", "risk_level", "platform", "country_code"]
 
-_HASH_BUCKETS = 1 << 12
+_HASH_BUCKETS = 1 << 9
 
-# Effects on the log-odds are expected to be about this large; smaller values shrink them harder.
-_PRIOR_SCALE = 0.4
+# Every effect is shrunk as if this many more users had shown none.
+_PRIOR_USERS = 30
 
 # Each user also counts this much for the opposite label, which keeps probabilities off 0 and 1.
 _LABEL_SMOOTHING = 0.001
@@ -52,21 +50,20 @@ def score_investors(users: DataFrame) -> DataFrame:
     """
     positives, size = F.count_if("label"), F.count("*")
     smoothed = positives + _LABEL_SMOOTHING * (size - 2 * positives)
-    weighted = [{"label": 1.0, "weight": smoothed}, {"label": 0.0, "weight": size - smoothed}]
-    training = users.where(F.col("split") == "train")
-    cells = store(training.groupBy(FEATURES).agg(one_row_each(weighted)), "training-cells")
+    training = users.where(F.col("split") == "train").groupBy(FEATURES)
+    cells = store(training.agg((smoothed / size).alias("label"), size.alias("weight")), "training-cells")
     training_users = cells.agg(F.sum("weight")).first()[0]
     if not training_users:
         return users.withColumn("probability", F.lit(0.5))
 
-    learner = LogisticRegression(
+    learner = GeneralizedLinearRegression(
+        family="binomial",
         weightCol="weight",
-        regParam=1 / (_PRIOR_SCALE**2 * training_users),
-        standardization=False,
-        probabilityCol="probabilities",
+        regParam=_PRIOR_USERS / training_users,
+        predictionCol="probability",
     )
     scored = learner.fit(_with_features(cells)).transform(_with_features(users))
-    return scored.select(*users.columns, vector_to_array("probabilities")[1].alias("probability"))
+    return scored.select(*users.columns, "probability")
 
 
 def holdout_log_loss(scored: DataFrame) -> DataFrame:

@@ -62,11 +62,20 @@ def arm_figures(users: DataFrame) -> DataFrame:
     )
 
 
+def _compare_overall(users: DataFrame) -> DataFrame:
+    metrics = [_ARPU, Metric("arppu", "cents", is_rate=False, among=is_payer()), *_CONVERSIONS]
+    return compare_arms(metric_moments(once_per_arm(users), metrics))
+
+
 def overall_readout(users: DataFrame) -> DataFrame:
     """Two deposit means and two conversions over all observed time, from `user_outcomes`."""
-    metrics = [_ARPU, Metric("arppu", "cents", is_rate=False, among=is_payer()), *_CONVERSIONS]
-    compared = compare_arms(metric_moments(once_per_arm(users), metrics))
-    return compared.select("metric", *READOUT_COLUMNS, "relative_lift", "statistic", "p_value")
+    return _compare_overall(users).select("metric", *READOUT_COLUMNS, "relative_lift", "statistic", "p_value")
+
+
+def overall_intervals(users: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """The differences of `overall_readout` with their intervals."""
+    bounded = with_interval(_compare_overall(users), confidence)
+    return bounded.select("metric", "difference", "ci_low", "ci_high")
 
 
 def window_outcomes(events: DataFrame, days: int) -> DataFrame:

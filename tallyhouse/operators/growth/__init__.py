@@ -1 +1 @@
-"""Audience, attribution and unit economics of a subscription app and of a marketplace."""
+"""A subscription app's visits, payments and ad spend: attribution, activity and unit economics."""

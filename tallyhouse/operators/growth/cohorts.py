@@ -112,13 +112,14 @@ def acquisition_by_channel(users: DataFrame) -> DataFrame:
 
 
 def monthly_unit_economics(
-    users: DataFrame, orders: DataFrame, costs: DataFrame, settings: CohortSettings
+    users: DataFrame, orders: DataFrame, costs: DataFrame, settings: CohortSettings, by_channel: bool = False
 ) -> DataFrame:
     """Mature monthly cohorts, priced by the mean acquisition cost of their users."""
+    cohort = ["cohort_month", "channel"] if by_channel else ["cohort_month"]
     days = stack([priced_day_cohorts(users, costs), cohort_revenue(users, orders, settings)])
-    months = with_return(roll_up(days.where(settings.is_mature()), ["cohort_month"]), mean_cac())
+    months = with_return(roll_up(days.where(settings.is_mature()), cohort), mean_cac())
     multiple = ratio("ltv", "cac").alias("ltv_to_cac")
-    return months.select("cohort_month", "users", "cac", "revenue", "ltv", "roi", multiple)
+    return months.select(*cohort, "users", "cac", "revenue", "ltv", "roi", multiple)
 
 
 def weekly_channel_roi(

@@ -20,6 +20,9 @@ _HASH_BUCKETS = 1 << 9
 # Every effect is shrunk as if this many more users had shown none.
 _PRIOR_USERS = 5
 
+# In training, no user's later revenue counts for more than this many times that of a typical payer.
+_LARGEST_INFLUENCE = 100
+
 
 def first_weeks(
     visits: DataFrame, orders: DataFrame, holdout_from: date, young_from: date
@@ -71,10 +74,12 @@ def _with_features(users: DataFrame) -> DataFrame:
 def forecast_revenue(users: DataFrame) -> DataFrame:
     """`predicted_28`: the first week's revenue plus a ridge regression's estimate of the rest.
 
-    The model is fitted to the training users by the normal equations, in a single pass.
+    The model is fitted to the training users by the normal equations, in a single pass. Its targets are
+    winsorised, or one robot's payments would inflate the forecast for everybody like it.
     """
     training = users.where(F.col("split") == "train")
-    training_users = training.count()
+    later = F.col("revenue_28") - F.col("revenue_7")
+    training_users, typical = training.agg(F.count("*"), F.exp(F.avg(F.ln(F.abs(later))))).first()
     if training_users:
         learner = LinearRegression(
             labelCol="later_revenue",
@@ -82,7 +87,8 @@ def forecast_revenue(users: DataFrame) -> DataFrame:
             regParam=_PRIOR_USERS / training_users,
             standardization=False,
         )
-        labelled = training.withColumn("later_revenue", F.col("revenue_28") - F.col("revenue_7"))
+        limit = F.lit(round(_LARGEST_INFLUENCE * (typical or 0.0), 2))
+        labelled = training.withColumn("later_revenue", F.greatest(-limit, F.least(later, limit)))
         scored = learner.fit(_with_features(labelled)).transform(_with_features(users))
     else:
         scored = users.withColumn("prediction", F.lit(0.0))

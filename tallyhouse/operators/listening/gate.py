@@ -1,12 +1,12 @@
 """The quality gate: what must hold for a date of a mart before it is published."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.core.frames import add_up
+from tallyhouse.operators.core.frames import add_up, stack
 from tallyhouse.operators.listening.marts import MEASURES, Mart
 from tallyhouse.sources.dated_table import BUSINESS_DATE, date_rows
 
@@ -38,6 +38,11 @@ def count_violations(mart: Mart, rows: DataFrame, dates: Collection[date]) -> Da
     )
 
 
+def inspect_marts(marts: Mapping[Mart, DataFrame], dates: Collection[date]) -> DataFrame:
+    """`count_violations` for every mart."""
+    return stack(count_violations(mart, rows, dates) for mart, rows in marts.items())
+
+
 def list_problems(counts: DataFrame) -> DataFrame:
     """One row per mart, date and problem found; sound dates give none."""
     found = F.explode("violations").alias("problem", "violations")
@@ -50,3 +55,8 @@ def verdicts(counts: DataFrame) -> DataFrame:
         F.sum("row_count").alias("row_count"),
         F.bool_and(F.array_max(F.map_values("violations")) == 0).alias("passed"),
     )
+
+
+def passing_dates(counts: DataFrame) -> set[date]:
+    """The dates that may be published. This fetches one row per date."""
+    return {row[BUSINESS_DATE] for row in verdicts(counts).where("passed").collect()}

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.listening.sessions import TITLE_ID, TITLE_NAME, unique_sessions, unique_titles
 from tallyhouse.sources.dated_table import BUSINESS_DATE
 from tallyhouse.sources.schemas import Schema
+from tallyhouse.sources.workspace import store
 
 MEASURES = ("total_minutes", "sessions", "unique_users")
 
@@ -28,12 +30,22 @@ class Mart:
         """As published: BI tools get flags as 0 and 1."""
         return {name: "tinyint" if kind == "boolean" else kind for name, kind in self.schema.items()}
 
-    def build(self, sessions: DataFrame) -> DataFrame:
-        return sessions.groupBy(BUSINESS_DATE, *self.dimensions).agg(
+    def build(self, log: DataFrame, catalog: DataFrame) -> DataFrame:
+        """This mart alone, for all dates of the log."""
+        titles = unique_titles(catalog)
+        return self.aggregate(unique_sessions(log, titles.drop(TITLE_NAME)), titles)
+
+    def aggregate(self, sessions: DataFrame, titles: DataFrame) -> DataFrame:
+        """Title names can be long, so they join the totals rather than travel with every session."""
+        groups = [name for name in self.dimensions if name != TITLE_NAME]
+        totals = sessions.groupBy(BUSINESS_DATE, *groups).agg(
             F.sum("minutes").alias("total_minutes"),
             F.count("*").alias("sessions"),
             F.count_distinct("puid").alias("unique_users"),
         )
+        if TITLE_NAME in self.dimensions:
+            totals = totals.join(titles.select(TITLE_ID, TITLE_NAME), TITLE_ID)
+        return totals.select(*self.schema)
 
 
 CONTENT_TYPE_MART = Mart(
@@ -61,3 +73,10 @@ TITLE_MART = Mart(
 )
 
 MARTS = (CONTENT_TYPE_MART, GEO_MART, TITLE_MART)
+
+
+def build_marts(log: DataFrame, catalog: DataFrame) -> dict[Mart, DataFrame]:
+    """All three marts, from sessions that are cleaned and stored once."""
+    titles = unique_titles(catalog)
+    sessions = store(unique_sessions(log, titles.drop(TITLE_NAME)).drop("audition_id"), "sessions")
+    return {mart: mart.aggregate(sessions, titles) for mart in MARTS}

@@ -9,9 +9,8 @@ from tallyhouse.operators.core.ranking import first_per_group
 from tallyhouse.sources.dated_table import BUSINESS_DATE
 
 DATE_TEXT = "msk_business_dt_str"
-TITLE_ID = "main_content_id"
+TITLE_ID, TITLE_NAME, TITLE_TYPE = "main_content_id", "main_content_name", "main_content_type"
 
-_TITLE_FIELDS = ["main_content_name", "main_content_type"]
 _PLACE = ["usage_country_name", "usage_geo_id_name"]
 _AUDIENCE = ["adult_content_flg", "kids_content_flg"]
 _SATURDAY = 5
@@ -37,30 +36,23 @@ def session_features(log: DataFrame) -> DataFrame:
     )
 
 
-def enrich_sessions(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per date and session id with its title; sessions of unknown titles drop out.
+def unique_titles(catalog: DataFrame) -> DataFrame:
+    """One row per title id, so that a join multiplies nothing. The smallest name and type win."""
+    order = [F.asc_nulls_last(name) for name in (TITLE_NAME, TITLE_TYPE)]
+    return first_per_group(catalog.select(TITLE_ID, TITLE_NAME, TITLE_TYPE), [TITLE_ID], order)
 
-    Of a session's versions the longest stays, and the other fields settle ties, so the result does not
-    depend on row order. The catalogue is first cut to one row per title, so the join multiplies nothing.
+
+def unique_sessions(log: DataFrame, titles: DataFrame) -> DataFrame:
+    """One row per date and session id, with the columns of `unique_titles` that were passed in.
+
+    Sessions of unknown titles drop out. Of a session's versions the longest stays, and the other fields
+    settle ties, so the result does not depend on row order.
     """
-    titles = first_per_group(
-        catalog.select(TITLE_ID, *_TITLE_FIELDS),
-        [TITLE_ID],
-        [F.asc_nulls_last(name) for name in _TITLE_FIELDS],
-    )
-    titled = lookup_join(session_features(log), titles, [TITLE_ID], "inner").select(
-        BUSINESS_DATE,
-        "audition_id",
-        "puid",
-        TITLE_ID,
-        *_TITLE_FIELDS,
-        *_PLACE,
-        *_AUDIENCE,
-        "is_weekend",
-        "minutes",
+    known = lookup_join(session_features(log), titles, [TITLE_ID], "inner").select(
+        BUSINESS_DATE, "audition_id", "puid", *titles.columns, *_PLACE, *_AUDIENCE, "is_weekend", "minutes"
     )
     ties = [F.asc_nulls_last(name) for name in (TITLE_ID, "puid", *_PLACE, *_AUDIENCE)]
-    return first_per_group(titled, ["audition_id", BUSINESS_DATE], [F.desc("minutes"), *ties])
+    return first_per_group(known, ["audition_id", BUSINESS_DATE], [F.desc("minutes"), *ties])
 
 
 def audience_minutes(log: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.ratios import ratio
 from tallyhouse.operators.core.frames import add_up, by_segment, constant_rows, stack, with_overall
 from tallyhouse.operators.experiments.funnels import funnel, stage_position
 from tallyhouse.operators.growth.activity import audience, user_months
-from tallyhouse.operators.growth.market_tables import USER_FIELDS, product_events, with_products
+from tallyhouse.operators.marketplace.tables import USER_FIELDS, product_events, with_products
 
 PURCHASE_STEPS = ("page_view", "product_view", "add_to_cart", "checkout_start", "checkout_complete")
 

@@ -17,8 +17,8 @@ from tallyhouse.operators.experiments.inference import (
     contributions,
     metric_moments,
 )
-from tallyhouse.operators.growth.market_kpis import order_measures, with_order_totals
-from tallyhouse.operators.growth.market_tables import USER_FIELDS
+from tallyhouse.operators.marketplace.kpis import order_measures, with_order_totals
+from tallyhouse.operators.marketplace.tables import USER_FIELDS
 from tallyhouse.sources.workspace import store_unless_small
 
 

@@ -1,30 +1,29 @@
 """Preparation of the marketplace's raw tables, whose fields hide in JSON and in mixed date formats."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.functions.dates import day_of, mixed_format_date
 from tallyhouse.functions.money import to_cents
-from tallyhouse.functions.text import json_members
 from tallyhouse.operators.core.joins import lookup_join
+from tallyhouse.operators.core.json_fields import unpack_json
 
 USER_FIELDS = ("channel", "device", "region", "segment")
 EVENT_FIELDS = ("page", "product_id")
 
 
-def _unpack(rows: DataFrame, column: str, members: tuple[str, ...]) -> DataFrame:
-    """Replace a JSON column by its members. Rows with broken JSON stay, with nulls."""
-    parsed = rows.withColumn(column, json_members(column, members))
-    return parsed.select("*", *[f"{column}.{member}" for member in members]).drop(column)
+def with_registration_date(users: DataFrame) -> DataFrame:
+    """Replace the date text by `registered`, which is null if the text is no real date."""
+    return users.withColumn("registered", mixed_format_date("registration_date")).drop("registration_date")
 
 
 def prepare_users(users: DataFrame) -> DataFrame:
-    dated = users.withColumn("registered", mixed_format_date("registration_date"))
-    return _unpack(dated.drop("registration_date"), "user_params", USER_FIELDS)
+    """Users with `registered` and the `USER_FIELDS`. Rows with broken JSON or dates stay, with nulls."""
+    return with_registration_date(unpack_json(users, "user_params", USER_FIELDS))
 
 
 def prepare_orders(orders: DataFrame) -> DataFrame:
+    """Orders with their amount in `cents`, a missing one being 0."""
     cents = or_zero(to_cents("total_price")).alias("cents")
     return orders.select("user_id", "product_id", "order_ts", cents)
 
@@ -35,14 +34,14 @@ def with_products(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_events(events: DataFrame, products: DataFrame) -> DataFrame:
-    return with_products(_unpack(events, "event_params", EVENT_FIELDS), products)
+    return with_products(unpack_json(events, "event_params", EVENT_FIELDS), products)
 
 
 def flatten_events(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Each event once, with the fields of its product and its prepared user where those are known."""
     profile = ["registered", *USER_FIELDS]
-    known = users.select("user_id", *profile)
-    joined = lookup_join(product_events(events, products), known, ["user_id"], "left")
+    described = product_events(events.distinct(), products)
+    joined = lookup_join(described, users.select("user_id", *profile), ["user_id"], "left", probe=events)
     return joined.select(
         "event_id",
         "user_id",
@@ -53,4 +52,4 @@ def flatten_events(events: DataFrame, users: DataFrame, products: DataFrame) ->
         "category",
         "list_price",
         *profile,
-    ).distinct()
+    )

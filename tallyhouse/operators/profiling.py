@@ -13,7 +13,7 @@ from tallyhouse.operators.core.frames import add_up, constant_rows, stack, stack
 from tallyhouse.operators.core.joins import lookup_join
 from tallyhouse.operators.core.quantiles import percentile_of_ranked, ranked_values
 from tallyhouse.operators.core.ranking import accumulate
-from tallyhouse.sources.workspace import store_unless_small
+from tallyhouse.sources.workspace import store
 
 SUMMARY_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99, "p999": 0.999}
 
@@ -159,33 +159,41 @@ def describe_numbers(
     )
 
 
-def money_histogram(rows: DataFrame, cents: ColumnLike, bins: int, output: str) -> DataFrame:
-    """Counts in equally wide bins, placed by integer arithmetic. Only the last holds its upper edge.
+def histogram(rows: DataFrame, value: ColumnLike, bins: int, output: str, margin: float = 0.5) -> DataFrame:
+    """Rows in equally wide bins, empty ones included. Only the last bin holds its upper edge.
 
-    If all amounts are equal, the range runs from half a unit below them to half a unit above.
+    Integers are placed exactly. If all values are equal, the range reaches `margin` to either side.
     """
-    amounts = rows.groupBy(as_column(cents).alias("cents")).agg(F.count("*").alias(output))
-    amounts = store_unless_small(amounts.where(F.col("cents").isNotNull()), "amounts")
-    least, most = F.min("cents"), F.max("cents")
-    margin = F.when(least == most, CENTS_PER_UNIT // 2).otherwise(0)
-    span = amounts.agg((least - margin).alias("low"), (most - least + 2 * margin).alias("width"))
-    span = span.where(F.col("low").isNotNull()).select(F.struct("low", "width").alias("span"))
+    counts = rows.groupBy(as_column(value).alias("value")).agg(F.count("*").alias(output))
+    counts = store(counts.dropna(), "histogram-values")
+    least, most = F.min("value"), F.max("value")
+    padding = F.when(least == most, margin).otherwise(0)
+    span = counts.agg((least - padding).alias("low"), (most - least + 2 * padding).alias("width"))
+    is_exact = dict(span.dtypes)["width"] in ("int", "bigint")
+    span = span.dropna().select(F.struct("low", "width").alias("span"))
 
     low, width, number = F.col("span.low"), F.col("span.width"), F.col("bin")
-    bins_below = F.call_function("div", (F.col("cents") - low) * bins, width)
-    placed = amounts.withColumn("span", span.scalar()).select(
+    scaled = (F.col("value") - low) * bins
+    bins_below = F.call_function("div", scaled, width) if is_exact else F.floor(scaled / width)
+    placed = counts.withColumn("span", span.scalar()).select(
         "span", F.least(bins_below + 1, F.lit(bins)).cast("int").alias("bin"), output
     )
     every_bin = span.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     complete = add_up([placed, every_bin], ["span", "bin"]).fillna(0)
     return complete.select(
         "bin",
-        from_cents(low + width * (number - 1) / bins).alias("lower_edge"),
-        from_cents(low + width * number / bins).alias("upper_edge"),
+        (low + width * (number - 1) / bins).alias("lower_edge"),
+        (low + width * number / bins).alias("upper_edge"),
         output,
     )
 
 
+def money_histogram(rows: DataFrame, cents: ColumnLike, bins: int, output: str) -> DataFrame:
+    """A `histogram` of amounts in cents, with its edges in units of money."""
+    counted = histogram(rows, cents, bins, output, margin=CENTS_PER_UNIT // 2)
+    return counted.withColumns({edge: from_cents(edge) for edge in ("lower_edge", "upper_edge")})
+
+
 def domain_overlap(first: DataFrame, second: DataFrame, column: str) -> DataFrame:
     """Each value of a column, null included, with its `first_rows` and `second_rows` in two tables."""
     counts = [

@@ -14,7 +14,9 @@ from tallyhouse.functions.ratios import as_fraction, ratio
 from tallyhouse.operators.core.components import connected_components
 from tallyhouse.operators.core.frames import add_up, stack
 from tallyhouse.operators.core.joins import lookup_join
+from tallyhouse.operators.retail.classes import classify_abc
 from tallyhouse.operators.retail.settings import ShopSettings
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.workspace import store
 
 TILE = 128
@@ -34,7 +36,6 @@ class Baskets:
         classed = lookup_join(lines, classes, ["stock_code"], "inner")
         bought = classed.groupBy("invoice", *classes.columns).agg(F.min("customer_id").alias("buyer"))
         self._tile = tile
-        self._order_count = sales.agg(F.count_distinct("invoice"))
         self._bought = store(bought, "baskets")
         self._c_rows = self._side("C", "c_item", "c_orders")
         self._a_rows = self._side("A", "a_item", "a_orders").drop("buyer")
@@ -44,8 +45,8 @@ class Baskets:
         return rows.withColumnsRenamed({"stock_code": item, "orders": orders})
 
     def pairs(self) -> DataFrame:
-        """Every C and A item that share an order, with buyers, confidence and lift."""
-        return self._describe(self._shared_orders(self._c_rows, self._wide_orders(self._c_rows)))
+        """Every C and A item that share an order, with their buyers and confidence."""
+        return _describe(self._shared_orders(self._c_rows, self._wide_orders(self._c_rows)))
 
     def stable_pairs(self, settings: ShopSettings) -> DataFrame:
         """The pairs with enough joint orders, confidence and buyers."""
@@ -55,7 +56,7 @@ class Baskets:
             shared = self._shared_orders(self._c_rows, None)
         else:
             shared = self._shared_orders_of_candidates(wide, needed)
-        pairs = self._describe(shared.where(F.col("a_orders") >= needed))
+        pairs = _describe(shared.where(F.col("a_orders") >= needed))
         return pairs.withColumn("buyers", F.col("customers") + F.col("anonymous_orders")).where(
             (F.col("joint_orders") >= needed) & (F.col("buyers") >= settings.min_joint_buyers)
         )
@@ -98,7 +99,7 @@ class Baskets:
             F.explode(F.sequence(F.lit(0), tiles(other) - 1)).alias(f"{other}_tile"),
         )
         # A stated count stops Spark from merging tiles, which are small going in and large coming out.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(rows.sparkSession)
         return placed.repartition(tasks, "invoice", "c_tile", "a_tile").hint("merge")
 
     def _shared_orders_of_candidates(self, wide: DataFrame, needed: Column) -> DataFrame:
@@ -129,15 +130,14 @@ class Baskets:
         extra = confirmed.select(*_PAIR, "buyer", F.lit(1).alias("shared"))
         return add_up([found, extra], [*_PAIR, "buyer"])
 
-    def _describe(self, shared: DataFrame) -> DataFrame:
-        pairs = shared.groupBy(_PAIR).agg(
-            F.sum("shared").alias("joint_orders"),
-            F.count("buyer").alias("customers"),
-            total("shared", where=F.col("buyer").isNull()).alias("anonymous_orders"),
-        )
-        confidence = ratio("joint_orders", "c_orders")
-        a_share = ratio("a_orders", self._order_count.scalar())
-        return pairs.withColumns({"confidence": confidence, "lift": ratio(confidence, a_share)})
+
+def _describe(shared: DataFrame) -> DataFrame:
+    pairs = shared.groupBy(_PAIR).agg(
+        F.sum("shared").alias("joint_orders"),
+        F.count("buyer").alias("customers"),
+        total("shared", where=F.col("buyer").isNull()).alias("anonymous_orders"),
+    )
+    return pairs.withColumn("confidence", ratio("joint_orders", "c_orders"))
 
 
 def _order_sizes(c_rows: DataFrame, a_rows: DataFrame) -> DataFrame:
@@ -155,14 +155,40 @@ def _joint_orders_needed(settings: ShopSettings) -> Column:
     return F.greatest(for_confidence, F.lit(settings.min_joint_orders))
 
 
+def basket_items(sales: DataFrame, settings: ShopSettings) -> DataFrame:
+    """Just what `Baskets` needs to know of each item: its ABC class and its distinct orders."""
+    items = sales.groupBy("period", "stock_code").agg(
+        F.sum("cents").alias("cents"), F.count_distinct("invoice").alias("orders")
+    )
+    return classify_abc(items, settings).select("stock_code", "abc", "orders", "cents")
+
+
 def stable_pairs(
-    sales: DataFrame, items: DataFrame, settings: ShopSettings, tile: int = TILE
+    sales: DataFrame, items: DataFrame, settings: ShopSettings, tile: int = TILE, among: Column | None = None
 ) -> DataFrame:
-    """Stable pairs among one period's sales. Items with too few orders to be in one are skipped."""
+    """Stable pairs in one period's sales: of every C item, or of those that meet `among`.
+
+    Items with too few orders to be in a pair are skipped, and so are the orders without a wanted item.
+    """
     frequent = items.where(F.col("orders") >= settings.min_joint_orders)
+    if among is not None:
+        frequent = frequent.where((F.col("abc") == "A") | among)
+        sales = _orders_holding(sales, frequent.where(F.col("abc") == "C"))
     return Baskets(sales, frequent, tile).stable_pairs(settings)
 
 
+def _orders_holding(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """All lines of the orders that hold any of the items."""
+    their_lines = lookup_join(sales, items.select("stock_code"), ["stock_code"], "left_semi")
+    return lookup_join(sales, their_lines.select("invoice").distinct(), ["invoice"], "left_semi")
+
+
+def with_lift(pairs: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add `lift`: how much likelier the A item is in the C item's orders than in any of the period."""
+    all_orders = sales.agg(F.count_distinct("invoice")).scalar()
+    return pairs.withColumn("lift", ratio("confidence", ratio("a_orders", all_orders)))
+
+
 def best_companions(stable: DataFrame) -> DataFrame:
     """Each C item's stable partner with the most joint orders, and so the highest confidence."""
     shown = ["a_item", "joint_orders", "buyers", "confidence", "lift"]

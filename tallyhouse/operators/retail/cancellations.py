@@ -9,7 +9,7 @@ One wholesaler's key may hold a large share of all lines, so the walk is cut int
 worked on separately. Only a summary of each slice, and its unpaired lines, meet those of the others.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_false, or_zero, total
@@ -66,7 +66,7 @@ def match_cancellations(matchable: DataFrame, keys_of: DataFrame | None = None)
     wanted = matchable.where(is_cancellation()) if keys_of is None else keys_of
     involved = with_keys_of(matchable, wanted).distinct()
     slices = sorted_slices(involved, [*MATCH_KEY, *LINE_ORDER])
-    walk = _walk_each_slice(slices.rows)
+    walk = _walk_each_slice(slices.one_per_task())
     if slices.is_split:
         walk = _continue_from_earlier_slices(walk)
     walk = walk.withColumn("level", F.col("height") + F.greatest("step", F.lit(0)))
@@ -84,7 +84,7 @@ def match_cancellations(matchable: DataFrame, keys_of: DataFrame | None = None)
     )
 
 
-def _same_level():
+def _same_level() -> WindowSpec:
     return Window.partitionBy(*MATCH_KEY, SLICE, "level").orderBy(*LINE_ORDER)
 
 

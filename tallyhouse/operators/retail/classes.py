@@ -1,39 +1,25 @@
-"""ABC classes by share of revenue and XYZ classes by steadiness of monthly demand."""
+"""ABC classes by share of revenue, and counts of the items that move between classes."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import series
-from tallyhouse.functions.columns import ColumnLike, first_match, total
+from tallyhouse.functions.columns import first_match
 from tallyhouse.functions.money import from_cents
 from tallyhouse.functions.ratios import ratio, share_at_most
 from tallyhouse.operators.core.frames import add_up, constant_rows
 from tallyhouse.operators.core.ranking import accumulate
-from tallyhouse.operators.retail.settings import ShopSettings
-from tallyhouse.sources.workspace import store_unless_small
+from tallyhouse.operators.retail.cleaning import in_periods, value_in
+from tallyhouse.operators.retail.settings import MAIN, PREVIOUS, ShopSettings
 
 ABC = ("A", "B", "C")
-XYZ = ("X", "Y", "Z")
 NOT_SOLD = "not_sold"
 TOTAL = "total"
 
-# Slack for variations computed in floating point, so that an exact hit stays in the earlier class.
-_TOLERANCE = 1e-12
 
-
-def item_totals(sales: DataFrame, settings: ShopSettings) -> DataFrame:
-    """Per period and item: `cents`, `units`, first and last month, and `monthly_units` with zeros."""
-    month = F.col("period_month")
-    monthly = [total("quantity", where=month == index) for index in range(len(settings.main))]
-    return sales.groupBy("period", "stock_code").agg(
-        F.sum("cents").alias("cents"),
-        F.sum("quantity").alias("units"),
-        F.min("sale_month").alias("first_sale"),
-        F.max("sale_month").alias("last_sale"),
-        F.array(*monthly).alias("monthly_units"),
-    )
+def item_revenue(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("period", "stock_code").agg(F.sum("cents").alias("cents"))
 
 
 def classify_abc(items: DataFrame, settings: ShopSettings) -> DataFrame:
@@ -59,65 +45,11 @@ def classify_abc(items: DataFrame, settings: ShopSettings) -> DataFrame:
     )
 
 
-def xyz_letter(scatter: ColumnLike, units: ColumnLike, settings: ShopSettings) -> Column:
-    within = [series.variation_at_most(scatter, units, bound) for bound in settings.xyz_bounds]
-    return first_match(zip(XYZ, within), XYZ[-1])
-
-
-def classify_xyz(items: DataFrame, settings: ShopSettings) -> DataFrame:
-    """Class items by `cv`, the population deviation of their monthly units over the mean."""
-    months = len(settings.main)
-    scattered = items.withColumn("scatter", series.scatter("monthly_units", "monthly_units"))
-    return scattered.withColumns(
-        {
-            "mean_units": F.col("units") / months,
-            "std_units": F.sqrt("scatter") / months,
-            "cv": series.variation("scatter", "units"),
-            "xyz": xyz_letter("scatter", "units", settings),
-        }
-    )
-
-
-def monthly_demand(items: DataFrame, settings: ShopSettings) -> DataFrame:
-    """Main-period item totals as one row per item and month."""
-    cells = items.select("stock_code", F.posexplode("monthly_units").alias("index", "units"))
-    month = F.add_months(F.lit(settings.main.first_month), "index")
-    return cells.select("stock_code", month.alias("sale_month"), "units")
-
-
-def zero_cell_share(demand: DataFrame) -> DataFrame:
-    empty = F.count_if(F.col("units") == 0)
-    return demand.agg(
-        F.count("*").alias("cells"),
-        empty.alias("zero_cells"),
-        ratio(empty, F.count("*")).alias("zero_share"),
-    )
-
-
-def deseasonalize(items: DataFrame, settings: ShopSettings) -> DataFrame:
-    """Reclass XYZ items after dividing each month by how busy the whole shop was in it.
-
-    Variation ignores scale, so dividing by the month's units equals dividing by its seasonal index.
-    """
-    items = store_unless_small(items.select("stock_code", "xyz", "monthly_units"), "demand")
-    units = F.col("monthly_units")
-    shop_units = items.agg(F.array(*[F.sum(units[index]) for index in range(len(settings.main))]))
-    adjusted = F.array_compact(F.zip_with(units, "shop_units", lambda own, shop: ratio(own, shop)))
-    within = [F.col("adjusted_cv") <= bound + _TOLERANCE for bound in settings.xyz_bounds]
-    letter = first_match(zip(XYZ, within), XYZ[-1])
-    return (
-        items.withColumn("shop_units", shop_units.scalar())
-        .withColumn("adjusted", adjusted)
-        .withColumn("adjusted_cv", series.real_variation("adjusted"))
-        .select(
-            "stock_code",
-            "xyz",
-            "adjusted_cv",
-            letter.alias("adjusted_xyz"),
-            (letter != F.col("xyz")).alias("changed"),
-            series.real_variation("shop_units").alias("shop_cv"),
-        )
-    )
+def with_previous_class(items: DataFrame, sales: DataFrame, settings: ShopSettings) -> DataFrame:
+    """Add `previous_abc`, ranked among all items sold then, and `previous_cents`."""
+    ranked = classify_abc(item_revenue(in_periods(sales, PREVIOUS)), settings)
+    before = ranked.select("stock_code", "abc", "cents").toDF("stock_code", "previous_abc", "previous_cents")
+    return items.join(before, "stock_code", "left").fillna({"previous_abc": NOT_SOLD, "previous_cents": 0})
 
 
 def transitions(
@@ -129,3 +61,12 @@ def transitions(
     cells = constant_rows(items.sparkSession, [{old: name} for name in (*old_classes, TOTAL)])
     cells = cells.withColumn(new, F.explode(F.lit([*new_classes, TOTAL])))
     return add_up([counts, cells], [old, new]).fillna(0)
+
+
+def abc_transitions(ranked: DataFrame) -> DataFrame:
+    """How the main period's items were classed before, from the classes of both periods."""
+    moves = ranked.groupBy("stock_code").agg(
+        F.coalesce(value_in(PREVIOUS, "abc"), F.lit(NOT_SOLD)).alias("previous_abc"),
+        value_in(MAIN, "abc").alias("current_abc"),
+    )
+    return transitions(moves, "previous_abc", (*ABC, NOT_SOLD), "current_abc", ABC)

@@ -27,7 +27,7 @@ from tallyhouse.operators.retail.settings import HOLDOUT, MAIN, PREVIOUS, ShopSe
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line once, with its number of `copies` and when it was cancelled, `closed_at`.
+    """Each normalized line once, with its number of `copies` and when it was cancelled, `closed_at`.
 
     The cancelled purchases pass through the same aggregation that removes the copies, which spares
     the lines a join. Matching must see all history, so periods are cut only afterwards.
@@ -57,8 +57,17 @@ def assign_periods(lines: DataFrame, settings: ShopSettings) -> DataFrame:
     ).where(F.col("period").isNotNull())
 
 
+def is_in(*periods: str) -> Column:
+    return F.col("period").isin(*periods)
+
+
 def in_periods(rows: DataFrame, *periods: str) -> DataFrame:
-    return rows.where(F.col("period").isin(*periods))
+    return rows.where(is_in(*periods))
+
+
+def value_in(period: str, column: str) -> Column:
+    """Aggregate over one row per period: the column's value in the given one."""
+    return F.max(F.when(is_in(period), F.col(column)))
 
 
 def is_excluded(settings: ShopSettings) -> Column:
@@ -90,10 +99,10 @@ def clean_sales(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
     return assign_periods(distinct, settings).where(is_clean(settings)).drop("copies", "closed_at")
 
 
-def returns(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
-    """The product cancellations among `distinct_lines`, matched or not."""
-    dated = assign_periods(distinct, settings).where(is_cancellation() & is_product())
-    return dated.select("period", *LINE_COLUMNS, from_cents("cents").alias("amount"))
+def returns(distinct: DataFrame) -> DataFrame:
+    """Every cancellation among `distinct_lines`, matched or not."""
+    amount = from_cents(line_cents()).alias("amount")
+    return distinct.where(is_cancellation()).select(*LINE_COLUMNS, is_product().alias("is_product"), amount)
 
 
 def returns_summary(distinct: DataFrame, settings: ShopSettings) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_match, or_false, or_zero, total
+from tallyhouse.functions.columns import first_match, or_zero, total
 from tallyhouse.functions.money import from_cents
 from tallyhouse.functions.ratios import percent, ratio, share_at_most
 from tallyhouse.operators.core.frames import add_up, constant_rows
 from tallyhouse.operators.core.joins import lookup_join
 from tallyhouse.operators.core.ranking import accumulate
 from tallyhouse.operators.core.reach import distinct_reach
+from tallyhouse.operators.retail.classes import with_previous_class
 from tallyhouse.operators.retail.cleaning import in_periods
 from tallyhouse.operators.retail.settings import MAIN, ShopSettings
 
@@ -56,10 +57,12 @@ def recommended(*names: str) -> Column:
     return F.col("recommendation").isin(*names)
 
 
-def flag_companions(items: DataFrame, stable_pairs: DataFrame) -> DataFrame:
-    paired = stable_pairs.select(F.col("c_item").alias("stock_code")).distinct()
-    flagged = items.join(paired.withColumn("has_companion", F.lit(True)), "stock_code", "left")
-    return flagged.withColumn("has_companion", or_false("has_companion"))
+def flag_companions(items: DataFrame, stable_pairs: DataFrame, among: Column | None = None) -> DataFrame:
+    """Add `has_companion`. If pairs were sought only `among` some items, it is null for the others."""
+    paired = stable_pairs.groupBy(F.col("c_item").alias("stock_code")).agg(F.count("*").alias("partners"))
+    found = F.col("partners").isNotNull()
+    flag = found if among is None else F.when(among, found)
+    return items.join(paired, "stock_code", "left").withColumn("has_companion", flag).drop("partners")
 
 
 def recommend(items: DataFrame, settings: ShopSettings) -> DataFrame:
@@ -98,7 +101,7 @@ def delisting_effect(decided: DataFrame, sales: DataFrame) -> DataFrame:
     orders = orders.select(
         F.col("group").alias("recommendation"),
         "orders",
-        percent("orders", orders.agg(F.max("orders")).scalar()).alias("order_percent"),
+        percent("orders", F.max("orders").over(Window.partitionBy())).alias("order_percent"),
     )
     always = constant_rows(decided.sparkSession, [{"recommendation": BOTH_LISTS, "item_count": 0}])
     effect = add_up([sizes, orders, always], ["recommendation"])
@@ -133,10 +136,11 @@ def family_totals(families: DataFrame) -> DataFrame:
     )
 
 
-def former_hits(decided: DataFrame) -> DataFrame:
+def former_hits(decided: DataFrame, sales: DataFrame, settings: ShopSettings) -> DataFrame:
     """Stopped class C items, ranked within their class of the year before."""
-    stopped = decided.where(recommended("check_status")).select(
-        "stock_code", "previous_abc", "previous_cents", "cents", "last_sale", "has_companion"
+    stopped = decided.where(recommended("check_status"))
+    stopped = with_previous_class(
+        stopped.select("stock_code", "cents", "last_sale", "has_companion"), sales, settings
     )
     order = [F.desc("previous_cents"), "stock_code"]
     return accumulate(stopped, order, ["previous_abc"], ["previous_cents", "cents"]).select(

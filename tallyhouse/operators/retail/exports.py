@@ -10,7 +10,7 @@ from tallyhouse.operators.core.joins import lookup_join
 from tallyhouse.operators.core.ranking import accumulate
 from tallyhouse.operators.retail.cleaning import in_periods, with_item_names
 from tallyhouse.operators.retail.decision import LEAVING, recommended
-from tallyhouse.operators.retail.items import years_correlate
+from tallyhouse.operators.retail.demand import years_correlate
 from tallyhouse.operators.retail.settings import MAIN, PREVIOUS, ShopSettings
 
 NOT_IN_MAIN = "not_in_main"
@@ -41,7 +41,7 @@ def review_list(decided: DataFrame, names: DataFrame, settings: ShopSettings) ->
 
 
 def item_mart(decided: DataFrame, names: DataFrame, dependence: DataFrame) -> DataFrame:
-    """One wide row per main-period item."""
+    """One wide row per decided item, which must have its previous class and holdout sales."""
     families = decided.groupBy("family").agg((F.count("*") > 1).alias("in_family"))
     items = lookup_join(with_item_names(decided, names), families, ["family"], "inner")
     return items.join(dependence.select("stock_code", "is_dependent"), "stock_code").select(

@@ -1,174 +1,55 @@
-"""What is known about each item beyond its classes: reach, life cycle, season and key customer."""
+"""The item table: everything that is known about each item of the main period."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import series
-from tallyhouse.functions.columns import or_zero, total
-from tallyhouse.functions.dates import calendar_months_between
-from tallyhouse.functions.money import amount_per, from_cents
-from tallyhouse.functions.ratios import percent, ratio, share_at_least
-from tallyhouse.operators.retail.classes import (
-    NOT_SOLD,
-    classify_abc,
-    classify_xyz,
-    item_totals,
-    xyz_letter,
-)
-from tallyhouse.operators.retail.cleaning import in_periods
+from tallyhouse.functions.money import amount_per
+from tallyhouse.operators.core.frames import stack
+from tallyhouse.operators.retail import demand
+from tallyhouse.operators.retail.classes import classify_abc
+from tallyhouse.operators.retail.cleaning import in_periods, is_in
 from tallyhouse.operators.retail.settings import HOLDOUT, MAIN, PREVIOUS, ShopSettings
 
-_ITEM = ["period", "stock_code"]
 
-
-def with_orders(items: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add each item's distinct `orders`, and the `anonymous_orders` with a line without customer."""
-    anonymous = F.bool_or(F.col("customer_id").isNull()).alias("anonymous")
-    orders = in_periods(sales, PREVIOUS, MAIN).groupBy(*_ITEM, "invoice").agg(anonymous)
-    counts = orders.groupBy(_ITEM).agg(
-        F.count("*").alias("orders"), F.count_if("anonymous").alias("anonymous_orders")
+def item_reach(sales: DataFrame) -> DataFrame:
+    """Each item's distinct `orders`, `anonymous_orders` and `customers`, and its `previous_orders`."""
+    orders = (
+        in_periods(sales, PREVIOUS, MAIN)
+        .groupBy("stock_code", "invoice", is_in(MAIN).alias("is_main"))
+        .agg(F.bool_or(F.col("customer_id").isNull()).alias("is_anonymous"))
     )
-    return items.join(counts, _ITEM, "left")
-
-
-def with_customers(items: DataFrame, sales: DataFrame) -> DataFrame:
-    customers = F.count_distinct("customer_id").alias("customers")
-    return items.join(in_periods(sales, MAIN).groupBy(_ITEM).agg(customers), _ITEM, "left")
-
-
-def with_history(items: DataFrame) -> DataFrame:
-    """Main-period items, each with its rows of the other periods as `previous` and `holdout`."""
-    row = F.struct(*[name for name in items.columns if name not in _ITEM])
-    rows = [
-        F.first(F.when(F.col("period") == name, row), ignorenulls=True).alias(name)
-        for name in (PREVIOUS, MAIN, HOLDOUT)
-    ]
-    folded = items.groupBy("stock_code").agg(*rows).where(F.col(MAIN).isNotNull())
-    return folded.select("stock_code", f"{MAIN}.*", PREVIOUS, HOLDOUT)
-
-
-def previous_abc() -> Column:
-    return F.coalesce("previous.abc", F.lit(NOT_SOLD))
-
-
-def is_new(settings: ShopSettings) -> Column:
-    return F.col("first_sale") >= settings.new_from
-
-
-def is_stopped(settings: ShopSettings) -> Column:
-    return F.col("last_sale") <= settings.stopped_by
-
-
-def flag_lifecycle(items: DataFrame, settings: ShopSettings) -> DataFrame:
-    """Date `first_sale` over both years, and flag new and stopped items."""
-    dated = items.withColumn("first_sale", F.least("first_sale", "previous.first_sale"))
-    return dated.withColumns({"is_new": is_new(settings), "is_stopped": is_stopped(settings)})
-
-
-def steadiness_since_launch(items: DataFrame, settings: ShopSettings) -> DataFrame:
-    """Add `launch_cv` and `launch_xyz`, which leave out the months before a new item existed."""
-    months = calendar_months_between("first_sale", F.lit(settings.main.end))
-    judged = F.col("is_new") & (months >= settings.min_launch_months)
-    since_launch = F.when(judged, F.slice("monthly_units", -months, months))
-    scattered = items.withColumn("launch_scatter", series.scatter(since_launch, since_launch))
-    return scattered.withColumns(
-        {
-            "launch_cv": series.variation("launch_scatter", "units"),
-            "launch_xyz": F.when(judged, xyz_letter("launch_scatter", "units", settings)),
-        }
+    customers = in_periods(sales, MAIN).select("stock_code", "customer_id").distinct()
+    is_main = F.col("is_main")
+    return (
+        stack([orders.drop("invoice"), customers])
+        .groupBy("stock_code")
+        .agg(
+            F.count_if(is_main).alias("orders"),
+            F.count_if(is_main & F.col("is_anonymous")).alias("anonymous_orders"),
+            F.count("customer_id").alias("customers"),
+            F.count_if(~is_main).alias("previous_orders"),
+        )
     )
 
 
-def years_correlate(settings: ShopSettings) -> Column:
-    return series.correlation_at_least(
-        "joint_scatter", "scatter", "previous_scatter", settings.seasonal_corr
-    )
-
-
-def is_seasonal(settings: ShopSettings) -> Column:
-    """A few orders correlate by chance, so a season must rest on enough of them in both years."""
-    enough_orders = F.least("orders", "previous_orders") >= settings.seasonal_min_orders
-    return years_correlate(settings) & enough_orders
-
-
-def flag_seasonality(items: DataFrame, settings: ShopSettings) -> DataFrame:
-    """Correlate the two years of XYZ-classed items that have their orders and history."""
-    now, before = "monthly_units", "previous.monthly_units"
-    measured = items.withColumns(
-        {
-            "previous_scatter": series.scatter(before, before),
-            "joint_scatter": series.scatter(now, before),
-            "previous_orders": or_zero("previous.orders"),
-            "active_months": _active_months(now),
-            "previous_active_months": _active_months(before),
-        }
-    )
-    return measured.withColumns(
-        {
-            "yoy_corr": series.correlation("joint_scatter", "scatter", "previous_scatter"),
-            "is_seasonal": is_seasonal(settings),
-        }
-    )
-
-
-def _active_months(monthly_units: str) -> Column:
-    return or_zero(F.array_size(F.array_remove(monthly_units, 0))).cast("bigint")
+def classed_items(sales: DataFrame, settings: ShopSettings) -> DataFrame:
+    """One row per main-period item with its ABC class, XYZ class and `item_group`."""
+    classed = demand.classify_xyz(classify_abc(demand.item_demand(sales), settings), settings)
+    return classed.withColumn("item_group", F.concat("abc", "xyz"))
 
 
 def item_features(sales: DataFrame, settings: ShopSettings) -> DataFrame:
-    """One row per main-period item with everything that the decision rules read but companions."""
-    classed = classify_abc(item_totals(sales, settings), settings)
-    items = with_history(with_customers(with_orders(classed, sales), sales))
-    flagged = flag_seasonality(flag_lifecycle(classify_xyz(items, settings), settings), settings)
-    return flagged.withColumns(
+    """`classed_items` with everything else that the decision rules read, except for companions."""
+    items = classed_items(sales, settings).join(item_reach(sales), "stock_code")
+    return demand.flag_seasonality(demand.flag_lifecycle(items, settings), settings).withColumns(
         {
-            "item_group": F.concat("abc", "xyz"),
             "avg_price": amount_per("cents", "units"),
             "family": F.substring("stock_code", 1, settings.family_prefix),
-            "previous_abc": previous_abc(),
-            "previous_cents": or_zero("previous.cents"),
-            "holdout_cents": F.col("holdout.cents"),
         }
-    ).drop(PREVIOUS, HOLDOUT, "monthly_units")
-
-
-def customer_dependence(sales: DataFrame, settings: ShopSettings) -> DataFrame:
-    """Each item's best known customer, and that customer's share of all the item's revenue."""
-    spending = sales.groupBy(*_ITEM, "customer_id").agg(F.sum("cents").alias("spent"))
-    known = F.col("customer_id").isNotNull()
-    best_first = F.struct(-F.col("spent"), "customer_id")
-    per_item = spending.groupBy(_ITEM).agg(
-        F.sum("spent").alias("cents"),
-        F.min(F.when(known, best_first))["customer_id"].alias("top_customer"),
-        or_zero(F.max(F.when(known, F.col("spent")))).alias("top_cents"),
-        total("spent", where=~known).alias("anonymous_cents"),
-    )
-    return per_item.select(
-        *_ITEM,
-        "cents",
-        "top_customer",
-        ratio("top_cents", "cents").alias("top_share"),
-        ratio("anonymous_cents", "cents").alias("anonymous_share"),
-        share_at_least("top_cents", "cents", settings.dependence_share).alias("is_dependent"),
-        F.col("top_customer").isNull().alias("no_known_customer"),
     )
 
 
-def dependence_by_class(items: DataFrame) -> DataFrame:
-    """Per ABC class, the dependent items and their percentage of the class's revenue."""
-    dependent_cents = total("cents", where="is_dependent")
-    return items.groupBy("abc").agg(
-        F.count("*").alias("item_count"),
-        F.count_if("is_dependent").alias("dependent_items"),
-        F.count_if("no_known_customer").alias("anonymous_only_items"),
-        from_cents(dependent_cents).alias("dependent_revenue"),
-        percent(dependent_cents, F.sum("cents")).alias("dependent_revenue_percent"),
-    )
-
-
-def key_customers(items: DataFrame) -> DataFrame:
-    """The customers on whom class A items depend, with those items' count and revenue."""
-    dependent = items.where(F.col("is_dependent") & (F.col("abc") == "A"))
-    return dependent.groupBy(F.col("top_customer").alias("customer_id")).agg(
-        F.count("*").alias("item_count"), from_cents(F.sum("cents")).alias("revenue")
-    )
+def with_holdout_sales(items: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add `holdout_cents`, which is null for the items that were not sold again."""
+    later = in_periods(sales, HOLDOUT).groupBy("stock_code").agg(F.sum("cents").alias("holdout_cents"))
+    return items.join(later, "stock_code", "left")

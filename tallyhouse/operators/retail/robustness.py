@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_of, one_row_each, or_zero, total
+from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.functions.ratios import percent, ratio
-from tallyhouse.operators.core.frames import constant_rows, side_by_side, stack
+from tallyhouse.operators.core.frames import constant_rows, stack
 from tallyhouse.operators.retail import decision
-from tallyhouse.operators.retail.classes import ABC, classify_abc, classify_xyz, item_totals
+from tallyhouse.operators.retail.classes import ABC, classify_abc, item_revenue
 from tallyhouse.operators.retail.cleaning import (
     assign_periods,
     clean_sales,
@@ -19,20 +20,17 @@ from tallyhouse.operators.retail.cleaning import (
     in_periods,
     is_clean,
     is_excluded,
+    value_in,
 )
-from tallyhouse.operators.retail.items import is_new, is_seasonal, is_stopped, item_features
+from tallyhouse.operators.retail.demand import classify_xyz, demand_sums, is_new, is_seasonal, is_stopped
+from tallyhouse.operators.retail.items import item_features, with_holdout_sales
 from tallyhouse.operators.retail.lines import is_adjustment
 from tallyhouse.operators.retail.settings import HOLDOUT, MAIN, ShopSettings
-from tallyhouse.sources.workspace import store_unless_small
 
 # A what-if is classed like one more period, so that both versions are ranked in the same job.
 _WHAT_IF = "what_if"
 
 
-def _value_in(period: str, column: str) -> Column:
-    return F.max(F.when(F.col("period") == period, F.col(column)))
-
-
 def abc_net_of_returns(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
     """Each item's ABC class beside the one it gets if all returns are subtracted unmatched."""
     netted = (F.col("price") > 0) & ~is_adjustment() & ~is_excluded(settings)
@@ -47,11 +45,11 @@ def abc_net_of_returns(distinct: DataFrame, settings: ShopSettings) -> DataFrame
     sold = items.where(F.col("clean").isNotNull()).select("stock_code", versions)
     classed = classify_abc(sold, settings).groupBy("stock_code")
     return classed.agg(
-        _value_in(MAIN, "revenue").alias("revenue"),
-        _value_in(MAIN, "abc").alias("abc"),
-        _value_in(_WHAT_IF, "revenue").alias("net_revenue"),
-        _value_in(_WHAT_IF, "cum_revenue_share").alias("net_cum_share"),
-        _value_in(_WHAT_IF, "abc").alias("net_abc"),
+        value_in(MAIN, "revenue").alias("revenue"),
+        value_in(MAIN, "abc").alias("abc"),
+        value_in(_WHAT_IF, "revenue").alias("net_revenue"),
+        value_in(_WHAT_IF, "cum_revenue_share").alias("net_cum_share"),
+        value_in(_WHAT_IF, "abc").alias("net_abc"),
     ).withColumn("changed", F.col("abc") != F.col("net_abc"))
 
 
@@ -64,54 +62,52 @@ def net_revenue_share(compared: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_sensitivity(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
-    """How many items change class if each unexplained duplicate was one more real sale."""
+def _months_with_copies_restored(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
+    """`lines`, `units` and `cents` per item and month: as cleaned, and as a what-if with copies restored.
+
+    A line that came more than once outside the known double load gets one copy back, even if the line
+    itself was cancelled.
+    """
     rules = cleaning_rules(settings)
-    kept = rules.pop("cancelled")
-    reloaded = F.to_date("invoice_date").between(*settings.double_load)
-    restored = (F.col("copies") > 1) & ~reloaded
-    lines = in_periods(assign_periods(distinct, settings), MAIN).where(all_of(rules.values()))
-    cells = lines.groupBy(
-        "stock_code",
-        "sale_month",
-        "period_month",
-        kept.cast("int").alias("kept"),
-        restored.cast("int").alias("restored"),
-    ).agg(
-        F.count("*").alias("lines"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("cents").alias("cents"),
+    kept = rules.pop("cancelled").cast("int")
+    reloaded = day_of("invoice_date").between(*settings.double_load)
+    restored = ((F.col("copies") > 1) & ~reloaded).cast("int")
+    versions = one_row_each(
+        {
+            "period": period,
+            "lines": F.sum(times),
+            "units": F.sum(F.col("quantity") * times),
+            "cents": F.sum(F.col("cents") * times),
+        }
+        for period, times in ((MAIN, kept), (_WHAT_IF, kept + restored))
     )
-    cells = store_unless_small(cells, "item-months")
+    lines = in_periods(assign_periods(distinct, settings), MAIN).where(all_of(rules.values()))
+    return lines.groupBy("stock_code", "period_month").agg(versions).where(F.col("lines") > 0)
 
-    once, again, times = F.col("kept"), F.col("restored"), F.col("times")
-    versions = one_row_each(
-        [{"period": MAIN, "times": once}, {"period": _WHAT_IF, "times": once + again}]
+
+def duplicate_sensitivity(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
+    """How many items change class if each unexplained duplicate was one more real sale."""
+    items = (
+        _months_with_copies_restored(distinct, settings)
+        .groupBy("period", "stock_code")
+        .agg(F.sum("lines").alias("lines"), F.sum("cents").alias("cents"), *demand_sums())
     )
-    sales = cells.select("*", versions).where(times > 0)
-    sales = sales.withColumns({name: F.col(name) * times for name in ("quantity", "cents")})
-    classed = classify_xyz(classify_abc(item_totals(sales, settings), settings), settings)
-    groups = (
-        classed.withColumn("item_group", F.concat("abc", "xyz"))
+    compared = (
+        classify_xyz(classify_abc(items, settings), settings)
+        .withColumn("version", F.struct("abc", "xyz", "lines", "cents"))
         .groupBy("stock_code")
-        .agg(
-            _value_in(MAIN, "item_group").alias("old"),
-            _value_in(_WHAT_IF, "item_group").alias("new"),
-        )
+        .agg(value_in(MAIN, "version").alias("old"), value_in(_WHAT_IF, "version").alias("new"))
     )
-    old, new = F.col("old"), F.col("new")
-    changes = groups.agg(
-        F.count_if(old.substr(1, 1) != new.substr(1, 1)).alias("abc_changed"),
-        F.count_if(old.substr(2, 1) != new.substr(2, 1)).alias("xyz_changed"),
+    old, new = (F.concat(f"{version}.abc", f"{version}.xyz") for version in ("old", "new"))
+    return compared.agg(
+        (total("new.lines") - total("old.lines")).alias("restored_lines"),
+        ratio(total("new.cents") - total("old.cents"), total("old.cents")).alias("revenue_growth"),
+        F.count_if(F.col("old.abc") != F.col("new.abc")).alias("abc_changed"),
+        F.count_if(F.col("old.xyz") != F.col("new.xyz")).alias("xyz_changed"),
         F.count_if(old != new).alias("group_changed"),
         F.count_if((old != "CZ") & (new == "CZ")).alias("into_cz"),
         F.count_if((old == "CZ") & (new != "CZ")).alias("out_of_cz"),
     )
-    added = cells.agg(
-        total(F.col("lines") * again).alias("restored_lines"),
-        ratio(F.sum(F.col("cents") * again), F.sum(F.col("cents") * once)).alias("revenue_growth"),
-    )
-    return side_by_side(added, changes)
 
 
 @dataclass(frozen=True)
@@ -123,6 +119,11 @@ class Sweep:
     seasonal_corr: tuple[float, ...] = (0.4, 0.5, 0.6, 0.7, 0.8)
     new_months: tuple[int, ...] = (9, 6, 3)
 
+    def may_be_weak(self) -> Column:
+        """The items whose advice can turn on a companion in some variant."""
+        most_orders = max((orders for orders, _ in self.rarity), default=0)
+        return (F.col("item_group") == "CZ") & (F.col("orders") <= most_orders)
+
     def variants(self, base: ShopSettings) -> Iterator[tuple[str, str, dict[str, Column]]]:
         """Each variant's parameter, its setting as text, and the one flag that it changes."""
         for orders, buyers in self.rarity:
@@ -171,7 +172,7 @@ def threshold_sweep(decided: DataFrame, settings: ShopSettings, sweep: Sweep = S
 def holdout_validation(decided: DataFrame, sales: DataFrame) -> DataFrame:
     """Per recommendation, what its items sold after the decision date."""
     all_cents = in_periods(sales, HOLDOUT).agg(F.sum("cents")).scalar()
-    outcome = decided.groupBy("recommendation").agg(
+    outcome = with_holdout_sales(decided, sales).groupBy("recommendation").agg(
         F.count("*").alias("item_count"),
         F.count("holdout_cents").alias("sold_again"),
         total("holdout_cents").alias("cents"),
@@ -196,7 +197,7 @@ def backtest(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
     unknown = {"is_seasonal": F.lit(False), "has_companion": F.lit(False)}
     decided = decision.recommend(known_then.withColumns(unknown), earlier)
     next_sales = in_periods(clean_sales(distinct, settings), MAIN)
-    next_abc = classify_abc(item_totals(next_sales, settings), settings)
+    next_abc = classify_abc(item_revenue(next_sales), settings)
 
     listed = decision.with_combined_list(decided.where(decision.recommended(*decision.LEAVING)))
     fate = next_abc.select("stock_code", F.struct("abc", "cents", "period_cents").alias("next"))

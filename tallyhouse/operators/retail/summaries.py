@@ -15,8 +15,10 @@ from tallyhouse.operators.core.quantiles import (
 )
 from tallyhouse.operators.core.ranking import top_per_group
 from tallyhouse.operators.core.reach import distinct_reach
-from tallyhouse.operators.retail.classes import ABC, XYZ
+from tallyhouse.operators.profiling import describe_numbers
+from tallyhouse.operators.retail.classes import ABC
 from tallyhouse.operators.retail.cleaning import in_periods
+from tallyhouse.operators.retail.demand import XYZ
 from tallyhouse.operators.retail.settings import MAIN, PREVIOUS, ShopSettings
 
 ALL = "all"
@@ -134,6 +136,15 @@ def class_summary(items: DataFrame) -> DataFrame:
     return classed.groupBy(keys).agg(*_size_measures())
 
 
+def item_statistics(items: DataFrame) -> DataFrame:
+    """Moments and percentiles of all items' `cv`, and of the sales figures of class C items."""
+    tail = items.where(F.col("abc") == "C")
+    measures = {"cv": items.select("cv")}
+    for name in ("revenue", "orders", "customers", "active_months"):
+        measures[f"c_{name}"] = tail.select(name)
+    return describe_numbers(measures, {f"p{point}": point / 100 for point in (10, 25, 50, 75, 90)})
+
+
 def z_reason() -> Column:
     """Why an item's demand looks erratic."""
     flags = {"new": "is_new", "stopped": "is_stopped", "seasonal": "is_seasonal"}
@@ -154,12 +165,15 @@ def abc_xyz_matrix(items: DataFrame, sales: DataFrame) -> DataFrame:
     in_cells = items
     for letter in cell:
         in_cells = in_cells.withColumn(letter, F.explode(F.array(letter, F.lit(ALL))))
-    sizes = in_cells.groupBy(cell).agg(*_size_measures(), F.sum("units").alias("units"))
-    flags = in_cells.groupBy(cell).agg(
-        *[F.count_if(f"is_{name}").alias(f"{name}_items") for name in ("new", "stopped", "seasonal")]
+    flags = {f"{name}_items": F.count_if(f"is_{name}") for name in ("new", "stopped", "seasonal")}
+    sizes = in_cells.groupBy(cell).agg(
+        *_size_measures(),
+        F.sum("units").alias("units"),
+        *[count.alias(name) for name, count in flags.items()],
     )
-    matrix = add_up([sizes, *_cell_reach(items, sales), _cell_medians(in_cells), flags], cell)
-    return matrix.where(F.col("item_count").isNotNull())
+    matrix = add_up([sizes, *_cell_reach(items, sales), _cell_medians(in_cells)], cell)
+    figures = [name for name in matrix.columns if name not in flags]
+    return matrix.where(F.col("item_count").isNotNull()).select(*figures, *flags)
 
 
 def _cell_reach(items: DataFrame, sales: DataFrame) -> list[DataFrame]:

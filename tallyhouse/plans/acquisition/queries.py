@@ -99,6 +99,14 @@ def monthly_unit_economics(
     return cohorts.monthly_unit_economics(_users(spark, data), orders, costs, settings)
 
 
+def monthly_channel_economics(
+    spark: SparkSession, data: Inputs, settings: CohortSettings = DEFAULTS
+) -> DataFrame:
+    """Each channel's monthly cohorts, which show where acquisition gets dearer and its return fades."""
+    orders, costs = _read(spark, data, ORDERS, COSTS)
+    return cohorts.monthly_unit_economics(_users(spark, data), orders, costs, settings, by_channel=True)
+
+
 def weekly_channel_roi(
     spark: SparkSession, data: Inputs, settings: CohortSettings = DEFAULTS
 ) -> DataFrame:

@@ -1,349 +1,294 @@
-"""Queries of the assortment review. Each starts from the raw invoice lines."""
+"""Queries of the assortment review. Each starts from the raw invoice lines and does only what it needs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import from_cents
-from tallyhouse.operators.checks import require
+from tallyhouse.operators import profiling
 from tallyhouse.operators.retail import (
     baskets,
     classes,
-    cleaning,
     decision,
-    exports,
+    demand,
+    dependence,
     items,
     robustness,
     summaries,
 )
-from tallyhouse.operators.retail.classes import ABC, NOT_SOLD, XYZ
-from tallyhouse.operators.retail.lines import normalize_lines
+from tallyhouse.operators.retail.classes import ABC
+from tallyhouse.operators.retail.demand import XYZ
 from tallyhouse.operators.retail.settings import MAIN, PREVIOUS, ShopSettings
+from tallyhouse.plans.assortment import review
 from tallyhouse.plans.assortment.study import Study
-from tallyhouse.sources.csv_files import export_csv
 from tallyhouse.sources.reports import write_reports
-from tallyhouse.sources.tables import Inputs, read_table
-from tallyhouse.sources.workspace import output_path, store
+from tallyhouse.sources.tables import Inputs
+from tallyhouse.sources.workspace import store
 
 DEFAULTS = ShopSettings()
 
 
-def _study(spark: SparkSession, data: Inputs, settings: ShopSettings) -> Study:
-    return Study(read_table(spark, data, "invoice_lines"), settings)
+def _sales(spark: SparkSession, data: Inputs, settings: ShopSettings, *periods: str) -> DataFrame:
+    return Study.read(spark, data, settings).unstored_sales(*periods)
 
 
-def _item_totals(
-    spark: SparkSession, data: Inputs, settings: ShopSettings, *periods: str
-) -> DataFrame:
-    sales = cleaning.in_periods(_study(spark, data, settings).clean_sales(), *periods)
-    return classes.item_totals(sales, settings)
+def _ranked(sales: DataFrame, settings: ShopSettings) -> DataFrame:
+    return classes.classify_abc(classes.item_revenue(sales), settings)
+
+
+def _stored_main_sales(spark: SparkSession, data: Inputs, settings: ShopSettings) -> DataFrame:
+    return store(_sales(spark, data, settings, MAIN).drop("description"), "main-sales")
 
 
 def abc_classes(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """Both years' items ranked by revenue, with their ABC class and point on the Pareto curve."""
-    ranked = classes.classify_abc(_item_totals(spark, data, settings, PREVIOUS, MAIN), settings)
+    ranked = _ranked(_sales(spark, data, settings, PREVIOUS, MAIN), settings)
     shares = ["revenue_share", "cum_revenue_share", "cum_item_share"]
     return ranked.select("period", "stock_code", "revenue", "revenue_rank", *shares, "abc")
 
 
-def abc_transitions(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def abc_transitions(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """How the items sold now have moved between ABC classes since the year before."""
-    ranked = classes.classify_abc(_item_totals(spark, data, settings, PREVIOUS, MAIN), settings)
-    moves = items.with_history(ranked.select("period", "stock_code", "abc")).select(
-        items.previous_abc().alias("previous_abc"), F.col("abc").alias("current_abc")
-    )
-    return classes.transitions(moves, "previous_abc", (*ABC, NOT_SOLD), "current_abc", ABC)
+    return classes.abc_transitions(_ranked(_sales(spark, data, settings, PREVIOUS, MAIN), settings))
 
 
 def item_month_demand(
-    spark: SparkSession,
-    data: Inputs,
-    settings: ShopSettings = DEFAULTS,
-    output_dir: str | None = None,
+    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Units per item for every month of the main period. Reports the share of empty months."""
-    totals = _item_totals(spark, data, settings, MAIN).select("stock_code", "monthly_units")
-    demand = classes.monthly_demand(store(totals, "demand"), settings)
-    write_reports(spark, output_dir, zero_cells=classes.zero_cell_share(demand))
-    return demand
+    series = demand.monthly_series(_sales(spark, data, settings, MAIN), settings)
+    cells = demand.monthly_demand(store(series, "monthly-series"), settings)
+    write_reports(spark, output_dir, zero_cells=demand.zero_cell_share(cells))
+    return cells
 
 
 def xyz_classes(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """Items classed X, Y or Z by the steadiness of their monthly demand."""
-    classed = classes.classify_xyz(_item_totals(spark, data, settings, MAIN), settings)
+    classed = demand.classify_xyz(demand.item_demand(_sales(spark, data, settings, MAIN)), settings)
     return classed.select("stock_code", "mean_units", "std_units", "cv", "xyz")
 
 
+def demand_variation_histogram(
+    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, bins: int = 60
+) -> DataFrame:
+    """How the items' variation of demand is distributed, which shows whether the XYZ bounds fit."""
+    return profiling.histogram(xyz_classes(spark, data, settings), "cv", bins, "item_count")
+
+
 def xyz_deseasonalized(
-    spark: SparkSession,
-    data: Inputs,
-    settings: ShopSettings = DEFAULTS,
-    output_dir: str | None = None,
+    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """XYZ classes with the season of the whole shop taken out. Reports how items change class."""
-    classed = classes.classify_xyz(_item_totals(spark, data, settings, MAIN), settings)
-    adjusted = classes.deseasonalize(store(classed, "xyz"), settings)
+    series = demand.monthly_series(_sales(spark, data, settings, MAIN), settings)
+    adjusted = demand.deseasonalize(series, settings)
     changes = classes.transitions(adjusted, "xyz", XYZ, "adjusted_xyz", XYZ)
-    write_reports(spark, output_dir, class_changes=changes)
+    write_reports(spark, output_dir, xyz_changes=changes)
     return adjusted
 
 
-def item_lifecycle(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def item_lifecycle(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """New and discontinued items, with the steadiness of new ones since their launch."""
-    history = items.with_history(_item_totals(spark, data, settings, PREVIOUS, MAIN))
-    judged = items.steadiness_since_launch(items.flag_lifecycle(history, settings), settings)
+    history = demand.item_demand(_sales(spark, data, settings, PREVIOUS, MAIN))
+    judged = demand.steadiness_since_launch(demand.flag_lifecycle(history, settings), settings)
     return judged.select(
         "stock_code", "first_sale", "last_sale", "is_new", "is_stopped", "launch_cv", "launch_xyz"
     )
 
 
-def item_seasonality(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def item_seasonality(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The items whose monthly demand repeats from one year to the next."""
     evidence = ["orders", "previous_orders", "active_months", "previous_active_months"]
-    features = _study(spark, data, settings).items
-    return features.select("stock_code", "yoy_corr", *evidence, "is_seasonal")
+    return Study.read(spark, data, settings).items.select("stock_code", "yoy_corr", *evidence, "is_seasonal")
+
+
+def item_statistics(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
+    """The spread of the figures that thresholds are set on: variation, and the reach of class C items."""
+    return summaries.item_statistics(Study.read(spark, data, settings).items)
 
 
 def shop_kpis(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The shop's headline figures for the main period, and the concentration of its revenue."""
-    sales = _study(spark, data, settings).main_sales
-    ranked = classes.classify_abc(classes.item_totals(sales, settings), settings)
-    return summaries.shop_kpis(sales, ranked)
+    sales = _stored_main_sales(spark, data, settings)
+    return summaries.shop_kpis(sales, _ranked(sales, settings))
 
 
 def top_items(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The ten best-selling items, and the three best of each ABC class."""
-    study = _study(spark, data, settings)
-    ranked = classes.classify_abc(classes.item_totals(study.main_sales, settings), settings)
-    return summaries.leading_items(ranked, study.names, [(F.lit("all"), 10), (F.col("abc"), 3)])
+    study = Study.read(spark, data, settings)
+    scopes = [(F.lit("all"), 10), (F.col("abc"), 3)]
+    return summaries.leading_items(_ranked(study.main_sales, settings), study.names, scopes)
 
 
 def top_z_items(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The three best-selling erratic items for each reason of being erratic."""
-    study = _study(spark, data, settings)
+    study = Study.read(spark, data, settings)
     erratic = study.items.where(F.col("xyz") == "Z")
     return summaries.leading_items(erratic, study.names, [(summaries.z_reason(), 3)])
 
 
-def class_summary(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def class_summary(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """Items and revenue of each ABC class and each XYZ class."""
-    ranked = classes.classify_abc(_item_totals(spark, data, settings, MAIN), settings)
-    return summaries.class_summary(classes.classify_xyz(ranked, settings))
+    return summaries.class_summary(items.classed_items(_sales(spark, data, settings, MAIN), settings))
 
 
 def z_reasons(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """Why items have erratic demand: they are new, stopped or seasonal, or it is unexplained."""
-    return summaries.z_reasons(_study(spark, data, settings).items)
+    return summaries.z_reasons(Study.read(spark, data, settings).items)
 
 
-def abc_xyz_matrix(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def abc_xyz_matrix(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """Size, revenue, reach and life-cycle flags of each ABC by XYZ group, with totals."""
-    study = _study(spark, data, settings)
+    study = Study.read(spark, data, settings)
     return summaries.abc_xyz_matrix(study.items, study.sales)
 
 
 def abc_xyz_grid(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The ABC by XYZ matrix as a 3 by 3 heat map of items and revenue."""
-    ranked = classes.classify_abc(_item_totals(spark, data, settings, MAIN), settings)
-    return summaries.abc_xyz_grid(classes.classify_xyz(ranked, settings))
+    return summaries.abc_xyz_grid(items.classed_items(_sales(spark, data, settings, MAIN), settings))
 
 
 def customer_dependence(
-    spark: SparkSession,
-    data: Inputs,
-    settings: ShopSettings = DEFAULTS,
-    output_dir: str | None = None,
+    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The items whose revenue hangs on one customer. Reports them by class and by customer."""
-    sales = cleaning.in_periods(_study(spark, data, settings).clean_sales(), MAIN)
-    classed = classes.classify_abc(items.customer_dependence(sales, settings), settings)
-    classed = store(classed, "dependence")
+    measured = dependence.customer_dependence(_sales(spark, data, settings, MAIN), settings)
+    classed = store(classes.classify_abc(measured, settings), "dependence")
     write_reports(
         spark,
         output_dir,
-        dependence_by_class=items.dependence_by_class(classed),
-        key_customers=items.key_customers(classed),
+        dependence_by_class=dependence.dependence_by_class(classed),
+        key_customers=dependence.key_customers(classed),
     )
     findings = ["top_customer", "top_share", "anonymous_share", "is_dependent", "no_known_customer"]
     return classed.select("stock_code", "abc", "revenue", *findings)
 
 
 def basket_pairs(
-    spark: SparkSession,
-    data: Inputs,
-    settings: ShopSettings = DEFAULTS,
-    output_dir: str | None = None,
+    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """How often each C item is bought with each A item. Reports how often it is with any."""
-    study = _study(spark, data, settings)
-    orders = baskets.Baskets(study.main_sales, study.items)
+    sales = _stored_main_sales(spark, data, settings)
+    orders = baskets.Baskets(sales, baskets.basket_items(sales, settings))
     write_reports(spark, output_dir, attachment=orders.attachment())
-    return orders.pairs().drop("c_orders", "a_orders")
+    return baskets.with_lift(orders.pairs(), sales).drop("c_orders", "a_orders")
 
 
-def item_companions(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def item_companions(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The C items that are steadily bought with an A item, each with its best partner."""
-    return baskets.best_companions(_study(spark, data, settings).stable_pairs())
+    sales = _stored_main_sales(spark, data, settings)
+    stable = baskets.stable_pairs(sales, baskets.basket_items(sales, settings), settings)
+    return baskets.best_companions(baskets.with_lift(stable, sales))
 
 
-def companion_item_groups(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def companion_item_groups(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """Groups of items linked by steady joint purchases, which are best kept or delisted whole."""
-    study = _study(spark, data, settings)
-    return baskets.companion_groups(study.stable_pairs(), study.items)
+    sales = _stored_main_sales(spark, data, settings)
+    classed = store(baskets.basket_items(sales, settings), "basket-items")
+    return baskets.companion_groups(baskets.stable_pairs(sales, classed, settings), classed)
 
 
-def assortment_decision(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
-    """One recommendation per item (keep, watch, check, review or delist) with its grounds."""
-    study = _study(spark, data, settings)
-    study.check_decision()
+def assortment_decision(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
+    """One recommendation per item (keep, watch, check, review or delist) with its grounds.
+
+    New and seasonal items are protected. Items that stopped selling need a check of their status or
+    stock. Of the rest, only weak ones are delisted, and not if they are bought with a best seller.
+    """
+    study = Study.read(spark, data, settings)
+    decided = study.decide()
+    study.check_decision(decided)
     sales = ["revenue", "units", "orders", "customers", "anonymous_orders", "active_months"]
     flags = ["is_new", "is_stopped", "is_seasonal", "has_companion"]
-    return study.decided.select(
-        "stock_code", "item_group", *sales, "avg_price", *flags, "recommendation"
-    )
+    return decided.select("stock_code", "item_group", *sales, "avg_price", *flags, "recommendation")
 
 
 def product_families(
-    spark: SparkSession,
-    data: Inputs,
-    settings: ShopSettings = DEFAULTS,
-    output_dir: str | None = None,
+    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Which product families would leave whole or in part. Reports totals by size of family."""
-    families = decision.product_families(_study(spark, data, settings).decided)
+    families = decision.product_families(Study.read(spark, data, settings).decided)
     write_reports(spark, output_dir, family_totals=decision.family_totals(families))
     return families
 
 
-def delisting_effect(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def delisting_effect(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The items, revenue and orders that each recommendation touches."""
-    study = _study(spark, data, settings)
+    study = Study.read(spark, data, settings)
     return decision.delisting_effect(study.decided, study.sales)
 
 
 def former_hits(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """How important the discontinued low-revenue items were a year earlier."""
-    return decision.former_hits(_study(spark, data, settings).decided)
+    study = Study.read(spark, data, settings)
+    return decision.former_hits(study.decide(companions_of=F.col("is_stopped")), study.sales, settings)
 
 
 def lost_revenue(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """Two estimates of the revenue lost because important items stopped selling."""
-    study = _study(spark, data, settings)
-    return decision.lost_revenue(study.decided, study.sales, settings)
+    study = Study.read(spark, data, settings)
+    # Only C items can have a companion, and the estimates concern none of them.
+    important = study.items.where(F.col("abc") != "C").withColumn("has_companion", F.lit(False))
+    return decision.lost_revenue(decision.recommend(important, settings), study.sales, settings)
 
 
-def customer_exposure(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def customer_exposure(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """Customers grouped by how much of their spending goes to the items proposed for delisting."""
-    study = _study(spark, data, settings)
+    study = Study.read(spark, data, settings)
     return decision.customer_exposure(study.decided, study.sales)
 
 
 def abc_net_of_returns(
-    spark: SparkSession,
-    data: Inputs,
-    settings: ShopSettings = DEFAULTS,
-    output_dir: str | None = None,
+    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """ABC classes with all returns subtracted. Reports the changes of class and of revenue."""
-    distinct = cleaning.distinct_lines(normalize_lines(read_table(spark, data, "invoice_lines")))
+    distinct = Study.read(spark, data, settings).distinct_lines()
     compared = store(robustness.abc_net_of_returns(distinct, settings), "net-abc")
     write_reports(
         spark,
         output_dir,
-        class_changes=classes.transitions(compared, "abc", ABC, "net_abc", ABC),
+        abc_changes=classes.transitions(compared, "abc", ABC, "net_abc", ABC),
         net_revenue=robustness.net_revenue_share(compared),
     )
     return compared
 
 
-def duplicate_sensitivity(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def duplicate_sensitivity(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """How many items would change group if the unexplained duplicate lines were real sales."""
-    distinct = cleaning.distinct_lines(normalize_lines(read_table(spark, data, "invoice_lines")))
-    return robustness.duplicate_sensitivity(distinct, settings)
+    return robustness.duplicate_sensitivity(Study.read(spark, data, settings).distinct_lines(), settings)
 
 
-def threshold_sweep(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """How the list to delist changes when one threshold at a time is varied."""
-    return robustness.threshold_sweep(_study(spark, data, settings).decided, settings)
+    sweep = robustness.Sweep()
+    decided = Study.read(spark, data, settings).decide(companions_of=sweep.may_be_weak())
+    return robustness.threshold_sweep(decided, settings, sweep)
 
 
-def holdout_validation(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def holdout_validation(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The recommendations checked against the sales made after the decision date."""
-    study = _study(spark, data, settings)
+    study = Study.read(spark, data, settings)
     return robustness.holdout_validation(study.decided, study.sales)
 
 
-def delisting_backtest(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def delisting_backtest(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The rules applied a year earlier with only what was known then, and how those items fared."""
-    distinct = cleaning.distinct_lines(normalize_lines(read_table(spark, data, "invoice_lines")))
+    distinct = Study.read(spark, data, settings).distinct_lines()
     return robustness.backtest(store(distinct.drop("description", "country"), "lines"), settings)
 
 
 def review_list_export(
-    spark: SparkSession,
-    data: Inputs,
-    settings: ShopSettings = DEFAULTS,
-    output_dir: str | None = None,
+    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Export the items to delist or check as CSV for the buyers, and return what the export holds."""
-    study = _study(spark, data, settings)
-    listed = exports.review_list(study.decided, study.names, settings).orderBy("position")
-    return export_csv(listed, output_path(spark, output_dir, "review_list"))
+    return review.export_review_list(Study.read(spark, data, settings), output_dir)
 
 
 def item_mart_export(
-    spark: SparkSession,
-    data: Inputs,
-    settings: ShopSettings = DEFAULTS,
-    output_dir: str | None = None,
+    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Export the dashboard's wide item table as CSV, and return it in full precision."""
-    study = _study(spark, data, settings)
-    mart = store(study.item_mart(), "item-mart")
-    exported = export_csv(exports.for_display(mart), output_path(spark, output_dir, "item_mart"))
-    rows = exported.agg(F.count("*").alias("rows"), F.count_distinct("stock_code").alias("items"))
-    checks = {"one_row_per_item": ("rows", "items"), "every_sold_item": ("items", "sold_items")}
-    require([rows, study.sold_totals()], checks)
-    return mart
+    return review.export_item_mart(Study.read(spark, data, settings), output_dir)
 
 
 def item_month_mart_export(
-    spark: SparkSession,
-    data: Inputs,
-    settings: ShopSettings = DEFAULTS,
-    output_dir: str | None = None,
+    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Export two years of monthly item sales with current classes as CSV, and return the export."""
-    study = _study(spark, data, settings)
-    exported = export_csv(study.item_month_mart(), output_path(spark, output_dir, "item_month_mart"))
-    revenue = cleaning.in_periods(exported, MAIN).agg(F.sum("revenue").alias("revenue"))
-    checks = {"revenue_conserved": ("revenue", from_cents("sold_cents"))}
-    require([revenue, study.sold_totals()], checks)
-    return exported
+    return review.export_item_month_mart(Study.read(spark, data, settings), output_dir)

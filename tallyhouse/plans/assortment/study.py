@@ -2,13 +2,14 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import require
-from tallyhouse.operators.retail import baskets, cleaning, decision, exports, items
+from tallyhouse.operators.retail import baskets, classes, cleaning, decision, dependence, exports, items
 from tallyhouse.operators.retail.lines import normalize_lines
 from tallyhouse.operators.retail.settings import MAIN, ShopSettings
+from tallyhouse.sources.tables import Inputs, read_table
 from tallyhouse.sources.workspace import store
 
 _SALES_COLUMNS = [
@@ -31,14 +32,21 @@ class Study:
         self.raw_lines = raw_lines
         self.settings = settings
 
-    def clean_sales(self) -> DataFrame:
-        """The clean sales as a plan, for a job that passes over them only once."""
-        distinct = cleaning.distinct_lines(normalize_lines(self.raw_lines))
-        return cleaning.clean_sales(distinct, self.settings).select(_SALES_COLUMNS)
+    @classmethod
+    def read(cls, spark: SparkSession, data: Inputs, settings: ShopSettings) -> "Study":
+        return cls(read_table(spark, data, "invoice_lines"), settings)
+
+    def distinct_lines(self) -> DataFrame:
+        return cleaning.distinct_lines(normalize_lines(self.raw_lines))
+
+    def unstored_sales(self, *periods: str) -> DataFrame:
+        """The clean sales of the periods as a plan, for a job that passes over them only once."""
+        sales = cleaning.clean_sales(self.distinct_lines(), self.settings)
+        return cleaning.in_periods(sales, *periods).select(_SALES_COLUMNS)
 
     @cached_property
     def sales(self) -> DataFrame:
-        return store(self.clean_sales(), "sales")
+        return store(self.unstored_sales(*self.settings.periods), "sales")
 
     @property
     def main_sales(self) -> DataFrame:
@@ -52,17 +60,26 @@ class Study:
     def items(self) -> DataFrame:
         return store(items.item_features(self.sales, self.settings), "items")
 
-    def stable_pairs(self) -> DataFrame:
-        return baskets.stable_pairs(self.main_sales, self.items, self.settings)
-
     @cached_property
     def decided(self) -> DataFrame:
-        flagged = decision.flag_companions(self.items, self.stable_pairs())
+        """The items with their recommendation, and with `has_companion` only where that bears on it."""
+        return self.decide(companions_of=F.lit(False))
+
+    def decide(self, companions_of: Column | None = None) -> DataFrame:
+        """The items with their recommendation and `has_companion`.
+
+        Pairing items is the costly step, and only weak items need it for their advice. With
+        `companions_of`, it is done just for them and for the items that meet that condition.
+        """
+        among = None if companions_of is None else companions_of | decision.is_weak(self.settings)
+        pairs = baskets.stable_pairs(self.main_sales, self.items, self.settings, among=among)
+        flagged = decision.flag_companions(self.items, pairs, among)
         return store(decision.recommend(flagged, self.settings), "decided")
 
     def item_mart(self) -> DataFrame:
-        dependence = items.customer_dependence(self.main_sales, self.settings)
-        return exports.item_mart(self.decided, self.names, dependence)
+        dated = classes.with_previous_class(self.decided, self.sales, self.settings)
+        dependent = dependence.customer_dependence(self.main_sales, self.settings)
+        return exports.item_mart(items.with_holdout_sales(dated, self.sales), self.names, dependent)
 
     def item_month_mart(self) -> DataFrame:
         return exports.item_month_mart(self.sales, self.decided, self.names)
@@ -75,13 +92,12 @@ class Study:
             F.sum("cents").alias("sold_cents"),
         )
 
-    def check_decision(self) -> None:
+    def check_decision(self, decided: DataFrame) -> None:
         """Fail unless every sold item has one row and a group, and no unit or cent went astray."""
-        decided = self.decided.agg(
+        grouped_item = F.when(F.col("item_group").isNotNull(), F.col("stock_code"))
+        totals = decided.agg(
             F.count("*").alias("rows"),
-            F.count_distinct(F.when(F.col("item_group").isNotNull(), F.col("stock_code"))).alias(
-                "grouped_items"
-            ),
+            F.count_distinct(grouped_item).alias("grouped_items"),
             F.sum("units").alias("units"),
             F.sum("cents").alias("cents"),
         )
@@ -91,4 +107,4 @@ class Study:
             "units_conserved": ("units", "sold_units"),
             "revenue_conserved": ("cents", "sold_cents"),
         }
-        require([decided, self.sold_totals()], checks)
+        require([totals, self.sold_totals()], checks)

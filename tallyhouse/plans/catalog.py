@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from tallyhouse.plans.acquisition import queries as acquisition
 from tallyhouse.plans.assortment import queries as assortment
+from tallyhouse.plans.assortment import review
 from tallyhouse.plans.listening import queries as listening
 from tallyhouse.plans.listening import raw_layer, runs
 from tallyhouse.plans.marketplace import queries as marketplace
@@ -23,6 +24,7 @@ _FOLDER_JOBS = (
     runs.check_staged,
     runs.served_dashboard,
     extracts.load_extracts,
+    review.assortment_review,
     marts.update_marts,
     visitors.update_first_touches,
     visitors.update_daily_active_users,

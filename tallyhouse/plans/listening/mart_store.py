@@ -11,11 +11,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.core.frames import stack, stack_labelled
-from tallyhouse.operators.listening.gate import count_violations
+from tallyhouse.operators.core.frames import stack_labelled
+from tallyhouse.operators.listening import gate
 from tallyhouse.operators.listening.marts import MARTS, MEASURES, Mart
 from tallyhouse.session import run_together
-from tallyhouse.sources.dated_table import BUSINESS_DATE, DatedTable
+from tallyhouse.sources.dated_table import BUSINESS_DATE, DatedTable, on_dates
 from tallyhouse.sources.workspace import store
 
 log = logging.getLogger(__name__)
@@ -23,6 +23,14 @@ log = logging.getLogger(__name__)
 _UNREADABLE_FILE = re.compile(rf"FAILED_READ_FILE.*/(\w+)/{BUSINESS_DATE}=([0-9-]{{10}})/")
 
 
+@dataclass(frozen=True)
+class Inspection:
+    """The gate's `counts` for every mart and date, and the very files, `marts`, that they describe."""
+
+    marts: dict[Mart, DataFrame]
+    counts: DataFrame
+
+
 @dataclass(frozen=True)
 class MartStore:
     """A folder with one dated table per mart. A serving store holds flags as 0 and 1."""
@@ -53,28 +61,35 @@ class MartStore:
 
         run_together(self.spark, [partial(replace, mart) for mart in marts])
 
-    def withdraw(self, dates: Collection[date]) -> None:
-        run_together(self.spark, [partial(self.table(mart).clear_dates, dates) for mart in MARTS])
+    def publish(self, inspection: Inspection) -> set[date]:
+        """Create the tables if need be, copy the dates that passed into them, and return those dates."""
+        passed = gate.passing_dates(inspection.counts)
+
+        def copy(mart: Mart) -> None:
+            self.table(mart).create_if_absent()
+            self.table(mart).copy_dates(on_dates(inspection.marts[mart], passed))
+
+        run_together(self.spark, [partial(copy, mart) for mart in MARTS])
+        return passed
 
-    def inspect(self, dates: Collection[date]) -> DataFrame:
-        """The gate's counts for every mart and date, taken from the files as they are written.
+    def inspect(self, dates: Collection[date]) -> Inspection:
+        """Apply the gate to the files as they are written.
 
         A date with a file that cannot be read counts as having no data, and the scan is repeated
         without it. Skipping only the bad file would let the rest of that date pass.
         """
-        frames = self.read(dates)
+        marts = self.read(dates)
         readable = {mart: set(dates) for mart in MARTS}
         while True:
-            counts = stack(count_violations(mart, rows, dates) for mart, rows in frames.items())
             try:
-                return store(counts, "gate")
+                return Inspection(marts, store(gate.inspect_marts(marts, dates), "gate"))
             except (Py4JJavaError, PySparkException) as error:
                 mart, day = _unreadable_part(error)
                 if day not in readable.get(mart, ()):
                     raise
                 log.warning("%s cannot be read for %s", mart.name, day)
                 readable[mart].remove(day)
-                frames[mart] = self.table(mart).read(readable[mart])
+                marts[mart] = on_dates(marts[mart], readable[mart])
 
 
 def _unreadable_part(error: Exception) -> tuple[Mart | None, date | None]:

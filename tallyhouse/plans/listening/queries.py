@@ -2,21 +2,19 @@
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import DataCheckError, MissingDataError
 from tallyhouse.operators.listening import dashboard, listeners, sessions
-from tallyhouse.operators.listening.marts import CONTENT_TYPE_MART, GEO_MART, MARTS, TITLE_MART
+from tallyhouse.operators.listening.marts import CONTENT_TYPE_MART, GEO_MART, TITLE_MART, build_marts
 from tallyhouse.operators.profiling import join_loss
 from tallyhouse.plans.listening import runs
 from tallyhouse.plans.listening.mart_store import MartStore
 from tallyhouse.plans.listening.raw_layer import CATALOG, LOG, RawLayer
-from tallyhouse.session import run_together
 from tallyhouse.sources.dated_table import dates_between
 from tallyhouse.sources.tables import Inputs, read_table
-from tallyhouse.sources.workspace import output_path, store, write_table
+from tallyhouse.sources.workspace import output_path, store_each, write_table
 
 log = logging.getLogger(__name__)
 
@@ -27,31 +25,32 @@ def _dated_log(spark: SparkSession, data: Inputs) -> DataFrame:
     return sessions.dated_log(read_table(spark, data, LOG))
 
 
-def _landed(spark: SparkSession, data: Inputs, output_dir: str | None) -> list[str]:
-    """Land the input tables as a raw layer, and return the raw, staging and serving folders."""
-    folders = [output_path(spark, output_dir, name) for name in ("raw", "staging", "serving")]
-    RawLayer(spark, folders[0]).land(read_table(spark, data, CATALOG), read_table(spark, data, LOG))
-    return folders
+def _catalog(spark: SparkSession, data: Inputs) -> DataFrame:
+    return read_table(spark, data, CATALOG)
+
+
+def _layer_folders(spark: SparkSession, output_dir: str | None) -> list[str]:
+    return [output_path(spark, output_dir, name) for name in ("raw", "staging", "serving")]
 
 
 def enriched_sessions(spark: SparkSession, data: Inputs) -> DataFrame:
     """Clean listening sessions with their titles, one row per date and session id."""
-    return sessions.enrich_sessions(_dated_log(spark, data), read_table(spark, data, CATALOG))
+    return sessions.unique_sessions(_dated_log(spark, data), sessions.unique_titles(_catalog(spark, data)))
 
 
 def mart_daily_content_type(spark: SparkSession, data: Inputs) -> DataFrame:
     """Minutes, sessions and listeners per date, content type and audience."""
-    return CONTENT_TYPE_MART.build(enriched_sessions(spark, data))
+    return CONTENT_TYPE_MART.build(_dated_log(spark, data), _catalog(spark, data))
 
 
 def mart_geo(spark: SparkSession, data: Inputs) -> DataFrame:
     """Minutes, sessions and listeners per date, country and region."""
-    return GEO_MART.build(enriched_sessions(spark, data))
+    return GEO_MART.build(_dated_log(spark, data), _catalog(spark, data))
 
 
 def mart_content_top(spark: SparkSession, data: Inputs) -> DataFrame:
     """Minutes, sessions and listeners per date for every title heard, from which tops are drawn."""
-    return TITLE_MART.build(enriched_sessions(spark, data))
+    return TITLE_MART.build(_dated_log(spark, data), _catalog(spark, data))
 
 
 def audience_minutes(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -62,7 +61,7 @@ def audience_minutes(spark: SparkSession, data: Inputs) -> DataFrame:
 def catalog_join_loss(spark: SparkSession, data: Inputs) -> DataFrame:
     """The sessions and listeners that a plain join to the catalogue would lose or multiply."""
     usable = sessions.with_known_audience(read_table(spark, data, LOG))
-    return join_loss(usable, read_table(spark, data, CATALOG), sessions.TITLE_ID, "puid")
+    return join_loss(usable, _catalog(spark, data), sessions.TITLE_ID, "puid")
 
 
 def partition_readiness(
@@ -75,13 +74,18 @@ def partition_readiness(
 def daily_marts_run(
     spark: SparkSession, data: Inputs, day: date = FIRST_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Rehearse the daily run: land the tables, run one date and its retry, and show what is served."""
-    raw, staging, serving = _landed(spark, data, output_dir)
-    for attempt in ("run", "retry"):
-        try:
+    """Rehearse one date from end to end: land it, run it, run it again, and return what is served.
+
+    The second run stands for a scheduler's retry, which must change nothing. A failure is logged and
+    leaves the date unpublished. To schedule a date, use `run_day`, which raises instead.
+    """
+    raw, staging, serving = _layer_folders(spark, output_dir)
+    RawLayer(spark, raw).land_day(_catalog(spark, data), read_table(spark, data, LOG), day)
+    try:
+        for _ in range(2):
             runs.run_day(spark, raw, staging, serving, day)
-        except (MissingDataError, DataCheckError) as failure:
-            log.error("the %s failed: %s", attempt, failure)
+    except (MissingDataError, DataCheckError) as failure:
+        log.error("the run failed: %s", failure)
     return MartStore(spark, serving, serving=True).read_stacked()
 
 
@@ -93,14 +97,15 @@ def marts_backfill(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Land the tables, publish the marts for a range of dates, and say what became of each date."""
-    return runs.backfill(spark, *_landed(spark, data, output_dir), first, last)
+    raw, staging, serving = _layer_folders(spark, output_dir)
+    RawLayer(spark, raw).land(_catalog(spark, data), read_table(spark, data, LOG))
+    return runs.backfill(spark, raw, staging, serving, first, last)
 
 
 def content_dashboard(spark: SparkSession, data: Inputs) -> DataFrame:
     """Store the three marts and answer the five dashboard charts from them."""
-    enriched = store(enriched_sessions(spark, data).drop("audition_id"), "sessions")
-    marts = run_together(spark, [partial(store, mart.build(enriched), mart.name) for mart in MARTS])
-    return dashboard.all_charts(*marts)
+    marts = store_each(build_marts(_dated_log(spark, data), _catalog(spark, data)), "mart")
+    return dashboard.all_charts(*marts.values())
 
 
 def approx_unique_listeners(

@@ -1,6 +1,9 @@
 """The raw layer: the delivered catalogue and listening log as Parquet, the log split by date."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +39,16 @@ class RawLayer:
 
     def land(self, catalog: DataFrame, auditions: DataFrame) -> None:
         """Replace the layer's content. Log rows without a valid date are left out."""
-        catalog_path = table_path(self.folder, CATALOG)
-        run_together(
-            self.spark,
-            [
-                lambda: catalog.write.parquet(catalog_path, mode="overwrite"),
-                lambda: self.log.overwrite(dated_log(auditions)),
-            ],
-        )
+        self._land(catalog, partial(self.log.overwrite, dated_log(auditions)))
+
+    def land_day(self, catalog: DataFrame, auditions: DataFrame, day: date) -> None:
+        """Replace the catalogue and one date of the log, and leave the other dates as they are."""
+        that_day = dated_log(auditions.where(F.col(DATE_TEXT) == day.isoformat()))
+        self._land(catalog, partial(self.log.replace_dates, that_day, [day]))
+
+    def _land(self, catalog: DataFrame, write_log: Callable[[], None]) -> None:
+        write_catalog = partial(catalog.write.parquet, table_path(self.folder, CATALOG), mode="overwrite")
+        run_together(self.spark, [write_catalog, write_log])
 
     def describe(self) -> DataFrame:
         """Control totals of the catalogue and of each date of the log, as read back."""

@@ -4,7 +4,6 @@ Every write replaces whole dates, so a run that stopped at any step can simply b
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,37 +13,20 @@ from tallyhouse.errors import DataCheckError, MissingDataError
 from tallyhouse.functions.columns import first_match
 from tallyhouse.operators.core.frames import add_up
 from tallyhouse.operators.listening import dashboard, gate
-from tallyhouse.operators.listening.marts import CONTENT_TYPE_MART, GEO_MART, MARTS, TITLE_MART
-from tallyhouse.operators.listening.sessions import enrich_sessions
-from tallyhouse.plans.listening.mart_store import MartStore
+from tallyhouse.operators.listening.marts import CONTENT_TYPE_MART, GEO_MART, TITLE_MART, build_marts
+from tallyhouse.plans.listening.mart_store import Inspection, MartStore
 from tallyhouse.plans.listening.raw_layer import RawLayer
 from tallyhouse.sources.dated_table import BUSINESS_DATE, date_rows, dates_between
 from tallyhouse.sources.reports import write_reports
-from tallyhouse.sources.workspace import store
 
 
-@dataclass(frozen=True)
-class Refresh:
-    """The dates that were published, and the gate's counts for all that were tried."""
-
-    published: set[date]
-    counts: DataFrame
-
-
-def refresh_dates(
-    log: DataFrame,
-    catalog: DataFrame,
-    staging: MartStore,
-    serving: MartStore,
-    dates: Collection[date],
-) -> Refresh:
-    """Build the marts for all dates in one pass over their log, and publish the dates that pass."""
-    sessions = store(enrich_sessions(log, catalog).drop("audition_id"), "sessions")
-    staging.replace_dates({mart: mart.build(sessions) for mart in MARTS}, dates)
-    counts = staging.inspect(dates)
-    passed = {row[BUSINESS_DATE] for row in gate.verdicts(counts).where("passed").collect()}
-    serving.replace_dates(staging.read(passed), passed)
-    return Refresh(passed, counts)
+def _stage_and_inspect(
+    log: DataFrame, catalog: DataFrame, staging_dir: str, dates: Collection[date]
+) -> Inspection:
+    """Stage the marts of all dates in one pass over their log, in place of earlier attempts."""
+    staging = MartStore(log.sparkSession, staging_dir)
+    staging.replace_dates(build_marts(log, catalog), dates)
+    return staging.inspect(dates)
 
 
 def readiness(log: DataFrame, dates: Collection[date]) -> DataFrame:
@@ -58,7 +40,7 @@ def check_staged(
     spark: SparkSession, staging_dir: str, first: date, last: date, output_dir: str | None = None
 ) -> DataFrame:
     """List every problem in the staged marts of a range of dates. Reports a verdict for each date."""
-    counts = MartStore(spark, staging_dir).inspect(dates_between(first, last))
+    counts = MartStore(spark, staging_dir).inspect(dates_between(first, last)).counts
     write_reports(spark, output_dir, verdicts=gate.verdicts(counts))
     return gate.list_problems(counts)
 
@@ -71,10 +53,9 @@ def run_day(
     log = raw.log.read([day])
     if log.isEmpty():
         raise MissingDataError(f"no raw listening data for {day}")
-    staging, serving = MartStore(spark, staging_dir), MartStore(spark, serving_dir, serving=True)
-    refresh = refresh_dates(log, raw.catalog(), staging, serving, [day])
-    if day not in refresh.published:
-        problems = gate.list_problems(refresh.counts).collect()
+    staged = _stage_and_inspect(log, raw.catalog(), staging_dir, [day])
+    if day not in MartStore(spark, serving_dir, serving=True).publish(staged):
+        problems = gate.list_problems(staged.counts).collect()
         found = "; ".join(f"{row.mart}: {row.problem} ({row.violations})" for row in problems)
         raise DataCheckError(f"{day} was not published. {found}")
 
@@ -90,16 +71,15 @@ def backfill(
     dates = dates_between(first, last)
     raw = RawLayer(spark, raw_dir)
     log = raw.log.read(dates)
-    staging, serving = MartStore(spark, staging_dir), MartStore(spark, serving_dir, serving=True)
-    refresh = refresh_dates(log, raw.catalog(), staging, serving, dates)
+    staged = _stage_and_inspect(log, raw.catalog(), staging_dir, dates)
+    serving = MartStore(spark, serving_dir, serving=True)
+    published = serving.publish(staged)
 
-    served = {
-        mart: rows.groupBy(BUSINESS_DATE) for mart, rows in serving.read(refresh.published).items()
-    }
+    served = {mart: rows.groupBy(BUSINESS_DATE) for mart, rows in serving.read(published).items()}
     totals = [F.sum(name).alias(name) for name in ("sessions", "total_minutes")]
     facts = [
         readiness(log, dates).drop("is_ready"),
-        refresh.counts.select(BUSINESS_DATE, F.col("row_count").alias("staged_rows")),
+        staged.counts.select(BUSINESS_DATE, F.col("row_count").alias("staged_rows")),
         served[CONTENT_TYPE_MART].agg(F.count("*").alias("type_rows")),
         served[GEO_MART].agg(F.count("*").alias("geo_rows"), *totals),
         served[TITLE_MART].agg(F.count("*").alias("title_rows")),

@@ -86,6 +86,11 @@ def experiment_readout(
     return readouts.overall_readout(users)
 
 
+def experiment_intervals(spark: SparkSession, data: Inputs, confidence: float = 0.95) -> DataFrame:
+    """Intervals for the differences over all observed time: how large a loss cannot be ruled out."""
+    return readouts.overall_intervals(user_outcomes(_experiment(spark, data)), confidence)
+
+
 def experiment_users_7d(
     spark: SparkSession, data: Inputs, days: int = 7, output_dir: str | None = None
 ) -> DataFrame:

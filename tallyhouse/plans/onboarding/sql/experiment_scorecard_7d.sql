@@ -1,23 +1,6 @@
--- uses: scorecard_samples as samples, two_sample_tests
--- Student's critical value is found by bisection.
-WITH RECURSIVE bisection (metric, guess, stride) AS (
-    SELECT metric, 8::DOUBLE, 4::DOUBLE FROM two_sample_tests
-    UNION ALL
-    SELECT metric,
-           guess + stride * sign(list_sum([
-               gap * peak * (1 + (guess + gap) ** 2 / freedom) ** (-(freedom + 1) / 2) FOR gap IN gaps
-           ]) / 10 - 0.025),
-           stride / 2
-    FROM bisection JOIN two_sample_tests USING (metric)
-    WHERE stride > 1e-13
-),
-margins AS (
-    SELECT *, if(is_rate, 100, 1) AS scale, if(is_rate, 1.959963984540054, guess) * standard_error AS margin
-    FROM two_sample_tests JOIN bisection USING (metric)
-    WHERE stride <= 1e-13
-)
+-- uses: scorecard_samples as samples, interval_margins
 SELECT metric, if(is_rate, 'percent', 'amount') AS unit, control_n, test_n,
        scale * control_value AS control_value, scale * test_value AS test_value,
-       scale * difference AS difference, scale * (margins.difference - margin) AS ci_low,
-       scale * (margins.difference + margin) AS ci_high, p_value
-FROM margins
+       scale * difference AS difference, scale * (tests.difference - margin) AS ci_low,
+       scale * (tests.difference + margin) AS ci_high, p_value
+FROM (SELECT *, if(is_rate, 100, 1) AS scale FROM interval_margins) tests

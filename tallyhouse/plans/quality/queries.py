@@ -11,7 +11,7 @@ from tallyhouse.operators.checks import reconcile
 from tallyhouse.operators.core.frames import stack
 from tallyhouse.operators.experiments.events import in_experiment, in_history, user_outcomes
 from tallyhouse.operators.growth.attribution import first_touches, with_lifetime
-from tallyhouse.operators.retail import audits, classes
+from tallyhouse.operators.retail import audits, demand
 from tallyhouse.operators.retail.lines import normalize_lines, paid_product_lines
 from tallyhouse.operators.retail.settings import MAIN, ShopSettings
 from tallyhouse.plans.assortment.study import Study
@@ -107,7 +107,7 @@ def reconcile_tables(
 ) -> DataFrame:
     """Invariants between inputs and derived tables, to be looked at before results are shared."""
     study = Study(read_table(spark, data, "invoice_lines"), settings)
-    demand = classes.monthly_demand(classes.item_totals(study.main_sales, settings), settings)
+    grid = demand.monthly_demand(demand.monthly_series(study.sales, settings), settings)
     main_revenue = F.when(F.col("period") == MAIN, to_cents("revenue"))
     experiment = read_table(spark, data, "product_events").where(in_experiment())
     starts = first_touches(read_table(spark, data, "app_visits")).select("user_id", "first_ts")
@@ -115,7 +115,7 @@ def reconcile_tables(
     totals = [
         study.sold_totals(),
         study.item_mart().agg(F.count("*").alias("mart_rows")),
-        demand.agg(F.count("*").alias("cells"), F.sum("units").alias("cell_units")),
+        grid.agg(F.count("*").alias("cells"), F.sum("units").alias("cell_units")),
         study.item_month_mart()
         .groupBy("stock_code", "item_name")
         .agg(F.sum(main_revenue).alias("cents"))

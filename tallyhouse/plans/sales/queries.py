@@ -95,7 +95,7 @@ def clean_sales(
         spark,
         output_dir,
         removed_rows=cleaning.cleaning_waterfall(distinct, settings),
-        returns=cleaning.returns(distinct, settings),
+        returns=cleaning.returns(distinct),
     )
     revenue = from_cents("cents").alias("revenue")
     sales = cleaning.clean_sales(distinct, settings)

@@ -12,6 +12,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.folders import exists, partition_values
 from tallyhouse.sources.schemas import Schema, as_ddl
 from tallyhouse.sources.tables import empty_table
+from tallyhouse.sources.workspace import is_small
 
 BUSINESS_DATE = "business_dt"
 
@@ -26,6 +27,15 @@ def date_rows(spark: SparkSession, dates: Collection[date]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(date_list(dates)).alias(BUSINESS_DATE))
 
 
+def on_dates(rows: DataFrame, dates: Collection[date]) -> DataFrame:
+    return rows.where(F.array_contains(date_list(dates), F.col(BUSINESS_DATE)))
+
+
+def dates_in(rows: DataFrame) -> set[date]:
+    """The business dates that occur. This fetches one row per date."""
+    return {row[0] for row in rows.select(BUSINESS_DATE).distinct().collect()}
+
+
 def dates_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
@@ -72,23 +82,15 @@ class DatedTable:
         """
         if not dates:
             return
-        rows = rows.where(F.array_contains(date_list(dates), F.col(BUSINESS_DATE)))
-        stale = self.dates() & set(dates)
-        if stale:
-            refilled = {row[0] for row in rows.select(BUSINESS_DATE).distinct().collect()}
-            self.clear_dates(stale - refilled)
+        rows = on_dates(rows, dates)
+        held = self.dates() & set(dates)
+        if held:
+            self._clear(held - dates_in(rows))
         self._write(self._arranged(rows), "dynamic", [BUSINESS_DATE])
 
-    def clear_dates(self, dates: Collection[date]) -> None:
-        """Overwrite those of the dates that the table holds with no rows."""
-        if not dates:
-            return
-        nothing = empty_table(self.spark, self.schema).drop(BUSINESS_DATE)
-        folders = [self.folder(day) for day in self.dates() & set(dates)]
-        run_together(
-            self.spark,
-            [partial(nothing.write.parquet, folder, mode="overwrite") for folder in folders],
-        )
+    def copy_dates(self, rows: DataFrame) -> None:
+        """Replace the dates that occur in rows read from another dated table. They need no shuffle."""
+        self._write(self._typed(rows), "dynamic", [BUSINESS_DATE])
 
     def add_delivery(self, rows: DataFrame, delivery: int) -> None:
         """Add rows to their dates in a numbered subfolder, which a repeat of the call replaces.
@@ -98,15 +100,28 @@ class DatedTable:
         numbered = self._arranged(rows).withColumn("delivery", F.lit(delivery))
         self._write(numbered, "dynamic", [BUSINESS_DATE, "delivery"])
 
+    def _clear(self, dates: Collection[date]) -> None:
+        """Overwrite each of the dates with no rows."""
+
+        def clear(day: date) -> None:
+            nothing = empty_table(self.spark, self.schema).drop(BUSINESS_DATE)
+            nothing.write.parquet(self.folder(day), mode="overwrite")
+
+        run_together(self.spark, [partial(clear, day) for day in dates])
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(name).cast(kind) for name, kind in self.schema.items()])
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small date one file and splits a large date over many tasks."""
-        typed = rows.selectExpr(
-            *[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-        )
+        """Give a small date one file, and split a large date over many tasks.
+
+        Rebalancing would hand a small table to a single task, which then creates its files one by one.
+        """
+        typed = self._typed(rows)
+        if is_small(typed):
+            return typed.repartition(self.spark.sparkContext.defaultParallelism, BUSINESS_DATE)
         return typed.hint("rebalance", BUSINESS_DATE)
 
     def _write(self, rows: DataFrame, overwrite_mode: str, folders: list[str]) -> None:
         writer = rows.sortWithinPartitions(*folders, *self.sort_by).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*folders).parquet(
-            self.path
-        )
+        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*folders).parquet(self.path)

@@ -6,17 +6,25 @@ when the application ends.
 """
 
 import tempfile
+from collections.abc import Mapping
+from functools import partial
 from threading import Lock
+from typing import TypeVar
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.session import run_together
 from tallyhouse.sources.folders import create_until_exit
 
+Key = TypeVar("Key")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_stored: WeakSet[DataFrame] = WeakSet()
 _lock = Lock()
 
 
@@ -54,8 +62,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows now, once, and continue from the written copy."""
-    return write_table(rows, fresh_path(rows.sparkSession, label))
+    """Compute the rows now, once, and continue from the written copy. A copy is not copied again."""
+    if rows not in _stored:
+        rows = write_table(rows, fresh_path(rows.sparkSession, label))
+        _stored.add(rows)
+    return rows
+
+
+def store_each(frames: Mapping[Key, DataFrame], label: str) -> dict[Key, DataFrame]:
+    """`store` several frames at the same time."""
+    spark = next(iter(frames.values())).sparkSession
+    return dict(zip(frames, run_together(spark, [partial(store, rows, label) for rows in frames.values()])))
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -4,11 +4,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import unless_configured
 from tallyhouse.sources.schemas import INPUT_SCHEMAS, as_ddl
 
 # A backlog is cut into batches of this size, so that a failure repeats a bounded amount of work.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# No row is too late, so state is never dropped. Spark's default store would hold all of it on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     reader = spark.readStream.schema(as_ddl(INPUT_SCHEMAS[table]))
@@ -23,11 +31,12 @@ def process_arrivals(
     For an aggregated stream a batch holds the groups that changed. After a crash the last batch comes
     again under the same number, so `apply_batch` must give the same tables when repeated.
     """
-    (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply_batch)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
+    with unless_configured(stream.sparkSession, _STATE_SETTINGS):
+        query = writer.start()
+    query.awaitTermination()

@@ -1,15 +1,21 @@
 """The daily marts, kept current as listening log files arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.listening import gate
+from tallyhouse.operators.listening.marts import build_marts
 from tallyhouse.operators.listening.sessions import dated_log
 from tallyhouse.plans.listening.mart_store import MartStore
 from tallyhouse.plans.listening.raw_layer import CATALOG, LOG, RawLayer
-from tallyhouse.plans.listening.runs import refresh_dates
-from tallyhouse.sources.dated_table import BUSINESS_DATE
+from tallyhouse.sources.dated_table import dates_in, on_dates
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.workspace import store_each
 from tallyhouse.streaming import arrivals
 
+log = logging.getLogger(__name__)
+
 
 def update_marts(spark: SparkSession, inbox: str, catalog_path: str, state_dir: str) -> DataFrame:
     """Rebuild the marts of the dates that received rows, and return what is served.
@@ -17,17 +23,20 @@ def update_marts(spark: SparkSession, inbox: str, catalog_path: str, state_dir:
     Distinct listeners don't add up across batches, so a touched date is rebuilt from all of its rows.
     If it now fails the gate, its earlier version is withdrawn too.
     """
-    log = RawLayer(spark, f"{state_dir}/raw").log
+    landed = RawLayer(spark, f"{state_dir}/raw").log
     catalog = read_table(spark, {CATALOG: catalog_path}, CATALOG)
-    staging = MartStore(spark, f"{state_dir}/staging")
     serving = MartStore(spark, f"{state_dir}/serving", serving=True)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        touched = {row[0] for row in rows.select(BUSINESS_DATE).distinct().collect()}
-        if touched:
-            log.add_delivery(rows, batch)
-            refresh = refresh_dates(log.read(touched), catalog, staging, serving, touched)
-            serving.withdraw(touched - refresh.published)
+        touched = dates_in(rows)
+        if not touched:
+            return
+        landed.add_delivery(rows, batch)
+        marts = store_each(build_marts(landed.read(touched), catalog), "mart")
+        passed = gate.passing_dates(gate.inspect_marts(marts, touched))
+        serving.replace_dates({mart: on_dates(built, passed) for mart, built in marts.items()}, touched)
+        for day in sorted(touched - passed):
+            log.info("%s failed the quality gate and is not served", day)
 
     stream = dated_log(arrivals.read_arrivals(spark, inbox, LOG))
     arrivals.process_arrivals(stream, apply_batch, state_dir)

@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from tallyhouse.operators.experiments.events import STAGES
-from tallyhouse.operators.growth.market_kpis import PURCHASE_STEPS
+from tallyhouse.operators.marketplace.kpis import PURCHASE_STEPS
 
 
 def awkward_tables(seed):

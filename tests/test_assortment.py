@@ -4,14 +4,15 @@ import csv
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataCheckError
-from tallyhouse.operators.retail import baskets, classes
+from tallyhouse.operators.retail import baskets, classes, cleaning, decision, demand
 from tallyhouse.operators.retail.settings import ShopSettings
-from tallyhouse.plans.assortment import queries
+from tallyhouse.plans.assortment import queries, review
 from tallyhouse.plans.assortment.study import Study
 from tests.helpers import assert_same_rows, frame, tuples, write_tables
 from tests.helpers import invoice_line as line
@@ -75,9 +76,14 @@ def test_xyz_bounds_are_exact_at_any_scale(spark, scale):
     series = [[1, 3] * 6, [2, 0] * 6, [1] + [0] * 11]
     scaled = [[units * scale for units in months] for months in series]
     scaled.append([scaled[1][0] + 1, *scaled[1][1:]])
-    items = spark.range(1).select(F.posexplode(F.lit(scaled)).alias("id", "monthly_units"))
-    items = items.withColumn("units", F.get(F.lit([sum(months) for months in scaled]), "id"))
-    found = tuples(classes.classify_xyz(items, SETTINGS), "id", "xyz", "cv")
+    lines = [
+        line(1, f"1000{number}", units, str(month))
+        for number, monthly_units in enumerate(scaled)
+        for month, units in zip(SETTINGS.main.months, monthly_units)
+        if units
+    ]
+    sales = cleaning.assign_periods(frame(spark, "invoice_lines", lines), SETTINGS)
+    found = tuples(demand.classify_xyz(demand.item_demand(sales), SETTINGS), "stock_code", "xyz", "cv")
     assert [xyz for _, xyz, _ in found] == ["X", "Y", "Z", "Z"]
     assert [cv for *_, cv in found[:3]] == pytest.approx([0.5, 1, 11**0.5])
 
@@ -104,9 +110,8 @@ def test_thresholds_are_parameters(spark, shop):
 
 def test_a_lost_item_stops_the_decision(spark):
     study = Study(frame(spark, "invoice_lines", small_shop()), SETTINGS)
-    study.decided = study.items.where("stock_code <> '10004'")
     with pytest.raises(DataCheckError, match="one_row_per_item.*revenue_conserved"):
-        study.check_decision()
+        study.check_decision(study.items.where("stock_code <> '10004'"))
 
 
 def test_the_review_list_is_written_in_order_over_an_earlier_export(large_spark, shop, tmp_path):
@@ -125,6 +130,18 @@ def test_the_item_mart_is_shortened_in_the_file_only(spark, shop, tmp_path):
     assert mart.where("revenue_rank = 2").first().cv == pytest.approx(11**0.5)
 
 
+def test_a_whole_review_cleans_once_and_delivers_everything(spark, shop, tmp_path):
+    with mock.patch.object(cleaning, "distinct_lines", wraps=cleaning.distinct_lines) as cleaned:
+        effect = review.assortment_review(spark, shop, str(tmp_path))
+    assert cleaned.call_count == 1
+    counts = dict(tuples(effect, "recommendation", "item_count"))
+    assert counts == dict.fromkeys(decision.RECOMMENDATIONS, 1) | {"keep": 2, "both_lists": 2}
+    assert [len(read_export(tmp_path / name)) for name in ("review_list", "item_mart")] == [2, 8]
+    months = [row for row in read_export(tmp_path / "item_month_mart") if row["period"] == "main"]
+    kpis = spark.read.parquet(f"{tmp_path}/reports/shop_kpis").first()
+    assert sum(float(row["revenue"]) for row in months) == pytest.approx(kpis.revenue)
+
+
 def random_orders(rng):
     """Many small orders, and a few that hold most of the assortment."""
     codes = [f"{letter}{number}" for letter, count in zip("ABC", (9, 2, 25)) for number in range(count)]
@@ -159,12 +176,19 @@ def test_pairs_are_exact_however_wide_orders_are_handled(spark, tile):
     orders = Counter(code for _, code in {row[:2] for row in sales})
     lines = frame(spark, SALES, sales)
     items = frame(spark, ITEMS, [(code, code[0], count) for code, count in orders.items()])
+
+    def described(pairs):
+        return tuples(baskets.with_lift(pairs, lines), *PAIR_COLUMNS)
+
     expected = pairs_by_enumeration(sales)
-    assert_same_rows(tuples(baskets.Baskets(lines, items, tile).pairs(), *PAIR_COLUMNS), expected)
+    assert_same_rows(described(baskets.Baskets(lines, items, tile).pairs()), expected)
 
     stable = [row for row in expected if row[2] >= 5 and row[5] >= 0.5 and row[3] + row[4] >= 3]
     assert 10 < len(stable) < len(expected)
-    assert_same_rows(tuples(baskets.stable_pairs(lines, items, SETTINGS, tile), *PAIR_COLUMNS), stable)
+    assert_same_rows(described(baskets.stable_pairs(lines, items, SETTINGS, tile)), stable)
+
+    some = baskets.stable_pairs(lines, items, SETTINGS, tile, among=F.col("stock_code") < "C13")
+    assert_same_rows(described(some), [row for row in stable if row[0] < "C13"])
 
 
 def test_attachment_counts_c_purchases_made_with_any_a_item(spark):

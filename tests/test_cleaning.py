@@ -107,7 +107,7 @@ def test_each_line_counts_under_the_first_rule_it_fails(spark, tmp_path):
         ("cancelled", 1, 3),
         ("excluded", 1, 2),
     ]
-    assert tuples(spark.read.parquet(f"{out}/reports/returns"), "invoice") == [("C5",), ("C6",)]
+    assert tuples(spark.read.parquet(f"{out}/reports/returns"), "invoice") == [("C5",), ("C6",), ("C7",)]
 
 
 def test_periods_decision_date_and_exclusions_are_parameters(spark, tmp_path):

@@ -1,4 +1,5 @@
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import dates, distributions, series
 from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.ratios import rounded_percent, share_at_most
-from tallyhouse.functions.text import json_members, strip
+from tallyhouse.functions.text import strip
 from tests.helpers import frame
 
 
@@ -49,14 +50,6 @@ def test_strip_removes_all_white_space_at_the_ends_only(spark):
     check_texts(spark, cases, strip("text"))
 
 
-def test_json_members_need_one_whole_object(spark):
-    # The malformed texts are made up for this test.
-    broken = ['{"a": "x", "b": "cut', '{"a": "x"} tail', '{"a": "x"}]', '{"a": "x"},{}', "{'a': 'x'}"]
-    absent = ['{"b": {"a": "inner"}}', '{"a": null}', '[{"a": "x"}]', '{"A": "x"}', "null", "", None]
-    cases = {' {"b": {"a": "inner"}, "a": " \\u042e\\""} ': ' Ю"'} | dict.fromkeys(broken + absent)
-    check_texts(spark, cases, json_members("text", ["a"])["a"])
-
-
 def test_to_cents_takes_the_nearest_cent(spark):
     amounts = [(0.29,), (-1.15,), (0.1 + 0.2,), (float("nan"),), (None,)]
     assert evaluate(spark, {"x": "double"}, amounts, to_cents("x")) == [29, -115, 30, None, None]
@@ -72,8 +65,11 @@ def test_shares_are_compared_and_rounded_exactly(spark):
 
 def test_correlation_bound_includes_an_exact_hit_and_survives_huge_values(spark):
     def reaches(first, second):
-        x, y = (F.lit(values).cast("array<bigint>") for values in (first, second))
-        scatters = {"xy": series.scatter(x, y), "xx": series.scatter(x, x), "yy": series.scatter(y, y)}
+        def scatter(x, y):
+            products = Decimal(sum(a * b for a, b in zip(x, y)))
+            return series.scatter(len(x), F.lit(products), F.lit(sum(x)), F.lit(sum(y)))
+
+        scatters = {"xy": scatter(first, second), "xx": scatter(first, first), "yy": scatter(second, second)}
         measured = spark.range(1).withColumns(scatters)
         return measured.select(series.correlation_at_least("xy", "xx", "yy", 0.6)).first()[0]
 

@@ -28,7 +28,7 @@ LOG = [
 
 def enrich(spark, log, catalog):
     dated = sessions.dated_log(frame(spark, "auditions", log))
-    return sessions.enrich_sessions(dated, frame(spark, "content_catalog", catalog))
+    return sessions.unique_sessions(dated, sessions.unique_titles(frame(spark, "content_catalog", catalog)))
 
 
 @pytest.fixture
@@ -71,7 +71,8 @@ def test_the_gate_lists_every_problem(spark):
         (MONDAY, None, "A", "Book", -5, 1, 2),
         (MONDAY, None, "B", "Book", -1, -1, -1),
     ]
-    counts = gate.count_violations(TITLE_MART, frame(spark, TITLE_MART.schema, rows), [SUNDAY, MONDAY, TUESDAY])
+    staged = frame(spark, TITLE_MART.schema, rows)
+    counts = gate.count_violations(TITLE_MART, staged, [SUNDAY, MONDAY, TUESDAY])
     assert tuples(gate.list_problems(counts).drop("mart")) == [
         (MONDAY, "duplicate_key", 1),
         (MONDAY, "negative_sessions", 1),
@@ -96,6 +97,14 @@ def test_landing_twice_gives_the_same_layer(spark, tmp_path):
         ]
 
 
+def test_landing_one_day_leaves_the_other_days(spark, folders):
+    layer = RawLayer(spark, folders[0])
+    delivered = frame(spark, "auditions", [audition(7, "2024-09-02"), audition(8, "2024-09-03")])
+    layer.land_day(frame(spark, "content_catalog", [title()]), delivered, MONDAY)
+    landed = tuples(layer.log.read(), "business_dt", "audition_id")
+    assert landed == [(SUNDAY, 1), (MONDAY, 7), (TUESDAY, 3), (WEDNESDAY, 4)]
+
+
 def test_a_missing_or_unsound_day_fails_and_publishes_nothing(spark, folders):
     with pytest.raises(MissingDataError):
         runs.run_day(spark, *folders, THURSDAY)
@@ -122,15 +131,15 @@ def test_a_backfill_equals_daily_runs_even_after_a_stop(spark, folders, tmp_path
     ]
 
     daily = (*folders[:2], str(tmp_path / "daily"))
-    replace_dates = DatedTable.replace_dates
+    copy_dates = DatedTable.copy_dates
 
     def stop_while_publishing(table, *arguments):
         if table.path == f"{daily[2]}/{GEO_MART.name}":
             raise InterruptedError
-        replace_dates(table, *arguments)
+        copy_dates(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DatedTable, "replace_dates", stop_while_publishing)
+        patch.setattr(DatedTable, "copy_dates", stop_while_publishing)
         runs.run_day(spark, *daily, MONDAY)
     for day in (MONDAY, SUNDAY):
         runs.run_day(spark, *daily, day)
@@ -164,7 +173,8 @@ def test_estimated_listeners_are_close_to_the_exact_counts(spark, data_root):
                   FROM ({statement("enriched_sessions")}))
             GROUP BY ALL""",
     )
-    found = by_key(queries.approx_unique_listeners(spark, folder), "grain", "period_start", "main_content_type")
+    estimates = queries.approx_unique_listeners(spark, folder)
+    found = by_key(estimates, "grain", "period_start", "main_content_type")
     assert len(found) == len(exact)
     for *key, session_count, user_days, listeners in exact:
         row = found[tuple(key)]
