@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import Any
 
 from pyspark.sql import Column
@@ -19,6 +19,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
 def first_match(cases: Iterable[tuple[Any, Column]], default: Any = None) -> Column:
     """The label of the first (label, condition) pair that holds."""
     (label, condition), *others = cases

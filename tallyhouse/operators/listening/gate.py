@@ -3,34 +3,44 @@
 from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.core.frames import add_up, stack
+from tallyhouse.operators.core.frames import add_up, stack_labelled
 from tallyhouse.operators.listening.marts import MEASURES, Mart
 from tallyhouse.sources.dated_table import BUSINESS_DATE, date_rows
 
-NO_DATA = "no_data"
+NO_DATA, DUPLICATE_KEY = "no_data", "duplicate_key"
 
 
-def count_violations(mart: Mart, rows: DataFrame, dates: Collection[date]) -> DataFrame:
-    """One row per expected date: its `row_count`, and a map from problem to number of `violations`.
+def _row_rules() -> dict[str, Column]:
+    """What no row may have, keyed by the name of the problem."""
+    negative = {f"negative_{name}": F.col(name) < 0 for name in MEASURES}
+    return negative | {"users_exceed_sessions": F.col("unique_users") > F.col("sessions")}
 
-    `checksum` depends on every column, so that damage anywhere in a file is met by this scan.
-    """
-    row_rules = {f"negative_{name}": F.col(name) < 0 for name in MEASURES}
-    row_rules["users_exceed_sessions"] = F.col("unique_users") > F.col("sessions")
+
+def _violations_per_key(mart: Mart, rows: DataFrame) -> DataFrame:
     per_key = rows.groupBy(BUSINESS_DATE, *mart.key).agg(
         F.count("*").alias("row_count"),
         F.sum(F.pmod(F.hash(*rows.columns), 1024)).alias("checksum"),
-        *[F.count_if(broken).alias(name) for name, broken in row_rules.items()],
-        (F.count("*") - 1).alias("duplicate_key"),
+        *[F.count_if(broken).alias(name) for name, broken in _row_rules().items()],
+        (F.count("*") - 1).alias(DUPLICATE_KEY),
     )
-    expected = date_rows(rows.sparkSession, dates)
-    per_date = add_up([per_key.drop(*mart.key), expected], [BUSINESS_DATE]).fillna(0)
-    problems = [NO_DATA, *row_rules, "duplicate_key"]
+    return per_key.drop(*mart.key)
+
+
+def count_violations(marts: Mapping[Mart, DataFrame], dates: Collection[date]) -> DataFrame:
+    """One row per mart and expected date: its `row_count`, and the number of `violations` by problem.
+
+    `checksum` depends on every column, so that damage anywhere in a file is met by this scan.
+    """
+    found = stack_labelled({mart.name: _violations_per_key(mart, marts[mart]) for mart in marts}, "mart")
+    names = F.explode(F.lit([mart.name for mart in marts]))
+    expected = date_rows(found.sparkSession, dates).withColumn("mart", names)
+    per_date = add_up([found, expected], ["mart", BUSINESS_DATE]).fillna(0)
+    problems = [NO_DATA, *_row_rules(), DUPLICATE_KEY]
     return per_date.withColumn(NO_DATA, (F.col("row_count") == 0).cast("bigint")).select(
-        F.lit(mart.name).alias("mart"),
+        "mart",
         BUSINESS_DATE,
         "row_count",
         "checksum",
@@ -38,11 +48,6 @@ def count_violations(mart: Mart, rows: DataFrame, dates: Collection[date]) -> Da
     )
 
 
-def inspect_marts(marts: Mapping[Mart, DataFrame], dates: Collection[date]) -> DataFrame:
-    """`count_violations` for every mart."""
-    return stack(count_violations(mart, rows, dates) for mart, rows in marts.items())
-
-
 def list_problems(counts: DataFrame) -> DataFrame:
     """One row per mart, date and problem found; sound dates give none."""
     found = F.explode("violations").alias("problem", "violations")

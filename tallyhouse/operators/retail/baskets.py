@@ -17,7 +17,7 @@ from tallyhouse.operators.core.joins import lookup_join
 from tallyhouse.operators.retail.classes import classify_abc
 from tallyhouse.operators.retail.settings import ShopSettings
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.workspace import store
+from tallyhouse.sources.workspace import is_small, store
 
 TILE = 128
 
@@ -168,12 +168,14 @@ def stable_pairs(
 ) -> DataFrame:
     """Stable pairs in one period's sales: of every C item, or of those that meet `among`.
 
-    Items with too few orders to be in a pair are skipped, and so are the orders without a wanted item.
+    Items with too few orders to be in a pair are skipped. Large sales are also narrowed to the orders
+    that hold a wanted item before anything is shuffled.
     """
     frequent = items.where(F.col("orders") >= settings.min_joint_orders)
     if among is not None:
         frequent = frequent.where((F.col("abc") == "A") | among)
-        sales = _orders_holding(sales, frequent.where(F.col("abc") == "C"))
+        if not is_small(sales):
+            sales = _orders_holding(sales, frequent.where(F.col("abc") == "C"))
     return Baskets(sales, frequent, tile).stable_pairs(settings)
 
 

@@ -39,9 +39,12 @@ _ACROSS_SLICES = -1
 
 
 def matchable_lines(lines: DataFrame) -> DataFrame:
-    """Known customers' product purchases and cancellations, with `units` as they were bought."""
+    """Known customers' purchases and product cancellations, with `units` as they were bought.
+
+    A purchase can only meet a cancellation of its own code, so its code needs no test.
+    """
     is_purchase = is_sale() & (F.col("quantity") > 0)
-    eligible = F.col("customer_id").isNotNull() & (is_purchase | is_cancellation()) & is_product()
+    eligible = F.col("customer_id").isNotNull() & (is_purchase | (is_cancellation() & is_product()))
     units = F.when(is_cancellation(), -F.col("quantity")).otherwise(F.col("quantity"))
     return lines.where(eligible).withColumn("units", units).select(*MATCH_KEY, *LINE_ORDER)
 

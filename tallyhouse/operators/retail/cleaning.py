@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of, first_match, one_row_each, total
+from tallyhouse.functions.columns import all_of, any_of, first_match, one_row_each, total
 from tallyhouse.functions.dates import calendar_months_between, midnight, month_start
 from tallyhouse.functions.money import from_cents
 from tallyhouse.functions.ratios import percent, ratio
@@ -40,21 +40,22 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def assign_periods(lines: DataFrame, settings: ShopSettings) -> DataFrame:
-    """Keep the lines of the three periods; add `period`, `sale_month`, `period_month` and `cents`.
+def assign_periods(lines: DataFrame, settings: ShopSettings, *periods: str) -> DataFrame:
+    """Keep the lines of the given periods, or of all three, and add `period`, two months and `cents`.
 
-    `period_month` counts from 0 and pairs the months of the previous and the main period.
+    `sale_month` is the calendar month. `period_month` counts from 0 within the period, and so pairs the
+    months of the previous and the main period.
     """
-    within = {name: period.contains("invoice_date") for name, period in settings.periods.items()}
+    within = {name: settings.periods[name].contains("invoice_date") for name in periods or settings.periods}
     start = first_match((settings.periods[name].first_month, test) for name, test in within.items())
-    return lines.withColumns(
+    return lines.where(any_of(within.values())).withColumns(
         {
             "period": first_match(within.items()),
             "sale_month": month_start("invoice_date"),
             "period_month": calendar_months_between(start, "invoice_date"),
             "cents": line_cents(),
         }
-    ).where(F.col("period").isNotNull())
+    )
 
 
 def is_in(*periods: str) -> Column:
@@ -71,9 +72,10 @@ def value_in(period: str, column: str) -> Column:
 
 
 def is_excluded(settings: ShopSettings) -> Column:
-    separator = "\0"
-    listed = [separator.join(pair) for pair in settings.exclusions]
-    return F.concat_ws(separator, "invoice", "stock_code").isin(listed)
+    """The line is on the exclusion list. Testing the invoice first spares most lines the second test."""
+    invoices = [invoice for invoice, _ in settings.exclusions]
+    pairs = [F.array(F.lit(invoice), F.lit(code.upper())) for invoice, code in settings.exclusions]
+    return F.col("invoice").isin(invoices) & F.array("invoice", "stock_code").isin(pairs)
 
 
 def cleaning_rules(settings: ShopSettings) -> dict[str, Column]:
@@ -94,9 +96,9 @@ def is_clean(settings: ShopSettings) -> Column:
     return all_of(cleaning_rules(settings).values())
 
 
-def clean_sales(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
-    """The `distinct_lines` that count as sales, as known on the decision date."""
-    return assign_periods(distinct, settings).where(is_clean(settings)).drop("copies", "closed_at")
+def clean_sales(distinct: DataFrame, settings: ShopSettings, *periods: str) -> DataFrame:
+    """The `distinct_lines` of the given periods, or of all, that counted as sales on the decision date."""
+    return assign_periods(distinct, settings, *periods).where(is_clean(settings)).drop("copies", "closed_at")
 
 
 def returns(distinct: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def returns_summary(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
     """The main period's returns against its clean revenue."""
     returned = is_cancellation() & is_product()
     returned_cents = -total("cents", where=returned)
-    return in_periods(assign_periods(distinct, settings), MAIN).agg(
+    return assign_periods(distinct, settings, MAIN).agg(
         F.count_if(returned).alias("return_lines"),
         (-total("quantity", where=returned)).alias("returned_units"),
         from_cents(returned_cents).alias("returned_amount"),
@@ -129,7 +131,7 @@ def cleaning_waterfall(distinct: DataFrame, settings: ShopSettings) -> DataFrame
             {"step": failed, "rows_removed": 1},
         ]
     )
-    removed = in_periods(assign_periods(distinct, settings), PREVIOUS, MAIN).select("period", fates)
+    removed = assign_periods(distinct, settings, PREVIOUS, MAIN).select("period", fates)
     every_step = constant_rows(distinct.sparkSession, [{"period": PREVIOUS}, {"period": MAIN}])
     every_step = every_step.withColumns(
         {"step": F.explode(F.sequence(F.lit(0), F.lit(kept))), "rows_removed": F.lit(0)}

@@ -27,7 +27,8 @@ def is_product() -> Column:
 
 
 def is_sale() -> Column:
-    return F.substring("invoice", 1, 1).between("0", "9")
+    """The invoice starts with a digit. As a range (":" follows "9") the test reaches the file scan."""
+    return (F.col("invoice") >= "0") & (F.col("invoice") < ":")
 
 
 def is_cancellation() -> Column:

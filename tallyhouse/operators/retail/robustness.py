@@ -34,7 +34,7 @@ _WHAT_IF = "what_if"
 def abc_net_of_returns(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
     """Each item's ABC class beside the one it gets if all returns are subtracted unmatched."""
     netted = (F.col("price") > 0) & ~is_adjustment() & ~is_excluded(settings)
-    lines = in_periods(assign_periods(distinct, settings), MAIN).where(netted)
+    lines = assign_periods(distinct, settings, MAIN).where(netted)
     items = lines.groupBy("stock_code").agg(
         F.sum(F.when(is_clean(settings), F.col("cents"))).alias("clean"),
         F.sum("cents").alias("net"),
@@ -81,7 +81,7 @@ def _months_with_copies_restored(distinct: DataFrame, settings: ShopSettings) ->
         }
         for period, times in ((MAIN, kept), (_WHAT_IF, kept + restored))
     )
-    lines = in_periods(assign_periods(distinct, settings), MAIN).where(all_of(rules.values()))
+    lines = assign_periods(distinct, settings, MAIN).where(all_of(rules.values()))
     return lines.groupBy("stock_code", "period_month").agg(versions).where(F.col("lines") > 0)
 
 
@@ -193,11 +193,10 @@ def backtest(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
     With one year of history nothing can be shown to be seasonal, and companions are left aside too.
     """
     earlier = settings.one_period_earlier()
-    known_then = item_features(in_periods(clean_sales(distinct, earlier), MAIN), earlier)
+    known_then = item_features(clean_sales(distinct, earlier, MAIN), earlier)
     unknown = {"is_seasonal": F.lit(False), "has_companion": F.lit(False)}
     decided = decision.recommend(known_then.withColumns(unknown), earlier)
-    next_sales = in_periods(clean_sales(distinct, settings), MAIN)
-    next_abc = classify_abc(item_revenue(next_sales), settings)
+    next_abc = classify_abc(item_revenue(clean_sales(distinct, settings, MAIN)), settings)
 
     listed = decision.with_combined_list(decided.where(decision.recommended(*decision.LEAVING)))
     fate = next_abc.select("stock_code", F.struct("abc", "cents", "period_cents").alias("next"))

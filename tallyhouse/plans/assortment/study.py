@@ -40,13 +40,12 @@ class Study:
         return cleaning.distinct_lines(normalize_lines(self.raw_lines))
 
     def unstored_sales(self, *periods: str) -> DataFrame:
-        """The clean sales of the periods as a plan, for a job that passes over them only once."""
-        sales = cleaning.clean_sales(self.distinct_lines(), self.settings)
-        return cleaning.in_periods(sales, *periods).select(_SALES_COLUMNS)
+        """The clean sales of the given periods, or of all, for a job that passes over them only once."""
+        return cleaning.clean_sales(self.distinct_lines(), self.settings, *periods).select(_SALES_COLUMNS)
 
     @cached_property
     def sales(self) -> DataFrame:
-        return store(self.unstored_sales(*self.settings.periods), "sales")
+        return store(self.unstored_sales(), "sales")
 
     @property
     def main_sales(self) -> DataFrame:

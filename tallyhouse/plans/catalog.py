@@ -22,6 +22,7 @@ _FOLDER_JOBS = (
     runs.run_day,
     runs.backfill,
     runs.check_staged,
+    runs.register_marts,
     runs.served_dashboard,
     extracts.load_extracts,
     review.assortment_review,

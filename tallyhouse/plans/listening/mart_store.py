@@ -82,7 +82,7 @@ class MartStore:
         readable = {mart: set(dates) for mart in MARTS}
         while True:
             try:
-                return Inspection(marts, store(gate.inspect_marts(marts, dates), "gate"))
+                return Inspection(marts, store(gate.count_violations(marts, dates), "gate"))
             except (Py4JJavaError, PySparkException) as error:
                 mart, day = _unreadable_part(error)
                 if day not in readable.get(mart, ()):

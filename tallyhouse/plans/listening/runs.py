@@ -13,7 +13,7 @@ from tallyhouse.errors import DataCheckError, MissingDataError
 from tallyhouse.functions.columns import first_match
 from tallyhouse.operators.core.frames import add_up
 from tallyhouse.operators.listening import dashboard, gate
-from tallyhouse.operators.listening.marts import CONTENT_TYPE_MART, GEO_MART, TITLE_MART, build_marts
+from tallyhouse.operators.listening.marts import CONTENT_TYPE_MART, GEO_MART, MARTS, TITLE_MART, build_marts
 from tallyhouse.plans.listening.mart_store import Inspection, MartStore
 from tallyhouse.plans.listening.raw_layer import RawLayer
 from tallyhouse.sources.dated_table import BUSINESS_DATE, date_rows, dates_between
@@ -91,6 +91,17 @@ def backfill(
     return report.select(BUSINESS_DATE, status.alias("status"), *counts)
 
 
+def register_marts(spark: SparkSession, serving_dir: str, database: str = "default") -> None:
+    """Offer the published marts as tables of a catalog database, for SQL and BI tools.
+
+    Run it after a new date is published, so that the catalog learns of that date.
+    """
+    serving = MartStore(spark, serving_dir, serving=True)
+    for mart in MARTS:
+        serving.table(mart).create_if_absent()
+        serving.table(mart).register(f"{database}.{mart.name}")
+
+
 def served_dashboard(spark: SparkSession, serving_dir: str) -> DataFrame:
     """Answer the five dashboard charts from the published marts."""
     return dashboard.all_charts(*MartStore(spark, serving_dir, serving=True).read().values())

@@ -23,8 +23,8 @@ def _matches(lines: DataFrame) -> DataFrame:
     return cancellations.match_cancellations(cancellations.matchable_lines(lines))
 
 
-def _sales(spark: SparkSession, data: Inputs, settings: ShopSettings) -> DataFrame:
-    return cleaning.clean_sales(cleaning.distinct_lines(_lines(spark, data)), settings)
+def _sales(spark: SparkSession, data: Inputs, settings: ShopSettings, *periods: str) -> DataFrame:
+    return cleaning.clean_sales(cleaning.distinct_lines(_lines(spark, data)), settings, *periods)
 
 
 def anomaly_profile(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -120,7 +120,7 @@ def canonical_names(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
 ) -> DataFrame:
     """One name per item, put on every clean line, with the number of lines that it changes."""
-    sales = cleaning.in_periods(_sales(spark, data, settings), PREVIOUS, MAIN)
+    sales = _sales(spark, data, settings, PREVIOUS, MAIN)
     sales = store(sales.select("period", "stock_code", "description"), "descriptions")
     named = cleaning.with_item_names(sales, cleaning.item_names(sales))
     names = store(cleaning.renaming_summary(named), "names")
@@ -133,7 +133,7 @@ def monthly_sales_yoy(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
 ) -> DataFrame:
     """Monthly revenue and orders of the main period beside the same months a year earlier."""
-    return summaries.monthly_sales_yoy(_sales(spark, data, settings), settings)
+    return summaries.monthly_sales_yoy(_sales(spark, data, settings, PREVIOUS, MAIN), settings)
 
 
 def approx_order_value_quantiles(

@@ -8,14 +8,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import run_together
-from tallyhouse.sources.folders import exists, partition_values
+from tallyhouse.session import run_together, unless_configured
+from tallyhouse.sources.folders import exists, partition_values, qualified
 from tallyhouse.sources.schemas import Schema, as_ddl
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.sources.workspace import is_small
 
 BUSINESS_DATE = "business_dt"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def date_list(dates: Collection[date]) -> Column:
     """The dates as one constant array."""
@@ -64,13 +66,25 @@ class DatedTable:
             return empty_table(self.spark, self.schema)
         folders = [self.path] if dates is None else [self.folder(day) for day in sorted(present)]
         reader = self.spark.read.schema(as_ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema)
+        # Spark would list the folders with a task for each; one for each core does it sooner.
+        with unless_configured(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return reader.parquet(*folders).select(*self.schema)
 
     def create_if_absent(self) -> None:
         if not exists(self.spark, self.path):
             nothing = empty_table(self.spark, self.schema)
             nothing.write.mode("ignore").partitionBy(BUSINESS_DATE).parquet(self.path)
 
+    def register(self, name: str) -> None:
+        """Declare the table in the session's catalog if need be, and make all its dates visible to SQL."""
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(:name) ({as_ddl(self.schema)}) "
+                f"USING parquet PARTITIONED BY ({BUSINESS_DATE}) LOCATION :path",
+                args={"name": name, "path": qualified(self.spark, self.path)},
+            )
+        self.spark.catalog.recoverPartitions(name)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
         self._write(self._arranged(rows), "static", [BUSINESS_DATE])

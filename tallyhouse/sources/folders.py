@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the `column=value` folders directly under `path`; none if it is absent."""
     file_system, pattern = _locate(spark, f"{path}/{column}=*")

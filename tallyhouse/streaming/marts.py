@@ -33,7 +33,7 @@ def update_marts(spark: SparkSession, inbox: str, catalog_path: str, state_dir:
             return
         landed.add_delivery(rows, batch)
         marts = store_each(build_marts(landed.read(touched), catalog), "mart")
-        passed = gate.passing_dates(gate.inspect_marts(marts, touched))
+        passed = gate.passing_dates(gate.count_violations(marts, touched))
         serving.replace_dates({mart: on_dates(built, passed) for mart, built in marts.items()}, touched)
         for day in sorted(touched - passed):
             log.info("%s failed the quality gate and is not served", day)

@@ -171,11 +171,11 @@ def pairs_by_enumeration(sales):
 
 
 @pytest.mark.parametrize("tile", [1, 4, baskets.TILE])
-def test_pairs_are_exact_however_wide_orders_are_handled(spark, tile):
+def test_pairs_are_exact_however_wide_orders_are_handled(either_spark, tile):
     sales = random_orders(random.Random(5))
     orders = Counter(code for _, code in {row[:2] for row in sales})
-    lines = frame(spark, SALES, sales)
-    items = frame(spark, ITEMS, [(code, code[0], count) for code, count in orders.items()])
+    lines = frame(either_spark, SALES, sales)
+    items = frame(either_spark, ITEMS, [(code, code[0], count) for code, count in orders.items()])
 
     def described(pairs):
         return tuples(baskets.with_lift(pairs, lines), *PAIR_COLUMNS)

@@ -72,7 +72,7 @@ def test_the_gate_lists_every_problem(spark):
         (MONDAY, None, "B", "Book", -1, -1, -1),
     ]
     staged = frame(spark, TITLE_MART.schema, rows)
-    counts = gate.count_violations(TITLE_MART, staged, [SUNDAY, MONDAY, TUESDAY])
+    counts = gate.count_violations({TITLE_MART: staged}, [SUNDAY, MONDAY, TUESDAY])
     assert tuples(gate.list_problems(counts).drop("mart")) == [
         (MONDAY, "duplicate_key", 1),
         (MONDAY, "negative_sessions", 1),
@@ -149,6 +149,15 @@ def test_a_backfill_equals_daily_runs_even_after_a_stop(spark, folders, tmp_path
     assert tuples(weekend, "label", "minutes_percent") == [("weekday", 80.0), ("weekend", 20.0)]
 
 
+def test_registered_marts_show_new_and_republished_dates_to_sql(spark, folders):
+    spark.sql("CREATE DATABASE listening")
+    for day, minutes in ((SUNDAY, 30), (MONDAY, 150), (MONDAY, 150)):
+        runs.run_day(spark, *folders, day)
+        runs.register_marts(spark, folders[2], "listening")
+        assert spark.sql("SELECT sum(total_minutes) FROM listening.mart_geo").first()[0] == minutes
+    assert dict(spark.table("listening.mart_daily_content_type").dtypes)["is_weekend"] == "tinyint"
+
+
 def test_one_unreadable_file_fails_its_whole_date_and_no_other(spark, folders):
     runs.backfill(spark, *folders, SUNDAY, MONDAY)
     staging = MartStore(spark, folders[1])
