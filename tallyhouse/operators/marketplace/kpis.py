@@ -1,4 +1,4 @@
-"""The marketplace's figures by month, segment, channel and cohort, from its prepared tables."""
+"""The marketplace's figures by month, segment, channel and cohort, from its raw tables."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,21 +10,19 @@ from tallyhouse.functions.ratios import ratio
 from tallyhouse.operators.core.frames import add_up, by_segment, constant_rows, stack, with_overall
 from tallyhouse.operators.experiments.funnels import funnel, stage_position
 from tallyhouse.operators.growth.activity import audience, user_months
-from tallyhouse.operators.marketplace.tables import USER_FIELDS, product_events, with_products
+from tallyhouse.operators.marketplace.tables import (
+    USER_FIELDS,
+    order_measures,
+    prepare_users,
+    product_events,
+    with_order_totals,
+    with_products,
+    with_registration_date,
+)
 
 PURCHASE_STEPS = ("page_view", "product_view", "add_to_cart", "checkout_start", "checkout_complete")
 
 
-def order_measures() -> list[Column]:
-    return [F.count("*").alias("orders"), F.sum("cents").alias("cents")]
-
-
-def with_order_totals(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every user with their `orders` and `cents`. Orders of unknown users drop out."""
-    totals = orders.groupBy("user_id").agg(*order_measures())
-    return users.join(totals, "user_id", "left").fillna(0, ["orders", "cents"])
-
-
 def _buyer_measures() -> list[Column]:
     """Aggregates over one row of order totals per user."""
     return [
@@ -59,7 +57,7 @@ def monthly_kpis(events: DataFrame, orders: DataFrame, users: DataFrame) -> Data
     month = "activity_month"
     activity = events.select("user_id", "event_ts").union(orders.select("user_id", "order_ts"))
     per_buyer = orders.groupBy(month_start("order_ts").alias(month), "user_id")
-    registrations = users.groupBy(month_start("registered").alias(month))
+    registrations = with_registration_date(users).groupBy(month_start("registered").alias(month))
     parts = [
         audience(user_months(activity, "event_ts")),
         registrations.agg(F.count("*").alias("new_users")),
@@ -81,8 +79,9 @@ def monthly_kpis(events: DataFrame, orders: DataFrame, users: DataFrame) -> Data
 def segment_kpis(users: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Monetisation of everybody, of each user segment, and of each category against all users."""
     dimensions = {"all": F.lit("all")} | {name: name for name in USER_FIELDS}
+    customers = with_order_totals(prepare_users(users), orders)
     segments = (
-        by_segment(with_order_totals(users, orders), dimensions, "user_id", "orders", "cents")
+        by_segment(customers, dimensions, "user_id", "orders", "cents")
         .groupBy("dimension", "segment")
         .agg(F.count("*").alias("users"), *_buyer_measures())
     )
@@ -109,7 +108,7 @@ def segment_kpis(users: DataFrame, orders: DataFrame, products: DataFrame) -> Da
 def channel_mix(users: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
     """Each channel's share of a month's registrations and budget, and its revenue per unit spent."""
     cell = ["cohort_month", "channel"]
-    acquired = with_order_totals(_registered(users), orders).groupBy(cell)
+    acquired = with_order_totals(_registered(prepare_users(users)), orders).groupBy(cell)
     acquired = acquired.agg(F.count("*").alias("new_users"), F.sum("cents").alias("cents"))
     mix = add_up([acquired, _spend(costs, "channel")], cell).dropna(subset=cell).fillna(0)
     month = Window.partitionBy("cohort_month")
@@ -128,7 +127,8 @@ def purchase_funnel(events: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct users at each purchase step, by channel and, under null, for all of them."""
     position = stage_position("event_type", PURCHASE_STEPS).alias("stage_position")
     steps = events.select("user_id", position).dropna().distinct()
-    reached = with_overall(steps.join(users.select("user_id", "channel"), "user_id", "left"), "channel")
+    channels = prepare_users(users).select("user_id", "channel")
+    reached = with_overall(steps.join(channels, "user_id", "left"), "channel")
     overall = constant_rows(events.sparkSession, [{"channel": None}])
     counted = funnel(stack([reached, overall]), PURCHASE_STEPS, ["channel"])
     return counted.withColumnsRenamed({"stage_position": "step_position", "stage": "step"})
@@ -155,7 +155,7 @@ def checkout_conversion(events: DataFrame, products: DataFrame) -> DataFrame:
 
 def cohort_payback(users: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
     """Cumulative revenue and return of each registration month, for every month of its life."""
-    members = _registered(users).select("user_id", "cohort_month")
+    members = _registered(with_registration_date(users)).select("user_id", "cohort_month")
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("users"))
     cohorts = add_up([sizes, _spend(costs)], ["cohort_month"]).where(F.col("users").isNotNull())
 
@@ -167,7 +167,7 @@ def cohort_payback(users: DataFrame, orders: DataFrame, costs: DataFrame) -> Dat
     )
     earned = (
         orders.groupBy("user_id", month_start("order_ts").alias("order_month"))
-        .agg(F.sum("cents").alias("cents"))
+        .agg(*order_measures())
         .join(members, "user_id")
         .select("cohort_month", life_month("order_month").alias("life_month"), "cents")
     )

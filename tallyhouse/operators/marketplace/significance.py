@@ -17,8 +17,12 @@ from tallyhouse.operators.experiments.inference import (
     contributions,
     metric_moments,
 )
-from tallyhouse.operators.marketplace.kpis import order_measures, with_order_totals
-from tallyhouse.operators.marketplace.tables import USER_FIELDS
+from tallyhouse.operators.marketplace.tables import (
+    USER_FIELDS,
+    order_measures,
+    prepare_users,
+    with_order_totals,
+)
 from tallyhouse.sources.workspace import store_unless_small
 
 
@@ -32,7 +36,7 @@ def segment_tests(users: DataFrame, orders: DataFrame) -> DataFrame:
         Metric("arpu", "cents", is_rate=False),
     ]
     dimensions = {name: name for name in USER_FIELDS}
-    members = by_segment(with_order_totals(users, orders), dimensions, "orders", "cents")
+    members = by_segment(with_order_totals(prepare_users(users), orders), dimensions, "orders", "cents")
     own = (
         contributions(members, metrics, "dimension", "segment")
         .groupBy("dimension", "segment", "metric", "is_rate")
@@ -65,11 +69,11 @@ def bonus_experiment(users: DataFrame, orders: DataFrame, channel: str, days: in
     Orders of one user are not independent of each other, so the order value is not tested.
     """
     observed_until = day_of(orders.agg(F.max("order_ts")).scalar())
-    enrolled = users.where(
+    enrolled = prepare_users(users).where(
         F.col("bonus_group").isin(*ARMS)
         & (F.col("channel") == channel)
         & (F.date_add("registered", days) <= observed_until)
-    ).select("user_id", "bonus_group", "registered")
+    )
     order_days = orders.groupBy("user_id", day_of("order_ts").alias("day")).agg(*order_measures())
     in_window = F.datediff("day", "registered").between(0, days - 1)
     units = (

@@ -1,8 +1,9 @@
 """Preparation of the marketplace's raw tables, whose fields hide in JSON and in mixed date formats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import or_zero
+from tallyhouse.functions.columns import total
 from tallyhouse.functions.dates import day_of, mixed_format_date
 from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.core.joins import lookup_join
@@ -22,10 +23,15 @@ def prepare_users(users: DataFrame) -> DataFrame:
     return with_registration_date(unpack_json(users, "user_params", USER_FIELDS))
 
 
-def prepare_orders(orders: DataFrame) -> DataFrame:
-    """Orders with their amount in `cents`, a missing one being 0."""
-    cents = or_zero(to_cents("total_price")).alias("cents")
-    return orders.select("user_id", "product_id", "order_ts", cents)
+def order_measures() -> list[Column]:
+    """Aggregates over orders: their number, and their amount in `cents`."""
+    return [F.count("*").alias("orders"), total(to_cents("total_price")).alias("cents")]
+
+
+def with_order_totals(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every user with their `orders` and `cents`. Orders of unknown users drop out."""
+    totals = orders.groupBy("user_id").agg(*order_measures())
+    return users.join(totals, "user_id", "left").fillna(0, ["orders", "cents"])
 
 
 def with_products(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -38,10 +44,11 @@ def product_events(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def flatten_events(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Each event once, with the fields of its product and its prepared user where those are known."""
+    """Each event once, with the fields of its product and its user where those are known."""
     profile = ["registered", *USER_FIELDS]
     described = product_events(events.distinct(), products)
-    joined = lookup_join(described, users.select("user_id", *profile), ["user_id"], "left", probe=events)
+    profiles = prepare_users(users).select("user_id", *profile)
+    joined = lookup_join(described, profiles, ["user_id"], "left", probe=events)
     return joined.select(
         "event_id",
         "user_id",

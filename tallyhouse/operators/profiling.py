@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnLike, as_column, total
+from tallyhouse.functions.columns import ColumnLike, as_column, one_row_each, total
 from tallyhouse.functions.dates import day_of, month_start
 from tallyhouse.functions.money import CENTS_PER_UNIT, from_cents
 from tallyhouse.functions.ratios import ratio
@@ -43,18 +43,22 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 
 def column_contents(rows: DataFrame) -> DataFrame:
-    """Kind, filled values and exact distinct values of each column."""
+    """Kind, filled values and exact distinct values of each column, in one scan."""
     numbered = rows.toDF(*[f"column_{index}" for index in range(len(rows.columns))])
-    as_text = F.array(*[F.col(name).cast("string") for name in numbered.columns])
-    cells = numbered.select(F.posexplode(as_text).alias("index", "value"))
+    # A cell has one slot per type and fills only its own, so that nothing is converted to text.
+    slots = {kind: f"slot_{index}" for index, (_, kind) in enumerate(rows.dtypes)}
+    cells = one_row_each(
+        {"index": index, "is_filled": F.isnotnull(name), **dict.fromkeys(slots.values())}
+        | {slots[kind]: F.col(name)}
+        for index, (name, kind) in enumerate(numbered.dtypes)
+    )
     counts = (
-        cells.groupBy("index", "value")
-        .count()
+        count_copies(numbered.select(cells))
         .groupBy("index")
         .agg(
-            F.sum("count").alias("row_count"),
-            total("count", where=F.col("value").isNotNull()).alias("filled_count"),
-            F.count("value").alias("distinct_count"),
+            F.sum("copies").alias("row_count"),
+            total("copies", where="is_filled").alias("filled_count"),
+            F.count_if("is_filled").alias("distinct_count"),
         )
     )
     columns = constant_rows(

@@ -5,7 +5,7 @@ squared is wide: where all of its pairs are asked for, it is cut into tiles that
 and where only stable pairs are, it is usually not expanded at all. Results are exact either way.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import total
@@ -14,6 +14,7 @@ from tallyhouse.functions.ratios import as_fraction, ratio
 from tallyhouse.operators.core.components import connected_components
 from tallyhouse.operators.core.frames import add_up, stack
 from tallyhouse.operators.core.joins import lookup_join
+from tallyhouse.operators.core.ranking import top_per_group
 from tallyhouse.operators.retail.classes import classify_abc
 from tallyhouse.operators.retail.settings import ShopSettings
 from tallyhouse.session import shuffle_partitions
@@ -105,17 +106,15 @@ class Baskets:
     def _shared_orders_of_candidates(self, wide: DataFrame, needed: Column) -> DataFrame:
         """Like `_shared_orders`, but complete only for the pairs that can reach `needed`.
 
-        With `needed - 1` of an item's orders set aside, each of its stable partners still shows up in
-        the others. So the widest are set aside, and then only searched for the partners found.
+        With up to `needed - 1` of an item's orders set aside, each of its stable partners still shows up
+        in the others. So its widest orders, at most `tile` of them, are only searched for the partners
+        found in the rest.
         """
-        sized = lookup_join(self._c_rows, wide.select("invoice", "a_items"), ["invoice"], "left")
-        widest_first = Window.partitionBy("c_item").orderBy(F.desc("a_items"), "invoice")
-        in_wide = sized.where(F.col("a_items").isNotNull())
-        in_wide = in_wide.withColumn("set_aside", F.row_number().over(widest_first) < needed)
-        in_wide = store(in_wide, "wide-order-items")
-        set_aside = in_wide.where("set_aside").select("c_item", "invoice", "buyer")
-        others = stack([sized.where(F.col("a_items").isNull()), in_wide.where(~F.col("set_aside"))])
-        others = others.select(self._c_rows.columns)
+        in_wide = lookup_join(self._c_rows, wide.select("invoice", "a_items"), ["invoice"], "inner")
+        widest = top_per_group(in_wide, ["c_item"], [F.desc("a_items"), "invoice"], self._tile)
+        set_aside = widest.where(F.col("position") < needed).select("c_item", "invoice", "buyer")
+        set_aside = store(set_aside, "set-aside")
+        others = self._c_rows.join(set_aside, ["c_item", "invoice"], "left_anti")
 
         found = store(self._shared_orders(others, self._wide_orders(others)), "shared-orders")
         candidates = (

@@ -173,7 +173,7 @@ def abc_xyz_matrix(items: DataFrame, sales: DataFrame) -> DataFrame:
     )
     matrix = add_up([sizes, *_cell_reach(items, sales), _cell_medians(in_cells)], cell)
     figures = [name for name in matrix.columns if name not in flags]
-    return matrix.where(F.col("item_count").isNotNull()).select(*figures, *flags)
+    return matrix.where(F.col("item_count").isNotNull()).select(*figures, *flags).fillna(0, "customers")
 
 
 def _cell_reach(items: DataFrame, sales: DataFrame) -> list[DataFrame]:

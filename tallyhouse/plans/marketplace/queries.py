@@ -6,73 +6,54 @@ from tallyhouse.operators.marketplace import kpis, significance, tables
 from tallyhouse.sources.tables import Inputs, read_table
 from tallyhouse.sources.workspace import output_path, write_table
 
-USERS, EVENTS, PRODUCTS, COSTS = "market_users", "market_events", "market_products", "market_costs"
 
+def _read(spark: SparkSession, data: Inputs, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data, f"market_{name}") for name in names]
 
-def _users(spark: SparkSession, data: Inputs) -> DataFrame:
-    return tables.prepare_users(read_table(spark, data, USERS))
 
-
-def _registrations(spark: SparkSession, data: Inputs) -> DataFrame:
-    return tables.with_registration_date(read_table(spark, data, USERS))
-
-
-def _orders(spark: SparkSession, data: Inputs) -> DataFrame:
-    return tables.prepare_orders(read_table(spark, data, "market_orders"))
-
-
-def market_flat_events(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None
-) -> DataFrame:
+def market_flat_events(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
     """Write the events as one flat table, with JSON unpacked and user and product fields attached."""
-    events, products = read_table(spark, data, EVENTS), read_table(spark, data, PRODUCTS)
-    flat = tables.flatten_events(events, _users(spark, data), products)
+    flat = tables.flatten_events(*_read(spark, data, "events", "users", "products"))
     return write_table(flat, output_path(spark, output_dir, "flat_events"))
 
 
 def market_monthly_kpis(spark: SparkSession, data: Inputs) -> DataFrame:
     """The monthly health report: audience, conversion and revenue per order, user and buyer."""
-    events = read_table(spark, data, EVENTS)
-    return kpis.monthly_kpis(events, _orders(spark, data), _registrations(spark, data))
+    return kpis.monthly_kpis(*_read(spark, data, "events", "orders", "users"))
 
 
 def market_segment_kpis(spark: SparkSession, data: Inputs) -> DataFrame:
     """Conversion, order value and revenue per user and buyer for every segment and category."""
-    products = read_table(spark, data, PRODUCTS)
-    return kpis.segment_kpis(_users(spark, data), _orders(spark, data), products)
+    return kpis.segment_kpis(*_read(spark, data, "users", "orders", "products"))
 
 
 def market_channel_mix(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each channel's monthly share of new users and of budget, and its revenue per unit spent."""
-    costs = read_table(spark, data, COSTS)
-    return kpis.channel_mix(_users(spark, data), _orders(spark, data), costs)
+    return kpis.channel_mix(*_read(spark, data, "users", "orders", "costs"))
 
 
 def market_purchase_funnel(spark: SparkSession, data: Inputs) -> DataFrame:
     """Where users drop out between a page view and a completed checkout, overall and by channel."""
-    return kpis.purchase_funnel(read_table(spark, data, EVENTS), _users(spark, data))
+    return kpis.purchase_funnel(*_read(spark, data, "events", "users"))
 
 
 def market_checkout_conversion(spark: SparkSession, data: Inputs) -> DataFrame:
     """Checkout completion by month and product category, with its change on the month before."""
-    events, products = read_table(spark, data, EVENTS), read_table(spark, data, PRODUCTS)
-    return kpis.checkout_conversion(events, products)
+    return kpis.checkout_conversion(*_read(spark, data, "events", "products"))
 
 
 def market_cohort_payback(spark: SparkSession, data: Inputs) -> DataFrame:
     """Lifetime value, return and payback month of each registration cohort."""
-    costs = read_table(spark, data, COSTS)
-    return kpis.cohort_payback(_registrations(spark, data), _orders(spark, data), costs)
+    return kpis.cohort_payback(*_read(spark, data, "users", "orders", "costs"))
 
 
 def market_segment_tests(spark: SparkSession, data: Inputs) -> DataFrame:
     """Whether each segment differs from the others in conversion and in revenue per user."""
-    return significance.segment_tests(_users(spark, data), _orders(spark, data))
+    return significance.segment_tests(*_read(spark, data, "users", "orders"))
 
 
 def market_bonus_experiment(
     spark: SparkSession, data: Inputs, channel: str = "short_video", days: int = 21
 ) -> DataFrame:
     """The effect of a first-purchase bonus on one channel's new users in their first days."""
-    users, orders = _users(spark, data), _orders(spark, data)
-    return significance.bonus_experiment(users, orders, channel, days)
+    return significance.bonus_experiment(*_read(spark, data, "users", "orders"), channel, days)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.retail import cancellations
 from tallyhouse.operators.retail.cancellations import LINE_ORDER, MATCH_KEY
 from tallyhouse.operators.retail.lines import is_cancellation, normalize_lines
+from tallyhouse.sources.workspace import is_small
 from tallyhouse.streaming import arrivals
 from tallyhouse.streaming.tables import BatchTable, UpsertTable
 
@@ -26,8 +27,11 @@ def update_cancellation_ledger(spark: SparkSession, inbox: str, state_dir: str)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         lines.write(rows, batch)
-        history = lines.read().select(*line_schema)
-        affected = cancellations.with_keys_of(history.where(is_cancellation()), lines.read([batch]))
+        history, new = lines.read().select(*line_schema), lines.read([batch])
+        cancelled = history.where(is_cancellation())
+        # A key is affected if it has both a new line and a cancellation; look up the smaller side.
+        larger, smaller = (cancelled, new) if is_small(new) else (new, cancelled)
+        affected = cancellations.with_keys_of(larger, smaller)
         matches.upsert(cancellations.match_cancellations(history, keys_of=affected), batch)
 
     arrivals.process_arrivals(matchable, apply_batch, state_dir)

@@ -80,10 +80,21 @@ def _shop(rng):
                 }
             )
     excluded = {"invoice": "900001", "stock_code": "20417", "quantity": 5, "price": 2.0}
-    lines.append(excluded | {"invoice_date": moments[20]})
+    lines += [excluded | {"invoice_date": moments[20]}, *_companions()]
     return {"invoice_lines": lines + rng.sample(lines, len(lines) // 5)}
 
 
+def _companions():
+    """Cheap items that always go with a best seller: one rare, one less rare and one discontinued."""
+    january, july = datetime(2011, 1, 5), datetime(2011, 7, 5)
+    orders = {"30001": [january] * 5 + [july], "30002": [january] * 13 + [july], "30003": [january] * 40}
+    for code, moments in orders.items():
+        for buyer, moment in enumerate(moments):
+            order = {"invoice": f"{code}{buyer}", "invoice_date": moment, "customer_id": buyer, "quantity": 1}
+            yield order | {"stock_code": code, "price": 0.01}
+            yield order | {"stock_code": "30000", "price": 30.0}
+
+
 def _onboarding(rng):
     events = []
     for user in range(120):

@@ -1,6 +1,7 @@
 """Builders for small input tables, and comparison of results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from operator import itemgetter
 from pathlib import Path
@@ -94,6 +95,17 @@ def run_sql(folder, statement):
         return result.columns, result.fetchall()
 
 
+def run_side_by_side(queries, spark, folder):
+    """A future of the columns and rows of each query. One query alone would leave most cores idle."""
+
+    def run(query):
+        result = query(spark, folder)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

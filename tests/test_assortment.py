@@ -63,7 +63,9 @@ def test_abc_bounds_belong_to_the_earlier_class(either_spark):
         "zero total": ([5, -5], [None, None]),
     }
     rows = [
-        (case, f"{place:02}", cents) for case, (amounts, _) in cases.items() for place, cents in enumerate(amounts)
+        (case, f"{place:02}", cents)
+        for case, (amounts, _) in cases.items()
+        for place, cents in enumerate(amounts)
     ]
     items = frame(either_spark, {"period": "string", "stock_code": "string", "cents": "bigint"}, rows)
     found = tuples(classes.classify_abc(items, SETTINGS), "period", "stock_code", "abc")
@@ -88,6 +90,20 @@ def test_xyz_bounds_are_exact_at_any_scale(spark, scale):
     assert [cv for *_, cv in found[:3]] == pytest.approx([0.5, 1, 11**0.5])
 
 
+def test_a_new_item_is_judged_from_its_launch_if_it_has_three_months(spark):
+    sold = {"10001": ["2011-09", "2011-10", "2011-11"], "10002": ["2011-08", "2011-09"], "10003": ["2011-10"]}
+    sold["10004"] = ["2010-11", "2011-09", "2011-10", "2011-11"]
+    lines = [line(1, code, 5, f"{month}-15") for code, months in sold.items() for month in months]
+    sales = cleaning.assign_periods(frame(spark, "invoice_lines", lines), SETTINGS)
+    judged = demand.steadiness_since_launch(demand.item_demand(sales), SETTINGS)
+    assert tuples(judged, "stock_code", "launch_cv", "launch_xyz") == [
+        ("10001", 0.0, "X"),
+        ("10002", 1.0, "Y"),
+        ("10003", None, None),
+        ("10004", None, None),
+    ]
+
+
 def test_every_recommendation_is_reached(either_spark, shop):
     decided = queries.assortment_decision(either_spark, shop)
     assert dict(tuples(decided, "stock_code", "recommendation")) == {
@@ -102,6 +118,13 @@ def test_every_recommendation_is_reached(either_spark, shop):
     }
 
 
+def test_the_matrix_of_a_shop_without_known_customers_counts_zero(spark, tmp_path):
+    matrix = queries.abc_xyz_matrix(spark, write_tables(tmp_path, invoice_lines=[line(1, customer=None)]))
+    assert tuples(matrix, "abc", "xyz", "orders", "customers") == [
+        (abc, xyz, 1, 0) for abc in ("C", "all") for xyz in ("Z", "all")
+    ]
+
+
 def test_thresholds_are_parameters(spark, shop):
     settings = replace(SETTINGS, weak_max_buyers=None, min_joint_orders=7)
     delisted = queries.assortment_decision(spark, shop, settings).where("recommendation = 'delist'")
@@ -166,7 +189,8 @@ def pairs_by_enumeration(sales):
         confidence = len(shared) / len(buyers[c_item])
         lift = confidence * order_count / len(buyers[a_item])
         if shared:
-            pairs.append((c_item, a_item, len(shared), len(set(known)), len(shared) - len(known), confidence, lift))
+            counts = len(shared), len(set(known)), len(shared) - len(known)
+            pairs.append((c_item, a_item, *counts, confidence, lift))
     return pairs
 
 

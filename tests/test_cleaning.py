@@ -9,8 +9,9 @@ import pytest
 from tallyhouse.operators.retail import cancellations
 from tallyhouse.operators.retail.lines import normalize_lines
 from tallyhouse.operators.retail.settings import Period, ShopSettings
+from tallyhouse.plans.plain_sql import statement
 from tallyhouse.plans.sales import queries
-from tests.helpers import assert_same_rows, by_key, frame, tuples, write_tables
+from tests.helpers import assert_same_rows, by_key, frame, run_sql, tuples, write_tables
 from tests.helpers import invoice_line as line
 
 
@@ -129,6 +130,13 @@ def test_periods_decision_date_and_exclusions_are_parameters(spark, tmp_path):
     assert tuples(sales, "period", "invoice") == [("holdout", "5"), ("previous", "1")]
 
 
+@pytest.mark.parametrize("exclusions, left", [((), 4), ((("1", "10001a"), ("2", "10002")), 2)])
+def test_an_exclusion_needs_both_its_invoice_and_its_item(spark, tmp_path, exclusions, left):
+    lines = [line(invoice, code) for invoice in (1, 2) for code in ("10001A", "10002")]
+    folder = write_tables(tmp_path, invoice_lines=lines)
+    assert queries.clean_sales(spark, folder, ShopSettings(exclusions=exclusions)).count() == left
+
+
 def test_periods_must_be_comparable():
     with pytest.raises(ValueError, match="equally long"):
         ShopSettings(main=Period.parse("2010-12:2011-05"))
@@ -143,3 +151,22 @@ def test_a_name_is_chosen_as_written_and_stripped_afterwards(spark, tmp_path):
     found = by_key(queries.canonical_names(spark, write_tables(tmp_path, invoice_lines=lines)), "stock_code")
     assert found["10001"][1:] == ("b", 9, 9)
     assert found["10002"][1:] == (None, 1, 0)
+
+
+def test_estimated_order_quantiles_lie_within_their_rank_error(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    _, exact = run_sql(
+        folder,
+        f"""SELECT sale_month, list(value ORDER BY value)
+            FROM (SELECT sale_month, round(sum(revenue), 2) AS value
+                  FROM ({statement("clean_sales")}) GROUP BY sale_month, invoice)
+            GROUP BY ROLLUP (sale_month)""",
+    )
+    found = by_key(queries.approx_order_value_quantiles(spark, folder), "sale_month")
+    assert len(found) == len(exact)
+    for month, values in exact:
+        row, count = found[month], len(values)
+        assert (row.orders, row.mean_value) == (count, pytest.approx(sum(values) / count))
+        for estimate, share in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
+            nearby = values[max(int((share - 0.001) * count) - 1, 0) : int((share + 0.001) * count) + 1]
+            assert nearby[0] <= estimate <= nearby[-1]

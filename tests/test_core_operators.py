@@ -21,7 +21,13 @@ def test_lookup_join_equals_a_plain_join(either_spark, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 5 > 0, F.col("id") % 50)
     facts = either_spark.range(3000, numPartitions=6).select(key.alias("key"), "id")
     lookup = frame(either_spark, {"key": "bigint", "name": "string"}, [(7, "a"), (8, "b"), (None, "c")])
-    assert_same_rows(lookup_join(facts, lookup, ["key"], how).collect(), facts.join(lookup, "key", how).collect())
+    expected = facts.join(lookup, "key", how).collect()
+    assert_same_rows(lookup_join(facts, lookup, ["key"], how).collect(), expected)
+
+
+def test_a_large_lookup_is_not_broadcast_and_even_keys_are_not_salted(large_spark):
+    plan = plan_of(lookup_join(large_spark.range(50_000), large_spark.range(50_000), ["id"], "inner"))
+    assert "Broadcast" not in plan and "_salt" not in plan
 
 
 @pytest.mark.parametrize("heavy_key", [7, None])
@@ -41,6 +47,12 @@ def test_sorted_slices_cut_through_a_single_group(large_spark):
     assert all(before[2] + 1 == after[1] for before, after in zip(spans, spans[1:]))
 
 
+def test_each_slice_gets_a_task_of_its_own(large_spark):
+    spread = sorted_slices(large_spark.range(8000), ["id"]).one_per_task()
+    tasks = tuples(spread.select(SLICE, F.spark_partition_id()).distinct())
+    assert tasks == [(number, number) for number in range(8)]
+
+
 def test_accumulate_equals_a_sequential_scan(either_spark):
     rng = random.Random(1)
     groups = ["big"] * 12 + [None, None, "a", "z"]

@@ -54,7 +54,8 @@ def test_welch_matches_its_closed_form_even_far_from_zero(spark, offset):
 
 
 @pytest.mark.parametrize(
-    "is_rate, control, test", [(False, [5, 5], [7, 7]), (False, [5], [1, 7]), (True, [1, 1], [1]), (True, [], [1])]
+    "is_rate, control, test",
+    [(False, [5, 5], [7, 7]), (False, [5], [1, 7]), (True, [1, 1], [1]), (True, [], [1])],
 )
 def test_undefined_tests_are_null(spark, is_rate, control, test):
     found = compare(spark, is_rate, control=control, test=test)
@@ -99,7 +100,7 @@ def test_bootstrap_matches_brute_force_whatever_the_partitioning(spark, large_sp
 
     control, test = (rng.choice(values, (10_000, len(values))) / 100 for values in arms.values())
     for percentile, *observed, _, low, high, significant in found:
-        assert observed == pytest.approx([np.percentile(values, percentile) / 100 for values in arms.values()])
+        assert observed == pytest.approx([np.percentile(cents, percentile) / 100 for cents in arms.values()])
         shifts = np.percentile(test, percentile, axis=1) - np.percentile(control, percentile, axis=1)
         ideal = np.percentile(shifts, [2.5, 97.5])
         assert [low, high] == pytest.approx(ideal, abs=0.1 * (ideal[1] - ideal[0]))

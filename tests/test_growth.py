@@ -21,7 +21,8 @@ def test_spend_is_shared_by_the_users_of_its_channel_and_day(either_spark, tmp_p
         visit(4, "2024-04-03"),
         visit(5, "2024-04-01", None),
     ]
-    costs = [("2024-04-01", "search", 3.0)] * 2 + [("2024-04-02", "search", None), ("2024-04-01", "radio", 9.0)]
+    costs = [("2024-04-01", "search", 3.0)] * 2
+    costs += [("2024-04-02", "search", None), ("2024-04-01", "radio", 9.0)]
     folder = write_tables(tmp_path, app_visits=visits, ad_costs=costs)
     profiles = queries.user_profiles(either_spark, folder, output_dir=f"{folder}/out")
     assert tuples(profiles, "user_id", "first_channel", "cac") == [
@@ -40,9 +41,11 @@ def test_retention_and_horizon_bounds(spark, tmp_path):
     visits = [visit(user, at) for user, back in enumerate(moments) for at in ("2024-04-01 12:00", back)]
     orders = [(user, at, None) for user, at in enumerate(moments)]
     folder = write_tables(tmp_path, app_visits=visits, app_orders=orders)
-    assert tuples(queries.cohort_retention_conversion(spark, folder), "retention", "conversion") == [(0.5, 0.75)]
-    shorter = CohortSettings(horizon_days=14, retention_days=(1, 13))
-    assert tuples(queries.cohort_retention_conversion(spark, folder, shorter), "retained", "buyers") == [(1, 1)]
+    usual = queries.cohort_retention_conversion(spark, folder)
+    assert tuples(usual, "retention", "conversion") == [(0.5, 0.75)]
+    settings = CohortSettings(horizon_days=14, retention_days=(1, 13))
+    shorter = queries.cohort_retention_conversion(spark, folder, settings)
+    assert tuples(shorter, "retained", "buyers") == [(1, 1)]
 
 
 def test_breaking_even_to_the_cent_counts_as_payback(spark, tmp_path):
@@ -84,7 +87,8 @@ def test_a_fully_movable_budget_finds_the_best_split(spark):
 
 def test_without_any_revenue_the_budget_stays_put(spark):
     channels = frame(spark, CHANNELS, [("a", 0, 30.0, 0.0), ("b", 1, 70.0, -5.0)])
-    assert tuples(budget.reallocate_budget(channels), "action", "proposed_spend") == [("hold", 30), ("hold", 70)]
+    plan = budget.reallocate_budget(channels)
+    assert tuples(plan, "action", "proposed_spend") == [("hold", 30), ("hold", 70)]
 
 
 def test_the_forecast_beats_both_baselines_on_the_holdout(spark, data_root, tmp_path):
@@ -110,18 +114,27 @@ def test_the_forecast_beats_both_baselines_on_the_holdout(spark, data_root, tmp_
 
 def test_later_activity_outside_training_changes_no_prediction(spark, data_root, tmp_path):
     visits, orders = (
-        pq.read_table(f"{data_root}/sf0.001/{name}.parquet").to_pylist() for name in ("app_visits", "app_orders")
+        pq.read_table(f"{data_root}/sf0.001/app_{name}.parquet").to_pylist() for name in ("visits", "orders")
     )
     visits.append(visit(1, "2024-09-01", None))
 
     def predictions(name, more_visits, more_orders):
-        folder = write_tables(tmp_path / name, app_visits=visits + more_visits, app_orders=orders + more_orders)
+        tables = {"app_visits": visits + more_visits, "app_orders": orders + more_orders}
+        folder = write_tables(tmp_path / name, **tables)
         return tuples(queries.user_ltv_forecast(spark, folder), "user_id", "predicted_28")
 
     later = predictions("later", [visit(1, "2024-09-08", visits[0]["channel"])], [(1, "2024-09-08", 500.0)])
     assert later == predictions("base", [], [])
 
 
+def test_one_huge_payer_does_not_inflate_the_forecast_for_others(spark, tmp_path):
+    visits = [visit(user, "2024-08-01") for user in range(1000)] + [visit(1000, "2024-10-01")]
+    orders = [(user, "2024-08-20", 10.0) for user in range(1000)] + [(0, "2024-08-21", 5e7)]
+    folder = write_tables(tmp_path, app_visits=visits, app_orders=orders)
+    newcomer = queries.user_ltv_forecast(spark, folder).where("user_id = 1000").first()
+    assert newcomer.predicted_28 == pytest.approx(10, rel=0.15)
+
+
 @pytest.mark.parametrize("first_visit", ["2024-08-01", "2024-10-01"])
 def test_with_nothing_to_learn_the_first_week_is_the_forecast(spark, tmp_path, first_visit):
     folder = write_tables(tmp_path, app_visits=[visit(1, first_visit)], app_orders=[(1, first_visit, 2.5)])

@@ -28,6 +28,21 @@ def test_histogram_edges(spark, cents, expected):
     assert tuples(profiling.money_histogram(rows, "cents", len(expected) or 2, "users")) == expected
 
 
+def test_a_histogram_of_real_numbers_closes_only_its_last_bin(spark):
+    rows = frame(spark, {"x": "double"}, [(0.0,), (0.5,), (0.75,), (1.0,), (None,)])
+    assert tuples(profiling.histogram(rows, "x", 2, "rows")) == [(1, 0.0, 0.5, 1), (2, 0.5, 1.0, 3)]
+
+
+def test_column_contents_count_values_not_their_spelling(spark):
+    schema = {"x": "double", "y": "double", "text": "string"}
+    rows = frame(spark, schema, [(0.0, 1.0, None), (-0.0, 0.0, None), (None, 1.0, None)])
+    assert tuples(profiling.column_contents(rows)) == [
+        ("text", "text", 3, 0, 0),
+        ("x", "number", 3, 2, 1),
+        ("y", "number", 3, 3, 2),
+    ]
+
+
 def test_describing_too_few_numbers_gives_nulls(spark):
     one = frame(spark, {"x": "double"}, [(4.0,), (None,)])
     found = by_key(profiling.describe_numbers({"one": one, "none": one.limit(0)}, {"p50": 0.5}), "measure")
