@@ -15,6 +15,11 @@ def as_column(column: ColumnLike) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, which may hold dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 

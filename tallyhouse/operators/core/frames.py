@@ -20,7 +20,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
-def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack_labelled(frames: Mapping[Any, DataFrame], label: str) -> DataFrame:
     """Stack the frames, with each one's name in a leading column."""
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 

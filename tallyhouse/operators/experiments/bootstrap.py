@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import from_cents
-from tallyhouse.operators.core.frames import constant_rows, stack
+from tallyhouse.operators.core.frames import constant_rows, stack, stack_labelled
 from tallyhouse.operators.core.ranking import accumulate
 from tallyhouse.operators.experiments.inference import ARMS
-from tallyhouse.sources.workspace import store_unless_small
+from tallyhouse.operators.profiling import histogram
+from tallyhouse.sources.workspace import store, store_unless_small
+
+QUARTILES = (25, 50, 75)
+RESAMPLES, SEED = 1000, 341
 
 _OBSERVED = 0
 
@@ -45,18 +49,13 @@ def percentile_lookups(
     }
 
 
-def bootstrap_percentile_shift(
-    units: DataFrame,
-    percentiles: Sequence[int] = (25, 50, 75),
-    resamples: int = 1000,
-    seed: int = 341,
-    confidence: float = 0.95,
+def resample_percentiles(
+    units: DataFrame, percentiles: Sequence[int], resamples: int, seed: int
 ) -> DataFrame:
-    """Per percentile of `cents`: both arms' values, their difference and its bootstrap interval.
+    """Per `percentile` and `resample`, the values of `control` and `test` in hundredths of a cent.
 
-    `units` has one row per `ab_group` and `user_id`.
+    `units` has one row per `ab_group` and `user_id`, with its `cents`.
     """
-    spark = units.sparkSession
     units = store_unless_small(units.select("ab_group", "user_id", "cents"), "bootstrap-units")
     sizes = units.agg(*[F.count_if(F.col("ab_group") == arm) for arm in ARMS]).first()
     tables = []
@@ -64,15 +63,26 @@ def bootstrap_percentile_shift(
         lookups = pa.table(percentile_lookups(max(size, 1), percentiles, resamples, random))
         tables.append(lookups.append_column("ab_group", pa.repeat(arm, len(lookups))))
     # Four rows per resample and percentile, whatever the number of units.
-    wanted = F.broadcast(spark.createDataFrame(pa.concat_tables(tables)))
+    wanted = F.broadcast(units.sparkSession.createDataFrame(pa.concat_tables(tables)))
 
     ranked = accumulate(units, ["cents", "user_id"], ["ab_group"])
     weighted = F.col("cents") * F.col("weight")
-    resampled = (
+    return (
         ranked.join(wanted, ["ab_group", "position"])
         .groupBy("percentile", "resample")
         .agg(*[F.sum(F.when(F.col("ab_group") == arm, weighted)).alias(arm) for arm in ARMS])
     )
+
+
+def bootstrap_percentile_shift(
+    units: DataFrame,
+    percentiles: Sequence[int] = QUARTILES,
+    resamples: int = RESAMPLES,
+    seed: int = SEED,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Per percentile of the units' `cents`: both arms' values, their difference and its interval."""
+    resampled = resample_percentiles(units, percentiles, resamples, seed)
     observed, shift = F.col("resample") == _OBSERVED, F.col("test") - F.col("control")
     bounds = F.percentile(F.when(~observed, shift), [(1 - confidence) / 2, (1 + confidence) / 2])
     results = {
@@ -82,10 +92,28 @@ def bootstrap_percentile_shift(
         "ci_low": bounds[0],
         "ci_high": bounds[1],
     }
-    every_percentile = constant_rows(spark, [{"percentile": value} for value in percentiles])
+    every_percentile = constant_rows(units.sparkSession, [{"percentile": value} for value in percentiles])
     return (
         stack([resampled, every_percentile])
         .groupBy("percentile")
         .agg(*[from_cents(value / 100).alias(name) for name, value in results.items()])
         .withColumn("significant", (F.col("ci_low") > 0) | (F.col("ci_high") < 0))
     )
+
+
+def shift_histogram(
+    units: DataFrame,
+    bins: int,
+    percentiles: Sequence[int] = QUARTILES,
+    resamples: int = RESAMPLES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Per percentile, the distribution of the resampled differences behind its interval."""
+    resampled = resample_percentiles(units, percentiles, resamples, seed)
+    drawn = store(resampled.where(F.col("resample") != _OBSERVED), "resamples")
+    shift = from_cents((F.col("test") - F.col("control")) / 100)
+    histograms = {
+        percentile: histogram(drawn.where(F.col("percentile") == percentile), shift, bins, "resamples")
+        for percentile in percentiles
+    }
+    return stack_labelled(histograms, "percentile")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnLike, as_column, one_row_each, total
+from tallyhouse.functions.columns import ColumnLike, as_column, one_row_each, quoted, total
 from tallyhouse.functions.dates import day_of, month_start
 from tallyhouse.functions.money import CENTS_PER_UNIT, from_cents
 from tallyhouse.functions.ratios import ratio
@@ -24,7 +24,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
     """Type and missing values of each column, in one scan. NaN is missing; blank text is not."""
 
     def filled(name: str, kind: str) -> Column:
-        return F.count(F.nanvl(name, F.lit(None)) if kind in ("float", "double") else name)
+        return F.count(F.nanvl(quoted(name), F.lit(None)) if kind in ("float", "double") else quoted(name))
 
     counts = rows.agg(
         F.count("*").alias("row_count"),
@@ -113,7 +113,7 @@ def period_coverage(times: Mapping[str, DataFrame]) -> DataFrame:
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of `copies`. Null equals null."""
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
 
 
 def duplicate_measures() -> list[Column]:

@@ -25,6 +25,7 @@ _FOLDER_JOBS = (
     runs.register_marts,
     runs.served_dashboard,
     extracts.load_extracts,
+    extracts.import_table,
     review.assortment_review,
     marts.update_marts,
     visitors.update_first_touches,

@@ -29,6 +29,10 @@ def _experiment(spark: SparkSession, data: Inputs) -> DataFrame:
     return read_table(spark, data, EVENTS).where(in_experiment())
 
 
+def _payers(spark: SparkSession, data: Inputs) -> DataFrame:
+    return once_per_arm(user_outcomes(_experiment(spark, data)).where(is_payer()))
+
+
 def new_user_trend(spark: SparkSession, data: Inputs) -> DataFrame:
     """Daily new users before the experiment by segment, with a weekly mean and the weekday effect."""
     daily = funnels.daily_new_users(_history(spark, data))
@@ -120,11 +124,21 @@ def experiment_daily_trend(spark: SparkSession, data: Inputs, min_users: int = 1
 
 
 def bootstrap_deposit_quantiles(
-    spark: SparkSession, data: Inputs, resamples: int = 1000, seed: int = 341
+    spark: SparkSession, data: Inputs, resamples: int = bootstrap.RESAMPLES, seed: int = bootstrap.SEED
 ) -> DataFrame:
     """Bootstrap intervals for how the experiment shifts the quartiles of paying users' deposits."""
-    payers = once_per_arm(user_outcomes(_experiment(spark, data)).where(is_payer()))
-    return bootstrap.bootstrap_percentile_shift(payers, resamples=resamples, seed=seed)
+    return bootstrap.bootstrap_percentile_shift(_payers(spark, data), resamples=resamples, seed=seed)
+
+
+def bootstrap_shift_histogram(
+    spark: SparkSession,
+    data: Inputs,
+    bins: int = 30,
+    resamples: int = bootstrap.RESAMPLES,
+    seed: int = bootstrap.SEED,
+) -> DataFrame:
+    """How the resampled shifts of each quartile are distributed; a lumpy shape makes its interval coarse."""
+    return bootstrap.shift_histogram(_payers(spark, data), bins, resamples=resamples, seed=seed)
 
 
 def second_deposit_propensity(

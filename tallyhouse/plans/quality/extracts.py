@@ -1,15 +1,17 @@
-"""Loading of CSV extracts that come with a header but without a schema."""
+"""Loading of extracts from other systems: with inferred types, or as one of the declared input tables."""
 
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.core.frames import stack_labelled
-from tallyhouse.operators.profiling import column_contents
+from tallyhouse.errors import TallyhouseError
+from tallyhouse.operators.core.frames import stack, stack_labelled
+from tallyhouse.operators.profiling import column_contents, null_profile
 from tallyhouse.session import run_together
-from tallyhouse.sources.csv_files import read_inferred_csv
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.csv_files import read_inferred_csv, read_text_csv
+from tallyhouse.sources.schemas import INPUT_SCHEMAS
+from tallyhouse.sources.tables import conform, table_path
 from tallyhouse.sources.workspace import write_table
 
 TIMESTAMP_COLUMNS = ("first_ts", "event_ts", "session_start", "session_end", "event_dt")
@@ -32,3 +34,27 @@ def load_extracts(
 
     loaded = run_together(spark, [partial(load, table) for table in extracts])
     return stack_labelled(dict(zip(extracts, loaded)), "table_name")
+
+
+def import_table(
+    spark: SparkSession,
+    table: str,
+    sources: tuple[str, ...],
+    tables_dir: str,
+    renames: Mapping[str, str] | None = None,
+    line_end: str = "\n",
+) -> DataFrame:
+    """Turn Parquet or headed CSV files into one of the input tables, and report its missing values.
+
+    Sources that end in `.parquet` are Parquet. A column that only some of them have is null in the
+    others, and a value that doesn't fit its declared type becomes null.
+    """
+    if table not in INPUT_SCHEMAS:
+        raise TallyhouseError(f"{table} is not one of {', '.join(INPUT_SCHEMAS)}")
+
+    def read(path: str) -> DataFrame:
+        rows = spark.read.parquet(path) if path.endswith(".parquet") else read_text_csv(spark, path, line_end)
+        return rows.withColumnsRenamed(dict(renames or {}))
+
+    conformed = conform(stack(map(read, sources)), INPUT_SCHEMAS[table])
+    return null_profile(write_table(conformed, table_path(tables_dir, table)))

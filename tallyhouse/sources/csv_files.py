@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_match
+from tallyhouse.functions.columns import first_match, quoted
 from tallyhouse.sources.schemas import Schema, as_ddl
 
 _DIALECT = {
@@ -39,6 +39,11 @@ def read_typed_csv(
     return reader.option("mode", "PERMISSIVE").schema(as_ddl(schema)).csv(path)
 
 
+def read_text_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """Files with a header, with every column as text."""
+    return _reader(spark, header=True, line_end=line_end).csv(path)
+
+
 def read_inferred_csv(
     spark: SparkSession,
     path: str,
@@ -50,20 +55,16 @@ def read_inferred_csv(
 
     Every row bears on the type. Spark's own inference would take ids such as `12d` for numbers.
     """
-    text = _reader(spark, header=True, line_end=line_end).csv(path)
+    text = read_text_csv(spark, path, line_end)
     named = dict.fromkeys(timestamps, "timestamp_ntz") | dict.fromkeys(dates, "date")
     types = named | _infer_types(text, [name for name in text.columns if name not in named])
-    return text.select(*[_field(name).try_cast(types[name]).alias(name) for name in text.columns])
-
-
-def _field(header: str) -> Column:
-    return F.col("`{}`".format(header.replace("`", "``")))
+    return text.select(*[quoted(name).try_cast(types[name]).alias(name) for name in text.columns])
 
 
 def _infer_types(text: DataFrame, columns: list[str]) -> dict[str, str]:
     if not columns:
         return {}
-    widest = text.agg(*[F.max(_type_needed(_field(name))) for name in columns]).first()
+    widest = text.agg(*[F.max(_type_needed(quoted(name))) for name in columns]).first()
     return {
         name: "string" if width is None else _INFERRED_TYPES[width]
         for name, width in zip(columns, widest)

@@ -1,9 +1,12 @@
-"""Folder look-ups through Hadoop's file system API, so that they work wherever Spark can read."""
+"""Folder operations through Hadoop's file system API, so that they work wherever Spark can read."""
 
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     context = spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
@@ -27,10 +30,16 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(match.getPath().getName().removeprefix(f"{column}=") for match in matches)
 
 
-def create_until_exit(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+class ScratchFolder:
+    """A newly created folder under `parent`, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/tallyhouse-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)

@@ -1,10 +1,12 @@
 """Parquet input tables, read with their declared schemas."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyhouse.errors import MissingDataError
+from tallyhouse.functions.columns import quoted
 from tallyhouse.sources.schemas import INPUT_SCHEMAS, Schema, as_ddl
 
 Inputs = str | Mapping[str, str]
@@ -30,14 +32,23 @@ def read_tables(spark: SparkSession, data: Inputs, *tables: str) -> dict[str, Da
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """The declared columns with their declared types. Values that don't fit become null."""
-    found = dict(rows.dtypes)
-    return rows.select(
-        *[
-            name if found.get(name) == kind else F.col(name).try_cast(kind).alias(name)
-            for name, kind in schema.items()
-        ]
-    )
+    """The declared columns with their declared types. Values that don't fit become null.
+
+    Names match whatever their case, spaces and underscores, so `Customer ID` is `customer_id`.
+    """
+    found = {_bare_name(name): (name, kind) for name, kind in rows.dtypes}
+    if absent := [name for name in schema if _bare_name(name) not in found]:
+        raise MissingDataError(f"no column for {', '.join(absent)} among {', '.join(rows.columns)}")
+    columns = []
+    for name, kind in schema.items():
+        source, source_kind = found[_bare_name(name)]
+        value = quoted(source) if source_kind == kind else quoted(source).try_cast(kind)
+        columns.append(value.alias(name))
+    return rows.select(columns)
+
+
+def _bare_name(name: str) -> str:
+    return re.sub(r"[\W_]", "", name).lower()
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

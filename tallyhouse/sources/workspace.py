@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.session import run_together
-from tallyhouse.sources.folders import create_until_exit
+from tallyhouse.sources.folders import ScratchFolder
 
 Key = TypeVar("Key")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, ScratchFolder] = {}
 _stored: WeakSet[DataFrame] = WeakSet()
 _lock = Lock()
 
@@ -44,10 +44,16 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            folder = f"{shared_folder(spark)}/tallyhouse-{uuid4().hex}"
-            create_until_exit(spark, folder)
-            _application_folders[application] = folder
-    return f"{_application_folders[application]}/{label}-{uuid4().hex[:12]}"
+            _application_folders[application] = ScratchFolder(spark, shared_folder(spark))
+        return f"{_application_folders[application].path}/{label}-{uuid4().hex[:12]}"
+
+
+def clear(spark: SparkSession) -> None:
+    """Free this application's intermediate tables between jobs. Unsaved results stop being readable."""
+    with _lock:
+        folder = _application_folders.pop(spark.sparkContext.applicationId, None)
+    if folder:
+        folder.remove()
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -1,10 +1,12 @@
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from tallyhouse import cli
 from tallyhouse.operators.retail.settings import Period, ShopSettings
 from tallyhouse.plans.catalog import all_jobs
+from tallyhouse.sources.tables import read_table
 from tests.helpers import tuples
 
 
@@ -35,6 +37,11 @@ def test_options_become_settings():
     assert arguments("mart_geo --data /tables/v=2") == {"data": "/tables/v=2"}
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in guide] == []
+
+
 @pytest.mark.parametrize("option", ["--main 2011-01:2011-02", "--decision-date soon"])
 def test_bad_options_are_refused(option):
     with pytest.raises(SystemExit, match="2"):
@@ -60,3 +67,17 @@ def test_extracts_are_loaded_and_can_then_be_queried(spark, tmp_path):
     ]
     assert cli.main(["daily_active_users", "--data", tables, "--output-dir", out]) == 0
     assert tuples(spark.read.parquet(f"{out}/daily_active_users")) == [(date(2024, 4, 1), 2)]
+
+
+def test_files_with_other_column_names_become_an_input_table(spark, tmp_path):
+    (tmp_path / "old.csv").write_text("User ID,EventDt\n1,2024-04-01 10:00:00\n")
+    (tmp_path / "new.csv").write_text("paid,User ID,EventDt\n5,2,2024-04-02\nn/a,3,2024-04-03\n")
+    sources = f"{tmp_path}/old.csv,{tmp_path}/new.csv"
+    command = f"import_table --table app_orders --sources {sources} --tables-dir {tmp_path}".split()
+    assert cli.main(command) == 1
+    assert cli.main([*command, "--renames", "paid=revenue"]) == 0
+    assert tuples(read_table(spark, str(tmp_path), "app_orders")) == [
+        (1, datetime(2024, 4, 1, 10), None),
+        (2, datetime(2024, 4, 2), 5.0),
+        (3, datetime(2024, 4, 3), None),
+    ]

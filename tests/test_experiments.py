@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -107,6 +108,16 @@ def test_bootstrap_matches_brute_force_whatever_the_partitioning(spark, large_sp
         assert significant == (not low <= 0 <= high)
 
 
+def test_the_shift_histogram_follows_an_enumeration_of_all_resamples(spark):
+    test = [0, 0, 500, 1000]
+    medians = [np.median(resample) / 100 for resample in product(test, repeat=len(test))]
+    counts, edges = np.histogram(medians, bins=3)
+    histogram = bootstrap.shift_histogram(units(spark, control=[0], test=test), 3, [50], resamples=20_000)
+    _, lower_edges, drawn = zip(*tuples(histogram, "bin", "lower_edge", "resamples"))
+    assert sum(drawn) == 20_000 and lower_edges == pytest.approx(edges[:-1])
+    assert np.divide(drawn, 20_000) == pytest.approx(counts / len(medians), abs=0.015)
+
+
 def test_bootstrap_without_one_arm_gives_nulls(spark):
     found = bootstrap.bootstrap_percentile_shift(units(spark, test=[100, 300]), percentiles=[50])
     assert tuples(found) == [(50, None, 2.0, None, None, None, None)]

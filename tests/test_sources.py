@@ -1,6 +1,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,6 +83,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_clearing_the_workspace_removes_only_its_own_folder(spark):
+    (file,) = workspace.store(spark.range(3, numPartitions=1), "numbers").inputFiles()
+    neighbour = Path(spark.conf.get("spark.checkpoint.dir"), "another-application")
+    neighbour.mkdir()
+    workspace.clear(spark)
+    assert neighbour.exists() and not Path(urlparse(file).path).exists()
+    assert workspace.store(spark.range(3), "numbers").count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
