@@ -10,7 +10,9 @@ from functools import partial
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
-from tallyhouse.errors import TallyhouseError
+from pyspark.errors import AnalysisException
+
+from tallyhouse.errors import SettingsError, TallyhouseError
 from tallyhouse.operators.retail.settings import Period
 from tallyhouse.plans.catalog import all_jobs
 from tallyhouse.session import build_session
@@ -69,6 +71,12 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
+def _describe(job: Callable) -> str:
+    """The job's docstring, followed by that of its settings."""
+    kinds = [parameter.annotation for parameter in _parameters(job)]
+    return "\n\n".join(map(inspect.getdoc, [job, *filter(dataclasses.is_dataclass, kinds)]))
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     required = default is inspect.Parameter.empty
     parser.add_argument(
@@ -86,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", **layout)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        about = inspect.getdoc(job)
+        about = _describe(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about, **layout)
         command.add_argument(
             "--output-dir", help="folder for the result, exports and reports; else they are shown"
@@ -112,26 +120,30 @@ def job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
+def _run(options: argparse.Namespace) -> None:
+    job = all_jobs()[options.job]
+    arguments = job_arguments(job, options)
+    result = job(build_session(f"tallyhouse {options.job}"), **arguments)
+    if result is None:
+        return
+    if options.output_dir:
+        write_table(result, f"{options.output_dir}/{options.job}")
+        log.info("result written to %s/%s", options.output_dir, options.job)
+    else:
+        result.show(SHOWN_ROWS, truncate=40)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The status is 1 if its data is missing or fails a check, and 2 for bad options."""
     parser = build_parser()
     options = parser.parse_args(argv)
-    job = all_jobs()[options.job]
-    try:
-        arguments = job_arguments(job, options)
-    except ValueError as error:
-        parser.error(str(error))
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
-        result = job(build_session(f"tallyhouse {options.job}"), **arguments)
-    except TallyhouseError as failure:
+        _run(options)
+    except SettingsError as error:
+        parser.error(str(error))
+    except (TallyhouseError, AnalysisException) as failure:
         log.error("%s", failure)
         return 1
-    if result is not None and options.output_dir:
-        write_table(result, f"{options.output_dir}/{options.job}")
-        log.info("result written to %s/%s", options.output_dir, options.job)
-    elif result is not None:
-        result.show(SHOWN_ROWS, truncate=40)
     return 0

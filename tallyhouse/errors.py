@@ -11,3 +11,7 @@ class MissingDataError(TallyhouseError):
 
 class DataCheckError(TallyhouseError):
     """A result broke an invariant and was not handed on."""
+
+
+class SettingsError(TallyhouseError, ValueError):
+    """A job was given options that make no sense, so a retry cannot help."""

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, or_zero
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.workspace import is_small, store, store_unless_small
+from tallyhouse.sources.workspace import is_small, store
 
 SLICE = "_slice"
 
+# The rows of one hot key compress so well that their files can look small.
+_MAX_UNSPLIT_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -32,8 +35,11 @@ def sorted_slices(rows: DataFrame, order: Sequence[ColumnLike]) -> Slices:
     is. The slices are written because their bounds are sampled and would differ from read to read.
     Small inputs form a single slice.
     """
-    rows = store_unless_small(rows, "unsorted")
-    if is_small(rows):
+    fits_one_task = is_small(rows)
+    if not fits_one_task:
+        rows = store(rows, "unsorted")
+        fits_one_task = is_small(rows) and rows.count() <= _MAX_UNSPLIT_ROWS
+    if fits_one_task:
         return Slices(rows.withColumn(SLICE, F.lit(0)), is_split=False)
     sliced = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
     return Slices(store(sliced, "slices"), is_split=True)

@@ -10,6 +10,7 @@ concave in the split, so it never falls below today's.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import SettingsError
 from tallyhouse.functions.columns import first_match, total
 from tallyhouse.functions.money import from_cents
 from tallyhouse.functions.ratios import ratio
@@ -40,7 +41,7 @@ def paid_channels(
 def reallocate_budget(channels: DataFrame, movable: float = 0.5, elasticity: float = 0.7) -> DataFrame:
     """Per channel, today's and the proposed spend and return; the overall returns are on every row."""
     if not (0 <= movable <= 1 and 0 < elasticity < 1):
-        raise ValueError("movable must lie in [0, 1] and elasticity in (0, 1)")
+        raise SettingsError("movable must lie in [0, 1] and elasticity in (0, 1)")
 
     def overall(value: Column) -> Column:
         return F.sum(value).over(Window.partitionBy())

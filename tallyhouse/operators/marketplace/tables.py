@@ -8,6 +8,7 @@ from tallyhouse.functions.dates import day_of, mixed_format_date
 from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.core.joins import lookup_join
 from tallyhouse.operators.core.json_fields import unpack_json
+from tallyhouse.sources.workspace import is_small
 
 USER_FIELDS = ("channel", "device", "region", "segment")
 EVENT_FIELDS = ("page", "product_id")
@@ -20,6 +21,9 @@ def with_registration_date(users: DataFrame) -> DataFrame:
 
 def prepare_users(users: DataFrame) -> DataFrame:
     """Users with `registered` and the `USER_FIELDS`. Rows with broken JSON or dates stay, with nulls."""
+    if is_small(users):
+        # Spark would read the table in a single task, but parsing costs far more than reading.
+        users = users.repartition(users.sparkSession.sparkContext.defaultParallelism, "user_id")
     return with_registration_date(unpack_json(users, "user_params", USER_FIELDS))
 
 

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import Column
 
+from tallyhouse.errors import SettingsError
 from tallyhouse.functions.columns import ColumnLike
 from tallyhouse.functions.dates import day_of
 
@@ -26,9 +27,9 @@ class Period:
 
     def __post_init__(self) -> None:
         if self.first_month.day != 1 or self.last_month.day != 1:
-            raise ValueError("a month is named by its first day")
+            raise SettingsError("a month is named by its first day")
         if self.last_month < self.first_month:
-            raise ValueError("a period cannot end before it starts")
+            raise SettingsError("a period cannot end before it starts")
 
     @classmethod
     def parse(cls, text: str) -> "Period":
@@ -107,11 +108,13 @@ class ShopSettings:
 
     def __post_init__(self) -> None:
         if len(self.previous) != len(self.main):
-            raise ValueError("the previous and the main period must be equally long")
+            raise SettingsError("the previous and the main period must be equally long")
         if self.previous.end > self.main.first_month or self.main.end > self.holdout.first_month:
-            raise ValueError("the previous, main and holdout periods must follow each other")
+            raise SettingsError("the previous, main and holdout periods must follow each other")
+        if not all(0 <= lower <= upper for lower, upper in (self.abc_bounds, self.xyz_bounds)):
+            raise SettingsError("class bounds must be in rising order and not negative")
         if self.seasonal_corr <= 0:
-            raise ValueError("seasonal_corr must be positive")
+            raise SettingsError("seasonal_corr must be positive")
 
     @property
     def periods(self) -> dict[str, Period]:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import TallyhouseError
+from tallyhouse.errors import SettingsError
 from tallyhouse.operators.core.frames import stack, stack_labelled
 from tallyhouse.operators.profiling import column_contents, null_profile
 from tallyhouse.session import run_together
@@ -50,7 +50,7 @@ def import_table(
     others, and a value that doesn't fit its declared type becomes null.
     """
     if table not in INPUT_SCHEMAS:
-        raise TallyhouseError(f"{table} is not one of {', '.join(INPUT_SCHEMAS)}")
+        raise SettingsError(f"{table} is not one of {', '.join(INPUT_SCHEMAS)}")
 
     def read(path: str) -> DataFrame:
         rows = spark.read.parquet(path) if path.endswith(".parquet") else read_text_csv(spark, path, line_end)

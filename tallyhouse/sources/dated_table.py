@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import SettingsError
 from tallyhouse.session import run_together, unless_configured
 from tallyhouse.sources.folders import exists, partition_values, qualified
 from tallyhouse.sources.schemas import Schema, as_ddl
@@ -39,6 +40,8 @@ def dates_in(rows: DataFrame) -> set[date]:
 
 
 def dates_between(first: date, last: date) -> list[date]:
+    if last < first:
+        raise SettingsError(f"the last date, {last}, lies before the first, {first}")
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 

@@ -3,6 +3,7 @@
 import logging
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import run_together
@@ -24,5 +25,5 @@ def write_reports(spark: SparkSession, output_dir: str | None, **reports: DataFr
 def _write_report(rows: DataFrame, path: str) -> None:
     written = write_table(rows, path)
     if log.isEnabledFor(logging.INFO):
-        preview = "".join(f"\n  {row.asDict()}" for row in written.take(PREVIEW_ROWS))
-        log.info("report %s%s", path, preview or " is empty")
+        preview = pd.DataFrame(written.take(PREVIEW_ROWS), columns=written.columns, dtype=object)
+        log.info("report %s\n%s", path, "(empty)" if preview.empty else preview.to_string(index=False))

@@ -42,10 +42,24 @@ def test_every_job_is_documented():
     assert [name for name in all_jobs() if f"`{name}`" not in guide] == []
 
 
-@pytest.mark.parametrize("option", ["--main 2011-01:2011-02", "--decision-date soon"])
-def test_bad_options_are_refused(option):
+@pytest.mark.parametrize(
+    "command",
+    [
+        "clean_sales --main 2011-01:2011-02",
+        "clean_sales --decision-date soon",
+        "abc_classes --abc-bounds 0.9:0.7",
+        "budget_reallocation --elasticity 3",
+        "partition_readiness --first 2024-09-02 --last 2024-09-01",
+    ],
+)
+def test_bad_options_are_refused(data_root, command):
     with pytest.raises(SystemExit, match="2"):
-        cli.main(f"clean_sales --data anywhere {option}".split())
+        cli.main([*command.split(), "--data", f"{data_root}/sf0.001"])
+
+
+def test_a_missing_table_gives_a_failing_status(tmp_path, caplog):
+    assert cli.main(["daily_active_users", "--data", str(tmp_path)]) == 1
+    assert "app_visits.parquet" in caplog.text
 
 
 def test_a_missing_day_gives_a_failing_status(tmp_path):

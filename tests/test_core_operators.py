@@ -47,6 +47,12 @@ def test_sorted_slices_cut_through_a_single_group(large_spark):
     assert all(before[2] + 1 == after[1] for before, after in zip(spans, spans[1:]))
 
 
+def test_many_rows_are_split_even_if_their_files_are_small(spark):
+    alike = spark.range(10**7).where("id % 30 = 0").select((F.col("id") % 7).alias("key"))
+    assert sorted_slices(alike, ["key"]).is_split
+    assert not sorted_slices(alike.distinct(), ["key"]).is_split
+
+
 def test_each_slice_gets_a_task_of_its_own(large_spark):
     spread = sorted_slices(large_spark.range(8000), ["id"]).one_per_task()
     tasks = tuples(spread.select(SLICE, F.spark_partition_id()).distinct())
