@@ -90,6 +90,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per job. Each field of a settings parameter becomes an option of its own."""
     layout = {"epilog": _FORMATS, "formatter_class": argparse.RawDescriptionHelpFormatter}
     parser = argparse.ArgumentParser(prog="tallyhouse", **layout)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -109,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, Any]:
+    """The job's keyword arguments, with its settings put together again."""
     arguments = {}
     for parameter in _parameters(job):
         kind = parameter.annotation

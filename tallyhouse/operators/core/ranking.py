@@ -18,6 +18,8 @@ _MAX_UNSPLIT_ROWS = 200_000
 
 @dataclass(frozen=True)
 class Slices:
+    """Rows with their `SLICE` number, which is 0 throughout unless they were split."""
+
     rows: DataFrame
     is_split: bool
 
@@ -93,9 +95,7 @@ def _sums_in_other_slices(
     return per_slice.withColumn("_carry", F.struct(*carried)).where(F.col("_carry.group_size") > 0)
 
 
-def top_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], count: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], count: int) -> DataFrame:
     """The first rows of each group, with their `position`.
 
     Spark applies a rank limit of up to 1,000 before the shuffle as well as after it, so a group
@@ -106,6 +106,7 @@ def top_per_group(
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """One whole row per group: the first in the order."""
     return top_per_group(rows, by, order, 1).drop("position")
 
 

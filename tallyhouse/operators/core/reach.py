@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import total
@@ -31,5 +31,5 @@ def distinct_reach(
     return per_group.groupBy("group").agg(total("count", where=overlaps).alias(output))
 
 
-def _as_map(numbers: Mapping[str, int]):
+def _as_map(numbers: Mapping[str, int]) -> Column:
     return F.create_map(*[F.lit(part) for entry in numbers.items() for part in entry])

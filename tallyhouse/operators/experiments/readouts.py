@@ -38,6 +38,7 @@ from tallyhouse.sources.workspace import store_unless_small
 
 RISK_LEVELS = ("low", "medium", "high")
 
+_GROUPS = (HISTORY, *ARMS)
 _ARPU = Metric("arpu", "cents", is_rate=False)
 _CONVERSIONS = [
     Metric("first_deposit_rate", "first_deposit", is_rate=True, among="registered"),
@@ -115,6 +116,7 @@ def consistent_users(windows: DataFrame) -> DataFrame:
 
 
 def users_set_aside(windows: DataFrame) -> DataFrame:
+    """The users of `window_outcomes` that cannot be analysed, and why."""
     return windows.where(~F.col("is_consistent")).select(
         "user_id",
         (F.col("in_control") & F.col("in_test")).alias("several_arms"),
@@ -123,6 +125,7 @@ def users_set_aside(windows: DataFrame) -> DataFrame:
 
 
 def window_coverage(windows: DataFrame) -> DataFrame:
+    """Per arm, how many of the usable users have a complete window."""
     return (
         consistent_users(windows)
         .groupBy("ab_group")
@@ -162,23 +165,7 @@ def daily_trend(events: DataFrame, min_users: int = 10) -> DataFrame:
     No table of users by days is built. Each enrolment and deposit day says how it changes its arm's
     moments, and running sums of these changes give the moments of every day.
     """
-    amounts = [f"{arm}_{name}" for arm in ARMS for name in (*MOMENTS, "received")]
-    per_day = _daily_changes(events).groupBy("day").pivot("ab_group", list(ARMS))
-    per_day = per_day.agg(*[F.sum(name).alias(name) for name in (*MOMENTS, "received")])
-
-    calendar = Window.orderBy("day")
-    enrolling = F.when(F.coalesce("control_n", "test_n").isNotNull(), F.col("day"))
-    standing = per_day.select(
-        "day",
-        F.least(F.lead("day").over(calendar) - 1, F.max(enrolling).over(Window.partitionBy())).alias(
-            "valid_until"
-        ),
-        *[or_zero(F.sum(name).over(calendar)).alias(name) for name in amounts],
-    )
-    days = standing.where(
-        (F.greatest("control_n", "test_n") > 0) & (F.col("day") <= F.col("valid_until"))
-    ).withColumn("report_dt", F.explode(F.sequence("day", "valid_until")))
-
+    days = _standing_by_day(_daily_changes(events))
     enough = F.least("control_n", "test_n") >= min_users
     return compare_arms(days.withColumn("is_rate", F.lit(False))).select(
         "report_dt",
@@ -188,6 +175,26 @@ def daily_trend(events: DataFrame, min_users: int = 10) -> DataFrame:
     )
 
 
+def _standing_by_day(changes: DataFrame) -> DataFrame:
+    """Both arms' running totals for every `report_dt` from the first enrolment to the last."""
+    measures = (*MOMENTS, "received")
+    per_day = changes.groupBy("day").pivot("ab_group", list(ARMS))
+    per_day = per_day.agg(*[F.sum(name).alias(name) for name in measures])
+
+    # A day's totals stand until the next day with a change, or until enrolment ends.
+    calendar = Window.orderBy("day")
+    enrolment_day = F.when(F.coalesce("control_n", "test_n").isNotNull(), F.col("day"))
+    valid_until = F.least(F.lead("day").over(calendar) - 1, F.max(enrolment_day).over(Window.partitionBy()))
+    totals = [f"{arm}_{name}" for arm in ARMS for name in measures]
+    standing = per_day.select(
+        "day",
+        valid_until.alias("valid_until"),
+        *[or_zero(F.sum(name).over(calendar)).alias(name) for name in totals],
+    )
+    enrolling = (F.greatest("control_n", "test_n") > 0) & (F.col("day") <= F.col("valid_until"))
+    return standing.where(enrolling).withColumn("report_dt", F.explode(F.sequence("day", "valid_until")))
+
+
 def _daily_changes(events: DataFrame) -> DataFrame:
     """Dated changes of each arm's moments, and of the money `received`, enrolled or not."""
     deposit_day = F.when(is_deposit(), day_of("event_ts")).alias("deposit_day")
@@ -207,6 +214,7 @@ def _daily_changes(events: DataFrame) -> DataFrame:
         }
     )
     cents, enrolled, paid_on = F.col("cents"), F.col("enrolled"), F.col("deposit_day")
+    # A deposit takes the balance from b - cents to b, and enters the moments once its user is enrolled.
     growth_of_square = wide(cents) * (2 * F.col("balance") - cents)
     nothing = dict.fromkeys(("day", *MOMENTS, "received"))
     changes = one_row_each(
@@ -219,34 +227,38 @@ def _daily_changes(events: DataFrame) -> DataFrame:
     return once_per_arm(histories).select("ab_group", changes).where(F.col("day").isNotNull())
 
 
-def conversion_by_first_risk(events: DataFrame, significance: float = 0.05) -> DataFrame:
-    """Second deposits by the risk of the first asset bought, with a one-sided test of test > control."""
+def _first_risks(events: DataFrame) -> DataFrame:
+    """Per user and `ab_group`, history included: the first asset's `risk_level`, and `converted`.
+
+    For an arm, a second deposit counts whichever arm it was logged under.
+    """
     members = {HISTORY: in_history()} | {arm: F.col("ab_group") == arm for arm in ARMS}
     observed = {HISTORY: in_history()} | dict.fromkeys(ARMS, in_experiment())
-    purchase = F.when(
-        is_event("asset_purchase"), F.struct("event_ts", F.isnull("risk_level"), "risk_level")
-    )
+    purchase = F.when(is_event("asset_purchase"), F.struct("event_ts", F.isnull("risk_level"), "risk_level"))
     first_choices = one_row_each(
         {
             "ab_group": group,
             "risk_level": F.min(F.when(members[group], purchase))["risk_level"],
-            "converted": F.max(or_false(observed[group] & is_event("second_deposit"))),
+            "converted": F.bool_or(or_false(observed[group] & is_event("second_deposit"))),
         }
-        for group in members
+        for group in _GROUPS
     )
-    relevant = events.where(is_event("asset_purchase", "second_deposit"))
-    users = relevant.groupBy("user_id").agg(first_choices)
-    rated = users.where(F.col("risk_level").isin(*RISK_LEVELS))
+    return events.where(is_event("asset_purchase", "second_deposit")).groupBy("user_id").agg(first_choices)
+
+
+def conversion_by_first_risk(events: DataFrame, significance: float = 0.05) -> DataFrame:
+    """Second deposits by the risk of the first asset bought, with a one-sided test of test > control."""
+    rated = _first_risks(events).where(F.col("risk_level").isin(*RISK_LEVELS))
     conversion = Metric("second_deposit", "converted", is_rate=True)
     levels = constant_rows(events.sparkSession, [{"risk_level": level} for level in RISK_LEVELS])
     counts = (
         stack([contributions(rated, [conversion], "ab_group", "risk_level"), levels])
         .groupBy("risk_level")
-        .agg(F.lit(True).alias("is_rate"), *arm_moments(arms=list(members)))
+        .agg(F.lit(True).alias("is_rate"), *arm_moments(arms=_GROUPS))
     )
     tested = compare_arms(counts).select(
         "risk_level",
-        *[F.col(f"{group}_n").alias(f"{group}_users") for group in members],
+        *[F.col(f"{group}_n").alias(f"{group}_users") for group in _GROUPS],
         ratio("history_sum", "history_n").alias("history_rate"),
         *[F.col(f"{arm}_value").alias(f"{arm}_rate") for arm in ARMS],
         "difference",

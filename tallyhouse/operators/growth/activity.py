@@ -13,6 +13,7 @@ from tallyhouse.sources.workspace import store_unless_small
 
 
 def user_days(activity: DataFrame, moment: str) -> DataFrame:
+    """Each user once for every `activity_dt` on which they were active."""
     return activity.select(day_of(moment).alias("activity_dt"), "user_id").distinct()
 
 

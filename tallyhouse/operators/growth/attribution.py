@@ -31,6 +31,7 @@ def with_first_date(users: DataFrame) -> DataFrame:
 
 
 def day_cohorts(users: DataFrame) -> DataFrame:
+    """The `users` per first channel and first day."""
     return with_first_date(users).groupBy(DAY_COHORT).agg(F.count("*").alias("users"))
 
 

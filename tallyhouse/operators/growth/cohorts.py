@@ -85,6 +85,7 @@ def roll_up(days: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def mean_cac() -> Column:
+    """The mean acquisition cost of those users of a rolled-up cohort who have one."""
     return amount_per("priced_cents", "priced_users")
 
 
@@ -160,29 +161,31 @@ def retention_and_conversion(
     return _with_rates(weeks).drop("revenue_cents")
 
 
+def _with_end_month_costs(priced: DataFrame, settings: CohortSettings) -> DataFrame:
+    """Copy the priced users and cents of the first and last month to `first_*` and `last_*` columns."""
+    months = {"first": settings.first_month, "last": settings.last_complete_month}
+    copies = {}
+    for name, month in months.items():
+        in_month = month_start("first_dt") == month.replace(day=1)
+        copies[f"{name}_cents"] = F.when(in_month, F.col("priced_cents"))
+        copies[f"{name}_users"] = F.when(in_month, F.col("priced_users"))
+    return priced.withColumns(copies)
+
+
+def _mature_measures(days: DataFrame, settings: CohortSettings) -> DataFrame:
+    """Set every measure of the young cohorts to 0, after keeping their size as `all_users`."""
+    measures = [name for name in days.columns if name not in DAY_COHORT]
+    mature = {name: F.when(settings.is_mature(), F.col(name)).otherwise(0) for name in measures}
+    return days.withColumn("all_users", F.col("users")).withColumns(mature)
+
+
 def channel_scorecard(
-    users: DataFrame,
-    visits: DataFrame,
-    orders: DataFrame,
-    costs: DataFrame,
-    settings: CohortSettings,
+    users: DataFrame, visits: DataFrame, orders: DataFrame, costs: DataFrame, settings: CohortSettings
 ) -> DataFrame:
     """Reach and engagement of each channel, the economics of its mature users, and a verdict."""
-    priced = priced_day_cohorts(users, costs)
-    month = month_start("first_dt")
-    for name, day in (("first", settings.first_month), ("last", settings.last_complete_month)):
-        in_month = month == day.replace(day=1)
-        priced = priced.withColumns(
-            {f"{name}_{part}": F.when(in_month, F.col(f"priced_{part}")) for part in ("cents", "users")}
-        )
-    days = stack(
-        [priced, cohort_revenue(users, orders, settings), cohort_returns(users, visits, settings)]
-    )
-    measures = [name for name in days.columns if name not in DAY_COHORT]
-    days = days.withColumns(
-        {"all_users": F.col("users")}
-        | {name: F.when(settings.is_mature(), F.col(name)).otherwise(0) for name in measures}
-    )
+    priced = _with_end_month_costs(priced_day_cohorts(users, costs), settings)
+    days = stack([priced, cohort_revenue(users, orders, settings), cohort_returns(users, visits, settings)])
+    days = _mature_measures(days, settings)
     channels = _with_rates(with_return(roll_up(days, ["channel"]), mean_cac()))
     engagement = channel_audience(visits, users).groupBy("channel")
     engagement = engagement.agg(F.avg("stickiness").alias("stickiness"))

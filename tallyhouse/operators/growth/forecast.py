@@ -24,9 +24,7 @@ _PRIOR_USERS = 5
 _LARGEST_INFLUENCE = 100
 
 
-def first_weeks(
-    visits: DataFrame, orders: DataFrame, holdout_from: date, young_from: date
-) -> DataFrame:
+def first_weeks(visits: DataFrame, orders: DataFrame, holdout_from: date, young_from: date) -> DataFrame:
     """Per user: what they did in the first week, their `revenue_28`, and a `split` by first visit."""
     starts = visits.groupBy("user_id").agg(F.min("session_start").alias("first_ts"))
     starts = store_unless_small(starts, "first-visits")

@@ -62,9 +62,7 @@ def roi_matrix(curve: DataFrame, last_week: int) -> DataFrame:
     return grid.pivot("week", [f"week_{number}" for number in range(last_week + 1)]).agg(F.max(roi))
 
 
-def payback_alerts(
-    cohorts: DataFrame, curve: DataFrame, visits: DataFrame, alert_week: int
-) -> DataFrame:
+def payback_alerts(cohorts: DataFrame, curve: DataFrame, visits: DataFrame, alert_week: int) -> DataFrame:
     """The week in which each cohort first breaks even, and an alert if `alert_week` passed without."""
     broke_even = curve.where(F.col("roi_percent") >= 0).groupBy(_COHORT)
     paybacks = broke_even.agg(F.min("life_week").alias("payback_week"))

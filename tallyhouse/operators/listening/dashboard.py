@@ -12,9 +12,7 @@ from tallyhouse.operators.core.ranking import top_rows
 from tallyhouse.sources.dated_table import BUSINESS_DATE
 
 
-def _ranked_minutes(
-    mart: DataFrame, groups: Mapping[str, Column], rows: int, *measures: Column
-) -> DataFrame:
+def _ranked_minutes(mart: DataFrame, groups: Mapping[str, Column], rows: int, *measures: Column) -> DataFrame:
     grouped = mart.groupBy(*[value.alias(name) for name, value in groups.items()])
     minutes = grouped.agg(total("total_minutes").alias("total_minutes"), *measures)
     return top_rows(minutes, [F.desc("total_minutes"), *map(F.asc_nulls_last, groups)], rows)
@@ -47,6 +45,7 @@ def top_titles(title_mart: DataFrame, rows: int = 10) -> DataFrame:
 
 
 def all_charts(type_mart: DataFrame, geo_mart: DataFrame, title_mart: DataFrame) -> DataFrame:
+    """The five charts in one frame. Columns that don't apply to a chart are null."""
     charts = {
         "daily": daily_minutes(type_mart),
         "weekend": weekend_split(type_mart),

@@ -44,9 +44,7 @@ def segment_tests(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
     own = store_unless_small(own, "segment-moments")
     # Two rows per dimension.
-    whole = own.groupBy("dimension", "metric").agg(
-        *[F.sum(f"{TEST}_{name}").alias(name) for name in MOMENTS]
-    )
+    whole = own.groupBy("dimension", "metric").agg(*[F.sum(f"{TEST}_{name}").alias(name) for name in MOMENTS])
     sides = own.join(F.broadcast(whole), ["dimension", "metric"]).withColumns(
         {f"{CONTROL}_{name}": F.col(name) - F.col(f"{TEST}_{name}") for name in MOMENTS}
     )

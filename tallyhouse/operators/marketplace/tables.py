@@ -39,11 +39,13 @@ def with_order_totals(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def with_products(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add `category` and `list_price`, which are null for unknown products."""
     described = products.select("product_id", "category", "list_price")
     return lookup_join(rows, described, ["product_id"], "left")
 
 
 def product_events(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Events with their `EVENT_FIELDS` unpacked and their product looked up."""
     return with_products(unpack_json(events, "event_params", EVENT_FIELDS), products)
 
 

@@ -71,9 +71,7 @@ def column_contents(rows: DataFrame) -> DataFrame:
     return columns.join(counts, "index", "left").drop("index").fillna(0)
 
 
-def null_patterns(
-    rows: DataFrame, missing: Mapping[str, str], shares: Mapping[str, Column]
-) -> DataFrame:
+def null_patterns(rows: DataFrame, missing: Mapping[str, str], shares: Mapping[str, Column]) -> DataFrame:
     """Rows per combination of missing columns, with the share of them that meets each condition."""
     flags = [F.col(column).isNull().alias(name) for name, column in missing.items()]
     patterns = rows.groupBy(flags).agg(
@@ -93,9 +91,7 @@ def period_coverage(times: Mapping[str, DataFrame]) -> DataFrame:
     days = (
         stack_labelled(moments, "table_name")
         .groupBy("table_name", day_of("moment").alias("day"))
-        .agg(
-            F.min("moment").alias("first"), F.max("moment").alias("last"), F.count("*").alias("rows")
-        )
+        .agg(F.min("moment").alias("first"), F.max("moment").alias("last"), F.count("*").alias("rows"))
         .where(F.col("first").isNotNull())
     )
     month_and_overall = F.explode(F.array(month_start("day"), F.lit(None)))
@@ -122,6 +118,7 @@ def duplicate_measures() -> list[Column]:
 
 
 def duplicate_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and duplicates of each named table."""
     totals = {name: count_copies(rows).agg(*duplicate_measures()) for name, rows in tables.items()}
     return stack_labelled(totals, "table_name")
 

@@ -129,9 +129,7 @@ def _continue_from_earlier_slices(walk: DataFrame) -> DataFrame:
 def _pool_unpaired_lines(walk: DataFrame) -> DataFrame:
     """Move lines without a partner in their slice to a common one: two per level and slice at most."""
     level = _same_level()
-    partner = F.when(F.col("step") < 0, F.lag("step").over(level)).otherwise(
-        F.lead("step").over(level)
-    )
+    partner = F.when(F.col("step") < 0, F.lag("step").over(level)).otherwise(F.lead("step").over(level))
     return walk.withColumn(SLICE, F.when(partner.isNull(), _ACROSS_SLICES).otherwise(F.col(SLICE)))
 
 
@@ -148,6 +146,7 @@ def closed_purchases(matches: DataFrame) -> DataFrame:
 
 
 def list_matches(matches: DataFrame) -> DataFrame:
+    """Matches as flat rows, with the invoice and time of each side."""
     return matches.select(
         "customer_id",
         "stock_code",

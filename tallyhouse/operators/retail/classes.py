@@ -19,6 +19,7 @@ TOTAL = "total"
 
 
 def item_revenue(sales: DataFrame) -> DataFrame:
+    """The `cents` per period and item."""
     return sales.groupBy("period", "stock_code").agg(F.sum("cents").alias("cents"))
 
 

@@ -159,6 +159,7 @@ def item_names(sales: DataFrame) -> DataFrame:
 
 
 def with_item_names(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the `item_name` from `item_names` to every row, or null if the item has none."""
     return lookup_join(rows, names, ["stock_code"], "left")
 
 

@@ -54,6 +54,7 @@ def abc_net_of_returns(distinct: DataFrame, settings: ShopSettings) -> DataFrame
 
 
 def net_revenue_share(compared: DataFrame) -> DataFrame:
+    """The net revenue of `abc_net_of_returns` as a share of the clean revenue."""
     clean, net = F.sum(to_cents("revenue")), F.sum(to_cents("net_revenue"))
     return compared.agg(
         from_cents(clean).alias("revenue"),

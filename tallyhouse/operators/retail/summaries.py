@@ -152,6 +152,7 @@ def z_reason() -> Column:
 
 
 def z_reasons(items: DataFrame) -> DataFrame:
+    """Items and revenue of class Z for each `z_reason`."""
     erratic = items.where(F.col("xyz") == "Z")
     reasons = erratic.groupBy(z_reason().alias("reason")).agg(*_size_measures())
     z_items = F.sum("item_count").over(Window.partitionBy())

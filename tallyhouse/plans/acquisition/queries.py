@@ -29,9 +29,7 @@ def _read(spark: SparkSession, data: Inputs, *tables: str) -> list[DataFrame]:
     return list(read_tables(spark, data, *tables).values())
 
 
-def _report_inputs(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str | None
-) -> None:
+def _report_inputs(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str | None) -> None:
     channels = audit.channel_overlap(tables[VISITS], tables[COSTS])
     write_reports(
         spark,
@@ -48,14 +46,21 @@ def _roi_curve(spark: SparkSession, data: Inputs, *horizons: int) -> DataFrame:
 
 
 def user_profiles(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
-    """Each user's first visit, channel, cohort and share of ad spend. Reports an audit of the inputs."""
+    """Each user's first visit, channel, cohort and share of ad spend. Reports an audit of the inputs.
+
+    The first session that names a channel gets the credit. `cac` is null if that channel has no cost row on
+    the day of the first visit.
+    """
     tables = read_tables(spark, data, VISITS, COSTS)
     _report_inputs(spark, tables, output_dir)
     return attribution.user_profiles(_users(spark, data), tables[COSTS])
 
 
 def activity_lifetimes(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Every visit and payment, stamped with its user's profile and age in days."""
+    """Every visit and payment, stamped with its user's profile and age in days.
+
+    Age counts whole 24-hour periods, so users who came late in a day are not aged early.
+    """
     visits, orders, costs = _read(spark, data, VISITS, ORDERS, COSTS)
     profiles = attribution.user_profiles(_users(spark, data), costs)
     return attribution.activity_lifetimes(visits, orders, profiles)
@@ -73,14 +78,21 @@ def launch_dau_effect(
     launch: date = date(2024, 6, 1),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Daily active users before and after a launch. Reports the daily series."""
+    """Daily active users before and after a launch. Reports the daily series.
+
+    The launch day counts as after. There is no control group, so growth from other causes is included.
+    """
     daily = store(daily_active_users(spark, data), "dau")
     write_reports(spark, output_dir, daily_active_users=daily)
     return activity.before_and_after(daily, launch)
 
 
 def monthly_stickiness(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Monthly and mean daily active users and their ratio, overall and by first channel."""
+    """Monthly and mean daily active users and their ratio, overall and by first channel.
+
+    The ratio tells how often users come back. They stay with their first channel, whatever later visits
+    say.
+    """
     visits = read_table(spark, data, VISITS)
     return activity.monthly_stickiness(visits, attribution.first_touches(visits))
 
@@ -94,7 +106,11 @@ def acquisition_by_channel(spark: SparkSession, data: Inputs) -> DataFrame:
 def monthly_unit_economics(
     spark: SparkSession, data: Inputs, settings: CohortSettings = DEFAULTS
 ) -> DataFrame:
-    """Acquisition cost, lifetime value and return of each mature monthly cohort."""
+    """Acquisition cost, lifetime value and return of each mature monthly cohort.
+
+    Only cohorts that have lived through the whole horizon are shown, since younger ones would look too
+    poor.
+    """
     orders, costs = _read(spark, data, ORDERS, COSTS)
     return cohorts.monthly_unit_economics(_users(spark, data), orders, costs, settings)
 
@@ -107,10 +123,11 @@ def monthly_channel_economics(
     return cohorts.monthly_unit_economics(_users(spark, data), orders, costs, settings, by_channel=True)
 
 
-def weekly_channel_roi(
-    spark: SparkSession, data: Inputs, settings: CohortSettings = DEFAULTS
-) -> DataFrame:
-    """Spend, lifetime value and return of each mature weekly cohort and channel."""
+def weekly_channel_roi(spark: SparkSession, data: Inputs, settings: CohortSettings = DEFAULTS) -> DataFrame:
+    """Spend, lifetime value and return of each mature weekly cohort and channel.
+
+    A cohort is charged the whole week's spend, also that of days which brought nobody.
+    """
     orders, costs = _read(spark, data, ORDERS, COSTS)
     return cohorts.weekly_channel_roi(_users(spark, data), orders, costs, settings)
 
@@ -118,7 +135,10 @@ def weekly_channel_roi(
 def cohort_retention_conversion(
     spark: SparkSession, data: Inputs, settings: CohortSettings = DEFAULTS
 ) -> DataFrame:
-    """Retention and conversion to payment of each mature weekly cohort and channel."""
+    """Retention and conversion to payment of each mature weekly cohort and channel.
+
+    Together they tell why a channel loses money: its users never pay, or they pay once and leave.
+    """
     visits, orders = _read(spark, data, VISITS, ORDERS)
     return cohorts.retention_and_conversion(_users(spark, data), visits, orders, settings)
 
@@ -129,7 +149,10 @@ def channel_scorecard(
     settings: CohortSettings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """A verdict on each acquisition channel with its grounds. Reports an audit of the inputs."""
+    """A verdict on each acquisition channel with its grounds. Reports an audit of the inputs.
+
+    A channel passes if its mature users earn back their cost, and enough of them return and pay.
+    """
     tables = read_tables(spark, data, VISITS, ORDERS, COSTS)
     _report_inputs(spark, tables, output_dir)
     return cohorts.channel_scorecard(_users(spark, data), *tables.values(), settings)
@@ -138,7 +161,10 @@ def channel_scorecard(
 def cumulative_roi_curve(
     spark: SparkSession, data: Inputs, horizons: tuple[int, ...] = (SHORT_HORIZON, LONG_HORIZON)
 ) -> DataFrame:
-    """How each weekly cohort's revenue builds up against its acquisition cost."""
+    """How each weekly cohort's revenue builds up against its acquisition cost.
+
+    One row per horizon, channel, cohort and calendar week with an order. Young cohorts are included.
+    """
     return _roi_curve(spark, data, *horizons)
 
 
@@ -155,7 +181,10 @@ def roi_matrix_long(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def payback_alerts(spark: SparkSession, data: Inputs, alert_week: int = 6) -> DataFrame:
-    """The week in which each cohort pays back, with an alert for those that are overdue."""
+    """The week in which each cohort pays back, with an alert for those that are overdue.
+
+    A cohort is overdue once `alert_week` has passed without it having broken even.
+    """
     visits, orders, costs = _read(spark, data, VISITS, ORDERS, COSTS)
     users = _users(spark, data)
     weekly = store_unless_small(payback.weekly_cohorts(users, costs), "weekly-cohorts")
@@ -170,7 +199,11 @@ def budget_reallocation(
     movable: float = 0.5,
     elasticity: float = 0.7,
 ) -> DataFrame:
-    """A new split of the same ad budget among the paid channels, and the return to expect from it."""
+    """A new split of the same ad budget among the paid channels, and the return to expect from it.
+
+    Money moves toward the channels with the better return, but only the `movable` share of it. Revenue is
+    assumed to grow as spend to the power of `elasticity`.
+    """
     orders, costs = _read(spark, data, ORDERS, COSTS)
     channels = budget.paid_channels(_users(spark, data), orders, costs, settings)
     return budget.reallocate_budget(channels, movable, elasticity)
@@ -183,7 +216,11 @@ def user_ltv_forecast(
     young_from: date = date(2024, 11, 1),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Each user's 28-day revenue, predicted from their first week. Reports the holdout error."""
+    """Each user's 28-day revenue, predicted from their first week. Reports the holdout error.
+
+    It lets young cohorts be judged three weeks sooner. The model learns from users who came before
+    `holdout_from`, and is tested on those who came before `young_from`.
+    """
     weeks = forecast.first_weeks(*_read(spark, data, VISITS, ORDERS), holdout_from, young_from)
     predicted = forecast.forecast_revenue(store(weeks, "first-weeks"))
     write_reports(spark, output_dir, holdout_errors=forecast.holdout_errors(predicted))

@@ -39,21 +39,32 @@ def _stored_main_sales(spark: SparkSession, data: Inputs, settings: ShopSettings
 
 
 def abc_classes(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """Both years' items ranked by revenue, with their ABC class and point on the Pareto curve."""
+    """Both years' items ranked by revenue, with their ABC class and point on the Pareto curve.
+
+    The few items that make up most of the revenue are A, and the long tail is C. The item that crosses a
+    bound falls into the later class.
+    """
     ranked = _ranked(_sales(spark, data, settings, PREVIOUS, MAIN), settings)
     shares = ["revenue_share", "cum_revenue_share", "cum_item_share"]
     return ranked.select("period", "stock_code", "revenue", "revenue_rank", *shares, "abc")
 
 
 def abc_transitions(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """How the items sold now have moved between ABC classes since the year before."""
+    """How the items sold now have moved between ABC classes since the year before.
+
+    An item that has only just slipped into class C calls for other advice than one that has long been
+    there.
+    """
     return classes.abc_transitions(_ranked(_sales(spark, data, settings, PREVIOUS, MAIN), settings))
 
 
 def item_month_demand(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Units per item for every month of the main period. Reports the share of empty months."""
+    """Units per item for every month of the main period. Reports the share of empty months.
+
+    Months without sales are rows of 0. Without them an item sold once would look perfectly steady.
+    """
     series = demand.monthly_series(_sales(spark, data, settings, MAIN), settings)
     cells = demand.monthly_demand(store(series, "monthly-series"), settings)
     write_reports(spark, output_dir, zero_cells=demand.zero_cell_share(cells))
@@ -61,7 +72,11 @@ def item_month_demand(
 
 
 def xyz_classes(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """Items classed X, Y or Z by the steadiness of their monthly demand."""
+    """Items classed X, Y or Z by the steadiness of their monthly demand.
+
+    `cv` is the population deviation of the monthly units over their mean, empty months included. Demand for
+    X items is easy to plan, and that for Z items is not.
+    """
     classed = demand.classify_xyz(demand.item_demand(_sales(spark, data, settings, MAIN)), settings)
     return classed.select("stock_code", "mean_units", "std_units", "cv", "xyz")
 
@@ -76,7 +91,10 @@ def demand_variation_histogram(
 def xyz_deseasonalized(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """XYZ classes with the season of the whole shop taken out. Reports how items change class."""
+    """XYZ classes with the season of the whole shop taken out. Reports how items change class.
+
+    If few items move, their swings are their own and not just the shop's busy months.
+    """
     series = demand.monthly_series(_sales(spark, data, settings, MAIN), settings)
     adjusted = demand.deseasonalize(series, settings)
     changes = classes.transitions(adjusted, "xyz", XYZ, "adjusted_xyz", XYZ)
@@ -85,7 +103,10 @@ def xyz_deseasonalized(
 
 
 def item_lifecycle(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """New and discontinued items, with the steadiness of new ones since their launch."""
+    """New and discontinued items, with the steadiness of new ones since their launch.
+
+    Both look weak and erratic over a whole year only because they were on sale for part of it.
+    """
     history = demand.item_demand(_sales(spark, data, settings, PREVIOUS, MAIN))
     judged = demand.steadiness_since_launch(demand.flag_lifecycle(history, settings), settings)
     return judged.select(
@@ -94,7 +115,10 @@ def item_lifecycle(spark: SparkSession, data: Inputs, settings: ShopSettings = D
 
 
 def item_seasonality(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """The items whose monthly demand repeats from one year to the next."""
+    """The items whose monthly demand repeats from one year to the next.
+
+    Such items are erratic but predictable, so they are protected from delisting.
+    """
     evidence = ["orders", "previous_orders", "active_months", "previous_active_months"]
     return Study.read(spark, data, settings).items.select("stock_code", "yoy_corr", *evidence, "is_seasonal")
 
@@ -130,12 +154,18 @@ def class_summary(spark: SparkSession, data: Inputs, settings: ShopSettings = DE
 
 
 def z_reasons(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """Why items have erratic demand: they are new, stopped or seasonal, or it is unexplained."""
+    """Why items have erratic demand: they are new, stopped or seasonal, or it is unexplained.
+
+    Only the unexplained ones are truly hard to plan.
+    """
     return summaries.z_reasons(Study.read(spark, data, settings).items)
 
 
 def abc_xyz_matrix(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """Size, revenue, reach and life-cycle flags of each ABC by XYZ group, with totals."""
+    """Size, revenue, reach and life-cycle flags of each ABC by XYZ group, with totals.
+
+    A class of `all` is a total. Orders and customers are distinct within a row, so they don't add up.
+    """
     study = Study.read(spark, data, settings)
     return summaries.abc_xyz_matrix(study.items, study.sales)
 
@@ -148,7 +178,10 @@ def abc_xyz_grid(spark: SparkSession, data: Inputs, settings: ShopSettings = DEF
 def customer_dependence(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """The items whose revenue hangs on one customer. Reports them by class and by customer."""
+    """The items whose revenue hangs on one customer. Reports them by class and by customer.
+
+    Such an item may be class A today and gone with that customer tomorrow.
+    """
     measured = dependence.customer_dependence(_sales(spark, data, settings, MAIN), settings)
     classed = store(classes.classify_abc(measured, settings), "dependence")
     write_reports(
@@ -164,7 +197,10 @@ def customer_dependence(
 def basket_pairs(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """How often each C item is bought with each A item. Reports how often it is with any."""
+    """How often each C item is bought with each A item. Reports how often it is with any.
+
+    One row per pair that shares an order. A cheap item may earn its place by selling a best seller.
+    """
     sales = _stored_main_sales(spark, data, settings)
     orders = baskets.Baskets(sales, baskets.basket_items(sales, settings))
     write_reports(spark, output_dir, attachment=orders.attachment())
@@ -172,7 +208,11 @@ def basket_pairs(
 
 
 def item_companions(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """The C items that are steadily bought with an A item, each with its best partner."""
+    """The C items that are steadily bought with an A item, each with its best partner.
+
+    Delisting them could cost sales of the partner. Several buyers are required, so that one wholesaler's
+    habit does not count.
+    """
     sales = _stored_main_sales(spark, data, settings)
     stable = baskets.stable_pairs(sales, baskets.basket_items(sales, settings), settings)
     return baskets.best_companions(baskets.with_lift(stable, sales))
@@ -202,26 +242,38 @@ def assortment_decision(spark: SparkSession, data: Inputs, settings: ShopSetting
 def product_families(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Which product families would leave whole or in part. Reports totals by size of family."""
+    """Which product families would leave whole or in part. Reports totals by size of family.
+
+    Variants share the start of their code. Where a sibling stays, it may take over the demand.
+    """
     families = decision.product_families(Study.read(spark, data, settings).decided)
     write_reports(spark, output_dir, family_totals=decision.family_totals(families))
     return families
 
 
 def delisting_effect(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """The items, revenue and orders that each recommendation touches."""
+    """The items, revenue and orders that each recommendation touches.
+
+    `both_lists` joins the items to delist with those whose status needs a check.
+    """
     study = Study.read(spark, data, settings)
     return decision.delisting_effect(study.decided, study.sales)
 
 
 def former_hits(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """How important the discontinued low-revenue items were a year earlier."""
+    """How important the discontinued low-revenue items were a year earlier.
+
+    A former best seller that fell silent is more likely to have lost its supplier than its buyers.
+    """
     study = Study.read(spark, data, settings)
     return decision.former_hits(study.decide(companions_of=F.col("is_stopped")), study.sales, settings)
 
 
 def lost_revenue(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """Two estimates of the revenue lost because important items stopped selling."""
+    """Two estimates of the revenue lost because important items stopped selling.
+
+    One repeats their sales of a year earlier. The other lets them grow like the items that kept selling.
+    """
     study = Study.read(spark, data, settings)
     # Only C items can have a companion, and the estimates concern none of them.
     important = study.items.where(F.col("abc") != "C").withColumn("has_companion", F.lit(False))
@@ -229,7 +281,10 @@ def lost_revenue(spark: SparkSession, data: Inputs, settings: ShopSettings = DEF
 
 
 def customer_exposure(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """Customers grouped by how much of their spending goes to the items proposed for delisting."""
+    """Customers grouped by how much of their spending goes to the items proposed for delisting.
+
+    Customers who mostly buy such items may take the rest of their revenue elsewhere too.
+    """
     study = Study.read(spark, data, settings)
     return decision.customer_exposure(study.decided, study.sales)
 
@@ -237,7 +292,10 @@ def customer_exposure(spark: SparkSession, data: Inputs, settings: ShopSettings
 def abc_net_of_returns(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """ABC classes with all returns subtracted. Reports the changes of class and of revenue."""
+    """ABC classes with all returns subtracted. Reports the changes of class and of revenue.
+
+    Cleaning removes only purchases that were cancelled in full; this tests whether that choice matters.
+    """
     distinct = Study.read(spark, data, settings).distinct_lines()
     compared = store(robustness.abc_net_of_returns(distinct, settings), "net-abc")
     write_reports(
@@ -250,25 +308,38 @@ def abc_net_of_returns(
 
 
 def duplicate_sensitivity(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """How many items would change group if the unexplained duplicate lines were real sales."""
+    """How many items would change group if the unexplained duplicate lines were real sales.
+
+    A repeated line may be a load error or an item scanned twice, and the data cannot tell which.
+    """
     return robustness.duplicate_sensitivity(Study.read(spark, data, settings).distinct_lines(), settings)
 
 
 def threshold_sweep(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """How the list to delist changes when one threshold at a time is varied."""
+    """How the list to delist changes when one threshold at a time is varied.
+
+    One row per parameter and setting. Advice that survives nearby thresholds does not hinge on their
+    choice.
+    """
     sweep = robustness.Sweep()
     decided = Study.read(spark, data, settings).decide(companions_of=sweep.may_be_weak())
     return robustness.threshold_sweep(decided, settings, sweep)
 
 
 def holdout_validation(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """The recommendations checked against the sales made after the decision date."""
+    """The recommendations checked against the sales made after the decision date.
+
+    Items on the list to delist should earn next to nothing in months that played no part in the advice.
+    """
     study = Study.read(spark, data, settings)
     return robustness.holdout_validation(study.decided, study.sales)
 
 
 def delisting_backtest(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
-    """The rules applied a year earlier with only what was known then, and how those items fared."""
+    """The rules applied a year earlier with only what was known then, and how those items fared.
+
+    Unlike the holdout, this follows the listed items through a whole year with all its seasons.
+    """
     distinct = Study.read(spark, data, settings).distinct_lines()
     return robustness.backtest(store(distinct.drop("description", "country"), "lines"), settings)
 
@@ -276,7 +347,11 @@ def delisting_backtest(spark: SparkSession, data: Inputs, settings: ShopSettings
 def review_list_export(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the items to delist or check as CSV for the buyers, and return what the export holds."""
+    """Export the items to delist or check as CSV for the buyers, and return what the export holds.
+
+    Two columns mark doubtful cases: items bought only anonymously, and items that look seasonal on too few
+    orders.
+    """
     return review.export_review_list(Study.read(spark, data, settings), output_dir)
 
 

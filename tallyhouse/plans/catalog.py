@@ -48,4 +48,5 @@ def table_queries() -> dict[str, Callable]:
 
 
 def all_jobs() -> dict[str, Callable]:
+    """The jobs that work on folders of their own, and the `table_queries`."""
     return {job.__name__: job for job in _FOLDER_JOBS} | table_queries()

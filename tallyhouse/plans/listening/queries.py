@@ -34,32 +34,51 @@ def _layer_folders(spark: SparkSession, output_dir: str | None) -> list[str]:
 
 
 def enriched_sessions(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Clean listening sessions with their titles, one row per date and session id."""
+    """Clean listening sessions with their titles, one row per date and session id.
+
+    A session needs a real date, an adult flag and a title in the catalogue. If its id was delivered more
+    than once for a date, the longest version stays. All three marts are sums of these rows.
+    """
     return sessions.unique_sessions(_dated_log(spark, data), sessions.unique_titles(_catalog(spark, data)))
 
 
 def mart_daily_content_type(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Minutes, sessions and listeners per date, content type and audience."""
+    """Minutes, sessions and listeners per date, content type and audience.
+
+    It covers all dates of the log and applies no quality gate. Null is a group like any other.
+    """
     return CONTENT_TYPE_MART.build(_dated_log(spark, data), _catalog(spark, data))
 
 
 def mart_geo(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Minutes, sessions and listeners per date, country and region."""
+    """Minutes, sessions and listeners per date, country and region.
+
+    It covers all dates of the log and applies no quality gate. Null is a group like any other.
+    """
     return GEO_MART.build(_dated_log(spark, data), _catalog(spark, data))
 
 
 def mart_content_top(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Minutes, sessions and listeners per date for every title heard, from which tops are drawn."""
+    """Minutes, sessions and listeners per date for every title heard, from which tops are drawn.
+
+    No title is left out, since a top over many days cannot be made from daily tops.
+    """
     return TITLE_MART.build(_dated_log(spark, data), _catalog(spark, data))
 
 
 def audience_minutes(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Weekday against weekend listening, for adult content, other content and both."""
+    """Weekday against weekend listening, for adult content, other content and both.
+
+    This is a first look at the log, so repeated sessions and unknown titles still count.
+    """
     return sessions.audience_minutes(_dated_log(spark, data))
 
 
 def catalog_join_loss(spark: SparkSession, data: Inputs) -> DataFrame:
-    """The sessions and listeners that a plain join to the catalogue would lose or multiply."""
+    """The sessions and listeners that a plain join to the catalogue would lose or multiply.
+
+    The marts drop sessions of unknown titles, so a growing loss means that the catalogue is out of date.
+    """
     usable = sessions.with_known_audience(read_table(spark, data, LOG))
     return join_loss(usable, _catalog(spark, data), sessions.TITLE_ID, "puid")
 
@@ -96,22 +115,31 @@ def marts_backfill(
     last: date = LAST_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Land the tables, publish the marts for a range of dates, and say what became of each date."""
+    """Land the tables, publish the marts for a range of dates, and say what became of each date.
+
+    For a raw layer that has been landed already, use `backfill`.
+    """
     raw, staging, serving = _layer_folders(spark, output_dir)
     RawLayer(spark, raw).land(_catalog(spark, data), read_table(spark, data, LOG))
     return runs.backfill(spark, raw, staging, serving, first, last)
 
 
 def content_dashboard(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Store the three marts and answer the five dashboard charts from them."""
+    """Store the three marts and answer the five dashboard charts from them.
+
+    One row per chart and position, over all dates and without a quality gate. For the published marts, use
+    `served_dashboard`.
+    """
     marts = store_each(build_marts(_dated_log(spark, data), _catalog(spark, data)), "mart")
     return dashboard.all_charts(*marts.values())
 
 
-def approx_unique_listeners(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None
-) -> DataFrame:
-    """Distinct listeners per week, month and overall, estimated from stored daily sketches."""
+def approx_unique_listeners(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
+    """Distinct listeners per week, month and overall, estimated from stored daily sketches.
+
+    Adding daily counts gives `user_days`, in which a regular listener counts many times. Sketches can be
+    merged over any dates without reading the log again; their error is about 1%.
+    """
     sketches = listeners.daily_listener_sketches(enriched_sessions(spark, data))
     stored = write_table(sketches, output_path(spark, output_dir, "listener_sketches"))
     return listeners.listeners_by_period(stored)

@@ -27,6 +27,8 @@ LANDED_LOG_SCHEMA = {
 
 @dataclass(frozen=True)
 class RawLayer:
+    """A folder with the landed catalogue and log."""
+
     spark: SparkSession
     folder: str
 

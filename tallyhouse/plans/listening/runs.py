@@ -45,9 +45,7 @@ def check_staged(
     return gate.list_problems(counts)
 
 
-def run_day(
-    spark: SparkSession, raw_dir: str, staging_dir: str, serving_dir: str, day: date
-) -> None:
+def run_day(spark: SparkSession, raw_dir: str, staging_dir: str, serving_dir: str, day: date) -> None:
     """Build, check and publish the marts of one business date; fail if it is absent or unsound."""
     raw = RawLayer(spark, raw_dir)
     log = raw.log.read([day])

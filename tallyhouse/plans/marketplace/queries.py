@@ -12,48 +12,75 @@ def _read(spark: SparkSession, data: Inputs, *names: str) -> list[DataFrame]:
 
 
 def market_flat_events(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
-    """Write the events as one flat table, with JSON unpacked and user and product fields attached."""
+    """Write the events as one flat table, with JSON unpacked and user and product fields attached.
+
+    Each event appears once. Broken JSON, bad dates and unknown ids give nulls and lose no row.
+    """
     flat = tables.flatten_events(*_read(spark, data, "events", "users", "products"))
     return write_table(flat, output_path(spark, output_dir, "flat_events"))
 
 
 def market_monthly_kpis(spark: SparkSession, data: Inputs) -> DataFrame:
-    """The monthly health report: audience, conversion and revenue per order, user and buyer."""
+    """The monthly health report: audience, conversion and revenue per order, user and buyer.
+
+    Side by side they show whether a growing audience also brings more money.
+    """
     return kpis.monthly_kpis(*_read(spark, data, "events", "orders", "users"))
 
 
 def market_segment_kpis(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Conversion, order value and revenue per user and buyer for every segment and category."""
+    """Conversion, order value and revenue per user and buyer for every segment and category.
+
+    Orders of unknown users are left out. A category is measured against all users.
+    """
     return kpis.segment_kpis(*_read(spark, data, "users", "orders", "products"))
 
 
 def market_channel_mix(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Each channel's monthly share of new users and of budget, and its revenue per unit spent."""
+    """Each channel's monthly share of new users and of budget, and its revenue per unit spent.
+
+    Revenue is all that the month's new users ever spent. A `return_multiple` below 1 is a loss.
+    """
     return kpis.channel_mix(*_read(spark, data, "users", "orders", "costs"))
 
 
 def market_purchase_funnel(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Where users drop out between a page view and a completed checkout, overall and by channel."""
+    """Where users drop out between a page view and a completed checkout, overall and by channel.
+
+    The rows with a null channel cover everybody. Each step is counted by itself, since events get lost.
+    """
     return kpis.purchase_funnel(*_read(spark, data, "events", "users"))
 
 
 def market_checkout_conversion(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Checkout completion by month and product category, with its change on the month before."""
+    """Checkout completion by month and product category, with its change on the month before.
+
+    The rows with a null category cover all checkouts.
+    """
     return kpis.checkout_conversion(*_read(spark, data, "events", "products"))
 
 
 def market_cohort_payback(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Lifetime value, return and payback month of each registration cohort."""
+    """Lifetime value, return and payback month of each registration cohort.
+
+    One row per cohort and month of its life. A cohort is charged all the spend of its month.
+    """
     return kpis.cohort_payback(*_read(spark, data, "users", "orders", "costs"))
 
 
 def market_segment_tests(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Whether each segment differs from the others in conversion and in revenue per user."""
+    """Whether each segment differs from the others in conversion and in revenue per user.
+
+    The p-values are not corrected for the number of segments, so expect a few small ones by chance.
+    """
     return significance.segment_tests(*_read(spark, data, "users", "orders"))
 
 
 def market_bonus_experiment(
     spark: SparkSession, data: Inputs, channel: str = "short_video", days: int = 21
 ) -> DataFrame:
-    """The effect of a first-purchase bonus on one channel's new users in their first days."""
+    """The effect of a first-purchase bonus on one channel's new users in their first days.
+
+    Revenue and order value are shown too, since a bonus may win only small purchases.
+    """
     return significance.bonus_experiment(*_read(spark, data, "users", "orders"), channel, days)

@@ -34,7 +34,10 @@ def _payers(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def new_user_trend(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Daily new users before the experiment by segment, with a weekly mean and the weekday effect."""
+    """Daily new users before the experiment by segment, with a weekly mean and the weekday effect.
+
+    A steady inflow without strong weekday swings means that a two-week experiment sees typical users.
+    """
     daily = funnels.daily_new_users(_history(spark, data))
     return funnels.with_weekly_pattern(daily, "new_users", "first_dt", ["dimension", "segment"])
 
@@ -45,14 +48,18 @@ def history_deposits(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def first_stage_events(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Each user's first event at each onboarding stage."""
+    """Each user's first event at each onboarding stage.
+
+    Stages get repeated, and a user may change platform. This row decides where they count in the funnel.
+    """
     return funnels.first_stage_events(read_table(spark, data, EVENTS))
 
 
-def onboarding_funnel(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None
-) -> DataFrame:
-    """The onboarding funnel overall and by platform, country and arm. Reports an audit of the events."""
+def onboarding_funnel(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
+    """The onboarding funnel overall and by platform, country and arm. Reports an audit of the events.
+
+    Events get lost, so each stage is counted by itself, and a step can exceed 100 percent.
+    """
     events = read_table(spark, data, EVENTS)
     audit = input_audit({EVENTS: events})
     write_reports(spark, output_dir, **audit, event_names=events.groupBy("event_name").count())
@@ -60,12 +67,18 @@ def onboarding_funnel(
 
 
 def first_risk_conversion(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Second deposits by the risk of the first asset, and whether the test arm does better in each."""
+    """Second deposits by the risk of the first asset, and whether the test arm does better in each.
+
+    Users choose the risk after the arms were drawn, so a finding here is a lead and not a proof.
+    """
     return readouts.conversion_by_first_risk(read_table(spark, data, EVENTS))
 
 
 def arm_balance(spark: SparkSession, data: Inputs) -> DataFrame:
-    """The sizes of the arms overall and by segment, with an exact test of the even split."""
+    """The sizes of the arms overall and by segment, with an exact test of the even split.
+
+    A very small p-value means that the split or the export is faulty, and that results cannot be trusted.
+    """
     return validity.arm_balance(_experiment(spark, data))
 
 
@@ -74,10 +87,12 @@ def arm_contamination(spark: SparkSession, data: Inputs) -> DataFrame:
     return validity.arm_contamination(_experiment(spark, data))
 
 
-def experiment_readout(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None
-) -> DataFrame:
-    """Lifts and significance over all observed time. Reports an audit of the events and the arms."""
+def experiment_readout(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
+    """Lifts and significance over all observed time. Reports an audit of the events and the arms.
+
+    One row per metric. Early joiners have had more time to deposit; `experiment_scorecard_7d` evens that
+    out.
+    """
     events = _experiment(spark, data)
     users = store_unless_small(user_outcomes(events), "experiment-users")
     write_reports(
@@ -98,7 +113,11 @@ def experiment_intervals(spark: SparkSession, data: Inputs, confidence: float =
 def experiment_users_7d(
     spark: SparkSession, data: Inputs, days: int = 7, output_dir: str | None = None
 ) -> DataFrame:
-    """Each experiment user's outcomes in their first days. Reports the users that are set aside."""
+    """Each experiment user's outcomes in their first days. Reports the users that are set aside.
+
+    Users with two arms or two first visits are set aside. Outcomes are null until a user's window is
+    complete.
+    """
     windows = readouts.window_outcomes(_experiment(spark, data), days)
     write_reports(spark, output_dir, users_set_aside=readouts.users_set_aside(windows))
     return readouts.consistent_users(windows)
@@ -107,7 +126,11 @@ def experiment_users_7d(
 def experiment_scorecard_7d(
     spark: SparkSession, data: Inputs, days: int = 7, output_dir: str | None = None
 ) -> DataFrame:
-    """Five metrics over each user's first days, with intervals. Reports who could not be counted."""
+    """Five metrics over each user's first days, with intervals. Reports who could not be counted.
+
+    Every user is observed equally long, which makes this the fairest verdict on the experiment. Rates are
+    given in percent.
+    """
     windows = readouts.window_outcomes(_experiment(spark, data), days)
     write_reports(
         spark,
@@ -119,14 +142,20 @@ def experiment_scorecard_7d(
 
 
 def experiment_daily_trend(spark: SparkSession, data: Inputs, min_users: int = 10) -> DataFrame:
-    """Deposits per user and their significance, day by day while the experiment enrols."""
+    """Deposits per user and their significance, day by day while the experiment enrols.
+
+    It shows whether the difference settles. Stopping on the first significant day would find false effects.
+    """
     return readouts.daily_trend(_experiment(spark, data), min_users)
 
 
 def bootstrap_deposit_quantiles(
     spark: SparkSession, data: Inputs, resamples: int = bootstrap.RESAMPLES, seed: int = bootstrap.SEED
 ) -> DataFrame:
-    """Bootstrap intervals for how the experiment shifts the quartiles of paying users' deposits."""
+    """Bootstrap intervals for how the experiment shifts the quartiles of paying users' deposits.
+
+    Means can stay level while small payers pay less and large ones more. A seed always gives the same rows.
+    """
     return bootstrap.bootstrap_percentile_shift(_payers(spark, data), resamples=resamples, seed=seed)
 
 
@@ -147,7 +176,10 @@ def second_deposit_propensity(
     holdout_from: date = date(2025, 6, 11),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Each first-time investor's chance of a second deposit. Reports the log loss on the holdout."""
+    """Each first-time investor's chance of a second deposit. Reports the log loss on the holdout.
+
+    It is learned from users who came before `holdout_from`, using only arm, risk, platform and country.
+    """
     investors = propensity.investors(read_table(spark, data, EVENTS), holdout_from)
     scored = propensity.score_investors(store_unless_small(investors, "investors"))
     write_reports(spark, output_dir, holdout_log_loss=propensity.holdout_log_loss(scored))

@@ -22,11 +22,13 @@ TIME_COLUMNS = {
 
 
 def nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The null profile of each named table."""
     profiles = {name: profiling.null_profile(rows) for name, rows in tables.items()}
     return stack_labelled(profiles, "table_name")
 
 
 def date_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The months covered by each named table, going by its entry in `TIME_COLUMNS`."""
     times = {}
     for name, rows in tables.items():
         column = TIME_COLUMNS[name]
@@ -35,6 +37,7 @@ def date_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def channel_overlap(visits: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each channel's rows in both tables, and its `presence` in one or both."""
     counts = profiling.domain_overlap(visits, costs, "channel")
     one_sided = {"visits_only": F.col("cost_rows") == 0, "costs_only": F.col("visit_rows") == 0}
     presence = first_match(one_sided.items(), "both")

@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match
-from tallyhouse.functions.money import from_cents, to_cents
+from tallyhouse.functions.money import from_cents
 from tallyhouse.functions.ratios import ratio
 from tallyhouse.operators import profiling
-from tallyhouse.operators.checks import reconcile
 from tallyhouse.operators.core.frames import stack
-from tallyhouse.operators.experiments.events import in_experiment, in_history, user_outcomes
-from tallyhouse.operators.growth.attribution import first_touches, with_lifetime
-from tallyhouse.operators.retail import audits, demand
+from tallyhouse.operators.experiments.events import in_history, user_outcomes
+from tallyhouse.operators.retail import audits
 from tallyhouse.operators.retail.lines import normalize_lines, paid_product_lines
-from tallyhouse.operators.retail.settings import MAIN, ShopSettings
+from tallyhouse.operators.retail.settings import ShopSettings
 from tallyhouse.plans.assortment.study import Study
-from tallyhouse.plans.quality import audit
+from tallyhouse.plans.quality import audit, invariants
 from tallyhouse.sources.tables import Inputs, read_table, read_tables
 
 ANALYSIS_INPUTS = ("invoice_lines", "product_events", "app_visits", "app_orders", "ad_costs")
@@ -29,7 +27,10 @@ def _users_before_experiment(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Type, rows and missing values of every column of the analysis inputs."""
+    """Type, rows and missing values of every column of the analysis inputs.
+
+    One row per table and column. NaN is missing, but blank text is not.
+    """
     return audit.nulls(read_tables(spark, data, *ANALYSIS_INPUTS))
 
 
@@ -46,30 +47,42 @@ def null_patterns(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def period_coverage(spark: SparkSession, data: Inputs) -> DataFrame:
-    """The months that each input covers and how fully, which shows gaps and cut-off periods."""
+    """The months that each input covers and how fully, which shows gaps and cut-off periods.
+
+    One row per table and month, and one with a null month for the whole table. A partial month would pass
+    for a drop in demand, so look here before choosing periods.
+    """
     return audit.date_ranges(read_tables(spark, data, *audit.TIME_COLUMNS))
 
 
 def duplicate_profile(
     spark: SparkSession, data: Inputs, settings: ShopSettings = ShopSettings()
 ) -> DataFrame:
-    """Fully repeated rows in each input, and where those of the invoices lie."""
+    """Fully repeated rows in each input, and where those of the invoices lie.
+
+    Copies that crowd into a few days point to a double load. Scattered ones may be real sales, and
+    `duplicate_sensitivity` tells whether that matters.
+    """
     tables = read_tables(spark, data, *ANALYSIS_INPUTS)
     located = audits.locate_duplicates(tables.pop("invoice_lines"), "invoice_lines", settings)
     others = profiling.duplicate_totals(tables).withColumnRenamed("table_name", "label")
     others = others.withColumns({"scope": F.lit("table"), "table_duplicates": F.col("duplicates")})
-    return stack([located, others]).select(
+    listed = stack([located, others]).where(F.col("row_count") > 0)
+    return listed.select(
         "scope",
         "label",
         "row_count",
         "duplicates",
         ratio("duplicates", "row_count").alias("duplicate_rate"),
         ratio("duplicates", "table_duplicates").alias("share_of_duplicates"),
-    ).where(F.col("row_count") > 0)
+    )
 
 
 def value_counts(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Frequency tables of the categorical fields that the analyses depend on."""
+    """Frequency tables of the categorical fields that the analyses depend on.
+
+    The notes on write-offs and free goods show what such lines are before they are cleaned away.
+    """
     lines, visits = read_table(spark, data, "invoice_lines"), read_table(spark, data, "app_visits")
     suspect = audits.anomaly_classes()
     fields = {
@@ -84,7 +97,10 @@ def value_counts(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Exact distribution statistics of line quantities, unit prices and deposits per user."""
+    """Exact distribution statistics of line quantities, unit prices and deposits per user.
+
+    The upper percentiles tell wholesale orders from typing errors. Users without a deposit count as 0.
+    """
     paid = paid_product_lines(normalize_lines(read_table(spark, data, "invoice_lines")))
     deposits = _users_before_experiment(spark, data).select(from_cents("cents"))
     return profiling.describe_numbers(
@@ -93,54 +109,29 @@ def numeric_summary(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def deposit_histogram(spark: SparkSession, data: Inputs, bins: int = 80) -> DataFrame:
-    """The distribution of deposits per user before the experiment."""
+    """The distribution of deposits per user before the experiment.
+
+    Users without a deposit count as 0. A long tail is a reason to compare quartiles as well as means.
+    """
     return profiling.money_histogram(_users_before_experiment(spark, data), "cents", bins, "users")
 
 
 def channel_overlap(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Whether visits and ad spend name the same channels."""
+    """Whether visits and ad spend name the same channels.
+
+    A channel that is spelled differently on one side would get users without cost, or cost without users.
+    """
     return audit.channel_overlap(*read_tables(spark, data, "app_visits", "ad_costs").values())
 
 
-def reconcile_tables(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = ShopSettings()
-) -> DataFrame:
-    """Invariants between inputs and derived tables, to be looked at before results are shared."""
-    study = Study(read_table(spark, data, "invoice_lines"), settings)
-    grid = demand.monthly_demand(demand.monthly_series(study.sales, settings), settings)
-    main_revenue = F.when(F.col("period") == MAIN, to_cents("revenue"))
-    experiment = read_table(spark, data, "product_events").where(in_experiment())
-    starts = first_touches(read_table(spark, data, "app_visits")).select("user_id", "first_ts")
-    orders = with_lifetime(read_table(spark, data, "app_orders"), "event_dt", starts, "left")
-    totals = [
-        study.sold_totals(),
-        study.item_mart().agg(F.count("*").alias("mart_rows")),
-        grid.agg(F.count("*").alias("cells"), F.sum("units").alias("cell_units")),
-        study.item_month_mart()
-        .groupBy("stock_code", "item_name")
-        .agg(F.sum(main_revenue).alias("cents"))
-        .agg(
-            from_cents(F.sum("cents")).alias("month_revenue"),
-            F.count("*").alias("named_items"),
-            F.count_distinct("stock_code").alias("month_items"),
-        ),
-        experiment.select("user_id", "ab_group", "first_ts")
-        .distinct()
-        .agg(F.count("*").alias("starts"), F.count_distinct("user_id").alias("starters")),
-        orders.agg(
-            F.count("*").alias("orders"),
-            F.count("first_ts").alias("visited_orders"),
-            F.count_if(F.col("lifetime") >= 0).alias("timely_orders"),
-        ),
+def reconcile_tables(spark: SparkSession, data: Inputs, settings: ShopSettings = ShopSettings()) -> DataFrame:
+    """Invariants between inputs and derived tables, to be looked at before results are shared.
+
+    One row per check, with both totals. A failed check is reported and does not stop the job.
+    """
+    checked = [
+        invariants.assortment_invariants(Study.read(spark, data, settings)),
+        invariants.experiment_invariants(read_table(spark, data, "product_events")),
+        invariants.order_invariants(*read_tables(spark, data, "app_orders", "app_visits").values()),
     ]
-    checks = {
-        "item_rows": ("mart_rows", "sold_items"),
-        "grid_cells": ("cells", F.col("sold_items") * len(settings.main)),
-        "grid_units": ("cell_units", "sold_units"),
-        "month_revenue": ("month_revenue", from_cents("sold_cents")),
-        "one_name_per_item": ("named_items", "month_items"),
-        "one_start_per_user": ("starts", "starters"),
-        "orders_have_visits": ("visited_orders", "orders"),
-        "orders_follow_first_visit": ("timely_orders", "visited_orders"),
-    }
-    return reconcile(totals, checks)
+    return stack(checked)

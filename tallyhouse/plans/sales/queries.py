@@ -28,55 +28,75 @@ def _sales(spark: SparkSession, data: Inputs, settings: ShopSettings, *periods:
 
 
 def anomaly_profile(spark: SparkSession, data: Inputs) -> DataFrame:
-    """The size of each class of suspect invoice lines."""
+    """The size of each class of suspect invoice lines.
+
+    It shows what is at stake in each cleaning rule. A line counts in every class that it fits.
+    """
     return audits.anomaly_profile(read_table(spark, data, "invoice_lines"))
 
 
 def extreme_lines(spark: SparkSession, data: Inputs, count: int = 5) -> DataFrame:
-    """The largest invoice lines by quantity and by price, for a look at outliers."""
+    """The largest invoice lines by quantity and by price, for a look at outliers.
+
+    Cleaning trims no outliers, since most are real wholesale orders; mistakes go on the exclusion list.
+    """
     return audits.extreme_lines(_lines(spark, data), count)
 
 
 def case_variant_audit(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Whether codes that differ only in case name the same item."""
+    """Whether codes that differ only in case name the same item.
+
+    Cleaning upper-cases all codes, which is right only if the names agree.
+    """
     return audits.case_variants(read_table(spark, data, "invoice_lines"))
 
 
-def special_code_audit(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
-    """What the product-code rule cuts off: postage, fees, vouchers and manual entries."""
+def special_code_audit(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
+    """What the product-code rule cuts off: postage, fees, vouchers and manual entries.
+
+    Left in, postage would rank as a best seller. `looks_like_goods` marks codes that may be real products.
+    """
     return audits.special_codes(_lines(spark, data), settings)
 
 
 def item_name_conflicts(spark: SparkSession, data: Inputs) -> DataFrame:
-    """The items that were sold under more than one description."""
+    """The items that were sold under more than one description.
+
+    If these are renamings and typing errors, the code can stand for the item.
+    """
     return audits.name_conflicts(_lines(spark, data))
 
 
 def match_cancellations(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Each cancellation with the purchase that it reverses in full, if there is one."""
+    """Each cancellation with the purchase that it reverses in full, if there is one.
+
+    That is the latest purchase still open with the same customer, item, quantity and price.
+    `open_purchases` and `spans_months` tell how much of a guess the choice was.
+    """
     return cancellations.list_matches(_matches(_lines(spark, data)))
 
 
-def late_cancellations(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
-    """Main-period purchases that counted as sales on the decision date and were cancelled later."""
+def late_cancellations(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
+    """Main-period purchases that counted as sales on the decision date and were cancelled later.
+
+    They stay in the clean sales, or the advice would rest on knowledge of the future.
+    """
     late = _matches(_lines(spark, data)).where(cancellations.is_late(settings))
     return cancellations.list_matches(late)
 
 
-def cancellation_report(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
+def cancellation_report(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """How many cancellations were matched, how ambiguously, and what revenue they remove."""
     lines = _lines(spark, data)
     return cancellations.summarize_matches(_matches(lines), lines, settings)
 
 
 def manual_cancel_candidates(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Purchases that a manual entry may have reversed: candidates for the exclusion list."""
+    """Purchases that a manual entry may have reversed: candidates for the exclusion list.
+
+    A manual refund names no item, so only customer, day and amount can match. Small amounts match by
+    chance, which is why a person decides.
+    """
     return cancellations.manual_cancel_candidates(_lines(spark, data))
 
 
@@ -102,24 +122,27 @@ def clean_sales(
     return sales.select("period", *LINE_COLUMNS, "sale_month", revenue)
 
 
-def cleaning_waterfall(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
-    """The invoice lines that each cleaning rule removes in each year."""
+def cleaning_waterfall(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
+    """The invoice lines that each cleaning rule removes in each year.
+
+    One row per period and rule. A line counts under the first rule that it fails, so the rows add up.
+    """
     return cleaning.cleaning_waterfall(cleaning.distinct_lines(_lines(spark, data)), settings)
 
 
-def returns_summary(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
-    """The main period's product returns against its clean revenue."""
+def returns_summary(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
+    """The main period's product returns against its clean revenue.
+
+    Partial returns are not subtracted from the sales, and this bounds the error that comes of that.
+    """
     return cleaning.returns_summary(cleaning.distinct_lines(_lines(spark, data)), settings)
 
 
-def canonical_names(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
-    """One name per item, put on every clean line, with the number of lines that it changes."""
+def canonical_names(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
+    """One name per item, put on every clean line, with the number of lines that it changes.
+
+    The name is the item's commonest description over both years. The job fails if an item is left with two.
+    """
     sales = _sales(spark, data, settings, PREVIOUS, MAIN)
     sales = store(sales.select("period", "stock_code", "description"), "descriptions")
     named = cleaning.with_item_names(sales, cleaning.item_names(sales))
@@ -129,15 +152,19 @@ def canonical_names(
     return names
 
 
-def monthly_sales_yoy(
-    spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
-) -> DataFrame:
-    """Monthly revenue and orders of the main period beside the same months a year earlier."""
+def monthly_sales_yoy(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
+    """Monthly revenue and orders of the main period beside the same months a year earlier.
+
+    A shape that repeats in both years is the season of the shop, not a trend.
+    """
     return summaries.monthly_sales_yoy(_sales(spark, data, settings, PREVIOUS, MAIN), settings)
 
 
 def approx_order_value_quantiles(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS
 ) -> DataFrame:
-    """The median and upper quantiles of order value per month, estimated without a sort."""
+    """The median and upper quantiles of order value per month, estimated without a sort.
+
+    The row with a null month covers all orders. Counts and means are exact.
+    """
     return summaries.order_value_quantiles(_sales(spark, data, settings))

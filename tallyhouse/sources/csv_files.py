@@ -31,9 +31,7 @@ def _reader(spark: SparkSession, header: bool, line_end: str) -> DataFrameReader
     return spark.read.options(**_DIALECT, header=header, multiLine=True, lineSep=line_end)
 
 
-def read_typed_csv(
-    spark: SparkSession, path: str, schema: Schema, line_end: str = "\n"
-) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: Schema, line_end: str = "\n") -> DataFrame:
     """Headerless files in the schema's column order. Empty and unparsable fields become null."""
     reader = _reader(spark, header=False, line_end=line_end)
     return reader.option("mode", "PERMISSIVE").schema(as_ddl(schema)).csv(path)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SettingsError
@@ -20,18 +20,16 @@ BUSINESS_DATE = "business_dt"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def date_list(dates: Collection[date]) -> Column:
-    """The dates as one constant array."""
-    listed = ", ".join(f"'{day.isoformat()}'" for day in sorted(set(dates)))
-    return F.expr(f"CAST(array({listed}) AS array<date>)")
+def _as_sql(dates: Collection[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(dates)))
 
 
 def date_rows(spark: SparkSession, dates: Collection[date]) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.explode(date_list(dates)).alias(BUSINESS_DATE))
+    return spark.sql(f"SELECT explode(CAST(array({_as_sql(dates)}) AS array<date>)) AS {BUSINESS_DATE}")
 
 
 def on_dates(rows: DataFrame, dates: Collection[date]) -> DataFrame:
-    return rows.where(F.array_contains(date_list(dates), F.col(BUSINESS_DATE)))
+    return rows.where(f"{BUSINESS_DATE} IN ({_as_sql(dates)})" if dates else "false")
 
 
 def dates_in(rows: DataFrame) -> set[date]:
@@ -40,6 +38,7 @@ def dates_in(rows: DataFrame) -> set[date]:
 
 
 def dates_between(first: date, last: date) -> list[date]:
+    """Every date from the first to the last, both included."""
     if last < first:
         raise SettingsError(f"the last date, {last}, lies before the first, {first}")
     return [first + timedelta(days) for days in range((last - first).days + 1)]

@@ -17,9 +17,7 @@ PREVIEW_ROWS = 25
 def write_reports(spark: SparkSession, output_dir: str | None, **reports: DataFrame) -> None:
     """Write each report in full to `reports/<name>`, and show its first rows in the log."""
     folder = output_path(spark, output_dir, "reports")
-    run_together(
-        spark, [partial(_write_report, rows, f"{folder}/{name}") for name, rows in reports.items()]
-    )
+    run_together(spark, [partial(_write_report, rows, f"{folder}/{name}") for name, rows in reports.items()])
 
 
 def _write_report(rows: DataFrame, path: str) -> None:

@@ -21,6 +21,7 @@ def table_path(data: Inputs, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
+    """One of the input tables, with its declared columns and types."""
     path, schema = table_path(data, table), INPUT_SCHEMAS[table]
     if table in _LOOSELY_TYPED_TABLES:
         return conform(spark.read.parquet(path), schema)
@@ -52,6 +53,4 @@ def _bare_name(name: str) -> str:
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
-    return spark.range(0).selectExpr(
-        *[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
-    )
+    return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()])

@@ -10,6 +10,9 @@ from tallyhouse.sources.schemas import INPUT_SCHEMAS, as_ddl
 # A backlog is cut into batches of this size, so that a failure repeats a bounded amount of work.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# By default Spark skips a file that is a week older than the newest, such as one moved in from an archive.
+_MAX_FILE_AGE = "36500d"
+
 # No row is too late, so state is never dropped. Spark's default store would hold all of it on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,8 +23,12 @@ _STATE_SETTINGS = {
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    reader = spark.readStream.schema(as_ddl(INPUT_SCHEMAS[table]))
-    return reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, recursiveFileLookup=True).parquet(inbox)
+    """The Parquet files anywhere under the inbox, as a stream with the table's declared schema."""
+    return (
+        spark.readStream.schema(as_ddl(INPUT_SCHEMAS[table]))
+        .options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True)
+        .parquet(inbox)
+    )
 
 
 def process_arrivals(

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.experiments import bootstrap, funnels, readouts
+from tallyhouse.operators.experiments import bootstrap, funnels, readouts, validity
 from tallyhouse.operators.experiments.inference import Metric, compare_arms, metric_moments, with_interval
 from tallyhouse.plans.onboarding import queries
 from tests.helpers import by_key, frame, tuples, write_tables
@@ -45,6 +45,18 @@ def test_rates_use_a_pooled_test_and_an_unpooled_interval(spark):
     assert (found.ci_low, found.ci_high) == pytest.approx((0.15 - margin, 0.15 + margin))
 
 
+def test_a_small_drop_in_a_large_experiment_is_not_significant(spark):
+    found = compare(spark, True, control=np.arange(4512) < 3228, test=np.arange(4265) < 2987)
+    assert found.p_value == pytest.approx(0.121, abs=5e-4)
+    assert (found.ci_low, found.ci_high) == pytest.approx((-0.0341, 0.0040), abs=5e-5)
+
+
+def test_the_split_test_equals_the_binomial_sum(spark):
+    events = [event(user, "registration", arm="control" if user < 4847 else "test") for user in range(9415)]
+    overall = validity.arm_balance(frame(spark, "product_events", events)).where("dimension = 'all'").first()
+    assert overall.p_value == pytest.approx(2 * sum(math.comb(9415, k) for k in range(4569)) / 2**9415)
+
+
 @pytest.mark.parametrize("offset", [0, 10**13])
 def test_welch_matches_its_closed_form_even_far_from_zero(spark, offset):
     found = compare(spark, False, control=[offset, offset + 200], test=[offset + 300, offset + 500])
