@@ -132,7 +132,7 @@ def _run(options: argparse.Namespace) -> None:
         write_table(result, f"{options.output_dir}/{options.job}")
         log.info("result written to %s/%s", options.output_dir, options.job)
     else:
-        result.show(SHOWN_ROWS, truncate=40)
+        result.orderBy(result.columns).show(SHOWN_ROWS, truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -163,7 +163,8 @@ def describe_numbers(
 def histogram(rows: DataFrame, value: ColumnLike, bins: int, output: str, margin: float = 0.5) -> DataFrame:
     """Rows in equally wide bins, empty ones included. Only the last bin holds its upper edge.
 
-    Integers are placed exactly. If all values are equal, the range reaches `margin` to either side.
+    If all values are equal, the range reaches `margin` to either side. Integer values with an integer
+    margin are placed without rounding error.
     """
     counts = rows.groupBy(as_column(value).alias("value")).agg(F.count("*").alias(output))
     counts = store(counts.dropna(), "histogram-values")

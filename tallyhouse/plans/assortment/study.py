@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import require
+from tallyhouse.operators.core.frames import add_up
 from tallyhouse.operators.retail import baskets, classes, cleaning, decision, dependence, exports, items
 from tallyhouse.operators.retail.lines import normalize_lines
 from tallyhouse.operators.retail.settings import MAIN, ShopSettings
@@ -93,17 +94,20 @@ class Study:
 
     def check_decision(self, decided: DataFrame) -> None:
         """Fail unless every sold item has one row and a group, and no unit or cent went astray."""
-        grouped_item = F.when(F.col("item_group").isNotNull(), F.col("stock_code"))
-        totals = decided.agg(
-            F.count("*").alias("rows"),
-            F.count_distinct(grouped_item).alias("grouped_items"),
-            F.sum("units").alias("units"),
-            F.sum("cents").alias("cents"),
+        sold = self.main_sales.select(
+            "stock_code", F.col("quantity").alias("sold_units"), F.col("cents").alias("sold_cents")
+        )
+        grouped = decided.where(F.col("item_group").isNotNull())
+        listed = grouped.select("stock_code", "units", "cents", F.lit(1).alias("rows"))
+        is_sold = F.col("sold_units").isNotNull()
+        totals = add_up([sold, listed], ["stock_code"]).agg(
+            F.count("*").alias("items"),
+            F.count_if(is_sold & (F.col("rows") == 1)).alias("listed_once"),
+            *[F.sum(name).alias(name) for name in ("units", "sold_units", "cents", "sold_cents")],
         )
         checks = {
-            "one_row_per_item": ("rows", "sold_items"),
-            "every_item_grouped": ("grouped_items", "sold_items"),
+            "one_row_per_item": ("listed_once", "items"),
             "units_conserved": ("units", "sold_units"),
             "revenue_conserved": ("cents", "sold_cents"),
         }
-        require([totals, self.sold_totals()], checks)
+        require([totals], checks)

@@ -11,7 +11,7 @@ from tallyhouse.operators.profiling import column_contents, null_profile
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import read_inferred_csv, read_text_csv
 from tallyhouse.sources.schemas import INPUT_SCHEMAS
-from tallyhouse.sources.tables import conform, table_path
+from tallyhouse.sources.tables import conform, table_path, with_declared_names
 from tallyhouse.sources.workspace import write_table
 
 TIMESTAMP_COLUMNS = ("first_ts", "event_ts", "session_start", "session_end", "event_dt")
@@ -54,7 +54,7 @@ def import_table(
 
     def read(path: str) -> DataFrame:
         rows = spark.read.parquet(path) if path.endswith(".parquet") else read_text_csv(spark, path, line_end)
-        return rows.withColumnsRenamed(dict(renames or {}))
+        return with_declared_names(rows.withColumnsRenamed(dict(renames or {})), INPUT_SCHEMAS[table])
 
     conformed = conform(stack(map(read, sources)), INPUT_SCHEMAS[table])
     return null_profile(write_table(conformed, table_path(tables_dir, table)))

@@ -4,9 +4,9 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingDataError
-from tallyhouse.functions.columns import quoted
 from tallyhouse.sources.schemas import INPUT_SCHEMAS, Schema, as_ddl
 
 Inputs = str | Mapping[str, str]
@@ -32,24 +32,24 @@ def read_tables(spark: SparkSession, data: Inputs, *tables: str) -> dict[str, Da
     return {table: read_table(spark, data, table) for table in tables}
 
 
+def with_declared_names(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Respell columns that differ from a declared name only in case, spaces and underscores."""
+
+    def bare(name: str) -> str:
+        return re.sub(r"[\W_]", "", name).lower()
+
+    declared = {bare(name): name for name in schema}
+    return rows.toDF(*[declared.get(bare(name), name) for name in rows.columns])
+
+
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """The declared columns with their declared types. Values that don't fit become null.
-
-    Names match whatever their case, spaces and underscores, so `Customer ID` is `customer_id`.
-    """
-    found = {_bare_name(name): (name, kind) for name, kind in rows.dtypes}
-    if absent := [name for name in schema if _bare_name(name) not in found]:
-        raise MissingDataError(f"no column for {', '.join(absent)} among {', '.join(rows.columns)}")
-    columns = []
-    for name, kind in schema.items():
-        source, source_kind = found[_bare_name(name)]
-        value = quoted(source) if source_kind == kind else quoted(source).try_cast(kind)
-        columns.append(value.alias(name))
-    return rows.select(columns)
-
-
-def _bare_name(name: str) -> str:
-    return re.sub(r"[\W_]", "", name).lower()
+    """The declared columns with their declared types. Values that don't fit become null."""
+    rows = with_declared_names(rows, schema)
+    found = dict(rows.dtypes)
+    if absent := [name for name in schema if name not in found]:
+        raise MissingDataError(f"no column for {', '.join(absent)} among {', '.join(found)}")
+    casts = {name: F.col(name).try_cast(kind) for name, kind in schema.items() if found[name] != kind}
+    return rows.select(*schema).withColumns(casts)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

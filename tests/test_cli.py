@@ -85,7 +85,7 @@ def test_extracts_are_loaded_and_can_then_be_queried(spark, tmp_path):
 
 def test_files_with_other_column_names_become_an_input_table(spark, tmp_path):
     (tmp_path / "old.csv").write_text("User ID,EventDt\n1,2024-04-01 10:00:00\n")
-    (tmp_path / "new.csv").write_text("paid,User ID,EventDt\n5,2,2024-04-02\nn/a,3,2024-04-03\n")
+    (tmp_path / "new.csv").write_text("paid,user_id,EventDt\n5,2,2024-04-02\nn/a,3,2024-04-03\n")
     sources = f"{tmp_path}/old.csv,{tmp_path}/new.csv"
     command = f"import_table --table app_orders --sources {sources} --tables-dir {tmp_path}".split()
     assert cli.main(command) == 1

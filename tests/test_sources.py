@@ -1,3 +1,4 @@
+import random
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ import pytest
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.sources import workspace
-from tallyhouse.sources.csv_files import export_csv, read_inferred_csv, read_typed_csv
+from tallyhouse.sources.csv_files import export_csv, read_inferred_csv, read_typed_csv, write_csv
 from tallyhouse.sources.dated_table import DatedTable
 from tallyhouse.sources.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.tables import read_table
@@ -24,6 +25,17 @@ def test_text_survives_an_export(spark, tmp_path):
     assert tuples(export_csv(rows, str(tmp_path / "out"))) == tuples(rows)
 
 
+def test_random_punctuation_survives_both_kinds_of_csv(spark, tmp_path):
+    rng = random.Random(0)
+    schema = {"first": "string", "middle": "string", "last": "string"}
+    alphabet = [*',"\\\n\r \t#\'a;Ю😀\u2028\u0085', "\r\n", "null"]
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 5))) for _ in range(5000)]
+    records = list(zip(texts, texts[1:], texts[2:]))
+    assert tuples(export_csv(frame(spark, schema, records), str(tmp_path / "headed"))) == sorted(records)
+    write_csv(frame(spark, schema, records), str(tmp_path / "bare"), header=False)
+    assert tuples(read_typed_csv(spark, str(tmp_path / "bare"), schema)) == sorted(records)
+
+
 def test_typed_csv_nulls_only_the_fields_that_do_not_parse(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b'1,true,a\r\nx,maybe,"b\r\nc"\r\n3\r\n')
     schema = {"n": "bigint", "flag": "boolean", "text": "string"}
