@@ -11,7 +11,7 @@ from tallyhouse.operators.growth.cohorts import CohortSettings
 from tallyhouse.operators.growth.payback import LONG_HORIZON, SHORT_HORIZON
 from tallyhouse.plans.quality import audit
 from tallyhouse.sources.reports import write_reports
-from tallyhouse.sources.tables import Inputs, read_table, read_tables
+from tallyhouse.sources.tables import Inputs, read_table, read_tables, saved_result
 from tallyhouse.sources.workspace import store, store_unless_small
 
 VISITS, ORDERS, COSTS = "app_visits", "app_orders", "ad_costs"
@@ -19,10 +19,17 @@ VISITS, ORDERS, COSTS = "app_visits", "app_orders", "ad_costs"
 DEFAULTS = CohortSettings()
 
 
+def _first_touches(spark: SparkSession, data: Inputs) -> DataFrame:
+    """From a saved `user_profiles` result if `data` names one, or else from the visits."""
+    touches = saved_result(spark, data, "user_profiles")
+    if touches is None:
+        touches = attribution.first_touches(read_table(spark, data, VISITS))
+    return touches.select("user_id", "first_ts", "first_channel")
+
+
 def _users(spark: SparkSession, data: Inputs) -> DataFrame:
     """First touches, ready to be read by several branches of a plan."""
-    touches = attribution.first_touches(read_table(spark, data, VISITS))
-    return store_unless_small(touches.select("user_id", "first_ts", "first_channel"), "users")
+    return store_unless_small(_first_touches(spark, data), "users")
 
 
 def _read(spark: SparkSession, data: Inputs, *tables: str) -> list[DataFrame]:
@@ -93,14 +100,12 @@ def monthly_stickiness(spark: SparkSession, data: Inputs) -> DataFrame:
     The ratio tells how often users come back. They stay with their first channel, whatever later visits
     say.
     """
-    visits = read_table(spark, data, VISITS)
-    return activity.monthly_stickiness(visits, attribution.first_touches(visits))
+    return activity.monthly_stickiness(read_table(spark, data, VISITS), _first_touches(spark, data))
 
 
 def acquisition_by_channel(spark: SparkSession, data: Inputs) -> DataFrame:
     """New users per acquisition channel, by week and in all."""
-    users = attribution.first_touches(read_table(spark, data, VISITS))
-    return cohorts.acquisition_by_channel(users)
+    return cohorts.acquisition_by_channel(_first_touches(spark, data))
 
 
 def monthly_unit_economics(

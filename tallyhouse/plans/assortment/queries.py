@@ -27,17 +27,13 @@ DEFAULTS = ShopSettings()
 
 
 def _sales(spark: SparkSession, data: Inputs, settings: ShopSettings, *periods: str) -> DataFrame:
-    return Study.read(spark, data, settings).unstored_sales(*periods)
+    return Study(spark, data, settings).unstored_sales(*periods)
 
 
 def _ranked(sales: DataFrame, settings: ShopSettings) -> DataFrame:
     return classes.classify_abc(classes.item_revenue(sales), settings)
 
 
-def _stored_main_sales(spark: SparkSession, data: Inputs, settings: ShopSettings) -> DataFrame:
-    return store(_sales(spark, data, settings, MAIN).drop("description"), "main-sales")
-
-
 def abc_classes(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """Both years' items ranked by revenue, with their ABC class and point on the Pareto curve.
 
@@ -120,30 +116,33 @@ def item_seasonality(spark: SparkSession, data: Inputs, settings: ShopSettings =
     Such items are erratic but predictable, so they are protected from delisting.
     """
     evidence = ["orders", "previous_orders", "active_months", "previous_active_months"]
-    return Study.read(spark, data, settings).items.select("stock_code", "yoy_corr", *evidence, "is_seasonal")
+    sales = Study(spark, data, settings).stored_sales(PREVIOUS, MAIN)
+    measured = demand.classify_xyz(demand.item_demand(sales), settings)
+    flagged = demand.flag_seasonality(measured.join(items.item_reach(sales), "stock_code"), settings)
+    return flagged.select("stock_code", "yoy_corr", *evidence, "is_seasonal")
 
 
 def item_statistics(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The spread of the figures that thresholds are set on: variation, and the reach of class C items."""
-    return summaries.item_statistics(Study.read(spark, data, settings).items)
+    return summaries.item_statistics(Study(spark, data, settings).items)
 
 
 def shop_kpis(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The shop's headline figures for the main period, and the concentration of its revenue."""
-    sales = _stored_main_sales(spark, data, settings)
+    sales = Study(spark, data, settings).stored_sales(MAIN)
     return summaries.shop_kpis(sales, _ranked(sales, settings))
 
 
 def top_items(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The ten best-selling items, and the three best of each ABC class."""
-    study = Study.read(spark, data, settings)
+    study = Study(spark, data, settings)
     scopes = [(F.lit("all"), 10), (F.col("abc"), 3)]
     return summaries.leading_items(_ranked(study.main_sales, settings), study.names, scopes)
 
 
 def top_z_items(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """The three best-selling erratic items for each reason of being erratic."""
-    study = Study.read(spark, data, settings)
+    study = Study(spark, data, settings)
     erratic = study.items.where(F.col("xyz") == "Z")
     return summaries.leading_items(erratic, study.names, [(summaries.z_reason(), 3)])
 
@@ -158,7 +157,7 @@ def z_reasons(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAUL
 
     Only the unexplained ones are truly hard to plan.
     """
-    return summaries.z_reasons(Study.read(spark, data, settings).items)
+    return summaries.z_reasons(Study(spark, data, settings).items)
 
 
 def abc_xyz_matrix(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
@@ -166,7 +165,7 @@ def abc_xyz_matrix(spark: SparkSession, data: Inputs, settings: ShopSettings = D
 
     A class of `all` is a total. Orders and customers are distinct within a row, so they don't add up.
     """
-    study = Study.read(spark, data, settings)
+    study = Study(spark, data, settings)
     return summaries.abc_xyz_matrix(study.items, study.sales)
 
 
@@ -201,7 +200,7 @@ def basket_pairs(
 
     One row per pair that shares an order. A cheap item may earn its place by selling a best seller.
     """
-    sales = _stored_main_sales(spark, data, settings)
+    sales = Study(spark, data, settings).stored_sales(MAIN)
     orders = baskets.Baskets(sales, baskets.basket_items(sales, settings))
     write_reports(spark, output_dir, attachment=orders.attachment())
     return baskets.with_lift(orders.pairs(), sales).drop("c_orders", "a_orders")
@@ -213,14 +212,14 @@ def item_companions(spark: SparkSession, data: Inputs, settings: ShopSettings =
     Delisting them could cost sales of the partner. Several buyers are required, so that one wholesaler's
     habit does not count.
     """
-    sales = _stored_main_sales(spark, data, settings)
+    sales = Study(spark, data, settings).stored_sales(MAIN)
     stable = baskets.stable_pairs(sales, baskets.basket_items(sales, settings), settings)
     return baskets.best_companions(baskets.with_lift(stable, sales))
 
 
 def companion_item_groups(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """Groups of items linked by steady joint purchases, which are best kept or delisted whole."""
-    sales = _stored_main_sales(spark, data, settings)
+    sales = Study(spark, data, settings).stored_sales(MAIN)
     classed = store(baskets.basket_items(sales, settings), "basket-items")
     return baskets.companion_groups(baskets.stable_pairs(sales, classed, settings), classed)
 
@@ -231,7 +230,7 @@ def assortment_decision(spark: SparkSession, data: Inputs, settings: ShopSetting
     New and seasonal items are protected. Items that stopped selling need a check of their status or
     stock. Of the rest, only weak ones are delisted, and not if they are bought with a best seller.
     """
-    study = Study.read(spark, data, settings)
+    study = Study(spark, data, settings)
     decided = study.decide()
     study.check_decision(decided)
     sales = ["revenue", "units", "orders", "customers", "anonymous_orders", "active_months"]
@@ -246,7 +245,7 @@ def product_families(
 
     Variants share the start of their code. Where a sibling stays, it may take over the demand.
     """
-    families = decision.product_families(Study.read(spark, data, settings).decided)
+    families = decision.product_families(Study(spark, data, settings).decided)
     write_reports(spark, output_dir, family_totals=decision.family_totals(families))
     return families
 
@@ -256,7 +255,7 @@ def delisting_effect(spark: SparkSession, data: Inputs, settings: ShopSettings =
 
     `both_lists` joins the items to delist with those whose status needs a check.
     """
-    study = Study.read(spark, data, settings)
+    study = Study(spark, data, settings)
     return decision.delisting_effect(study.decided, study.sales)
 
 
@@ -265,7 +264,7 @@ def former_hits(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFA
 
     A former best seller that fell silent is more likely to have lost its supplier than its buyers.
     """
-    study = Study.read(spark, data, settings)
+    study = Study(spark, data, settings)
     return decision.former_hits(study.decide(companions_of=F.col("is_stopped")), study.sales, settings)
 
 
@@ -274,7 +273,7 @@ def lost_revenue(spark: SparkSession, data: Inputs, settings: ShopSettings = DEF
 
     One repeats their sales of a year earlier. The other lets them grow like the items that kept selling.
     """
-    study = Study.read(spark, data, settings)
+    study = Study(spark, data, settings)
     # Only C items can have a companion, and the estimates concern none of them.
     important = study.items.where(F.col("abc") != "C").withColumn("has_companion", F.lit(False))
     return decision.lost_revenue(decision.recommend(important, settings), study.sales, settings)
@@ -285,7 +284,7 @@ def customer_exposure(spark: SparkSession, data: Inputs, settings: ShopSettings
 
     Customers who mostly buy such items may take the rest of their revenue elsewhere too.
     """
-    study = Study.read(spark, data, settings)
+    study = Study(spark, data, settings)
     return decision.customer_exposure(study.decided, study.sales)
 
 
@@ -296,7 +295,7 @@ def abc_net_of_returns(
 
     Cleaning removes only purchases that were cancelled in full; this tests whether that choice matters.
     """
-    distinct = Study.read(spark, data, settings).distinct_lines()
+    distinct = Study(spark, data, settings).distinct_lines()
     compared = store(robustness.abc_net_of_returns(distinct, settings), "net-abc")
     write_reports(
         spark,
@@ -312,7 +311,7 @@ def duplicate_sensitivity(spark: SparkSession, data: Inputs, settings: ShopSetti
 
     A repeated line may be a load error or an item scanned twice, and the data cannot tell which.
     """
-    return robustness.duplicate_sensitivity(Study.read(spark, data, settings).distinct_lines(), settings)
+    return robustness.duplicate_sensitivity(Study(spark, data, settings).distinct_lines(), settings)
 
 
 def threshold_sweep(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
@@ -322,7 +321,7 @@ def threshold_sweep(spark: SparkSession, data: Inputs, settings: ShopSettings =
     choice.
     """
     sweep = robustness.Sweep()
-    decided = Study.read(spark, data, settings).decide(companions_of=sweep.may_be_weak())
+    decided = Study(spark, data, settings).decide(companions_of=sweep.may_be_weak())
     return robustness.threshold_sweep(decided, settings, sweep)
 
 
@@ -331,7 +330,7 @@ def holdout_validation(spark: SparkSession, data: Inputs, settings: ShopSettings
 
     Items on the list to delist should earn next to nothing in months that played no part in the advice.
     """
-    study = Study.read(spark, data, settings)
+    study = Study(spark, data, settings)
     return robustness.holdout_validation(study.decided, study.sales)
 
 
@@ -340,7 +339,7 @@ def delisting_backtest(spark: SparkSession, data: Inputs, settings: ShopSettings
 
     Unlike the holdout, this follows the listed items through a whole year with all its seasons.
     """
-    distinct = Study.read(spark, data, settings).distinct_lines()
+    distinct = Study(spark, data, settings).distinct_lines()
     return robustness.backtest(store(distinct.drop("description", "country"), "lines"), settings)
 
 
@@ -352,18 +351,18 @@ def review_list_export(
     Two columns mark doubtful cases: items bought only anonymously, and items that look seasonal on too few
     orders.
     """
-    return review.export_review_list(Study.read(spark, data, settings), output_dir)
+    return review.export_review_list(Study(spark, data, settings), output_dir)
 
 
 def item_mart_export(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Export the dashboard's wide item table as CSV, and return it in full precision."""
-    return review.export_item_mart(Study.read(spark, data, settings), output_dir)
+    return review.export_item_mart(Study(spark, data, settings), output_dir)
 
 
 def item_month_mart_export(
     spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Export two years of monthly item sales with current classes as CSV, and return the export."""
-    return review.export_item_month_mart(Study.read(spark, data, settings), output_dir)
+    return review.export_item_month_mart(Study(spark, data, settings), output_dir)

@@ -53,7 +53,7 @@ def assortment_review(
 
     Returns the items, revenue and orders that each recommendation touches.
     """
-    study = Study.read(spark, data, settings)
+    study = Study(spark, data, settings)
     decided, sales = study.decided, study.sales
     study.check_decision(decided)
     files = (export_review_list, export_item_mart, export_item_month_mart)

@@ -1,5 +1,6 @@
 """The chain of tables from raw invoice lines to a recommendation per item."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tallyhouse.operators.core.frames import add_up
 from tallyhouse.operators.retail import baskets, classes, cleaning, decision, dependence, exports, items
 from tallyhouse.operators.retail.lines import normalize_lines
 from tallyhouse.operators.retail.settings import MAIN, ShopSettings
-from tallyhouse.sources.tables import Inputs, read_table
+from tallyhouse.sources.tables import Inputs, read_table, saved_result
 from tallyhouse.sources.workspace import store
 
 _SALES_COLUMNS = [
@@ -26,27 +27,40 @@ _SALES_COLUMNS = [
 ]
 
 
+@dataclass
 class Study:
-    """Each table is computed when first asked for and then stored, so the lines are cleaned once."""
+    """Each table is computed when first asked for and then stored, so the lines are cleaned once.
 
-    def __init__(self, raw_lines: DataFrame, settings: ShopSettings):
-        self.raw_lines = raw_lines
-        self.settings = settings
+    If `data` names a saved `clean_sales` result, made with the same settings, they are not cleaned at all.
+    """
 
-    @classmethod
-    def read(cls, spark: SparkSession, data: Inputs, settings: ShopSettings) -> "Study":
-        return cls(read_table(spark, data, "invoice_lines"), settings)
+    spark: SparkSession
+    data: Inputs
+    settings: ShopSettings
 
     def distinct_lines(self) -> DataFrame:
-        return cleaning.distinct_lines(normalize_lines(self.raw_lines))
+        return cleaning.distinct_lines(normalize_lines(read_table(self.spark, self.data, "invoice_lines")))
 
     def unstored_sales(self, *periods: str) -> DataFrame:
         """The clean sales of the given periods, or of all, for a job that passes over them only once."""
-        return cleaning.clean_sales(self.distinct_lines(), self.settings, *periods).select(_SALES_COLUMNS)
+        if self._saved_sales is None:
+            sales = cleaning.clean_sales(self.distinct_lines(), self.settings, *periods)
+        else:
+            sales = cleaning.assign_periods(self._saved_sales, self.settings, *periods)
+        return sales.select(_SALES_COLUMNS)
+
+    def stored_sales(self, *periods: str) -> DataFrame:
+        """The same, ready to be read many times."""
+        sales = self.unstored_sales(*periods)
+        return store(sales, "sales") if self._saved_sales is None else sales
+
+    @cached_property
+    def _saved_sales(self) -> DataFrame | None:
+        return saved_result(self.spark, self.data, "clean_sales")
 
     @cached_property
     def sales(self) -> DataFrame:
-        return store(self.unstored_sales(), "sales")
+        return self.stored_sales()
 
     @property
     def main_sales(self) -> DataFrame:

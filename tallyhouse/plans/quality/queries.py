@@ -130,7 +130,7 @@ def reconcile_tables(spark: SparkSession, data: Inputs, settings: ShopSettings =
     One row per check, with both totals. A failed check is reported and does not stop the job.
     """
     checked = [
-        invariants.assortment_invariants(Study.read(spark, data, settings)),
+        invariants.assortment_invariants(Study(spark, data, settings)),
         invariants.experiment_invariants(read_table(spark, data, "product_events")),
         invariants.order_invariants(*read_tables(spark, data, "app_orders", "app_visits").values()),
     ]

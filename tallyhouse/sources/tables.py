@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingDataError
+from tallyhouse.errors import MissingDataError, SettingsError
 from tallyhouse.sources.schemas import INPUT_SCHEMAS, Schema, as_ddl
 
 Inputs = str | Mapping[str, str]
@@ -17,7 +17,11 @@ _LOOSELY_TYPED_TABLES = {"invoice_lines"}
 
 
 def table_path(data: Inputs, table: str) -> str:
-    return data[table] if isinstance(data, Mapping) else f"{data}/{table}.parquet"
+    if not isinstance(data, Mapping):
+        return f"{data}/{table}.parquet"
+    if table not in data:
+        raise SettingsError(f"no path was given for the table {table}")
+    return data[table]
 
 
 def read_table(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
@@ -32,6 +36,11 @@ def read_tables(spark: SparkSession, data: Inputs, *tables: str) -> dict[str, Da
     return {table: read_table(spark, data, table) for table in tables}
 
 
+def saved_result(spark: SparkSession, data: Inputs, job: str) -> DataFrame | None:
+    """An earlier job's result, if the caller gave a path for it. None is ever picked up from a folder."""
+    return spark.read.parquet(data[job]) if isinstance(data, Mapping) and job in data else None
+
+
 def with_declared_names(rows: DataFrame, schema: Schema) -> DataFrame:
     """Respell columns that differ from a declared name only in case, spaces and underscores."""
 

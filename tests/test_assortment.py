@@ -131,8 +131,8 @@ def test_thresholds_are_parameters(spark, shop):
     assert tuples(delisted, "stock_code") == [("10006",), ("10007",), ("10008",)]
 
 
-def test_a_lost_or_ungrouped_item_stops_the_decision(spark):
-    study = Study(frame(spark, "invoice_lines", small_shop()), SETTINGS)
+def test_a_lost_or_ungrouped_item_stops_the_decision(spark, shop):
+    study = Study(spark, shop, SETTINGS)
     with pytest.raises(DataCheckError, match="one_row_per_item.*revenue_conserved"):
         study.check_decision(study.items.where("stock_code <> '10004'"))
     with pytest.raises(DataCheckError, match="one_row_per_item"):

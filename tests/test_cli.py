@@ -6,8 +6,9 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.operators.retail.settings import Period, ShopSettings
 from tallyhouse.plans.catalog import all_jobs
+from tallyhouse.plans.plain_sql import statement
 from tallyhouse.sources.tables import read_table
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -95,3 +96,21 @@ def test_files_with_other_column_names_become_an_input_table(spark, tmp_path):
         (2, datetime(2024, 4, 2), 5.0),
         (3, datetime(2024, 4, 3), None),
     ]
+
+
+@pytest.mark.parametrize(
+    "first, second, other_tables",
+    [
+        ("clean_sales", "item_mart_export", []),
+        ("user_profiles", "weekly_channel_roi", ["app_orders", "ad_costs"]),
+    ],
+)
+def test_a_job_can_start_from_the_saved_result_of_another(
+    spark, data_root, tmp_path, first, second, other_tables
+):
+    folder, out = f"{data_root}/sf0.001", f"--output-dir={tmp_path}"
+    assert cli.main([first, "--data", folder, out]) == 0
+    paths = [f"{first}={tmp_path}/{first}", *[f"{name}={folder}/{name}.parquet" for name in other_tables]]
+    assert cli.main([second, "--data", ",".join(paths), out]) == 0
+    _, expected = run_sql(folder, statement(second))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/{second}").collect(), expected)
