@@ -50,8 +50,10 @@ class Study:
         return sales.select(_SALES_COLUMNS)
 
     def stored_sales(self, *periods: str) -> DataFrame:
-        """The same, ready to be read many times."""
-        sales = self.unstored_sales(*periods)
+        """The same without descriptions, ready to be read many times."""
+        return self._reusable(self.unstored_sales(*periods).drop("description"))
+
+    def _reusable(self, sales: DataFrame) -> DataFrame:
         return store(sales, "sales") if self._saved_sales is None else sales
 
     @cached_property
@@ -60,7 +62,7 @@ class Study:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return self.stored_sales()
+        return self._reusable(self.unstored_sales())
 
     @property
     def main_sales(self) -> DataFrame:
