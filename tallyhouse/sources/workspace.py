@@ -16,7 +16,7 @@ from weakref import WeakSet
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.session import run_together
+from tallyhouse.session import is_local, run_together
 from tallyhouse.sources.folders import ScratchFolder
 
 Key = TypeVar("Key")
@@ -30,11 +30,10 @@ _lock = Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise TallyhouseError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import unless_configured
+from tallyhouse.session import is_local, unless_configured
 from tallyhouse.sources.schemas import INPUT_SCHEMAS, as_ddl
 
 # A backlog is cut into batches of this size, so that a failure repeats a bounded amount of work.
@@ -31,6 +31,12 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     )
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition opens a store of its own, and Spark's default 200 would swamp one process."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS | per_core if is_local(spark) else _STATE_SETTINGS
+
+
 def process_arrivals(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], state_dir: str
 ) -> None:
@@ -45,6 +51,6 @@ def process_arrivals(
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(availableNow=True)
     )
-    with unless_configured(stream.sparkSession, _STATE_SETTINGS):
+    with unless_configured(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.start()
     query.awaitTermination()
