@@ -4,27 +4,38 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 shrink geometrically, and the number of edges never grows.
 """
 
+from collections.abc import Callable
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import one_row_each
 from tallyhouse.operators.core.joins import lookup_join
-from tallyhouse.sources.workspace import store
+from tallyhouse.sources.workspace import release, store, store_outcome
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """One row per `node` linked to another, with the smallest node of its `component`."""
     pointed = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = _stored_edges(pointed)
+    edges = store(_tidy(pointed), "edges")
+    steps = cycle([_large_star, _small_star])
     while not _forms_stars(edges):
-        edges = _stored_edges(_small_star(_stored_edges(_large_star(edges))))
+        edges = _advance(edges, next(steps))
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = leaves.select(F.col("component").alias("node"), "component").distinct()
     return leaves.unionByName(centres)
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
-    return store(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
+def _tidy(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("high") != F.col("low")).distinct()
+
+
+def _advance(edges: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored edges after one step, which take the place of those before it."""
+    moved = store_outcome(edges.sparkSession, lambda: _tidy(step(edges)), "edges")
+    release(edges)
+    return moved
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

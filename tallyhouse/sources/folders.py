@@ -1,5 +1,6 @@
 """Folder operations through Hadoop's file system API, so that they work wherever Spark can read."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -23,6 +24,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(content))
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the `column=value` folders directly under `path`; none if it is absent."""
     file_system, pattern = _locate(spark, f"{path}/{column}=*")
@@ -33,8 +41,8 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 class ScratchFolder:
     """A newly created folder under `parent`, which is removed when the application ends at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/tallyhouse-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str = "tallyhouse"):
+        self.path = f"{parent}/{label}-{uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         if self._file_system.exists(self._location):
             raise FileExistsError(self.path)
@@ -43,3 +51,4 @@ class ScratchFolder:
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

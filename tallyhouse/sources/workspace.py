@@ -2,16 +2,17 @@
 
 A written table survives the loss of any executor, can be read column by column, and has a true size
 that Spark uses to choose joins. Each application works in a folder of its own, which is removed
-when the application ends.
+when the application ends. Loops and streams free their tables sooner, with `scope` and `release`.
 """
 
-import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from threading import Lock
 from typing import TypeVar
 from uuid import uuid4
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,28 +24,48 @@ Key = TypeVar("Key")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+local_default: str | None = None
+"""The folder for local sessions that name none. Without it they use their warehouse folder."""
+
 _application_folders: dict[str, ScratchFolder] = {}
-_stored: WeakSet[DataFrame] = WeakSet()
+_scope_folder: ContextVar[ScratchFolder | None] = ContextVar("scope_folder", default=None)
+_stored: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 _lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if is_local(spark):
-        return f"file://{tempfile.gettempdir()}"
-    raise TallyhouseError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    if not configured and not is_local(spark):
+        raise TallyhouseError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return (configured or local_default or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
-def fresh_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's folder."""
+def _current_folder(spark: SparkSession) -> ScratchFolder:
+    if folder := _scope_folder.get():
+        return folder
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
             _application_folders[application] = ScratchFolder(spark, shared_folder(spark))
-        return f"{_application_folders[application].path}/{label}-{uuid4().hex[:12]}"
+        return _application_folders[application]
+
+
+def fresh_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside the folder of the current `scope`, or else of the application."""
+    return f"{_current_folder(spark).path}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Free all tables stored within the block when it ends."""
+    folder = ScratchFolder(spark, _current_folder(spark).path, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def clear(spark: SparkSession) -> None:
@@ -68,10 +89,26 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows now, once, and continue from the written copy. A copy is not copied again."""
-    if rows not in _stored:
-        rows = write_table(rows, fresh_path(rows.sparkSession, label))
-        _stored.add(rows)
-    return rows
+    return rows if rows in _stored else _store_in(_current_folder(rows.sparkSession), rows, label)
+
+
+def _store_in(parent: ScratchFolder, rows: DataFrame, label: str) -> DataFrame:
+    folder = ScratchFolder(rows.sparkSession, parent.path, label)
+    written = write_table(rows, folder.path)
+    _stored[written] = folder
+    return written
+
+
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`store` what `compute` returns, and free the tables that it stored on the way."""
+    outer = _current_folder(spark)
+    with scope(spark):
+        return _store_in(outer, compute(), label)
+
+
+def release(rows: DataFrame) -> None:
+    """Free a stored table that nothing will read again."""
+    _stored.pop(rows).remove()
 
 
 def store_each(frames: Mapping[Key, DataFrame], label: str) -> dict[Key, DataFrame]:
