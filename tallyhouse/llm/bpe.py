@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.errors import SettingsError
-from tallyhouse.llm.executors import over_texts, ship_package, slices, text_bytes
+from tallyhouse.llm.executors import over_texts, prepare_executors, slices, text_bytes
 from tallyhouse.llm.tokenizing import ID_TYPE, SharedTokenizer
 
 Merges = Mapping[tuple[int, int], tuple[int, int]]
@@ -140,7 +140,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     """Set `text` to what each list of `ids` spells, special tokens included. A null list spells ""."""
     tokenizer = _load(rows.sparkSession, tokenizer_path)
-    ship_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
 
     @F.arrow_udf("string")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

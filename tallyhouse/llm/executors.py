@@ -19,11 +19,23 @@ from tallyhouse.sources.workspace import shared_folder
 # Vectorised text work needs some tens of bytes of memory for each byte of text.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _served_applications: set[str] = set()
 _lock = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
+    """Send the code, and limit Arrow batches to `SLICE_BYTES` unless the session has a limit of its own.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the heap and in Python.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    _ship_code(spark)
+
+
+def _ship_code(spark: SparkSession) -> None:
     """Make the library importable on every executor, also on those that join later."""
     root = Path(tallyhouse.__file__).parent
     with _lock:
@@ -53,7 +65,7 @@ def over_texts(
     spark: SparkSession, compute: Callable[[pa.StringArray], pa.Array], text: Column, result_type: str
 ) -> Column:
     """A column of one result per text. `compute` gets whole, valid, non-null texts, a few MB at a time."""
-    ship_package(spark)
+    prepare_executors(spark)
 
     @F.arrow_udf(result_type)
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SettingsError
-from tallyhouse.llm.executors import ship_package
+from tallyhouse.llm.executors import prepare_executors
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.workspace import store
 
@@ -120,7 +120,7 @@ def _farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    ship_package(vectors.sparkSession)
+    prepare_executors(vectors.sparkSession)
 
     @F.arrow_udf("array<double>")
     def measure(lists: pa.Array) -> pa.Array:

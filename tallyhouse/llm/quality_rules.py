@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SettingsError
-from tallyhouse.llm.executors import over_texts, ship_package
+from tallyhouse.llm.executors import over_texts, prepare_executors
 from tallyhouse.operators.core.joins import lookup_join
 from tallyhouse.sources.workspace import store
 
@@ -166,7 +166,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl = Ris
     document with both labels is good, and copies of a text count once. A stratum that certifies no level
     gets level 0, which rejects nothing.
     """
-    ship_package(measured.sparkSession)
+    prepare_executors(measured.sparkSession)
     holdout = store(_holdout(measured, labels, control), "holdout")
     sizes = holdout.groupBy("stratum").agg(F.count_if("good").alias("n_good"))
     needed, error = _share_out_error(sizes, control)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.errors import SettingsError
-from tallyhouse.llm.executors import over_texts, ship_package
+from tallyhouse.llm.executors import over_texts, prepare_executors
 from tallyhouse.operators.core.components import connected_components
 from tallyhouse.operators.core.frames import stack
 from tallyhouse.operators.core.joins import lookup_join
@@ -131,7 +131,7 @@ def _with_leaders(rows: DataFrame, name: Column, settings: SimHash) -> DataFrame
 
 def close_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Links (`left`, `right`) that connect distinct `fingerprint`s just as all pairs within the radius do."""
-    ship_package(fingerprints.sparkSession)
+    prepare_executors(fingerprints.sparkSession)
     radius, bucket = settings.radius, ["mask", "visible"]
     # A mask that hides `radius` bits or fewer cannot be narrowed, so its buckets must never count as crowded.
     limit = max(settings.bucket_limit, 1 << radius)

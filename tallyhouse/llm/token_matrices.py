@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.executors import bounds_of, ship_package
+from tallyhouse.llm.executors import bounds_of, prepare_executors
 from tallyhouse.llm.pieces import SequenceFormat, cut_pieces
 from tallyhouse.llm.tokenizing import ID_TYPE, SharedTokenizer
 
@@ -199,7 +199,7 @@ def read_matrices(spark: SparkSession, path: str) -> DataFrame:
 
 def segment_index(blocks: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the matrices, with a checksum and its range of positions."""
-    ship_package(blocks.sparkSession)
+    prepare_executors(blocks.sparkSession)
 
     def describe(record: dict) -> Iterator[tuple]:
         block = Block.from_record(record)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.functions.columns import first_match
-from tallyhouse.llm.executors import ship_package, slices
+from tallyhouse.llm.executors import prepare_executors, slices
 from tallyhouse.llm.warc.pages import PAGE, read_page
 from tallyhouse.llm.warc.records import VERSION, field_value, join_message, record_id, sha1_digest, split_message
 
@@ -101,7 +101,7 @@ def _responses(records: DataFrame) -> DataFrame:
 
 
 def _with_pages(responses: DataFrame) -> DataFrame:
-    ship_package(responses.sparkSession)
+    prepare_executors(responses.sparkSession)
 
     @F.arrow_udf(from_arrow_type(PAGE))
     def read_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

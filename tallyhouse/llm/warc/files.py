@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.executors import SLICE_BYTES, ship_package
+from tallyhouse.llm.executors import SLICE_BYTES, prepare_executors
 from tallyhouse.llm.warc.records import BLANK_LINE
 
 _GAP = BLANK_LINE.encode()
@@ -29,7 +29,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     A block may itself quote an archive, and is then joined again by its Content-Length. Only if Spark
     splits a plain file at such a quote does the record arrive in parts, the first of which is too short.
     """
-    ship_package(spark)
+    prepare_executors(spark)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
