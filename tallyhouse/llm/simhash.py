@@ -135,15 +135,18 @@ def close_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataF
     radius, bucket = settings.radius, ["mask", "visible"]
     # A mask that hides `radius` bits or fewer cannot be narrowed, so its buckets must never count as crowded.
     limit = max(settings.bucket_limit, 1 << radius)
-    entries, masks, buckets = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
-    while masks:
-        entries = _narrowed(entries, masks, radius)
+    whole = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
+    entries, buckets = _narrowed(whole, [0], radius), []
+    while True:
         sizes = entries.groupBy(*bucket).count().where(F.col("count") > 1)
         shared = store(lookup_join(entries, sizes, bucket, "inner"), "shared-buckets")
-        settled = shared.where(F.col("count") <= limit).groupBy(*bucket)
-        buckets.append(settled.agg(F.collect_list("fingerprint").alias("members")))
-        entries = shared.where(F.col("count") > limit)
-        masks = [row["mask"] for row in entries.select("mask").distinct().collect()]
+        settled, crowded = shared.where(F.col("count") <= limit), shared.where(F.col("count") > limit)
+        buckets.append(settled.groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members")))
+        masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
+        if not masks:
+            break
+        # Different masks can narrow to the same one, whose buckets would then look fuller than they are.
+        entries = _narrowed(crowded, masks, radius).distinct()
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(batch["members"], radius) for batch in batches)
