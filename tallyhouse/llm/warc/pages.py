@@ -28,6 +28,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
@@ -54,10 +55,10 @@ def read_html(source: str) -> dict:
         name = (tag or unshown or "").lower()
         if name in _BLOCKS:
             blocks.append([])
-        elif name == "title":
+        elif name == "title" and unshown:
             titles.append(_one_line(content))
         elif name == "a" and (href := _HREF.search(attributes)):
-            links.append(unescape(href[href.lastindex]))
+            links.append(_unescaped(href[href.lastindex]))
         if text:
             blocks[-1].append(text)
     lines = (_one_line("".join(block)) for block in blocks if block)
@@ -65,7 +66,12 @@ def read_html(source: str) -> dict:
 
 
 def _one_line(text: str) -> str:
-    return " ".join(unescape(text).split())
+    return " ".join(_unescaped(text).split())
+
+
+def _unescaped(text: str) -> str:
+    # Python refuses to read a number of thousands of digits, which names no character anyway.
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _unpacked(payload: bytes, encodings: list[str]) -> bytes:
