@@ -34,6 +34,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+def set_default(spark: SparkSession, key: str, value: int | str) -> None:
+    """Give the session this setting from now on, unless it has a value of its own.
+
+    Unlike `unless_configured`, this is safe beside running queries, which can fail if a setting vanishes.
+    """
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings for which the session has no value of its own."""

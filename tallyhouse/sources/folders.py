@@ -31,15 +31,18 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the `column=value` folders directly under `path`; none if it is absent."""
-    file_system, pattern = _locate(spark, f"{path}/{column}=*")
-    matches = file_system.globStatus(pattern) or []
-    return sorted(match.getPath().getName().removeprefix(f"{column}=") for match in matches)
+    return [folder.rpartition(f"/{column}=")[2] for folder in matching_paths(spark, f"{path}/{column}=*")]
 
 
 class ScratchFolder:
-    """A newly created folder under `parent`, which is removed when the application ends at the latest."""
+    """A newly created folder under `parent`, which is therefore this run's own to remove."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str = "tallyhouse"):
         self.path = f"{parent}/{label}-{uuid4().hex}"
@@ -47,8 +50,13 @@ class ScratchFolder:
         if self._file_system.exists(self._location):
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+
+    @classmethod
+    def until_exit(cls, spark: SparkSession, parent: str) -> "ScratchFolder":
+        """A folder that is removed when the application ends at the latest."""
+        folder = cls(spark, parent)
+        folder._file_system.deleteOnExit(folder._location)
+        return folder
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)

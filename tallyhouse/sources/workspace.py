@@ -47,7 +47,7 @@ def _current_folder(spark: SparkSession) -> ScratchFolder:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            _application_folders[application] = ScratchFolder(spark, shared_folder(spark))
+            _application_folders[application] = ScratchFolder.until_exit(spark, shared_folder(spark))
         return _application_folders[application]
 
 
