@@ -72,13 +72,11 @@ def _control_totals(rows: DataFrame, hours: str) -> list[Column]:
     ]
 
 
-def land_csv(
-    spark: SparkSession, catalog_csv: str, log_csv: str, raw_dir: str, line_end: str = "\n"
-) -> DataFrame:
+def land_csv(spark: SparkSession, catalog_csv: str, log_csv: str, raw_dir: str) -> DataFrame:
     """Land the catalogue and the listening log from headerless CSV, and report what landed per date."""
     layer = RawLayer(spark, raw_dir)
     layer.land(
-        read_typed_csv(spark, catalog_csv, INPUT_SCHEMAS[CATALOG], line_end),
-        read_typed_csv(spark, log_csv, INPUT_SCHEMAS[LOG], line_end),
+        read_typed_csv(spark, catalog_csv, INPUT_SCHEMAS[CATALOG]),
+        read_typed_csv(spark, log_csv, INPUT_SCHEMAS[LOG]),
     )
     return layer.describe()

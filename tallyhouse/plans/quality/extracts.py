@@ -12,7 +12,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import read_inferred_csv, read_text_csv
 from tallyhouse.sources.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.tables import conform, table_path, with_declared_names
-from tallyhouse.sources.workspace import write_table
+from tallyhouse.sources.workspace import scope, write_table
 
 TIMESTAMP_COLUMNS = ("first_ts", "event_ts", "session_start", "session_end", "event_dt")
 DATE_COLUMNS = ("first_dt", "dt")
@@ -24,13 +24,13 @@ def load_extracts(
     tables_dir: str,
     timestamps: tuple[str, ...] = TIMESTAMP_COLUMNS,
     dates: tuple[str, ...] = DATE_COLUMNS,
-    line_end: str = "\n",
 ) -> DataFrame:
     """Load each named CSV extract into a typed Parquet table, and describe the columns loaded."""
 
     def load(table: str) -> DataFrame:
-        typed = read_inferred_csv(spark, extracts[table], timestamps, dates, line_end)
-        return column_contents(write_table(typed, table_path(tables_dir, table)))
+        with scope(spark):
+            typed = read_inferred_csv(spark, extracts[table], timestamps, dates)
+            return column_contents(write_table(typed, table_path(tables_dir, table)))
 
     loaded = run_together(spark, [partial(load, table) for table in extracts])
     return stack_labelled(dict(zip(extracts, loaded)), "table_name")
@@ -42,7 +42,6 @@ def import_table(
     sources: tuple[str, ...],
     tables_dir: str,
     renames: Mapping[str, str] | None = None,
-    line_end: str = "\n",
 ) -> DataFrame:
     """Turn Parquet or headed CSV files into one of the input tables, and report its missing values.
 
@@ -53,7 +52,7 @@ def import_table(
         raise SettingsError(f"{table} is not one of {', '.join(INPUT_SCHEMAS)}")
 
     def read(path: str) -> DataFrame:
-        rows = spark.read.parquet(path) if path.endswith(".parquet") else read_text_csv(spark, path, line_end)
+        rows = spark.read.parquet(path) if path.endswith(".parquet") else read_text_csv(spark, path)
         return with_declared_names(rows.withColumnsRenamed(dict(renames or {})), INPUT_SCHEMAS[table])
 
     conformed = conform(stack(map(read, sources)), INPUT_SCHEMAS[table])

@@ -1,16 +1,25 @@
 """UTF-8 CSV in the RFC 4180 dialect: quotes are doubled, and quoted text may span lines.
 
-A file whose records may span lines can only be read from its start, so reads run one task per file.
-Large deliveries should come as many files.
+A cheap first pass over the physical lines finds each file's header, its line end, and whether any record
+spans lines. Files without such records are then parsed in splits, however large they are. The others can
+only be read from their start, by one task each.
 """
 
+import csv
+from collections import defaultdict
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse.errors import DataCheckError, MissingDataError
 from tallyhouse.functions.columns import first_match, quoted
+from tallyhouse.operators.core.frames import stack
+from tallyhouse.operators.core.ranking import top_per_group
 from tallyhouse.sources.schemas import Schema, as_ddl
+from tallyhouse.sources.workspace import store
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -26,34 +35,91 @@ _NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 _INFERRED_TYPES = ("bigint", "double", "string")
 
 
-def _reader(spark: SparkSession, header: bool, line_end: str) -> DataFrameReader:
-    # The line end is stated: when guessed, a line break inside a value can be mistaken for it.
-    return spark.read.options(**_DIALECT, header=header, multiLine=True, lineSep=line_end)
+_FILE = "_metadata.file_path"
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """How to read a file. `line_end` is None if every line is a record, which may then end in LF or CRLF."""
+
+    header: tuple[str, ...]
+    line_end: str | None
+
+
+def _reader(spark: SparkSession, header: bool, line_end: str | None) -> DataFrameReader:
+    reader = spark.read.options(**_DIALECT, header=header, mode="PERMISSIVE")
+    # The line end is stated: the parser's own guess can mistake a line break inside a value for it.
+    return reader.options(multiLine=True, lineSep=line_end) if line_end else reader
+
+
+def _layouts(spark: SparkSession, path: str, has_header: bool) -> dict[_Layout, list[str]]:
+    """The files that have content, by layout. This fetches one row per file."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(path, lineSep="\n").select(
+        line,
+        F.col(_FILE).alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        (quotes % 2 == 1).alias("odd"),
+    )
+    is_cut = F.col("odd") | F.rtrim(line, F.lit("\r")).contains("\r")
+    # The first line of each kind tells all, and a second line with odd quotes ends the record that the first began.
+    kinds = lines.where(~line.isin("", "\r")).withColumn("is_cut", is_cut)
+    telling = top_per_group(kinds, ["file", "odd", "is_cut"], ["place"], 2)
+    telling = telling.where(F.col("odd") | (F.col("position") == 1))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value", "odd", "is_cut")))
+
+    layouts = defaultdict(list)
+    for file, (first, *later) in telling.groupBy("file").agg(in_order).collect():
+        if "\r" in "".join(first.value.rstrip("\r").split('"')[::2]):
+            raise DataCheckError(f"{file} ends its lines with a bare carriage return")
+        record_end = next((other for other in later if other.odd), first) if first.odd else first
+        line_end = "\r\n" if record_end.value.endswith("\r") else "\n"
+        spans_lines = first.is_cut or any(other.is_cut for other in later)
+        header = tuple(next(csv.reader([first.value]))) if has_header else ()
+        if has_header and (first.odd or len({name.lower() for name in header}) < len(header)):
+            raise DataCheckError(f"the header of {file} spans lines or names a column twice")
+        layouts[_Layout(header, line_end if spans_lines else None)].append(file)
+    return dict(sorted(layouts.items(), key=lambda entry: min(entry[1])))
+
+
+def _read_by_layout(
+    spark: SparkSession, path: str, layouts: dict[_Layout, list[str]], schema: str | None = None
+) -> DataFrame:
+    def read(layout: _Layout) -> DataFrame:
+        names = [name or f"_c{index}" for index, name in enumerate(layout.header)]
+        columns = schema or StructType([StructField(name, StringType()) for name in names])
+        rows = _reader(spark, bool(layout.header), layout.line_end).schema(columns).csv(path)
+        return rows if len(layouts) == 1 else rows.where(F.col(_FILE).isin(layouts[layout]))
+
+    return stack(map(read, layouts))
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: Schema, line_end: str = "\n") -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Headerless files in the schema's column order. Empty and unparsable fields become null."""
-    reader = _reader(spark, header=False, line_end=line_end)
-    return reader.option("mode", "PERMISSIVE").schema(as_ddl(schema)).csv(path)
+    layouts = _layouts(spark, path, has_header=False) or {_Layout((), None): []}
+    return _read_by_layout(spark, path, layouts, as_ddl(schema))
 
 
-def read_text_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """Files with a header, with every column as text."""
-    return _reader(spark, header=True, line_end=line_end).csv(path)
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Files with a header, with every column as text. They must name the same columns, in any order."""
+    layouts = _layouts(spark, path, has_header=True)
+    names = [set(layout.header) for layout in layouts]
+    if not names:
+        raise MissingDataError(f"{path} has no header line")
+    if uneven := set.union(*names) - set.intersection(*names):
+        raise MissingDataError(f"only some files of {path} have a column for {', '.join(sorted(uneven))}")
+    return _read_by_layout(spark, path, layouts)
 
 
 def read_inferred_csv(
-    spark: SparkSession,
-    path: str,
-    timestamps: Collection[str] = (),
-    dates: Collection[str] = (),
-    line_end: str = "\n",
+    spark: SparkSession, path: str, timestamps: Collection[str] = (), dates: Collection[str] = ()
 ) -> DataFrame:
     """Files with a header and no schema. Named columns are parsed as times, the rest inferred.
 
     Every row bears on the type. Spark's own inference would take ids such as `12d` for numbers.
     """
-    text = read_text_csv(spark, path, line_end)
+    text = store(read_text_csv(spark, path), "csv-text")
     named = dict.fromkeys(timestamps, "timestamp_ntz") | dict.fromkeys(dates, "date")
     types = named | _infer_types(text, [name for name in text.columns if name not in named])
     return text.select(*[quoted(name).try_cast(types[name]).alias(name) for name in text.columns])

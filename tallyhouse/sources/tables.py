@@ -25,13 +25,22 @@ def table_path(data: Inputs, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
-    """One of the input tables, with its declared columns and types."""
+    """One of the input tables, with its declared columns and types. A missing column is an error."""
     path, schema = table_path(data, table), INPUT_SCHEMAS[table]
+    stored = spark.read.parquet(path)
     if table in _LOOSELY_TYPED_TABLES:
-        return conform(spark.read.parquet(path), schema)
+        return conform(stored, schema)
+    require_columns(stored, schema)
     return spark.read.schema(as_ddl(schema)).parquet(path)
 
 
+def require_columns(rows: DataFrame, schema: Schema) -> None:
+    """Fail unless the rows have every declared column; a Parquet reader would fill it with nulls."""
+    found = {name.lower() for name in rows.columns}
+    if absent := [name for name in schema if name.lower() not in found]:
+        raise MissingDataError(f"no column for {', '.join(absent)} among {', '.join(rows.columns)}")
+
+
 def read_tables(spark: SparkSession, data: Inputs, *tables: str) -> dict[str, DataFrame]:
     return {table: read_table(spark, data, table) for table in tables}
 
@@ -54,9 +63,8 @@ def with_declared_names(rows: DataFrame, schema: Schema) -> DataFrame:
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """The declared columns with their declared types. Values that don't fit become null."""
     rows = with_declared_names(rows, schema)
+    require_columns(rows, schema)
     found = dict(rows.dtypes)
-    if absent := [name for name in schema if name not in found]:
-        raise MissingDataError(f"no column for {', '.join(absent)} among {', '.join(found)}")
     casts = {name: F.col(name).try_cast(kind) for name, kind in schema.items() if found[name] != kind}
     return rows.select(*schema).withColumns(casts)
 

@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.errors import TallyhouseError
+from tallyhouse.errors import DataCheckError, MissingDataError, TallyhouseError
 from tallyhouse.sources import workspace
-from tallyhouse.sources.csv_files import export_csv, read_inferred_csv, read_typed_csv, write_csv
+from tallyhouse.sources.csv_files import export_csv, read_inferred_csv, read_text_csv, read_typed_csv, write_csv
 from tallyhouse.sources.dated_table import DatedTable
 from tallyhouse.sources.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.tables import read_table
@@ -39,10 +39,58 @@ def test_random_punctuation_survives_both_kinds_of_csv(spark, tmp_path):
 def test_typed_csv_nulls_only_the_fields_that_do_not_parse(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b'1,true,a\r\nx,maybe,"b\r\nc"\r\n3\r\n')
     schema = {"n": "bigint", "flag": "boolean", "text": "string"}
-    rows = read_typed_csv(spark, str(tmp_path), schema, line_end="\r\n")
+    rows = read_typed_csv(spark, str(tmp_path), schema)
     assert tuples(rows) == [(1, True, "a"), (3, None, None), (None, None, "b\r\nc")]
 
 
+def test_files_with_other_column_orders_and_line_ends_are_aligned_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,channel,device\n1,search,phone\n")
+    (tmp_path / "b c.csv").write_bytes(b"\xef\xbb\xbfid,device,channel\r\n2,phone,ads\r\n3,tablet,\r\n")
+    (tmp_path / "d.csv").write_bytes(b'device,channel,id\r\nphone,"two\nlines",4\r\ntablet,ads,5')
+    (tmp_path / "empty.csv").write_bytes(b"")
+    assert tuples(read_inferred_csv(spark, str(tmp_path))) == [
+        (1, "search", "phone"),
+        (2, "ads", "phone"),
+        (3, None, "tablet"),
+        (4, "two\nlines", "phone"),
+        (5, "ads", "tablet"),
+    ]
+
+
+@pytest.mark.parametrize("inside, line_end", [("\n", "\r\n"), ("\r\n", "\n"), ("\r", "\n"), ("\r", "\r\n")])
+def test_a_line_break_in_the_first_record_is_not_taken_for_the_line_end(spark, tmp_path, inside, line_end):
+    (tmp_path / "in.csv").write_bytes(f'"a{inside}b{inside}c",x{line_end}d,y{line_end}'.encode())
+    rows = read_typed_csv(spark, str(tmp_path), {"first": "string", "last": "string"})
+    assert tuples(rows) == [(f"a{inside}b{inside}c", "x"), ("d", "y")]
+
+
+@pytest.mark.parametrize(
+    "content, error",
+    [(b"id,other\n1,2\n", MissingDataError), (b"id,name\r1,a\r", DataCheckError), (b"id,ID\n1,2\n", DataCheckError)],
+)
+def test_files_that_would_load_wrongly_are_refused(spark, tmp_path, content, error):
+    (tmp_path / "a.csv").write_bytes(b"id,name\n1,a\n")
+    (tmp_path / "b.csv").write_bytes(content)
+    with pytest.raises(error):
+        read_text_csv(spark, str(tmp_path))
+
+
+def test_one_file_of_one_line_records_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    (tmp_path / "in.csv").write_bytes(b"n,text\r\n" + b"".join(b'%d,"a, ""b"""\r\n' % n for n in range(5000)))
+    rows = read_text_csv(session, str(tmp_path))
+    assert rows.rdd.getNumPartitions() > 5
+    assert tuples(rows) == sorted((str(n), 'a, "b"') for n in range(5000))
+
+
+def test_a_missing_parquet_column_is_an_error(spark, tmp_path):
+    renamed = arrow_table("app_orders", [(1, "2024-04-01", 5.0)]).rename_columns({"revenue": "paid"})
+    pq.write_table(renamed, tmp_path / "app_orders.parquet")
+    with pytest.raises(MissingDataError, match="revenue"):
+        read_table(spark, str(tmp_path), "app_orders")
+
+
 def test_every_row_bears_on_an_inferred_type(spark, tmp_path):
     header = "whole,real,huge,code,blank,at,day,with.dot\n"
     usual = "1,1,1,1,,2024-09-08 00:30:00.000001,2024-09-08,1\n"
@@ -104,6 +152,16 @@ def test_clearing_the_workspace_removes_only_its_own_folder(spark):
     assert workspace.store(spark.range(3), "numbers").count() == 3
 
 
+def test_a_scope_frees_its_tables_also_those_of_other_threads(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    outside = workspace.store(spark.range(3), "numbers")
+    before = set(shared.rglob("*"))
+    with workspace.scope(spark):
+        workspace.store_each({size: spark.range(size) for size in (1, 2)}, "numbers")
+        assert set(shared.rglob("*")) > before
+    assert set(shared.rglob("*")) == before and outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
