@@ -17,13 +17,15 @@ def unpack_json(rows: DataFrame, column: str, members: Sequence[str]) -> DataFra
     """Replace a JSON column by top-level members, which are null unless the whole text is one object.
 
     `from_json` stops at the first closing brace and ignores what follows. The text is therefore parsed
-    as the first element of a list, and counts only if an end mark comes right after it.
+    as the first element of a list, and counts only if an end mark comes right after it. The mark is the
+    text's own hash, which the text cannot contain.
     """
     fields = StructType([StructField(name, StringType()) for name in (*members, "_end_mark")])
     wrapper = StructType().add("_list", ArrayType(fields)).add("_broken", "string")
-    wrapped = F.concat(F.lit('{"_list":['), column, F.lit(',{"_end_mark":""}]}'))
+    mark = F.xxhash64(column).cast("string")
+    wrapped = F.concat(F.lit('{"_list":['), column, F.lit(',{"_end_mark":"'), mark, F.lit('"}]}'))
     # Coming out of a generator, the text is parsed once however many later filters use its members.
     parsed = rows.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))))
-    is_whole = F.col("_broken").isNull() & F.get("_list", 1)["_end_mark"].isNotNull()
+    is_whole = F.col("_broken").isNull() & (F.size("_list") == 2) & (F.get("_list", 1)["_end_mark"] == mark)
     values = [F.when(is_whole, F.get("_list", 0)[name]).alias(name) for name in members]
     return parsed.select(*[name for name in rows.columns if name != column], *values)

@@ -35,16 +35,18 @@ def sorted_slices(rows: DataFrame, order: Sequence[ColumnLike]) -> Slices:
 
     A cut may fall inside a group, so a window over (group, slice) is bounded however large the group
     is. The slices are written because their bounds are sampled and would differ from read to read.
-    Small inputs form a single slice.
+    Inputs that are small both in bytes and in rows form a single slice.
     """
-    fits_one_task = is_small(rows)
-    if not fits_one_task:
-        rows = store(rows, "unsorted")
-        fits_one_task = is_small(rows) and rows.count() <= _MAX_UNSPLIT_ROWS
-    if fits_one_task:
+    if is_small(rows) and _fits_one_task(rows := store(rows, "unsorted")):
         return Slices(rows.withColumn(SLICE, F.lit(0)), is_split=False)
-    sliced = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
-    return Slices(store(sliced, "slices"), is_split=True)
+    sliced = store(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()), "slices")
+    if _fits_one_task(sliced):
+        return Slices(sliced.withColumn(SLICE, F.lit(0)), is_split=False)
+    return Slices(sliced, is_split=True)
+
+
+def _fits_one_task(stored: DataFrame) -> bool:
+    return is_small(stored) and stored.count() <= _MAX_UNSPLIT_ROWS
 
 
 def accumulate(

@@ -112,3 +112,11 @@ def test_connected_components_follow_long_chains_hubs_and_cycles(spark):
     found = connected_components(frame(spark, {"a": "bigint", "b": "bigint"}, links), "a", "b")
     expected = [(node, min(part)) for part in (chain, hub, cycle, pair) for node in part]
     assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+def test_many_rows_of_one_key_are_split_however_small_their_file_is(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.range(400_000).selectExpr("1 AS key", "id div 400 AS time").write.parquet(str(tmp_path / "rows"))
+    slices = sorted_slices(session.read.parquet(str(tmp_path / "rows")), ["key", "time"])
+    assert slices.rows.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 100_000

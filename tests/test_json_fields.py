@@ -15,6 +15,7 @@ def unpacked(spark, texts):
 def test_members_need_one_whole_object(spark):
     broken = ['{"a": "x", "b": "cut', '{"a": "x"} tail', '{"a": "x"}]', '{"a": "x"},{}', "{'a': 'x'}"]
     broken += ['{"a": "x"}}', '{"a": "x"}, "c": 1', '{"a": "x", "b": "\\q"}', '{"a": "x", "c": NaN}']
+    broken += ['{"a": "x"},{"_end_mark":""}', '{"a": "x"},{"_end_mark":""}]}']
     absent = ['{"c": {"a": "inner"}}', '{"a": null}', '[{"a": "x"}]', '{"A": "x"}', "null", "", None]
     cases = {' {"c": {"a": "inner"}, "a": " \\u042e\\""} ': (' Ю"', None)}
     cases |= dict.fromkeys(broken + absent, (None, None))
