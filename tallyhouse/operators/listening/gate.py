@@ -55,10 +55,13 @@ def list_problems(counts: DataFrame) -> DataFrame:
 
 
 def verdicts(counts: DataFrame) -> DataFrame:
-    """Per date, the rows in all marts and whether it `passed`: any problem in any mart fails it."""
+    """Per date, its rows, `problems` and `failed_marts`, and whether it `passed`: any problem fails it."""
+    problems = F.size(F.array_remove(F.map_values("violations"), 0))
     return counts.groupBy(BUSINESS_DATE).agg(
         F.sum("row_count").alias("row_count"),
-        F.bool_and(F.array_max(F.map_values("violations")) == 0).alias("passed"),
+        F.sum(problems).alias("problems"),
+        F.count_if(problems > 0).alias("failed_marts"),
+        (F.sum(problems) == 0).alias("passed"),
     )
 
 

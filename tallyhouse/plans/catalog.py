@@ -19,6 +19,7 @@ _QUERY_MODULES = (listening, quality, sales, assortment, onboarding, acquisition
 
 _FOLDER_JOBS = (
     raw_layer.land_csv,
+    runs.check_raw,
     runs.run_day,
     runs.backfill,
     runs.check_staged,

@@ -1,7 +1,6 @@
 """The three marts as stored tables: staged for checking, or served to the dashboard."""
 
 import logging
-import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -15,13 +14,11 @@ from tallyhouse.operators.core.frames import stack_labelled
 from tallyhouse.operators.listening import gate
 from tallyhouse.operators.listening.marts import MARTS, MEASURES, Mart
 from tallyhouse.session import run_together
-from tallyhouse.sources.dated_table import BUSINESS_DATE, DatedTable, on_dates
+from tallyhouse.sources.dated_table import DatedTable, is_read_failure, on_dates
 from tallyhouse.sources.workspace import store
 
 log = logging.getLogger(__name__)
 
-_UNREADABLE_FILE = re.compile(rf"FAILED_READ_FILE.*/(\w+)/{BUSINESS_DATE}=([0-9-]{{10}})/")
-
 
 @dataclass(frozen=True)
 class Inspection:
@@ -75,26 +72,18 @@ class MartStore:
     def inspect(self, dates: Collection[date]) -> Inspection:
         """Apply the gate to the files as they are written.
 
-        A date with a file that cannot be read counts as having no data, and the scan is repeated
-        without it. Skipping only the bad file would let the rest of that date pass.
+        A date with a file that cannot be read counts as having no data; skipping only the bad file
+        would let the rest of that date pass. Sound marts take one scan, and damaged ones two more.
         """
         marts = self.read(dates)
-        readable = {mart: set(dates) for mart in MARTS}
-        while True:
-            try:
-                return Inspection(marts, store(gate.count_violations(marts, dates), "gate"))
-            except (Py4JJavaError, PySparkException) as error:
-                mart, day = _unreadable_part(error)
-                if day not in readable.get(mart, ()):
-                    raise
-                log.warning("%s cannot be read for %s", mart.name, day)
-                readable[mart].remove(day)
-                marts[mart] = on_dates(marts[mart], readable[mart])
-
-
-def _unreadable_part(error: Exception) -> tuple[Mart | None, date | None]:
-    """The mart and date of the file that a scan failed on, if that is why it failed."""
-    failure = _UNREADABLE_FILE.search(str(error))
-    if not failure:
-        return None, None
-    return {mart.name: mart for mart in MARTS}.get(failure[1]), date.fromisoformat(failure[2])
+        try:
+            return Inspection(marts, store(gate.count_violations(marts, dates), "gate"))
+        except (Py4JJavaError, PySparkException) as error:
+            if not is_read_failure(error):
+                raise
+        damage = run_together(self.spark, [partial(self.table(mart).damaged_dates, dates) for mart in MARTS])
+        for mart, damaged in zip(MARTS, damage):
+            if damaged:
+                log.warning("%s cannot be read for %s", mart.name, ", ".join(map(str, sorted(damaged))))
+                marts[mart] = on_dates(marts[mart], set(dates) - damaged)
+        return Inspection(marts, store(gate.count_violations(marts, dates), "gate"))

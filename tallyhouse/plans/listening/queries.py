@@ -1,23 +1,18 @@
 """Queries on the listening log and its catalogue."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import DataCheckError, MissingDataError
 from tallyhouse.operators.listening import dashboard, listeners, sessions
 from tallyhouse.operators.listening.marts import CONTENT_TYPE_MART, GEO_MART, TITLE_MART, build_marts
 from tallyhouse.operators.profiling import join_loss
 from tallyhouse.plans.listening import runs
-from tallyhouse.plans.listening.mart_store import MartStore
 from tallyhouse.plans.listening.raw_layer import CATALOG, LOG, RawLayer
 from tallyhouse.sources.dated_table import dates_between
 from tallyhouse.sources.tables import Inputs, read_table
 from tallyhouse.sources.workspace import output_path, store_each, write_table
 
-log = logging.getLogger(__name__)
-
 FIRST_DATE, LAST_DATE = date(2024, 9, 1), date(2024, 12, 11)
 
 
@@ -29,10 +24,6 @@ def _catalog(spark: SparkSession, data: Inputs) -> DataFrame:
     return read_table(spark, data, CATALOG)
 
 
-def _layer_folders(spark: SparkSession, output_dir: str | None) -> list[str]:
-    return [output_path(spark, output_dir, name) for name in ("raw", "staging", "serving")]
-
-
 def enriched_sessions(spark: SparkSession, data: Inputs) -> DataFrame:
     """Clean listening sessions with their titles, one row per date and session id.
 
@@ -90,24 +81,6 @@ def partition_readiness(
     return runs.readiness(_dated_log(spark, data), dates_between(first, last))
 
 
-def daily_marts_run(
-    spark: SparkSession, data: Inputs, day: date = FIRST_DATE, output_dir: str | None = None
-) -> DataFrame:
-    """Rehearse one date from end to end: land it, run it, run it again, and return what is served.
-
-    The second run stands for a scheduler's retry, which must change nothing. A failure is logged and
-    leaves the date unpublished. To schedule a date, use `run_day`, which raises instead.
-    """
-    raw, staging, serving = _layer_folders(spark, output_dir)
-    RawLayer(spark, raw).land_day(_catalog(spark, data), read_table(spark, data, LOG), day)
-    try:
-        for _ in range(2):
-            runs.run_day(spark, raw, staging, serving, day)
-    except (MissingDataError, DataCheckError) as failure:
-        log.error("the run failed: %s", failure)
-    return MartStore(spark, serving, serving=True).read_stacked()
-
-
 def marts_backfill(
     spark: SparkSession,
     data: Inputs,
@@ -119,7 +92,7 @@ def marts_backfill(
 
     For a raw layer that has been landed already, use `backfill`.
     """
-    raw, staging, serving = _layer_folders(spark, output_dir)
+    raw, staging, serving = (output_path(spark, output_dir, name) for name in ("raw", "staging", "serving"))
     RawLayer(spark, raw).land(_catalog(spark, data), read_table(spark, data, LOG))
     return runs.backfill(spark, raw, staging, serving, first, last)
 

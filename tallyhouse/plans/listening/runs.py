@@ -17,7 +17,7 @@ from tallyhouse.operators.listening.marts import CONTENT_TYPE_MART, GEO_MART, MA
 from tallyhouse.plans.listening.mart_store import Inspection, MartStore
 from tallyhouse.plans.listening.raw_layer import RawLayer
 from tallyhouse.sources.dated_table import BUSINESS_DATE, date_rows, dates_between
-from tallyhouse.sources.reports import write_reports
+from tallyhouse.sources.reports import report_failure, write_reports
 
 
 def _stage_and_inspect(
@@ -36,12 +36,32 @@ def readiness(log: DataFrame, dates: Collection[date]) -> DataFrame:
     return expected.withColumn("is_ready", F.col("raw_rows") > 0)
 
 
+def _fail_for(dates: Collection[date], reason: str) -> None:
+    if dates:
+        report_failure(f"{reason}: {', '.join(map(str, sorted(dates)))}")
+
+
+def check_raw(spark: SparkSession, raw_dir: str, first: date, last: date | None = None) -> DataFrame:
+    """Say whether the raw layer holds a date, or each of a range. The run fails if one is missing."""
+    dates, log = dates_between(first, last or first), RawLayer(spark, raw_dir).log
+    missing = set(dates) - log.dates()
+    _fail_for(missing, "not in the raw layer")
+    is_ready = ~F.col(BUSINESS_DATE).isin(sorted(missing))
+    counted = readiness(log.read(dates), dates)
+    return counted.select(BUSINESS_DATE, is_ready.alias("is_ready"), F.col("raw_rows").alias("landed_rows"))
+
+
 def check_staged(
-    spark: SparkSession, staging_dir: str, first: date, last: date, output_dir: str | None = None
+    spark: SparkSession, staging_dir: str, first: date, last: date | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """List every problem in the staged marts of a range of dates. Reports a verdict for each date."""
-    counts = MartStore(spark, staging_dir).inspect(dates_between(first, last)).counts
+    """List every problem in the staged marts of a date or a range. The run fails if there is one.
+
+    Reports a verdict for each date.
+    """
+    dates = dates_between(first, last or first)
+    counts = MartStore(spark, staging_dir).inspect(dates).counts
     write_reports(spark, output_dir, verdicts=gate.verdicts(counts))
+    _fail_for(set(dates) - gate.passing_dates(counts), "failed the quality gate")
     return gate.list_problems(counts)
 
 
@@ -64,7 +84,7 @@ def backfill(
     """Build, check and publish the marts of a range of dates, and say what became of each.
 
     A date is `missing` without raw rows, `empty` if none of them is usable, `rejected` by the gate,
-    or `published`. A bad date does not stop the others.
+    or `published`. A bad date does not stop the others, but the run fails unless all are published.
     """
     dates = dates_between(first, last)
     raw = RawLayer(spark, raw_dir)
@@ -72,6 +92,7 @@ def backfill(
     staged = _stage_and_inspect(log, raw.catalog(), staging_dir, dates)
     serving = MartStore(spark, serving_dir, serving=True)
     published = serving.publish(staged)
+    _fail_for(set(dates) - published, "not published")
 
     served = {mart: rows.groupBy(BUSINESS_DATE) for mart, rows in serving.read(published).items()}
     totals = [F.sum(name).alias(name) for name in ("sessions", "total_minutes")]

@@ -4,13 +4,16 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from urllib.parse import unquote, urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SettingsError
-from tallyhouse.session import run_together, unless_configured
-from tallyhouse.sources.folders import exists, partition_values, qualified
+from tallyhouse.session import run_together, set_default
+from tallyhouse.sources.folders import exists, matching_paths, partition_values, qualified
 from tallyhouse.sources.schemas import Schema, as_ddl
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.sources.workspace import is_small
@@ -44,6 +47,18 @@ def dates_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 
+def is_read_failure(error: Exception) -> bool:
+    return "FAILED_READ_FILE" in str(error)
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlparse(uri).path)
+
+
+def _date_of(path: str) -> date:
+    return date.fromisoformat(path.rpartition(f"/{BUSINESS_DATE}=")[2].partition("/")[0])
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """`schema` includes the business date; each date's rows are stored in `sort_by` order."""
@@ -61,16 +76,47 @@ class DatedTable:
         values = partition_values(self.spark, self.path, BUSINESS_DATE)
         return {date.fromisoformat(value) for value in values}
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The whole table, or the given dates without listing the files of any other."""
+    def read(self, dates: Collection[date] | None = None, skip_damage: bool = False) -> DataFrame:
+        """The whole table, or the given dates without listing the files of any other.
+
+        A damaged or vanished file fails the read unless `skip_damage` is set, whatever the session says.
+        """
         present = self.dates() if dates is None else self.dates() & set(dates)
         if not present:
             return empty_table(self.spark, self.schema)
         folders = [self.path] if dates is None else [self.folder(day) for day in sorted(present)]
         reader = self.spark.read.schema(as_ddl(self.schema)).option("basePath", self.path)
+        reader = reader.options(ignoreCorruptFiles=skip_damage, ignoreMissingFiles=skip_damage)
         # Spark would list the folders with a task for each; one for each core does it sooner.
-        with unless_configured(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
-            return reader.parquet(*folders).select(*self.schema)
+        set_default(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
+        return reader.parquet(*folders).select(*self.schema)
+
+    def damaged_dates(self, dates: Collection[date]) -> set[date]:
+        """Those of the dates that have an unreadable file, found in one pass however many there are.
+
+        A file is suspect if it yields no rows, or fewer than its footer states. It counts as damaged only
+        if it also fails when read on its own, which clears empty files and passing storage errors.
+        """
+        rows = self.read(dates, skip_damage=True)
+        if not rows.inputFiles():
+            return set()
+        by_file = rows.groupBy(F.col("_metadata.file_path").alias("file"))
+        decoded = by_file.agg(F.count("*"), F.max(F.hash(*self.schema))).collect()
+        stated = dict(by_file.count().collect())
+        whole = {_plain_path(file) for file, count, _ in decoded if count == stated.get(file)}
+        suspects = [file for file in rows.inputFiles() if _plain_path(file) not in whole]
+        readable = run_together(self.spark, [partial(self._is_readable, file) for file in suspects])
+        return {_date_of(file) for file, is_readable in zip(suspects, readable) if not is_readable}
+
+    def _is_readable(self, file: str) -> bool:
+        reader = self.spark.read.schema(as_ddl(self.schema)).option("ignoreCorruptFiles", False)
+        try:
+            reader.parquet(unquote(file)).write.format("noop").mode("overwrite").save()
+        except (Py4JJavaError, PySparkException) as error:
+            if not is_read_failure(error):
+                raise
+            return False
+        return True
 
     def create_if_absent(self) -> None:
         if not exists(self.spark, self.path):
@@ -108,13 +154,14 @@ class DatedTable:
         """Replace the dates that occur in rows read from another dated table. They need no shuffle."""
         self._write(self._typed(rows), "dynamic", [BUSINESS_DATE])
 
-    def add_delivery(self, rows: DataFrame, delivery: int) -> None:
-        """Add rows to their dates in a numbered subfolder, which a repeat of the call replaces.
+    def add_delivery(self, rows: DataFrame, delivery: int) -> set[date]:
+        """Add rows to their dates in a numbered subfolder, which a repeat replaces, and return those dates.
 
         A table is fed either by deliveries or by whole dates, never both.
         """
         numbered = self._arranged(rows).withColumn("delivery", F.lit(delivery))
         self._write(numbered, "dynamic", [BUSINESS_DATE, "delivery"])
+        return set(map(_date_of, matching_paths(self.spark, f"{self.path}/{BUSINESS_DATE}=*/delivery={delivery}")))
 
     def _clear(self, dates: Collection[date]) -> None:
         """Overwrite each of the dates with no rows."""

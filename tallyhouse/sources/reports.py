@@ -1,6 +1,10 @@
-"""Side reports: the audits and totals that a job delivers beside its main result."""
+"""What a job delivers beside its main result: side reports, and the checks that failed."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 from functools import partial
 
 import pandas as pd
@@ -14,14 +18,50 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 25
 
 
+@dataclass
+class Outcome:
+    """Every report in full by its name, and a message for each failure that did not stop the job."""
+
+    reports: dict[str, DataFrame] = field(default_factory=dict)
+    failures: list[str] = field(default_factory=list)
+
+    @property
+    def exit_status(self) -> int:
+        return 1 if self.failures else 0
+
+
+_watched: ContextVar[tuple[Outcome, ...]] = ContextVar("watched_outcomes", default=())
+
+
+@contextmanager
+def watch_outcome() -> Iterator[Outcome]:
+    """Receive the reports and failures of the jobs that are called within the block."""
+    outcome = Outcome()
+    token = _watched.set((*_watched.get(), outcome))
+    try:
+        yield outcome
+    finally:
+        _watched.reset(token)
+
+
+def report_failure(message: str) -> None:
+    """Mark the run as failed, while the job goes on to return its rows."""
+    log.error("%s", message)
+    for outcome in _watched.get():
+        outcome.failures.append(message)
+
+
 def write_reports(spark: SparkSession, output_dir: str | None, **reports: DataFrame) -> None:
-    """Write each report in full to `reports/<name>`, and show its first rows in the log."""
+    """Write each report in full to `reports/<name>`, hand it to `watch_outcome`, and log its first rows."""
     folder = output_path(spark, output_dir, "reports")
-    run_together(spark, [partial(_write_report, rows, f"{folder}/{name}") for name, rows in reports.items()])
+    written = run_together(spark, [partial(_write_report, rows, f"{folder}/{name}") for name, rows in reports.items()])
+    for outcome in _watched.get():
+        outcome.reports.update(zip(reports, written))
 
 
-def _write_report(rows: DataFrame, path: str) -> None:
+def _write_report(rows: DataFrame, path: str) -> DataFrame:
     written = write_table(rows, path)
     if log.isEnabledFor(logging.INFO):
         preview = pd.DataFrame(written.take(PREVIEW_ROWS), columns=written.columns, dtype=object)
         log.info("report %s\n%s", path, "(empty)" if preview.empty else preview.to_string(index=False))
+    return written

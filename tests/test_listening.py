@@ -3,8 +3,10 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse import cli
 from tallyhouse.errors import DataCheckError, MissingDataError
 from tallyhouse.operators.listening import gate, sessions
 from tallyhouse.operators.listening.marts import GEO_MART, TITLE_MART
@@ -170,6 +172,41 @@ def test_one_unreadable_file_fails_its_whole_date_and_no_other(spark, folders):
     ]
 
 
+def test_damage_of_any_kind_is_found_in_one_go_whatever_the_session_ignores(spark, folders, monkeypatch):
+    runs.backfill(spark, *folders, SUNDAY, MONDAY)
+    staging = MartStore(spark, folders[1])
+    (cut,), (garbled,), (sound,) = (
+        Path(staging.table(mart).folder(day)).glob("*.parquet")
+        for mart, day in ((GEO_MART, SUNDAY), (GEO_MART, MONDAY), (TITLE_MART, MONDAY))
+    )
+    # Made-up damage beside the sound files: a cut copy, and one whose footer is whole but whose pages are not.
+    cut.with_name("part-cut.parquet").write_bytes(cut.read_bytes()[:-20])
+    garbled.with_name("part-garbled.parquet").write_bytes(b"PAR1" + b"\xff" * 40 + garbled.read_bytes()[44:])
+    pq.write_table(pq.ParquetFile(sound).read()[:0], sound.with_name("part-empty.parquet"))
+
+    lenient, scans, count_violations = spark.newSession(), [], gate.count_violations
+    lenient.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    monkeypatch.setattr(gate, "count_violations", lambda *given: scans.append(1) or count_violations(*given))
+    problems = tuples(runs.check_staged(lenient, folders[1], SUNDAY, MONDAY))
+    assert problems == [(GEO_MART.name, day, "no_data", 1) for day in (SUNDAY, MONDAY)] and len(scans) == 2
+
+
+def test_commands_deliver_their_rows_and_end_with_the_status_of_their_checks(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    raw, staging, serving = (f"--{name}-dir={path}" for name, path in zip(("raw", "staging", "serving"), folders))
+    for command in (["check_raw", raw], ["backfill", raw, staging, serving], ["check_staged", staging]):
+        options = [*command, f"--first={SUNDAY}", f"--output-dir={tmp_path}/out"]
+        assert [cli.main([*options, f"--last={last}"]) for last in (MONDAY, THURSDAY)] == [0, 1]
+        assert (THURSDAY,) in tuples(spark.read.parquet(f"{tmp_path}/out/{command[0]}"), "business_dt")
+
+
+def test_readiness_is_answered_from_the_landed_layer(spark, folders, tmp_path):
+    ending = runs.check_raw(spark, folders[0], WEDNESDAY, THURSDAY)
+    assert tuples(ending) == [(WEDNESDAY, True, 1), (THURSDAY, False, 0)]
+    assert tuples(runs.check_raw(spark, folders[0], MONDAY)) == [(MONDAY, True, 2)]
+    assert tuples(runs.check_raw(spark, str(tmp_path / "absent"), MONDAY)) == [(MONDAY, False, 0)]
+
+
 def test_estimated_listeners_are_close_to_the_exact_counts(spark, data_root):
     folder = f"{data_root}/sf0.1"
     _, exact = run_sql(
