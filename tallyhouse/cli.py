@@ -13,9 +13,10 @@ from typing import Any, get_args, get_origin
 from pyspark.errors import AnalysisException
 
 from tallyhouse.errors import SettingsError, TallyhouseError
-from tallyhouse.operators.retail.settings import Period
+from tallyhouse.operators.retail.settings import NamedConditions, Period
 from tallyhouse.plans.catalog import all_jobs
 from tallyhouse.session import build_session
+from tallyhouse.sources.reports import watch_outcome
 from tallyhouse.sources.workspace import write_table
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ value formats:
   date      2024-09-01             period    2010-12:2011-11
   pair      0.8:0.95               list      70,364  or  900001:20417,900002:20418
   paths     name=PATH,name=PATH    no value  none
+  rules     "name=CONDITION;name=CONDITION"
   --data takes a folder that holds <table>.parquet, or a path for each table
 """
 
@@ -40,6 +42,8 @@ def parse_value(kind: Any, text: str) -> Any:
             return None if text.lower() == "none" else parse_value(parts[0], text)
         names_paths = text.partition("=")[0].isidentifier() and "=" in text
         return parse_value(Mapping[str, str], text) if names_paths else text
+    if kind is NamedConditions:
+        return tuple(dict(rule.split("=", 1) for rule in text.split(";") if rule).items())
     if origin is Mapping:
         return dict(entry.split("=", 1) for entry in text.split(","))
     if origin is tuple and parts[-1] is ...:
@@ -52,6 +56,8 @@ def parse_value(kind: Any, text: str) -> Any:
 def format_value(kind: Any, value: Any) -> str:
     """A value as it would be typed."""
     parts = get_args(kind)
+    if kind is NamedConditions:
+        return ";".join(map("=".join, value))
     if get_origin(kind) is not tuple:
         return str(value).encode("unicode_escape").decode()
     if parts[-1] is ...:
@@ -89,14 +95,15 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A subcommand per job. Each field of a settings parameter becomes an option of its own."""
     layout = {"epilog": _FORMATS, "formatter_class": argparse.RawDescriptionHelpFormatter}
     parser = argparse.ArgumentParser(prog="tallyhouse", **layout)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = _describe(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about, **layout)
+        command.set_defaults(function=job)
         command.add_argument(
             "--output-dir", help="folder for the result, exports and reports; else they are shown"
         )
@@ -123,7 +130,7 @@ def job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, Any]:
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = all_jobs()[options.job]
+    job = options.function
     arguments = job_arguments(job, options)
     result = job(build_session(f"tallyhouse {options.job}"), **arguments)
     if result is None:
@@ -135,17 +142,18 @@ def _run(options: argparse.Namespace) -> None:
         result.orderBy(result.columns).show(SHOWN_ROWS, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
     """Run one job. The status is 1 if its data is missing or fails a check, and 2 for bad options."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
-        _run(options)
+        with watch_outcome() as outcome:
+            _run(options)
     except SettingsError as error:
         parser.error(str(error))
     except (TallyhouseError, AnalysisException) as failure:
         log.error("%s", failure)
         return 1
-    return 0
+    return outcome.exit_status

@@ -22,6 +22,7 @@ from tallyhouse.operators.core.ranking import SLICE, sorted_slices
 from tallyhouse.operators.retail.lines import (
     LINE_COLUMNS,
     MANUAL_CODE,
+    PRODUCT_CODE,
     is_cancellation,
     is_product,
     is_sale,
@@ -38,13 +39,13 @@ LINE_ORDER = ["invoice_date", "invoice", "description", "country"]
 _ACROSS_SLICES = -1
 
 
-def matchable_lines(lines: DataFrame) -> DataFrame:
+def matchable_lines(lines: DataFrame, product_pattern: str = PRODUCT_CODE) -> DataFrame:
     """Known customers' purchases and product cancellations, with `units` as they were bought.
 
     A purchase can only meet a cancellation of its own code, so its code needs no test.
     """
     is_purchase = is_sale() & (F.col("quantity") > 0)
-    eligible = F.col("customer_id").isNotNull() & (is_purchase | (is_cancellation() & is_product()))
+    eligible = F.col("customer_id").isNotNull() & (is_purchase | (is_cancellation() & is_product(product_pattern)))
     units = F.when(is_cancellation(), -F.col("quantity")).otherwise(F.col("quantity"))
     return lines.where(eligible).withColumn("units", units).select(*MATCH_KEY, *LINE_ORDER)
 
@@ -184,7 +185,8 @@ def summarize_matches(matches: DataFrame, lines: DataFrame, settings: ShopSettin
         F.count_if(late).alias("late_purchases"),
         from_cents(total(_cancelled_cents(), where=late)).alias("late_revenue"),
     )
-    gross = paid_product_lines(lines).distinct().agg(from_cents(F.sum(line_cents())).alias("gross"))
+    paid = paid_product_lines(lines, settings.product_pattern)
+    gross = paid.distinct().agg(from_cents(F.sum(line_cents())).alias("gross"))
     return side_by_side(counts, gross).select(
         "cancellations",
         "matched",
@@ -208,14 +210,14 @@ def cancellation_ledger(matches: DataFrame) -> DataFrame:
     )
 
 
-def manual_cancel_candidates(lines: DataFrame) -> DataFrame:
+def manual_cancel_candidates(lines: DataFrame, product_pattern: str) -> DataFrame:
     """Purchases for which the same customer got the same amount back by hand on the same day."""
     known = lines.where(F.col("customer_id").isNotNull()).withColumns(
         {"day": day_of("invoice_date"), "cents": line_cents()}
     )
     manual = known.where(is_cancellation() & (F.col("stock_code") == MANUAL_CODE))
     refunds = manual.select("customer_id", "day", (-F.col("cents")).alias("cents")).distinct()
-    flagged = lookup_join(paid_product_lines(known), refunds, refunds.columns, "left_semi")
+    flagged = lookup_join(paid_product_lines(known, product_pattern), refunds, refunds.columns, "left_semi")
     shown = ["invoice", "stock_code", "customer_id", "invoice_date", "quantity", "price"]
     distinct = flagged.select(LINE_COLUMNS).distinct()
     return distinct.select(*shown, from_cents(line_cents()).alias("amount"))

@@ -1,9 +1,12 @@
 """From invoice lines to clean sales, with an account of what each rule removed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of, any_of, first_match, one_row_each, total
+from tallyhouse.errors import SettingsError
+from tallyhouse.functions.columns import all_of, any_of, first_match, one_row_each, or_false, total
 from tallyhouse.functions.dates import calendar_months_between, midnight, month_start
 from tallyhouse.functions.money import from_cents
 from tallyhouse.functions.ratios import percent, ratio
@@ -24,15 +27,21 @@ from tallyhouse.operators.retail.lines import (
     line_cents,
 )
 from tallyhouse.operators.retail.settings import HOLDOUT, MAIN, PREVIOUS, ShopSettings
+from tallyhouse.session import shuffle_partitions
+
+INPUT, DUPLICATE = "input", "duplicate"
+
+_SETTINGS_MARK = "cleaning_settings"
+_COPIES_PER_BLOCK = 10_000
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, settings: ShopSettings) -> DataFrame:
     """Each normalized line once, with its number of `copies` and when it was cancelled, `closed_at`.
 
     The cancelled purchases pass through the same aggregation that removes the copies, which spares
     the lines a join. Matching must see all history, so periods are cut only afterwards.
     """
-    closed = closed_purchases(match_cancellations(matchable_lines(lines)))
+    closed = closed_purchases(match_cancellations(matchable_lines(lines, settings.product_pattern)))
     return (
         stack([lines.withColumn("copies", F.lit(1)), closed])
         .groupBy(LINE_COLUMNS)
@@ -82,14 +91,19 @@ def cleaning_rules(settings: ShopSettings) -> dict[str, Column]:
     """What a distinct line must meet to be a sale, in order, keyed by the reason for failing."""
     closed_at = F.col("closed_at")
     not_known_yet = (F.col("period") != HOLDOUT) & (closed_at >= midnight(settings.decision_date))
-    return {
+    rules = {
         "not_a_sale": is_sale(),
         "quantity": F.col("quantity") > 0,
         "price": F.col("price") > 0,
-        "not_a_product": is_product(),
+        "not_a_product": is_product(settings.product_pattern),
         "cancelled": closed_at.isNull() | not_known_yet,
         "excluded": ~is_excluded(settings),
     }
+    for name, condition in settings.added_rules:
+        if name in (INPUT, DUPLICATE, *rules):
+            raise SettingsError(f"there is already a cleaning step named {name}")
+        rules[name] = F.expr(condition)
+    return rules
 
 
 def is_clean(settings: ShopSettings) -> Column:
@@ -101,15 +115,44 @@ def clean_sales(distinct: DataFrame, settings: ShopSettings, *periods: str) -> D
     return assign_periods(distinct, settings, *periods).where(is_clean(settings)).drop("copies", "closed_at")
 
 
-def returns(distinct: DataFrame) -> DataFrame:
+def sales_to_save(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
+    """All `clean_sales` with their revenue. The settings go into the column metadata, which Parquet keeps."""
+    period = F.col("period").alias("period", metadata={_SETTINGS_MARK: settings.cleaning})
+    revenue = from_cents("cents").alias("revenue")
+    return clean_sales(distinct, settings).select(period, *LINE_COLUMNS, "sale_month", revenue)
+
+
+def require_cleaned_with(saved: DataFrame, settings: ShopSettings) -> None:
+    """Fail unless these `sales_to_save` were made under the same cleaning settings."""
+    used = saved.schema["period"].metadata.get(_SETTINGS_MARK, {})
+    if differing := [name for name, value in settings.cleaning.items() if used.get(name) != value]:
+        found = ", ".join(f"{name} = {used.get(name, 'unknown')}" for name in differing)
+        raise SettingsError(f"the saved clean_sales were made under other settings: {found}")
+
+
+def line_fates(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
+    """Every line of the three periods, copies included, with the first rule that it was `removed_by`, if any."""
+    lines = assign_periods(distinct, settings)
+    failed = first_match((name, ~or_false(test)) for name, test in cleaning_rules(settings).items())
+    # One line may have a large share of all rows as its copies, so they are written out in blocks.
+    starts = F.explode(F.sequence(F.lit(1), F.col("copies") - 1, F.lit(_COPIES_PER_BLOCK)))
+    blocks = lines.where(F.col("copies") > 1).withColumn("start", starts)
+    size = F.least(F.col("copies") - F.col("start"), F.lit(_COPIES_PER_BLOCK)).cast("int")
+    spread = blocks.repartition(shuffle_partitions(lines.sparkSession), *LINE_COLUMNS, "start")
+    copies = spread.withColumn("removed_by", F.explode(F.array_repeat(F.lit(DUPLICATE), size)))
+    return stack([lines.withColumn("removed_by", failed), copies]).select("period", *LINE_COLUMNS, "removed_by")
+
+
+def returns(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
     """Every cancellation among `distinct_lines`, matched or not."""
     amount = from_cents(line_cents()).alias("amount")
-    return distinct.where(is_cancellation()).select(*LINE_COLUMNS, is_product().alias("is_product"), amount)
+    of_product = is_product(settings.product_pattern).alias("is_product")
+    return distinct.where(is_cancellation()).select(*LINE_COLUMNS, of_product, amount)
 
 
 def returns_summary(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
     """The main period's returns against its clean revenue."""
-    returned = is_cancellation() & is_product()
+    returned = is_cancellation() & is_product(settings.product_pattern)
     returned_cents = -total("cents", where=returned)
     return assign_periods(distinct, settings, MAIN).agg(
         F.count_if(returned).alias("return_lines"),
@@ -119,20 +162,22 @@ def returns_summary(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
     )
 
 
-def cleaning_waterfall(distinct: DataFrame, settings: ShopSettings) -> DataFrame:
-    """Rows removed and left after each rule in both years. A row counts under its first failure."""
+def cleaning_waterfall(
+    distinct: DataFrame, settings: ShopSettings, periods: Sequence[str] = (PREVIOUS, MAIN)
+) -> DataFrame:
+    """Rows removed and left after each rule in each period. A row counts under its first failure."""
     rules = cleaning_rules(settings)
-    steps = ["input", "duplicate", *rules]
+    steps = [INPUT, DUPLICATE, *rules]
     kept = len(steps)
-    failed = first_match(((steps.index(name), ~test) for name, test in rules.items()), kept)
+    failed = first_match(((steps.index(name), ~or_false(test)) for name, test in rules.items()), kept)
     fates = one_row_each(
         [
-            {"step": steps.index("duplicate"), "rows_removed": F.col("copies") - 1},
+            {"step": steps.index(DUPLICATE), "rows_removed": F.col("copies") - 1},
             {"step": failed, "rows_removed": 1},
         ]
     )
-    removed = assign_periods(distinct, settings, PREVIOUS, MAIN).select("period", fates)
-    every_step = constant_rows(distinct.sparkSession, [{"period": PREVIOUS}, {"period": MAIN}])
+    removed = assign_periods(distinct, settings, *periods).select("period", fates)
+    every_step = constant_rows(distinct.sparkSession, [{"period": name} for name in periods])
     every_step = every_step.withColumns(
         {"step": F.explode(F.sequence(F.lit(0), F.lit(kept))), "rows_removed": F.lit(0)}
     )

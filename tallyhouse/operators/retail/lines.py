@@ -9,8 +9,8 @@ from tallyhouse.sources.schemas import INPUT_SCHEMAS
 # A line has no key: it is identified by all of its fields.
 LINE_COLUMNS = list(INPUT_SCHEMAS["invoice_lines"])
 
-# The shop's coding scheme. Codes other than product codes are postage, fees and vouchers.
-PRODUCT_CODE = r"\A[0-9]{5}[A-Z]*\z"
+# The default coding scheme. Codes other than product codes are postage, fees and vouchers.
+PRODUCT_CODE = "[0-9]{5}[A-Z]*"
 MANUAL_CODE = "M"
 GOODS_LIKE_PREFIXES = ("GIFT", "DCGS")
 CANCELLATION_PREFIX = "C"
@@ -22,8 +22,9 @@ def normalize_lines(raw: DataFrame) -> DataFrame:
     return raw.select(LINE_COLUMNS).withColumn("stock_code", F.upper("stock_code"))
 
 
-def is_product() -> Column:
-    return F.col("stock_code").rlike(PRODUCT_CODE)
+def is_product(pattern: str) -> Column:
+    """The whole upper-cased code matches the regular expression."""
+    return F.col("stock_code").rlike(rf"(?s)\A(?:{pattern})\z")
 
 
 def is_sale() -> Column:
@@ -47,5 +48,5 @@ def line_cents() -> Column:
     return to_cents(F.col("quantity") * F.col("price"))
 
 
-def paid_product_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(is_paid() & is_product())
+def paid_product_lines(lines: DataFrame, product_pattern: str) -> DataFrame:
+    return lines.where(is_paid() & is_product(product_pattern))

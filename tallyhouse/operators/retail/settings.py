@@ -2,15 +2,22 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NewType
 
 from pyspark.sql import Column
 
 from tallyhouse.errors import SettingsError
 from tallyhouse.functions.columns import ColumnLike
 from tallyhouse.functions.dates import day_of
+from tallyhouse.operators.retail.lines import PRODUCT_CODE
 
 PREVIOUS, MAIN, HOLDOUT = "previous", "main", "holdout"
 
+NamedConditions = NewType("NamedConditions", tuple[tuple[str, str], ...])
+"""Pairs of a name and a condition in Spark SQL."""
+
+_CLEANING_FIELDS = ("previous", "main", "holdout", "decision_date", "product_pattern", "exclusions", "added_rules")
+
 
 def month_after(day: date, months: int) -> date:
     """The first day of the month that lies `months` after the day's own."""
@@ -71,6 +78,9 @@ class ShopSettings:
     Attributes:
         decision_date: Cancellations from this day on were not known when the advice was given.
         exclusions: (invoice, item) pairs that a person has confirmed to be no sale.
+        product_pattern: A regular expression for whole upper-cased product codes.
+        added_rules: What a sale must meet beyond the built-in rules, in order, as named SQL conditions
+            on the columns of a line. An unknown condition fails.
         double_load: First and last day of a range that is known to have been loaded twice.
         abc_bounds: Greatest cumulative revenue share of classes A and B.
         xyz_bounds: Greatest variation of monthly units in classes X and Y.
@@ -90,6 +100,8 @@ class ShopSettings:
     holdout: Period = Period.parse("2011-12")
     decision_date: date = date(2011, 12, 1)
     exclusions: tuple[tuple[str, str], ...] = (("900001", "20417"),)
+    product_pattern: str = PRODUCT_CODE
+    added_rules: NamedConditions = NamedConditions(())
     double_load: tuple[date, date] = (date(2010, 12, 1), date(2010, 12, 9))
     abc_bounds: tuple[float, float] = (0.80, 0.95)
     xyz_bounds: tuple[float, float] = (0.5, 1.0)
@@ -120,6 +132,11 @@ class ShopSettings:
     def periods(self) -> dict[str, Period]:
         return {PREVIOUS: self.previous, MAIN: self.main, HOLDOUT: self.holdout}
 
+    @property
+    def cleaning(self) -> dict[str, str]:
+        """The settings that decide which lines are clean sales, as text."""
+        return {name: str(getattr(self, name)) for name in _CLEANING_FIELDS}
+
     @property
     def new_from(self) -> date:
         """The earliest first sale month of a new item."""

@@ -31,7 +31,8 @@ _SALES_COLUMNS = [
 class Study:
     """Each table is computed when first asked for and then stored, so the lines are cleaned once.
 
-    If `data` names a saved `clean_sales` result, made with the same settings, they are not cleaned at all.
+    If `data` names a saved `clean_sales` result, they are not cleaned at all; it is refused if its
+    cleaning settings differ.
     """
 
     spark: SparkSession
@@ -39,7 +40,8 @@ class Study:
     settings: ShopSettings
 
     def distinct_lines(self) -> DataFrame:
-        return cleaning.distinct_lines(normalize_lines(read_table(self.spark, self.data, "invoice_lines")))
+        lines = normalize_lines(read_table(self.spark, self.data, "invoice_lines"))
+        return cleaning.distinct_lines(lines, self.settings)
 
     def unstored_sales(self, *periods: str) -> DataFrame:
         """The clean sales of the given periods, or of all, for a job that passes over them only once."""
@@ -58,7 +60,10 @@ class Study:
 
     @cached_property
     def _saved_sales(self) -> DataFrame | None:
-        return saved_result(self.spark, self.data, "clean_sales")
+        saved = saved_result(self.spark, self.data, "clean_sales")
+        if saved is not None:
+            cleaning.require_cleaned_with(saved, self.settings)
+        return saved
 
     @cached_property
     def sales(self) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.operators import profiling
 from tallyhouse.operators.core.frames import stack
 from tallyhouse.operators.experiments.events import in_history, user_outcomes
 from tallyhouse.operators.retail import audits
-from tallyhouse.operators.retail.lines import normalize_lines, paid_product_lines
+from tallyhouse.operators.retail.lines import PRODUCT_CODE, normalize_lines, paid_product_lines
 from tallyhouse.operators.retail.settings import ShopSettings
 from tallyhouse.plans.assortment.study import Study
 from tallyhouse.plans.quality import audit, invariants
@@ -96,12 +96,12 @@ def value_counts(spark: SparkSession, data: Inputs) -> DataFrame:
     return profiling.value_counts(fields).where(shown.isNull() | (F.col("position") <= shown))
 
 
-def numeric_summary(spark: SparkSession, data: Inputs) -> DataFrame:
+def numeric_summary(spark: SparkSession, data: Inputs, product_pattern: str = PRODUCT_CODE) -> DataFrame:
     """Exact distribution statistics of line quantities, unit prices and deposits per user.
 
     The upper percentiles tell wholesale orders from typing errors. Users without a deposit count as 0.
     """
-    paid = paid_product_lines(normalize_lines(read_table(spark, data, "invoice_lines")))
+    paid = paid_product_lines(normalize_lines(read_table(spark, data, "invoice_lines")), product_pattern)
     deposits = _users_before_experiment(spark, data).select(from_cents("cents"))
     return profiling.describe_numbers(
         {"quantity": paid.select("quantity"), "price": paid.select("price"), "user_deposit": deposits}

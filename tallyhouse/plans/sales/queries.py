@@ -3,28 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import from_cents
 from tallyhouse.operators.checks import require
 from tallyhouse.operators.retail import audits, cancellations, cleaning, summaries
-from tallyhouse.operators.retail.lines import LINE_COLUMNS, normalize_lines
-from tallyhouse.operators.retail.settings import MAIN, PREVIOUS, ShopSettings
+from tallyhouse.operators.retail.lines import PRODUCT_CODE, normalize_lines
+from tallyhouse.operators.retail.settings import MAIN, PREVIOUS, NamedConditions, ShopSettings
 from tallyhouse.sources.reports import write_reports
 from tallyhouse.sources.tables import Inputs, read_table
 from tallyhouse.sources.workspace import store
 
 DEFAULTS = ShopSettings()
 
+# A shop that also sells vouchers, catalogue goods and postage, and wants no bulk or unnamed lines.
+OWN_RULES = ShopSettings(
+    product_pattern=f"{PRODUCT_CODE}|(GIFT|DCGS).*|POST",
+    added_rules=NamedConditions((("bulk", "quantity <= 100"), ("unnamed", "description <> ''"))),
+)
+
 
 def _lines(spark: SparkSession, data: Inputs) -> DataFrame:
     return normalize_lines(read_table(spark, data, "invoice_lines"))
 
 
-def _matches(lines: DataFrame) -> DataFrame:
-    return cancellations.match_cancellations(cancellations.matchable_lines(lines))
+def _matches(lines: DataFrame, product_pattern: str) -> DataFrame:
+    return cancellations.match_cancellations(cancellations.matchable_lines(lines, product_pattern))
+
+
+def _distinct_lines(spark: SparkSession, data: Inputs, settings: ShopSettings) -> DataFrame:
+    return cleaning.distinct_lines(_lines(spark, data), settings)
 
 
 def _sales(spark: SparkSession, data: Inputs, settings: ShopSettings, *periods: str) -> DataFrame:
-    return cleaning.clean_sales(cleaning.distinct_lines(_lines(spark, data)), settings, *periods)
+    return cleaning.clean_sales(_distinct_lines(spark, data, settings), settings, *periods)
 
 
 def anomaly_profile(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -35,12 +44,12 @@ def anomaly_profile(spark: SparkSession, data: Inputs) -> DataFrame:
     return audits.anomaly_profile(read_table(spark, data, "invoice_lines"))
 
 
-def extreme_lines(spark: SparkSession, data: Inputs, count: int = 5) -> DataFrame:
+def extreme_lines(spark: SparkSession, data: Inputs, count: int = 5, product_pattern: str = PRODUCT_CODE) -> DataFrame:
     """The largest invoice lines by quantity and by price, for a look at outliers.
 
     Cleaning trims no outliers, since most are real wholesale orders; mistakes go on the exclusion list.
     """
-    return audits.extreme_lines(_lines(spark, data), count)
+    return audits.extreme_lines(_lines(spark, data), count, product_pattern)
 
 
 def case_variant_audit(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -59,21 +68,21 @@ def special_code_audit(spark: SparkSession, data: Inputs, settings: ShopSettings
     return audits.special_codes(_lines(spark, data), settings)
 
 
-def item_name_conflicts(spark: SparkSession, data: Inputs) -> DataFrame:
+def item_name_conflicts(spark: SparkSession, data: Inputs, product_pattern: str = PRODUCT_CODE) -> DataFrame:
     """The items that were sold under more than one description.
 
     If these are renamings and typing errors, the code can stand for the item.
     """
-    return audits.name_conflicts(_lines(spark, data))
+    return audits.name_conflicts(_lines(spark, data), product_pattern)
 
 
-def match_cancellations(spark: SparkSession, data: Inputs) -> DataFrame:
+def match_cancellations(spark: SparkSession, data: Inputs, product_pattern: str = PRODUCT_CODE) -> DataFrame:
     """Each cancellation with the purchase that it reverses in full, if there is one.
 
     That is the latest purchase still open with the same customer, item, quantity and price.
     `open_purchases` and `spans_months` tell how much of a guess the choice was.
     """
-    return cancellations.list_matches(_matches(_lines(spark, data)))
+    return cancellations.list_matches(_matches(_lines(spark, data), product_pattern))
 
 
 def late_cancellations(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
@@ -81,23 +90,23 @@ def late_cancellations(spark: SparkSession, data: Inputs, settings: ShopSettings
 
     They stay in the clean sales, or the advice would rest on knowledge of the future.
     """
-    late = _matches(_lines(spark, data)).where(cancellations.is_late(settings))
+    late = _matches(_lines(spark, data), settings.product_pattern).where(cancellations.is_late(settings))
     return cancellations.list_matches(late)
 
 
 def cancellation_report(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
     """How many cancellations were matched, how ambiguously, and what revenue they remove."""
     lines = _lines(spark, data)
-    return cancellations.summarize_matches(_matches(lines), lines, settings)
+    return cancellations.summarize_matches(_matches(lines, settings.product_pattern), lines, settings)
 
 
-def manual_cancel_candidates(spark: SparkSession, data: Inputs) -> DataFrame:
+def manual_cancel_candidates(spark: SparkSession, data: Inputs, product_pattern: str = PRODUCT_CODE) -> DataFrame:
     """Purchases that a manual entry may have reversed: candidates for the exclusion list.
 
     A manual refund names no item, so only customer, day and amount can match. Small amounts match by
     chance, which is why a person decides.
     """
-    return cancellations.manual_cancel_candidates(_lines(spark, data))
+    return cancellations.manual_cancel_candidates(_lines(spark, data), product_pattern)
 
 
 def clean_sales(
@@ -110,16 +119,32 @@ def clean_sales(
 
     Reports the rows that each rule removed, and keeps the cancellations aside as a returns table.
     """
-    distinct = store(cleaning.distinct_lines(_lines(spark, data)), "distinct-lines")
+    distinct = store(_distinct_lines(spark, data, settings), "distinct-lines")
     write_reports(
         spark,
         output_dir,
         removed_rows=cleaning.cleaning_waterfall(distinct, settings),
-        returns=cleaning.returns(distinct),
+        returns=cleaning.returns(distinct, settings),
+    )
+    return cleaning.sales_to_save(distinct, settings)
+
+
+def clean_with_rules(
+    spark: SparkSession, data: Inputs, settings: ShopSettings = OWN_RULES, output_dir: str | None = None
+) -> DataFrame:
+    """Every invoice line with the rule that removed it, under a shop's own product codes and added rules.
+
+    Reports the rows removed and left by each rule, and the kept lines as `clean_sales`, from which the
+    assortment jobs can start under the same settings.
+    """
+    distinct = store(_distinct_lines(spark, data, settings), "distinct-lines")
+    write_reports(
+        spark,
+        output_dir,
+        removed_rows=cleaning.cleaning_waterfall(distinct, settings, list(settings.periods)),
+        clean_sales=cleaning.sales_to_save(distinct, settings),
     )
-    revenue = from_cents("cents").alias("revenue")
-    sales = cleaning.clean_sales(distinct, settings)
-    return sales.select("period", *LINE_COLUMNS, "sale_month", revenue)
+    return cleaning.line_fates(distinct, settings)
 
 
 def cleaning_waterfall(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
@@ -127,7 +152,7 @@ def cleaning_waterfall(spark: SparkSession, data: Inputs, settings: ShopSettings
 
     One row per period and rule. A line counts under the first rule that it fails, so the rows add up.
     """
-    return cleaning.cleaning_waterfall(cleaning.distinct_lines(_lines(spark, data)), settings)
+    return cleaning.cleaning_waterfall(_distinct_lines(spark, data, settings), settings)
 
 
 def returns_summary(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:
@@ -135,7 +160,7 @@ def returns_summary(spark: SparkSession, data: Inputs, settings: ShopSettings =
 
     Partial returns are not subtracted from the sales, and this bounds the error that comes of that.
     """
-    return cleaning.returns_summary(cleaning.distinct_lines(_lines(spark, data)), settings)
+    return cleaning.returns_summary(_distinct_lines(spark, data, settings), settings)
 
 
 def canonical_names(spark: SparkSession, data: Inputs, settings: ShopSettings = DEFAULTS) -> DataFrame:

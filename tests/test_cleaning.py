@@ -6,9 +6,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from tallyhouse.errors import SettingsError
 from tallyhouse.operators.retail import cancellations
 from tallyhouse.operators.retail.lines import normalize_lines
 from tallyhouse.operators.retail.settings import Period, ShopSettings
+from tallyhouse.plans.assortment.queries import abc_classes
 from tallyhouse.plans.plain_sql import statement
 from tallyhouse.plans.sales import queries
 from tests.helpers import assert_same_rows, by_key, frame, run_sql, tuples, write_tables
@@ -170,3 +172,38 @@ def test_estimated_order_quantiles_lie_within_their_rank_error(spark, data_root)
         for estimate, share in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
             nearby = values[max(int((share - 0.001) * count) - 1, 0) : int((share + 0.001) * count) + 1]
             assert nearby[0] <= estimate <= nearby[-1]
+
+
+def test_own_codes_and_added_rules_decide_each_line_and_show_in_the_waterfall(spark, tmp_path):
+    lines = [
+        line(1, "gift_5", 100),
+        *[line(2, "POST"), line("C3", "POST", -1), line(4, "POSTAGE")],
+        line(5, quantity=101, description=""),
+        line(6, description=None),
+        *[line(7, description=" ")] * 20_002,
+    ]
+    fates = queries.clean_with_rules(spark, write_tables(tmp_path, invoice_lines=lines), output_dir=str(tmp_path))
+    assert tuples(fates.groupBy("invoice", "removed_by").count()) == [
+        ("1", None, 1),
+        ("2", "cancelled", 1),
+        ("4", "not_a_product", 1),
+        ("5", "bulk", 1),
+        ("6", "unnamed", 1),
+        ("7", "duplicate", 20_001),
+        ("7", None, 1),
+        ("C3", "not_a_sale", 1),
+    ]
+    added = spark.read.parquet(f"{tmp_path}/reports/removed_rows").where("period = 'main' AND step > 7")
+    assert tuples(added, "step", "rule_name", "rows_removed", "rows_left") == [(8, "bulk", 1, 3), (9, "unnamed", 1, 2)]
+
+    saved = {"clean_sales": f"{tmp_path}/reports/clean_sales"}
+    classes = abc_classes(spark, saved, queries.OWN_RULES)
+    assert tuples(classes, "stock_code", "revenue") == [("10001", 1.0), ("GIFT_5", 100.0)]
+    with pytest.raises(SettingsError, match="product_pattern.*added_rules"):
+        abc_classes(spark, saved)
+
+
+def test_an_added_rule_cannot_replace_a_built_in_one(spark, tmp_path):
+    folder = write_tables(tmp_path, invoice_lines=[line(1)])
+    with pytest.raises(SettingsError, match="price"):
+        queries.cleaning_waterfall(spark, folder, ShopSettings(added_rules=(("price", "true"),)))

@@ -25,6 +25,7 @@ def test_options_become_settings():
     found = arguments(
         "assortment_decision --data invoice_lines=/shop/year=2011 --holdout 2011-12:2012-01"
         " --exclusions 1:10001,2:10002 --abc-bounds 0.7:0.9 --weak-max-buyers none"
+        " --added-rules bulk=quantity<=100;home=country=left('Utopia',3)"
     )
     assert found == {
         "data": {"invoice_lines": "/shop/year=2011"},
@@ -33,6 +34,7 @@ def test_options_become_settings():
             exclusions=(("1", "10001"), ("2", "10002")),
             abc_bounds=(0.7, 0.9),
             weak_max_buyers=None,
+            added_rules=(("bulk", "quantity<=100"), ("home", "country=left('Utopia',3)")),
         ),
     }
     assert arguments("mart_geo --data /tables/v=2") == {"data": "/tables/v=2"}
@@ -70,13 +72,17 @@ def test_a_missing_day_gives_a_failing_status(tmp_path):
 
 def test_extracts_are_loaded_and_can_then_be_queried(spark, tmp_path):
     (tmp_path / "visits.csv").write_text(
-        "user_id,channel,session_start\n1,,2024-04-01 10:00:00\n2,search,2024-04-01 11:00:00\n"
+        "user_id,channel,session_start,session_end,device,region\n"
+        "1,,2024-04-01 10:00:00,,,\n2,search,2024-04-01 11:00:00,,,\n"
     )
     tables, out = f"{tmp_path}/tables", f"{tmp_path}/out"
     load = f"load_extracts --extracts app_visits={tmp_path}/visits.csv --tables-dir {tables}"
     assert cli.main([*load.split(), "--output-dir", out]) == 0
     assert tuples(spark.read.parquet(f"{out}/load_extracts").drop("table_name")) == [
         ("channel", "text", 2, 1, 1),
+        ("device", "text", 2, 0, 0),
+        ("region", "text", 2, 0, 0),
+        ("session_end", "timestamp", 2, 0, 0),
         ("session_start", "timestamp", 2, 2, 2),
         ("user_id", "integer", 2, 2, 2),
     ]
