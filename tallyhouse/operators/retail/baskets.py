@@ -5,6 +5,8 @@ squared is wide: where all of its pairs are asked for, it is cut into tiles that
 and where only stable pairs are, it is usually not expanded at all. Results are exact either way.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,14 +47,18 @@ class Baskets:
         rows = self._bought.where(F.col("abc") == letter).drop("abc")
         return rows.withColumnsRenamed({"stock_code": item, "orders": orders})
 
+    @cached_property
+    def _sizes(self) -> DataFrame:
+        return store(_order_sizes(self._c_rows, self._a_rows).where(F.col("c_items") > 0), "order-sizes")
+
     def pairs(self) -> DataFrame:
         """Every C and A item that share an order, with their buyers and confidence."""
-        return _describe(self._shared_orders(self._c_rows, self._wide_orders(self._c_rows)))
+        return _describe(self._shared_orders(self._c_rows, self._wide_orders(self._sizes)))
 
     def stable_pairs(self, settings: ShopSettings) -> DataFrame:
         """The pairs with enough joint orders, confidence and buyers."""
         needed = _joint_orders_needed(settings)
-        wide = self._wide_orders(self._c_rows)
+        wide = self._wide_orders(self._sizes)
         if wide is None:
             shared = self._shared_orders(self._c_rows, None)
         else:
@@ -64,17 +70,15 @@ class Baskets:
 
     def attachment(self) -> DataFrame:
         """How many purchases of C items were made in an order with any A item."""
-        orders = _order_sizes(self._c_rows, self._a_rows)
         attached = total("c_items", where=F.col("a_items") > 0)
-        return orders.agg(
+        return self._sizes.agg(
             total("c_items").alias("c_purchases"),
             attached.alias("with_a_item"),
             ratio(attached, F.sum("c_items")).alias("with_a_share"),
         )
 
-    def _wide_orders(self, c_rows: DataFrame) -> DataFrame | None:
-        """The orders in which these C rows would make too many pairs, or None if there are none."""
-        sizes = _order_sizes(c_rows, self._a_rows)
+    def _wide_orders(self, sizes: DataFrame) -> DataFrame | None:
+        """The orders whose stored sizes would make too many pairs, or None if there are none."""
         wide = sizes.where(F.col("c_items") * F.col("a_items") > self._tile**2)
         return None if wide.isEmpty() else store(wide, "wide-orders")
 
@@ -116,16 +120,16 @@ class Baskets:
         set_aside = store(set_aside, "set-aside")
         others = self._c_rows.join(set_aside, ["c_item", "invoice"], "left_anti")
 
-        found = store(self._shared_orders(others, self._wide_orders(others)), "shared-orders")
-        candidates = (
-            found.groupBy(_PAIR)
-            .agg(F.sum("shared").alias("so_far"))
-            .join(set_aside.groupBy("c_item").count(), "c_item")
-            .where(F.col("so_far") + F.col("count") >= needed)
-        )
-        confirmed = candidates.join(set_aside, "c_item").join(
-            self._a_rows, ["invoice", "a_item"], "left_semi"
-        )
+        relief = set_aside.groupBy("invoice").agg((-F.count("*")).alias("c_items"))
+        still_wide = self._wide_orders(add_up([wide, relief], ["invoice"]))
+
+        found = store(self._shared_orders(others, still_wide), "shared-orders")
+        so_far = found.groupBy(_PAIR).agg(F.sum("shared").alias("so_far"))
+        # At most `tile` orders per item make one row, so an item with very many partners can be salted.
+        unsearched = set_aside.groupBy("c_item").agg(F.collect_list(F.struct("invoice", "buyer")).alias("aside"))
+        candidates = lookup_join(so_far, unsearched, ["c_item"], "inner", probe=found)
+        possible = candidates.where(F.col("so_far") + F.size("aside") >= needed).select(*_PAIR, F.inline("aside"))
+        confirmed = possible.join(self._a_rows, ["invoice", "a_item"], "left_semi")
         extra = confirmed.select(*_PAIR, "buyer", F.lit(1).alias("shared"))
         return add_up([found, extra], [*_PAIR, "buyer"])
 
@@ -174,7 +178,8 @@ def stable_pairs(
     if among is not None:
         frequent = frequent.where((F.col("abc") == "A") | among)
         if not is_small(sales):
-            sales = _orders_holding(sales, frequent.where(F.col("abc") == "C"))
+            lines = sales.select("invoice", "stock_code", "customer_id")
+            sales = store(_orders_holding(lines, frequent.where(F.col("abc") == "C")), "wanted-orders")
     return Baskets(sales, frequent, tile).stable_pairs(settings)
 
 

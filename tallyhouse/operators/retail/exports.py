@@ -91,7 +91,8 @@ def item_month_mart(sales: DataFrame, decided: DataFrame, names: DataFrame) -> D
     )
     classes = ["abc", "xyz", "item_group", "recommendation"]
     current = decided.select("stock_code", *classes)
-    classed = lookup_join(with_item_names(months, names), current, ["stock_code"], "left")
+    described = current.join(names, "stock_code", "full")
+    classed = lookup_join(months, described, ["stock_code"], "left", probe=sales)
     fiscal_month = F.col("period_month") + 1
     label = F.format_string("%02d %s", fiscal_month, F.lower(F.monthname("sale_month")))
     return classed.fillna(NOT_IN_MAIN, classes).select(
