@@ -57,10 +57,16 @@ def outcomes(counted: Column) -> list[Column]:
 
 
 def user_outcomes(events: DataFrame) -> DataFrame:
-    """One row per user with arm flags, milestones and deposits. Works on a stream as well."""
+    """One row per user with arm flags, milestones and deposits."""
     return events.groupBy("user_id").agg(*arm_flags(), *outcomes(F.lit(True)))
 
 
+def merge_outcomes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The `user_outcomes` of two sets of events together, from those of each."""
+    flags = [F.bool_or(name).alias(name) for name, kind in first.dtypes if kind == "boolean"]
+    return first.unionByName(second).groupBy("user_id").agg(*flags, F.sum("cents").alias("cents"))
+
+
 def once_per_arm(users: DataFrame) -> DataFrame:
     """Turn arm flags into `ab_group`. A user seen in both arms counts in each, with all events."""
     arms = F.array(*[F.when(F.col(f"in_{arm}"), arm) for arm in ARMS])

@@ -46,23 +46,6 @@ _CONVERSIONS = [
 ]
 
 
-def arm_figures(users: DataFrame) -> DataFrame:
-    """Size, conversions and deposits of each arm, from `user_outcomes`."""
-    return (
-        once_per_arm(users)
-        .groupBy("ab_group")
-        .agg(
-            F.count("*").alias("users"),
-            F.count_if(F.col("in_control") & F.col("in_test")).alias("mixed_users"),
-            F.count_if("registered").alias("registered"),
-            F.count_if("first_deposit").alias("first_depositors"),
-            F.count_if("second_deposit").alias("second_depositors"),
-            amount_per(F.sum("cents"), F.count("*")).alias("arpu"),
-            from_cents(F.stddev_samp("cents")).alias("deposit_std"),
-        )
-    )
-
-
 def _compare_overall(users: DataFrame) -> DataFrame:
     metrics = [_ARPU, Metric("arppu", "cents", is_rate=False, among=is_payer()), *_CONVERSIONS]
     return compare_arms(metric_moments(once_per_arm(users), metrics))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.experiments import bootstrap, funnels, propensity, readouts, validity
+from tallyhouse.operators.experiments import bootstrap, funnels, monitor, propensity, readouts, validity
 from tallyhouse.operators.experiments.events import (
     deposit_summary,
     in_experiment,
@@ -99,7 +99,7 @@ def experiment_readout(spark: SparkSession, data: Inputs, output_dir: str | None
         spark,
         output_dir,
         **input_audit({EVENTS: events}),
-        arm_sizes=readouts.arm_figures(users).select("ab_group", "users", "mixed_users"),
+        arm_sizes=monitor.arm_sums(users).select("ab_group", "users", "mixed_users"),
         users_in_both_arms=users.where("in_control AND in_test").select("user_id"),
     )
     return readouts.overall_readout(users)

@@ -1,11 +1,14 @@
 """Reading an inbox as a stream, and working through it in numbered batches."""
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import is_local, unless_configured
 from tallyhouse.sources.schemas import INPUT_SCHEMAS, as_ddl
+from tallyhouse.sources.tables import require_columns
+from tallyhouse.sources.workspace import scope
 
 # A backlog is cut into batches of this size, so that a failure repeats a bounded amount of work.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -23,7 +26,13 @@ _STATE_SETTINGS = {
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files anywhere under the inbox, as a stream with the table's declared schema."""
+    """The Parquet files anywhere under the inbox, as a stream with the table's declared schema.
+
+    The last file by name must have every declared column, since a missing one would be read as nulls.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inbox).inputFiles()
+    if files:
+        require_columns(spark.read.parquet(unquote(max(files))), INPUT_SCHEMAS[table])
     return (
         spark.readStream.schema(as_ddl(INPUT_SCHEMAS[table]))
         .options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True)
@@ -43,11 +52,17 @@ def process_arrivals(
     """Pass each new batch with its number to `apply_batch`, and return when none is left.
 
     For an aggregated stream a batch holds the groups that changed. After a crash the last batch comes
-    again under the same number, so `apply_batch` must give the same tables when repeated.
+    again under the same number, so `apply_batch` must give the same tables when repeated. Its
+    intermediate tables are freed after each batch.
     """
+
+    def apply_in_scope(rows: DataFrame, batch: int) -> None:
+        with scope(rows.sparkSession):
+            apply_batch(rows, batch)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_in_scope)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(availableNow=True)
     )

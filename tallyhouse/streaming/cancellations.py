@@ -4,35 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.retail import cancellations
 from tallyhouse.operators.retail.cancellations import LINE_ORDER, MATCH_KEY
-from tallyhouse.operators.retail.lines import is_cancellation, normalize_lines
-from tallyhouse.sources.workspace import is_small
+from tallyhouse.operators.retail.lines import PRODUCT_CODE, is_cancellation, normalize_lines
+from tallyhouse.sources.workspace import store
 from tallyhouse.streaming import arrivals
-from tallyhouse.streaming.tables import BatchTable, UpsertTable
+from tallyhouse.streaming.tables import BUCKET, BatchTable, StreamTable, buckets_in, hash_bucket
 
 
-def update_cancellation_ledger(spark: SparkSession, inbox: str, state_dir: str) -> DataFrame:
+def update_cancellation_ledger(
+    spark: SparkSession, inbox: str, state_dir: str, product_pattern: str = PRODUCT_CODE
+) -> DataFrame:
     """Revise the stored matches that new lines affect, and return the ledger by item and month.
 
     Lines match by invoice date, not by arrival, so a late line can undo earlier matches. It cannot
-    reach beyond its own customer, item, quantity and price, and only those keys are matched again.
+    reach beyond its own customer, item, quantity and price, so only the buckets of those keys are read
+    from the stored lines, and only those keys are matched again.
     """
     arriving = normalize_lines(arrivals.read_arrivals(spark, inbox, "invoice_lines"))
-    matchable = cancellations.matchable_lines(arriving)
+    matchable = cancellations.matchable_lines(arriving, product_pattern)
     line_schema = dict(matchable.dtypes)
     match_schema = line_schema | {"purchase": matchable.select(LINE_ORDER).schema.simpleString()}
-    lines = BatchTable(spark, f"{state_dir}/lines", line_schema)
-    matches = UpsertTable(
-        BatchTable(spark, f"{state_dir}/matches", match_schema), key=[*MATCH_KEY, *LINE_ORDER]
-    )
+    lines = StreamTable(BatchTable(spark, f"{state_dir}/lines", line_schema | {BUCKET: "int"}))
+    matches = StreamTable(BatchTable(spark, f"{state_dir}/matches", match_schema), [*MATCH_KEY, *LINE_ORDER])
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        lines.write(rows, batch)
-        history, new = lines.read().select(*line_schema), lines.read([batch])
-        cancelled = history.where(is_cancellation())
-        # A key is affected if it has both a new line and a cancellation; look up the smaller side.
-        larger, smaller = (cancelled, new) if is_small(new) else (new, cancelled)
-        affected = cancellations.with_keys_of(larger, smaller)
-        matches.upsert(cancellations.match_cancellations(history, keys_of=affected), batch)
+        new = store(rows.distinct().withColumn(BUCKET, hash_bucket(*MATCH_KEY)), "new-lines")
+        lines.add(new, batch)
+        nearby = lines.read(before=batch + 1, buckets=buckets_in(new)).drop(BUCKET)
+        affected = store(cancellations.with_keys_of(nearby.where(is_cancellation()), new), "affected")
+        matches.add(cancellations.match_cancellations(nearby, keys_of=affected), batch)
 
     arrivals.process_arrivals(matchable, apply_batch, state_dir)
     return cancellations.cancellation_ledger(matches.read())

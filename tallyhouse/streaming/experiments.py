@@ -2,22 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.experiments.events import in_experiment, user_outcomes
-from tallyhouse.operators.experiments.readouts import arm_figures
+from tallyhouse.operators.core.frames import add_up
+from tallyhouse.operators.experiments.events import in_experiment, merge_outcomes, user_outcomes
+from tallyhouse.operators.experiments.monitor import arm_figures, arm_sums
+from tallyhouse.sources.workspace import store
 from tallyhouse.streaming import arrivals
-from tallyhouse.streaming.tables import upsert_table_like
+from tallyhouse.streaming.tables import BUCKET, StreamTable, buckets_in, hash_bucket
 
 
 def update_experiment_monitor(spark: SparkSession, inbox: str, state_dir: str) -> DataFrame:
-    """Fold new events into each user's outcomes, and publish both arms' figures after every batch."""
+    """Fold new events into each user's outcomes, and publish both arms' figures after every batch.
+
+    The arms' sums lose the old outcomes of the users who changed and gain their new ones. Only the buckets
+    of those users are read, so a batch costs what it changes.
+    """
     events = arrivals.read_arrivals(spark, inbox, "product_events").where(in_experiment())
-    outcomes = user_outcomes(events)
-    users = upsert_table_like(outcomes, f"{state_dir}/users", ["user_id"])
-    arms = upsert_table_like(arm_figures(outcomes), f"{state_dir}/arms", ["ab_group"])
+    outcomes = _in_buckets(user_outcomes(events))
+    users = StreamTable.like(outcomes, f"{state_dir}/users", ["user_id"])
+    sums = StreamTable.like(arm_sums(outcomes), f"{state_dir}/sums", ["ab_group"])
+    arms = StreamTable.like(arm_figures(arm_sums(outcomes)), f"{state_dir}/arms", ["ab_group"])
 
-    def apply_batch(changed_users: DataFrame, batch: int) -> None:
-        users.upsert(changed_users, batch)
-        arms.upsert(arm_figures(users.read()), batch)
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        arrived = store(_in_buckets(user_outcomes(rows)), "arrived-outcomes")
+        nearby = users.read(before=batch, buckets=buckets_in(arrived))
+        same_user = nearby["user_id"].eqNullSafe(arrived["user_id"])
+        old = store(nearby.join(arrived, same_user, "left_semi"), "old-outcomes")
+        new = _in_buckets(merge_outcomes(old, arrived))
+        sums.add(add_up([sums.read(before=batch), arm_sums(old, sign=-1), arm_sums(new)], ["ab_group"]), batch)
+        users.add(new, batch)
+        arms.add(arm_figures(sums.read()), batch)
 
-    arrivals.process_arrivals(outcomes, apply_batch, state_dir)
+    arrivals.process_arrivals(events, apply_batch, state_dir)
     return arms.read()
+
+
+def _in_buckets(users: DataFrame) -> DataFrame:
+    return users.withColumn(BUCKET, hash_bucket("user_id"))

@@ -1,6 +1,7 @@
 """The daily marts, kept current as listening log files arrive."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +10,11 @@ from tallyhouse.operators.listening.marts import build_marts
 from tallyhouse.operators.listening.sessions import dated_log
 from tallyhouse.plans.listening.mart_store import MartStore
 from tallyhouse.plans.listening.raw_layer import CATALOG, LOG, RawLayer
-from tallyhouse.sources.dated_table import dates_in, on_dates
+from tallyhouse.sources.dated_table import BUSINESS_DATE, date_rows, dates_in, on_dates
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.workspace import store_each
+from tallyhouse.sources.workspace import scope, store_each
 from tallyhouse.streaming import arrivals
+from tallyhouse.streaming.tables import BatchTable
 
 log = logging.getLogger(__name__)
 
@@ -21,23 +23,31 @@ def update_marts(spark: SparkSession, inbox: str, catalog_path: str, state_dir:
     """Rebuild the marts of the dates that received rows, and return what is served.
 
     Distinct listeners don't add up across batches, so a touched date is rebuilt from all of its rows.
-    If it now fails the gate, its earlier version is withdrawn too.
+    If it now fails the gate, its earlier version is withdrawn too. Batches only land their rows and note
+    their dates; each date is then rebuilt once, however long the backlog was, or by the next run after a crash.
     """
     landed = RawLayer(spark, f"{state_dir}/raw").log
     catalog = read_table(spark, {CATALOG: catalog_path}, CATALOG)
     serving = MartStore(spark, f"{state_dir}/serving", serving=True)
-
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        touched = dates_in(rows)
-        if not touched:
-            return
-        landed.add_delivery(rows, batch)
-        marts = store_each(build_marts(landed.read(touched), catalog), "mart")
-        passed = gate.passing_dates(gate.count_violations(marts, touched))
-        serving.replace_dates({mart: on_dates(built, passed) for mart, built in marts.items()}, touched)
-        for day in sorted(touched - passed):
-            log.info("%s failed the quality gate and is not served", day)
-
-    stream = dated_log(arrivals.read_arrivals(spark, inbox, LOG))
-    arrivals.process_arrivals(stream, apply_batch, state_dir)
+    touched = BatchTable(spark, f"{state_dir}/touched", {BUSINESS_DATE: "date"})
+    rebuilt = BatchTable(spark, f"{state_dir}/rebuilt", {BUSINESS_DATE: "date"})
+
+    def land(rows: DataFrame, batch: int) -> None:
+        touched.write(date_rows(spark, landed.add_delivery(rows, batch)), batch)
+
+    arrivals.process_arrivals(dated_log(arrivals.read_arrivals(spark, inbox, LOG)), land, state_dir)
+    rebuilt_through = max(rebuilt.batches(), default=-1)
+    if pending := [batch for batch in touched.batches() if batch > rebuilt_through]:
+        dates = dates_in(touched.read(pending))
+        _rebuild(landed.read(dates), catalog, serving, dates)
+        rebuilt.write(date_rows(spark, dates), pending[-1])
     return serving.read_stacked()
+
+
+def _rebuild(rows: DataFrame, catalog: DataFrame, serving: MartStore, dates: set[date]) -> None:
+    with scope(rows.sparkSession):
+        marts = store_each(build_marts(rows, catalog), "mart")
+        passed = gate.passing_dates(gate.count_violations(marts, dates))
+        serving.replace_dates({mart: on_dates(built, passed) for mart, built in marts.items()}, dates)
+    for day in sorted(dates - passed):
+        log.info("%s failed the quality gate and is not served", day)

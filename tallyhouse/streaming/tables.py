@@ -1,9 +1,9 @@
 """Parquet tables that a stream writes with one folder per batch, so a replay overwrites itself."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.core.ranking import first_per_group
@@ -11,7 +11,24 @@ from tallyhouse.sources.folders import exists, partition_values
 from tallyhouse.sources.schemas import Schema, as_ddl
 from tallyhouse.sources.tables import empty_table
 
+BUCKET = "bucket"
+
 _BATCH = "batch"
+_HASH_BUCKETS = 1 << 16
+# Readers skip whole row groups, so small ones let a lookup read little beyond its buckets.
+_ROW_GROUP_BYTES = 1 << 20
+# A longer list of buckets takes more time to plan than it saves.
+_LONGEST_FILTER = _HASH_BUCKETS // 16
+
+
+def hash_bucket(*key: str) -> Column:
+    """One of a fixed number of buckets for each value of a key."""
+    return F.pmod(F.xxhash64(*key), _HASH_BUCKETS).cast("int")
+
+
+def buckets_in(rows: DataFrame) -> set[int]:
+    """The buckets that occur. This fetches one row per bucket."""
+    return {bucket for (bucket,) in rows.select(BUCKET).distinct().collect()}
 
 
 @dataclass(frozen=True)
@@ -28,6 +45,8 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         writer = rows.select(*self.schema).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if BUCKET in self.schema:
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.parquet(self._folder(batch))
 
     def batches(self) -> list[int]:
@@ -37,46 +56,66 @@ class BatchTable:
             numbers.pop()
         return numbers
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, each with its `batch`."""
+    def read(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of the given batches, each with its `batch`."""
         schema = {**self.schema, _BATCH: "bigint"}
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
-        if not folders:
+        if not batches:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(as_ddl(schema)).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(as_ddl(schema)).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batches))
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A table with one row per key, of which a batch writes only the rows that it changes.
-
-    Reading takes each key's latest row. Every `snapshot_every` batches the whole table is written
-    instead, so a read never merges more folders than that, and older ones may be archived.
-    """
-
-    versions: BatchTable
-    key: Sequence[str]
-    snapshot_every: int = 16
-
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        if batch and batch % self.snapshot_every == 0:
-            numbered = changes.select(*self.versions.schema, F.lit(batch).alias(_BATCH))
-            changes = self._latest(numbered.unionByName(self._since_snapshot(before=batch)))
-        self.versions.write(changes, batch)
+class StreamTable:
+    """A table of which a batch writes only what it adds. With a `key`, the latest row of each key counts.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        return self._latest(self._since_snapshot(before))
-
-    def _since_snapshot(self, before: int | None) -> DataFrame:
-        batches = [batch for batch in self.versions.batches() if before is None or batch < before]
-        snapshot = max((batch for batch in batches if batch % self.snapshot_every == 0), default=0)
-        return self.versions.read([batch for batch in batches if batch >= snapshot])
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_per_group(versions, self.key, [F.desc(_BATCH)]).drop(_BATCH)
+    Every fourth batch takes the three before it into its folder, every sixteenth the fifteen before it, and
+    so on. After n batches a read thus opens O(log n) folders, and a row has been written O(log n) times.
+    Folders that were taken in are no longer read once their successor is committed, and may be archived.
 
+    Rows with a `BUCKET` column are stored in its order, so that Parquet can skip the buckets not asked for.
+    """
 
-def upsert_table_like(rows: DataFrame, path: str, key: Sequence[str]) -> UpsertTable:
-    """An upsert table with the columns of a frame or stream."""
-    return UpsertTable(BatchTable(rows.sparkSession, path, dict(rows.dtypes)), key)
+    folders: BatchTable
+    key: Sequence[str] = ()
+    merge_every: int = 4
+
+    @classmethod
+    def like(cls, rows: DataFrame, path: str, key: Sequence[str] = ()) -> "StreamTable":
+        """A table with the columns of a frame or stream."""
+        return cls(BatchTable(rows.sparkSession, path, dict(rows.dtypes)), key)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        taken_in = self._live_folders(before=batch, first=self._first_held(batch))
+        if taken_in:
+            numbered = rows.select(*self.folders.schema, F.lit(batch).alias(_BATCH))
+            rows = self._current(numbered.unionByName(self.folders.read(taken_in)))
+        if BUCKET in rows.columns:
+            rows = rows.repartitionByRange(BUCKET, F.xxhash64(*rows.columns)).sortWithinPartitions(BUCKET)
+        self.folders.write(rows, batch)
+
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now or as it was before a batch. Rows outside `buckets` may be left out."""
+        rows = self.folders.read(self._live_folders(before))
+        if buckets is not None and len(buckets) <= _LONGEST_FILTER:
+            rows = rows.where(f"{BUCKET} IN ({', '.join(map(str, sorted(buckets)))})" if buckets else "false")
+        return self._current(rows)
+
+    def _first_held(self, batch: int) -> int:
+        """The first of the batches whose rows this batch's folder holds."""
+        span = 1
+        while (batch + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return batch + 1 - span
+
+    def _live_folders(self, before: int | None, first: int = 0) -> list[int]:
+        live = []
+        for batch in reversed(self.folders.batches()):
+            if batch >= first and (before is None or batch < before):
+                live.append(batch)
+                before = self._first_held(batch)
+        return live
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        latest = first_per_group(rows, self.key, [F.desc(_BATCH)]) if self.key else rows
+        return latest.drop(_BATCH)

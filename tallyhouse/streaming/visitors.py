@@ -7,36 +7,40 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.core.frames import add_up
 from tallyhouse.operators.growth.activity import daily_active_users
 from tallyhouse.operators.growth.attribution import first_touches
+from tallyhouse.sources.workspace import store
 from tallyhouse.streaming import arrivals
-from tallyhouse.streaming.tables import upsert_table_like
+from tallyhouse.streaming.tables import BUCKET, StreamTable, buckets_in
 
 
 def update_first_touches(spark: SparkSession, inbox: str, state_dir: str) -> DataFrame:
     """Insert new users and update known ones; a late session may move a first visit or channel."""
     touches = first_touches(arrivals.read_arrivals(spark, inbox, "app_visits"))
-    users = upsert_table_like(touches, f"{state_dir}/users", ["user_id"])
-    arrivals.process_arrivals(touches, users.upsert, state_dir)
+    users = StreamTable.like(touches, f"{state_dir}/users", ["user_id"])
+    arrivals.process_arrivals(touches, users.add, state_dir)
     return users.read()
 
 
 def update_daily_active_users(spark: SparkSession, inbox: str, state_dir: str) -> DataFrame:
     """Add the users seen for the first time on a date to that date's exact count.
 
-    A user's day is new if it has only ever been seen in the current batch. This is asked of an
-    aggregation because `dropDuplicates` would shuffle all of a robot's sessions to one task.
+    The users of each date are stored by date, and a batch reads only the dates that it touches. Spark's
+    `dropDuplicates` on the stream would instead shuffle all of a robot's sessions to one task.
     """
     visits = arrivals.read_arrivals(spark, inbox, "app_visits")
-    user_days = (
-        visits.withColumn("batch_time", F.current_timestamp())
-        .groupBy(day_of("session_start").alias("activity_dt"), "user_id")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    counts = upsert_table_like(daily_active_users(user_days), f"{state_dir}/dau", ["activity_dt"])
-
-    def apply_batch(seen: DataFrame, batch: int) -> None:
-        gained = daily_active_users(seen.where("is_new")).withColumn("changed", F.lit(1))
+    day = day_of("session_start")
+    dated = visits.where(day.isNotNull())
+    user_days = dated.select(day.alias("activity_dt"), "user_id", F.unix_date(day).alias(BUCKET))
+    seen = StreamTable.like(user_days, f"{state_dir}/seen")
+    counts = StreamTable.like(daily_active_users(user_days), f"{state_dir}/dau", ["activity_dt"])
+
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        arrived = store(rows.distinct(), "user-days")
+        known = seen.read(before=batch, buckets=buckets_in(arrived))
+        new = store(arrived.join(known, ["activity_dt", "user_id"], "left_anti"), "new-user-days")
+        seen.add(new, batch)
+        gained = daily_active_users(new).withColumn("changed", F.lit(1))
         totals = add_up([gained, counts.read(before=batch)], ["activity_dt"])
-        counts.upsert(totals.where(F.col("changed").isNotNull()), batch)
+        counts.add(totals.where(F.col("changed").isNotNull()), batch)
 
     arrivals.process_arrivals(user_days, apply_batch, state_dir)
     return counts.read()
