@@ -1,5 +1,6 @@
 """A forecast of each user's 28-day revenue from their first week."""
 
+import math
 from datetime import date
 
 from pyspark.ml.feature import FeatureHasher
@@ -20,9 +21,6 @@ _HASH_BUCKETS = 1 << 9
 # Every effect is shrunk as if this many more users had shown none.
 _PRIOR_USERS = 5
 
-# In training, no user's later revenue counts for more than this many times that of a typical payer.
-_LARGEST_INFLUENCE = 100
-
 
 def first_weeks(visits: DataFrame, orders: DataFrame, holdout_from: date, young_from: date) -> DataFrame:
     """Per user: what they did in the first week, their `revenue_28`, and a `split` by first visit."""
@@ -69,25 +67,43 @@ def _with_features(users: DataFrame) -> DataFrame:
     return hasher.transform(users.withColumns(terms))
 
 
-def forecast_revenue(users: DataFrame) -> DataFrame:
-    """`predicted_28`: the first week's revenue plus a ridge regression's estimate of the rest.
+def training_targets(users: DataFrame, clip_multiple: float | None) -> DataFrame:
+    """The training users with `later_revenue`, from after their first week, and whether it `is_clipped`.
 
-    The model is fitted to the training users by the normal equations, in a single pass. Its targets are
-    winsorised, or one robot's payments would inflate the forecast for everybody like it.
+    Targets are winsorised at `clip_multiple` times the geometric mean of those that are not zero, or one
+    robot's payments would inflate the forecast for everybody like it. None leaves them as they are.
     """
     training = users.where(F.col("split") == "train")
-    later = F.col("revenue_28") - F.col("revenue_7")
-    training_users, typical = training.agg(F.count("*"), F.exp(F.avg(F.ln(F.abs(later))))).first()
-    if training_users:
+    later, limit = F.col("revenue_28") - F.col("revenue_7"), math.inf
+    if clip_multiple is not None:
+        (typical,) = training.agg(F.exp(F.avg(F.ln(F.abs(later))))).first()
+        limit = round(clip_multiple * (typical or 0.0), 2)
+    clipped = F.greatest(F.lit(-limit), F.least(later, F.lit(limit)))
+    return training.withColumns({"later_revenue": clipped, "is_clipped": F.abs(later) > limit})
+
+
+def clipped_targets(training: DataFrame) -> DataFrame:
+    """How many of the `training_targets` were clipped, and at what amount."""
+    return training.agg(
+        F.count("*").alias("training_users"),
+        F.count_if("is_clipped").alias("clipped_users"),
+        F.max(F.when(F.col("is_clipped"), F.abs("later_revenue"))).alias("clipped_at"),
+    )
+
+
+def forecast_revenue(users: DataFrame, training: DataFrame) -> DataFrame:
+    """`predicted_28`: the first week's revenue plus a ridge regression's estimate of the rest.
+
+    The model is fitted to the `training_targets` by the normal equations, in a single pass.
+    """
+    if training_users := training.count():
         learner = LinearRegression(
             labelCol="later_revenue",
             solver="normal",
             regParam=_PRIOR_USERS / training_users,
             standardization=False,
         )
-        limit = F.lit(round(_LARGEST_INFLUENCE * (typical or 0.0), 2))
-        labelled = training.withColumn("later_revenue", F.greatest(-limit, F.least(later, limit)))
-        scored = learner.fit(_with_features(labelled)).transform(_with_features(users))
+        scored = learner.fit(_with_features(training)).transform(_with_features(users))
     else:
         scored = users.withColumn("prediction", F.lit(0.0))
     predicted = F.round(F.col("revenue_7") + F.col("prediction"), 6).alias("predicted_28")

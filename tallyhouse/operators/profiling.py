@@ -1,6 +1,6 @@
 """Profiles that apply to any table: nulls, copies, time coverage, frequencies and distributions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,19 +17,36 @@ from tallyhouse.sources.workspace import store
 
 SUMMARY_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99, "p999": 0.999}
 
+_FLOATS = ("float", "double")
 _KINDS = {"bigint": "integer", "double": "number", "timestamp_ntz": "timestamp", "string": "text"}
 
 
-def null_profile(rows: DataFrame) -> DataFrame:
-    """Type and missing values of each column, in one scan. NaN is missing; blank text is not."""
+def _filled_flags(rows: DataFrame) -> list[Column]:
+    """For each column, whether it has a value. NaN is missing; blank text is not."""
+    values = [F.nanvl(quoted(name), F.lit(None)) if kind in _FLOATS else quoted(name) for name, kind in rows.dtypes]
+    return [value.isNotNull() for value in values]
 
-    def filled(name: str, kind: str) -> Column:
-        return F.count(F.nanvl(quoted(name), F.lit(None)) if kind in ("float", "double") else quoted(name))
 
-    counts = rows.agg(
-        F.count("*").alias("row_count"),
-        F.array(*[filled(name, kind) for name, kind in rows.dtypes]).alias("filled"),
-    )
+def digest(rows: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
+    """One pass that answers several profiles: a row per day, value of `by` and pattern of `filled` columns.
+
+    Each has its `row_count`, the `duplicates` among those rows, and its `first_ts` and `last_ts`.
+    """
+    moment = F.col(time).cast("timestamp_ntz")
+    groups = count_copies(rows).groupBy(day_of(moment), F.array(*_filled_flags(rows)).alias("filled"), *by)
+    measured = groups.agg(*duplicate_measures(), F.min(moment).alias("first_ts"), F.max(moment).alias("last_ts"))
+    return measured.select("filled", *by, "row_count", "duplicates", "first_ts", "last_ts")
+
+
+def null_profile(rows: DataFrame, from_digest: DataFrame | None = None) -> DataFrame:
+    """Type and missing values of each column, in one scan of the rows or from their `digest`."""
+    if from_digest is None:
+        source, weight, flags = rows, F.lit(1), _filled_flags(rows)
+    else:
+        source, weight = from_digest, F.col("row_count")
+        flags = [F.col("filled")[index] for index in range(len(rows.columns))]
+    filled = F.array(*[total(weight, where=flag) for flag in flags])
+    counts = source.agg(total(weight).alias("row_count"), filled.alias("filled"))
     columns = counts.select("row_count", F.posexplode("filled").alias("index", "filled_count"))
     missing = F.col("row_count") - F.col("filled_count")
     return columns.select(
@@ -84,27 +101,21 @@ def null_patterns(rows: DataFrame, missing: Mapping[str, str], shares: Mapping[s
 
 def period_coverage(times: Mapping[str, DataFrame]) -> DataFrame:
     """First and last time, rows and active days per month and overall, from one-column frames."""
-    moments = {
-        table: rows.toDF("moment").select(F.col("moment").cast("timestamp_ntz"))
-        for table, rows in times.items()
-    }
-    days = (
-        stack_labelled(moments, "table_name")
-        .groupBy("table_name", day_of("moment").alias("day"))
-        .agg(F.min("moment").alias("first"), F.max("moment").alias("last"), F.count("*").alias("rows"))
-        .where(F.col("first").isNotNull())
-    )
+    moment = F.col("moment").cast("timestamp_ntz")
+    spans = [moment.alias("first_ts"), moment.alias("last_ts"), F.lit(1).alias("row_count")]
+    return coverage_of_spans({table: rows.toDF("moment").select(spans) for table, rows in times.items()})
+
+
+def coverage_of_spans(spans: Mapping[str, DataFrame]) -> DataFrame:
+    """`period_coverage` from counts of rows between two times of one day. An empty table has its overall row."""
+    extent = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    extent.append(total("row_count").alias("row_count"))
+    days = stack_labelled(spans, "table_name").groupBy("table_name", day_of("first_ts").alias("day")).agg(*extent)
     month_and_overall = F.explode(F.array(month_start("day"), F.lit(None)))
-    return (
-        days.withColumn("period_month", month_and_overall)
-        .groupBy("table_name", "period_month")
-        .agg(
-            F.min("first").alias("first_ts"),
-            F.max("last").alias("last_ts"),
-            F.sum("rows").alias("row_count"),
-            F.count("*").alias("active_days"),
-        )
-    )
+    periods = days.where(F.col("first_ts").isNotNull()).withColumn("period_month", month_and_overall)
+    every_table = constant_rows(days.sparkSession, [{"table_name": table} for table in spans])
+    by_period = stack([periods, every_table]).groupBy("table_name", "period_month")
+    return by_period.agg(*extent, F.count("day").alias("active_days"))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -196,10 +207,13 @@ def money_histogram(rows: DataFrame, cents: ColumnLike, bins: int, output: str)
     return counted.withColumns({edge: from_cents(edge) for edge in ("lower_edge", "upper_edge")})
 
 
-def domain_overlap(first: DataFrame, second: DataFrame, column: str) -> DataFrame:
-    """Each value of a column, null included, with its `first_rows` and `second_rows` in two tables."""
+def domain_overlap(first: DataFrame, second: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """Each value of a column, null included, with its `first_rows` and `second_rows` in two tables.
+
+    `weight` names a column that says for how many rows each one stands.
+    """
     counts = [
-        rows.groupBy(column).agg(F.count("*").alias(name))
+        rows.groupBy(column).agg((F.sum(weight) if weight else F.count("*")).alias(name))
         for rows, name in ((first, "first_rows"), (second, "second_rows"))
     ]
     return add_up(counts, [column]).fillna(0, ["first_rows", "second_rows"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_match, one_row_each, or_zero, total
 from tallyhouse.functions.money import CENTS_PER_UNIT, amount_per, from_cents
 from tallyhouse.functions.ratios import percent, ratio
-from tallyhouse.operators.core.frames import add_up, by_segment, constant_rows, side_by_side
+from tallyhouse.operators.core.frames import add_up, by_segment, constant_rows, side_by_side, stack, with_overall
 from tallyhouse.operators.core.joins import lookup_join
 from tallyhouse.operators.core.quantiles import (
     exact_percentiles,
@@ -98,9 +98,11 @@ def order_value_quantiles(sales: DataFrame) -> DataFrame:
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     orders = sales.groupBy("sale_month", "invoice").agg(F.sum("cents").alias("cents"))
     estimates = F.percentile_approx("cents", list(quantiles.values()), _QUANTILE_ACCURACY)
-    return orders.rollup("sale_month").agg(
-        F.count("*").alias("orders"),
-        amount_per(F.sum("cents"), F.count("*")).alias("mean_value"),
+    counted = with_overall(orders.withColumn("counted", F.lit(1)), "sale_month")
+    overall = constant_rows(sales.sparkSession, [{"counted": 0}])
+    return stack([counted, overall]).groupBy("sale_month").agg(
+        F.sum("counted").alias("orders"),
+        amount_per(F.sum("cents"), F.sum("counted")).alias("mean_value"),
         *[from_cents(estimates[index]).alias(name) for index, name in enumerate(quantiles)],
     )
 

@@ -37,14 +37,10 @@ def _read(spark: SparkSession, data: Inputs, *tables: str) -> list[DataFrame]:
 
 
 def _report_inputs(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str | None) -> None:
-    channels = audit.channel_overlap(tables[VISITS], tables[COSTS])
-    write_reports(
-        spark,
-        output_dir,
-        **audit.input_audit(tables),
-        date_ranges=audit.date_ranges(tables),
-        unmatched_channels=channels.where(F.col("presence") != "both"),
-    )
+    digests = audit.digests(tables)
+    channels = audit.channel_overlap(digests[VISITS], digests[COSTS], weight="row_count")
+    unmatched = channels.where(F.col("presence") != "both")
+    write_reports(spark, output_dir, **audit.digest_reports(tables, digests), unmatched_channels=unmatched)
 
 
 def _roi_curve(spark: SparkSession, data: Inputs, *horizons: int) -> DataFrame:
@@ -219,14 +215,18 @@ def user_ltv_forecast(
     data: Inputs,
     holdout_from: date = date(2024, 9, 1),
     young_from: date = date(2024, 11, 1),
+    clip_multiple: float | None = 100.0,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each user's 28-day revenue, predicted from their first week. Reports the holdout error.
 
     It lets young cohorts be judged three weeks sooner. The model learns from users who came before
-    `holdout_from`, and is tested on those who came before `young_from`.
+    `holdout_from`, and is tested on those who came before `young_from`. In training, a user's later revenue
+    counts for at most `clip_multiple` times that of a typical payer; a report says how many that affected.
     """
-    weeks = forecast.first_weeks(*_read(spark, data, VISITS, ORDERS), holdout_from, young_from)
-    predicted = forecast.forecast_revenue(store(weeks, "first-weeks"))
-    write_reports(spark, output_dir, holdout_errors=forecast.holdout_errors(predicted))
+    weeks = store(forecast.first_weeks(*_read(spark, data, VISITS, ORDERS), holdout_from, young_from), "first-weeks")
+    training = forecast.training_targets(weeks, clip_multiple)
+    predicted = forecast.forecast_revenue(weeks, training)
+    errors, clipped = forecast.holdout_errors(predicted), forecast.clipped_targets(training)
+    write_reports(spark, output_dir, holdout_errors=errors, clipped_targets=clipped)
     return predicted

@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_match
+from tallyhouse.functions.columns import first_match, total
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.operators import profiling
 from tallyhouse.operators.core.frames import stack_labelled
+from tallyhouse.sources.workspace import store_each
 
 # The column that dates the rows of each table.
 TIME_COLUMNS = {
@@ -36,9 +37,9 @@ def date_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profiling.period_coverage(times)
 
 
-def channel_overlap(visits: DataFrame, costs: DataFrame) -> DataFrame:
+def channel_overlap(visits: DataFrame, costs: DataFrame, weight: str | None = None) -> DataFrame:
     """Each channel's rows in both tables, and its `presence` in one or both."""
-    counts = profiling.domain_overlap(visits, costs, "channel")
+    counts = profiling.domain_overlap(visits, costs, "channel", weight)
     one_sided = {"visits_only": F.col("cost_rows") == 0, "costs_only": F.col("visit_rows") == 0}
     presence = first_match(one_sided.items(), "both")
     return counts.toDF("channel", "visit_rows", "cost_rows").withColumn("presence", presence)
@@ -47,3 +48,21 @@ def channel_overlap(visits: DataFrame, costs: DataFrame) -> DataFrame:
 def input_audit(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Reports of missing values and of fully repeated rows."""
     return {"nulls": nulls(tables), "repeated_rows": profiling.duplicate_totals(tables)}
+
+
+def digests(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The stored `digest` of each named table, by channel where it has one. Each table is read once."""
+    by = {name: ["channel"] if "channel" in rows.columns else [] for name, rows in tables.items()}
+    frames = {name: profiling.digest(rows, TIME_COLUMNS[name], by[name]) for name, rows in tables.items()}
+    return store_each(frames, "digest")
+
+
+def digest_reports(tables: Mapping[str, DataFrame], digested: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The reports of `input_audit` and `date_ranges`, without reading the tables again."""
+    profiles = {name: profiling.null_profile(rows, digested[name]) for name, rows in tables.items()}
+    sums = [total(name).alias(name) for name in ("row_count", "duplicates")]
+    return {
+        "nulls": stack_labelled(profiles, "table_name"),
+        "repeated_rows": stack_labelled({name: rows.agg(*sums) for name, rows in digested.items()}, "table_name"),
+        "date_ranges": profiling.coverage_of_spans(digested),
+    }

@@ -23,3 +23,8 @@ def test_counts_are_zero_and_no_value_is_nan(results, name):
     for row in rows:
         assert all(row[column] == 0 for column in COUNTS.intersection(columns))
         assert all(math.isfinite(value) for value in row if isinstance(value, float))
+
+
+@pytest.mark.parametrize("name, overall_rows", [("period_coverage", 6), ("approx_order_value_quantiles", 1)])
+def test_overall_rows_are_still_shown(results, name, overall_rows):
+    assert len(results[name].result()[1]) == overall_rows

@@ -5,9 +5,12 @@ from datetime import date
 import pytest
 
 from tallyhouse.plans.catalog import table_queries
+from tallyhouse.plans.quality import audit
+from tallyhouse.sources.reports import PREVIEW_ROWS, watch_outcome
+from tallyhouse.sources.tables import read_tables
 from tests.helpers import invoice_line as line
 from tests.helpers import product_event as event
-from tests.helpers import tuples, visit, write_tables
+from tests.helpers import assert_same_rows, tuples, visit, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +98,30 @@ def test_the_daily_series_is_written_and_shown_in_the_log(reports_of, caplog):
         series = reports_of("launch_dau_effect")["daily_active_users"]
     assert tuples(series) == [(date(2024, 5, 31), 1), (date(2024, 6, 1), 2)]
     assert "2024-05-31" in caplog.text
+
+
+def test_a_caller_gets_whole_reports_without_an_output_folder(spark, tmp_path):
+    lines = [line(f"C{number}", quantity=-1) for number in range(2 * PREVIEW_ROWS)]
+    with watch_outcome() as outcome:
+        table_queries()["clean_sales"](spark, write_tables(tmp_path, invoice_lines=lines))
+    assert outcome.reports["returns"].count() == len(lines) and outcome.exit_status == 0
+
+
+def test_the_audit_from_one_pass_equals_the_separate_profiles(spark, data_root):
+    tables = read_tables(spark, f"{data_root}/sf0.01", "app_visits", "app_orders", "ad_costs")
+    with watch_outcome() as outcome:
+        table_queries()["channel_scorecard"](spark, f"{data_root}/sf0.01")
+    unmatched = audit.channel_overlap(tables["app_visits"], tables["ad_costs"]).where("presence <> 'both'")
+    separate = audit.input_audit(tables) | {"date_ranges": audit.date_ranges(tables), "unmatched_channels": unmatched}
+    assert outcome.reports.keys() == separate.keys()
+    for name, rows in separate.items():
+        assert_same_rows(outcome.reports[name].collect(), rows.collect())
+
+
+@pytest.mark.parametrize("multiple, expected", [(10.0, (3, 1, 100.0)), (None, (3, 0, None))])
+def test_the_forecast_says_how_many_targets_it_clipped(spark, tmp_path, multiple, expected):
+    orders = [(user, "2024-04-10", amount) for user, amount in enumerate([1.0, 1.0, 1000.0])]
+    tables = write_tables(tmp_path, app_visits=[visit(user, "2024-04-01") for user in range(3)], app_orders=orders)
+    with watch_outcome() as outcome:
+        table_queries()["user_ltv_forecast"](spark, tables, clip_multiple=multiple)
+    assert tuples(outcome.reports["clipped_targets"]) == [expected]
