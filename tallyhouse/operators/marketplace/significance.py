@@ -1,11 +1,14 @@
 """Significance tests on the marketplace: segments against each other, and the bonus experiment."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import total
+from tallyhouse.functions.columns import one_row_each, total
 from tallyhouse.functions.dates import day_of
-from tallyhouse.operators.core.frames import by_segment
+from tallyhouse.functions.ratios import ratio
+from tallyhouse.operators.core.frames import by_segment, constant_rows, stack
 from tallyhouse.operators.experiments.inference import (
     ARMS,
     CONTROL,
@@ -13,9 +16,11 @@ from tallyhouse.operators.experiments.inference import (
     READOUT_COLUMNS,
     TEST,
     Metric,
+    arm_moments,
     compare_arms,
     contributions,
     metric_moments,
+    with_interval,
 )
 from tallyhouse.operators.marketplace.tables import (
     USER_FIELDS,
@@ -61,24 +66,30 @@ def segment_tests(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def bonus_experiment(users: DataFrame, orders: DataFrame, channel: str, days: int) -> DataFrame:
-    """Conversion, ARPU, ARPPU and order value of a channel's two arms in their first `days`.
-
-    Orders of one user are not independent of each other, so the order value is not tested.
-    """
+def _bonus_users(users: DataFrame, orders: DataFrame, channel: str, windows: Collection[int]) -> DataFrame:
+    """The experiment's users who were observed for the longest window, with `orders_N` and `cents_N` of each."""
     observed_until = day_of(orders.agg(F.max("order_ts")).scalar())
     enrolled = prepare_users(users).where(
         F.col("bonus_group").isin(*ARMS)
         & (F.col("channel") == channel)
-        & (F.date_add("registered", days) <= observed_until)
+        & (F.date_add("registered", max(windows)) <= observed_until)
     )
     order_days = orders.groupBy("user_id", day_of("order_ts").alias("day")).agg(*order_measures())
-    in_window = F.datediff("day", "registered").between(0, days - 1)
-    units = (
-        enrolled.join(order_days, "user_id", "left")
-        .groupBy("user_id", "bonus_group")
-        .agg(*[total(name, where=in_window).alias(name) for name in ("orders", "cents")])
-    )
+    age = F.datediff("day", "registered")
+    totals = [
+        total(name, where=age.between(0, days - 1)).alias(f"{name}_{days}")
+        for days in sorted(set(windows))
+        for name in ("orders", "cents")
+    ]
+    return enrolled.join(order_days, "user_id", "left").groupBy("user_id", "bonus_group").agg(*totals)
+
+
+def bonus_experiment(users: DataFrame, orders: DataFrame, channel: str, days: int) -> DataFrame:
+    """Conversion, ARPU, ARPPU and order value of a channel's two arms in their first `days`.
+
+    Orders of one user are not independent of each other, so the order value is not tested.
+    """
+    units = _bonus_users(users, orders, channel, [days]).toDF("user_id", "bonus_group", "orders", "cents")
     bought = F.col("orders") > 0
     metrics = [
         Metric("conversion", bought, is_rate=True),
@@ -88,3 +99,34 @@ def bonus_experiment(users: DataFrame, orders: DataFrame, channel: str, days: in
     ]
     compared = compare_arms(metric_moments(units, metrics, arm="bonus_group"))
     return compared.select("metric", *READOUT_COLUMNS, "relative_lift", "p_value")
+
+
+def bonus_break_even(
+    users: DataFrame, orders: DataFrame, channel: str, bonus_days: int, horizons: Collection[int]
+) -> DataFrame:
+    """At each horizon, the gain in revenue per user with its interval, and the bonus that would use it up."""
+    units = _bonus_users(users, orders, channel, [bonus_days, *horizons])
+    windows = one_row_each(
+        {"horizon_days": days, "bought": F.col(f"orders_{days}") > 0, "cents": F.col(f"cents_{days}")}
+        for days in sorted(set(horizons))
+    )
+    rewarded = (F.col("bonus_group") == TEST) & (F.col(f"orders_{bonus_days}") > 0)
+    followed = units.select("bonus_group", rewarded.alias("rewarded"), windows)
+    revenue = Metric("arpu", "cents", is_rate=False)
+    every_horizon = constant_rows(users.sparkSession, [{"horizon_days": days} | revenue.label() for days in horizons])
+    rows = stack([contributions(followed, [revenue], *followed.columns), every_horizon])
+
+    buyers = [F.count_if(F.col("bought") & (F.col("bonus_group") == arm)).alias(f"{arm}_buyers") for arm in ARMS]
+    moments = rows.groupBy("horizon_days", "is_rate").agg(
+        *arm_moments("bonus_group"), *buyers, F.count_if("rewarded").alias("bonuses")
+    )
+    return with_interval(compare_arms(moments)).select(
+        "horizon_days",
+        *[F.col(f"{arm}_n").alias(f"{arm}_users") for arm in ARMS],
+        *[f"{arm}_buyers" for arm in ARMS],
+        F.col("difference").alias("uplift"),
+        "ci_low",
+        "ci_high",
+        "bonuses",
+        ratio(F.col("difference") * F.col("test_n"), "bonuses").alias("break_even_bonus"),
+    )

@@ -84,3 +84,18 @@ def market_bonus_experiment(
     Revenue and order value are shown too, since a bonus may win only small purchases.
     """
     return significance.bonus_experiment(*_read(spark, data, "users", "orders"), channel, days)
+
+
+def market_bonus_break_even(
+    spark: SparkSession,
+    data: Inputs,
+    channel: str = "short_video",
+    bonus_days: int = 21,
+    horizons: tuple[int, ...] = (21, 60, 90),
+) -> DataFrame:
+    """Whether the bonus's gain lasts, and how much one bonus may cost and still pay.
+
+    The same users are followed to every horizon. A test user who orders within `bonus_days` earns a bonus,
+    also if they would have ordered anyway, so the whole gain is spread over all of those.
+    """
+    return significance.bonus_break_even(*_read(spark, data, "users", "orders"), channel, bonus_days, horizons)
