@@ -2,6 +2,7 @@
 
 A file may build on others by naming them in a first line such as `-- uses: clean_sales`.
 Writing `readout_samples as samples` there offers a file under the name that a later one expects.
+The files lie beside the queries in the source tree, and are not installed with the package.
 """
 
 from collections.abc import Iterable
