@@ -13,14 +13,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 import tallyhouse
+from tallyhouse.session import set_default
 from tallyhouse.sources.folders import ScratchFolder, qualified, write_file
 from tallyhouse.sources.workspace import shared_folder
 
 # Vectorised text work needs some tens of bytes of memory for each byte of text.
 SLICE_BYTES = 2 << 20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 _served_applications: set[str] = set()
 _lock = Lock()
 
@@ -30,8 +29,7 @@ def prepare_executors(spark: SparkSession) -> None:
 
     Spark's default is 64 MB, of which each task holds several copies outside the heap and in Python.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
     _ship_code(spark)
 
 
@@ -46,7 +44,7 @@ def _ship_code(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(root.rglob("*.py")):
                 archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-        path = f"{ScratchFolder(spark, shared_folder(spark)).path}/tallyhouse-code.zip"
+        path = f"{ScratchFolder.until_exit(spark, shared_folder(spark)).path}/tallyhouse-code.zip"
         write_file(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(qualified(spark, path))
         _served_applications.add(spark.sparkContext.applicationId)

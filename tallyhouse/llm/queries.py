@@ -19,6 +19,8 @@ from tallyhouse.llm.pseudonyms import pseudonymize
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.token_matrices import segment_index, write_matrices
 from tallyhouse.llm.tokenizing import tokenizer_file
+from tallyhouse.llm.warc.derivatives import derive_records
+from tallyhouse.llm.warc.files import read_warc, write_warc
 from tallyhouse.sources.tables import Inputs, table_path
 from tallyhouse.sources.workspace import output_path
 
@@ -43,7 +45,7 @@ def word_sequences(tokenizer_dir: str | None = None) -> SequenceFormat:
 
 
 def held_out() -> Column:
-    """The quarter of the documents that no language model learns from, on which accuracy can be measured."""
+    """The quarter of the documents that language identification does not learn from and can be tested on."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
@@ -116,3 +118,8 @@ def pseudonymized_documents(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each document's text with pseudonyms for its personal data, and the kinds of data replaced."""
     docs = read_corpus_table(spark, data).select("doc_id", "text")
     return pseudonymize(docs, pseudonym_key(spark), kinds_as="replaced_kinds")
+
+
+def derive_archives(spark: SparkSession, crawl: str, archives_dir: str) -> None:
+    """Turn a crawl's WARC files into a new folder with one set of metadata archives and one of plain texts."""
+    write_warc(derive_records(read_warc(spark, crawl)), archives_dir, folders=["warc_type"])

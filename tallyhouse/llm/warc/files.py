@@ -6,7 +6,7 @@ files; a gzip file is one task, as in a crawl of many files.
 
 import re
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -45,10 +45,13 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return parts.select(F.col("value").cast("binary").alias("part")).mapInArrow(assemble, "record binary")
 
 
-def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write each non-null `record` to a new folder, as one archive per partition under Spark's part names."""
-    present = records.where(F.col("record").isNotNull()).select(F.col("record").cast("string"))
-    present.write.text(path, compression=compression, lineSep=BLANK_LINE)
+def write_warc(records: DataFrame, path: str, compression: str = "gzip", folders: Sequence[str] = ()) -> None:
+    """Write each non-null `record` to a new folder, with subfolders for the values of the `folders` columns.
+
+    Each partition gives one archive under Spark's name for it, which is compressed as a whole.
+    """
+    present = records.where(F.col("record").isNotNull()).select(F.col("record").cast("string"), *folders)
+    present.write.partitionBy(*folders).text(path, compression=compression, lineSep=BLANK_LINE)
 
 
 def _stated_size(record: bytes) -> int:
