@@ -18,7 +18,7 @@ from tallyhouse.sources.folders import ScratchFolder, qualified, write_file
 from tallyhouse.sources.workspace import shared_folder
 
 # Vectorised text work needs some tens of bytes of memory for each byte of text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _served_applications: set[str] = set()
 _lock = Lock()
@@ -62,7 +62,7 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int = SLICE_BYTES) -> Itera
 def over_texts(
     spark: SparkSession, compute: Callable[[pa.StringArray], pa.Array], text: Column, result_type: str
 ) -> Column:
-    """A column of one result per text. `compute` gets whole, valid, non-null texts, a few MB at a time."""
+    """A column of one result per text. `compute` gets whole, valid, non-null texts, about 1 MB at a time."""
     prepare_executors(spark)
 
     @F.arrow_udf(result_type)

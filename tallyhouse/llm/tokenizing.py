@@ -8,7 +8,6 @@ import json
 import os
 import re
 import string
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from hashlib import sha256
@@ -16,20 +15,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.errors import SettingsError
-from tallyhouse.llm.executors import bounds_of, text_bytes
+from tallyhouse.llm.executors import text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
+_ID_LIST = pa.list_(pa.int32())
+
 ChunkEncoder = Callable[[str], list[int]]
 
-# The cache is emptied at this many chunks, about 70 MB. Longer chunks are too rare to be kept.
-_CACHED_CHUNKS = 500_000
-_LONGEST_CACHED_CHUNK = 40
+# The cache takes about 40 bytes a chunk. When full it keeps its older half, which has the commonest chunks.
+_CACHED_CHUNKS = 800_000
+_LONGEST_CACHED_CHUNK = 48
+_CACHE_PARTS = 256
 
 _PLAIN_WORD = re.compile(" ?[A-Za-z]+")
 _STOPS = '.,!?;:#$%&*+=()"-'
@@ -99,27 +102,31 @@ class CachedEncoder:
     def __init__(self, encode_chunk: ChunkEncoder, in_chunks: bool):
         self._encode_chunk = encode_chunk
         self._in_chunks = in_chunks
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"chunk": pa.string(), "ids": _ID_LIST}).empty_table()
 
     def __call__(self, texts: pa.StringArray) -> pa.ListArray:
         data, text_bounds = text_bytes(texts)
         bounds = chunk_bounds(data, text_bounds) if self._in_chunks else np.unique(text_bounds)
         chunks = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
         coded = chunks.dictionary_encode()
-        ids = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(coded.indices)
+        ids = self._look_up(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, text_bounds)), ids.values)
 
-    def _look_up(self, chunks: list[str]) -> pa.ListArray:
-        if len(self._known) > _CACHED_CHUNKS:
-            self._known.clear()
-        found = list(map(self._known.get, chunks))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            chunk = chunks[place]
-            found[place] = array("i", self._encode_chunk(chunk)).tobytes()
-            if len(chunk) <= _LONGEST_CACHED_CHUNK:
-                self._known[chunk] = found[place]
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // ID_TYPE.itemsize
-        return pa.ListArray.from_arrays(bounds_of(lengths), np.frombuffer(b"".join(found), np.int32))
+    def _look_up(self, chunks: pa.StringArray) -> pa.ListArray:
+        """The ids of distinct chunks. The cache is searched for them, since they make the smaller hash table."""
+        places = pc.index_in(self._known["chunk"], chunks)
+        found, found_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(chunks)), found)
+        new_ids = pa.array(map(self._encode_chunk, chunks.take(new).to_numpy(zero_copy_only=False)), _ID_LIST)
+        self._remember(pa.table({"chunk": chunks.take(new), "ids": new_ids}))
+        return pa.concat_arrays([*found_ids.chunks, new_ids]).take(np.argsort(np.concatenate([found, new])))
+
+    def _remember(self, encoded: pa.Table) -> None:
+        known = self._known if len(self._known) < _CACHED_CHUNKS else self._known[: _CACHED_CHUNKS // 2]
+        short = encoded.filter(pc.less_equal(pc.binary_length(encoded["chunk"]), _LONGEST_CACHED_CHUNK))
+        self._known = pa.concat_tables([known, short])
+        if self._known["ids"].num_chunks > _CACHE_PARTS:
+            self._known = self._known.combine_chunks()
 
 
 class LibraryChunkEncoder:
