@@ -31,6 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.executors import bounds_of, prepare_executors
 from tallyhouse.llm.pieces import SequenceFormat, cut_pieces
 from tallyhouse.llm.tokenizing import ID_TYPE, SharedTokenizer
+from tallyhouse.session import shuffle_partitions
 
 PADDING = -1
 
@@ -158,12 +159,13 @@ def pack_matrices(docs: DataFrame, layout: SequenceFormat, shard_bytes: int = 16
 
 
 def _dealt(pieces: DataFrame, shards: int) -> DataFrame:
-    """Give each piece a `shard`, whatever its place in its partition.
+    """Give each piece a `shard`, whatever its place in its partition, and deal the shards to tasks in turn.
 
     Equal pieces share a shard only if they share an input partition, whose size is bounded too.
     """
     key = F.xxhash64("doc_id", "piece", "ids_crc32", F.spark_partition_id())
-    return pieces.withColumn("shard", F.pmod(key, shards))
+    tasks = min(shards, shuffle_partitions(pieces.sparkSession))
+    return pieces.withColumn("shard", F.pmod(key, shards).cast("int")).repartitionById(tasks, "shard")
 
 
 def _blocks_of(pieces: pa.Table, layout: SequenceFormat, id_type: str) -> pa.Table:
