@@ -16,7 +16,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SettingsError
@@ -55,8 +55,9 @@ class PivotIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, pivots: int = 24, sample_size: int = 2048) -> "PivotIndex":
-        """Index every row. Pivots are chosen far apart among `sample_size` rows, which affects only speed."""
-        sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_size).select("vector").toArrow()
+        """Index every row. Pivots are chosen far apart among about `sample_size`, which affects only speed."""
+        share = sample_size / max(vectors.count(), sample_size)
+        sample = vectors.select("vector").sample(share, seed=0).toArrow()
         chosen = _farthest_first(_matrix(sample["vector"]), pivots)
         return cls(chosen, _pivot_table(vectors, chosen))
 
@@ -73,8 +74,9 @@ class PivotIndex:
         queries = _pivot_table(queries.select("vec_id", "vector").distinct(), self.pivots)
         query_blocks = max(1, ceil(queries.count() / query_block))
         candidate_blocks = max(1, ceil(self.table.count() / candidate_block))
-        asking = _tiles(queries, _own_block(query_blocks), _every_block(candidate_blocks))
-        offered = _tiles(self.table, _every_block(query_blocks), _own_block(candidate_blocks))
+        grid = query_blocks, candidate_blocks
+        asking = _tiles(queries, _own_block(query_blocks), _every_block(candidate_blocks), grid)
+        offered = _tiles(self.table, _every_block(query_blocks), _own_block(candidate_blocks), grid)
 
         def search_tile(some_queries: pa.Table, candidates: pa.Table) -> pa.Table:
             return best_in_tile(Points.of(some_queries), Points.of(candidates), k)[0]
@@ -92,10 +94,13 @@ def _every_block(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _tiles(rows: DataFrame, query_block: Column, candidate_block: Column):
-    tile = ["query_block", "candidate_block"]
-    placed = rows.select(query_block.alias(tile[0]), candidate_block.alias(tile[1]), "*")
-    return placed.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
+def _tiles(rows: DataFrame, query_block: Column, candidate_block: Column, grid: tuple[int, int]) -> GroupedData:
+    """Group rows by tile. Tiles cost alike, so they go to tasks in turn; hashing would pile some up."""
+    tasks = min(grid[0] * grid[1], shuffle_partitions(rows.sparkSession))
+    placed = rows.select(query_block.alias("query_block"), candidate_block.alias("candidate_block"), "*")
+    tile = F.col("query_block").cast("long") * grid[1] + F.col("candidate_block")
+    numbered = placed.select(tile.alias("tile"), (tile % tasks).cast("int").alias("task"), *rows.columns)
+    return numbered.repartitionById(tasks, "task").groupBy("task", "tile")
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.ndarray:
