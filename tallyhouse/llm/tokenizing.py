@@ -91,6 +91,8 @@ def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[: len(pairs)] = _CUT_BEFORE.take(pairs)
+    # The word after a text's last gap belongs to the next text.
+    cuts[text_bounds - 1] = False
     cuts[1 : len(pairs) + 1] |= _CUT_BETWEEN.take(pairs)
     cuts[text_bounds] = True
     return np.flatnonzero(cuts).astype(np.int32)

@@ -1,21 +1,22 @@
 import json
 import struct
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.errors import SettingsError
-from tallyhouse.llm import bpe
+from tallyhouse.llm import bpe, tokenizing
 from tallyhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_round_trip
 from tallyhouse.llm.tokenizing import CachedEncoder, LibraryChunkEncoder, allows_chunks, tokenizer_file
 from tests.helpers import assert_same_rows, plan_of
-from tests.llm.corpus import documents, library_ids, odd_rows, with_clashing_columns
+from tests.llm.corpus import documents, library_ids, odd_rows, prose, with_clashing_columns
 
 FRAGMENTS = [*"aZs'.,!-<|1 \n\t\r  　\x1ć̸=Σé😀", "the", "'re", "  ", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5)
@@ -32,10 +33,21 @@ def test_cached_chunks_give_the_ids_of_the_whole_text(name, kind):
 
     @settings(max_examples=500, deadline=None, database=None)
     @given(TRICKY_TEXTS)
+    @example(["\n\n", "a"])
     def agrees(texts):
         assert encoder(pa.array(["skipped", *texts])[1:]).to_pylist() == [expected(text) for text in texts]
 
     agrees()
+    every_short_text = ["".join(letters) for size in range(6) for letters in product("s'. \n\u00a0", repeat=size)]
+    assert encoder(pa.array(every_short_text)).to_pylist() == list(map(expected, every_short_text))
+
+
+def test_a_full_cache_forgets_chunks_but_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHED_CHUNKS", 100)
+    monkeypatch.setattr(tokenizing, "_CACHE_PARTS", 2)
+    encoder = CachedEncoder(lambda chunk: list(chunk.encode()), in_chunks=True)
+    for text in (prose(seed % 9, 30) for seed in range(40)):
+        assert encoder(pa.array([text])).to_pylist() == [list(text.encode())]
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
