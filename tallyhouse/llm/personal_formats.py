@@ -56,6 +56,7 @@ def _letters(first: str, last: str) -> tuple[str, str]:
 
 
 _ASCII = (string.digits, *_letters("a", "z"))
+_HEXADECIMAL = (string.digits, *_letters("a", "f"))
 _EUROPEAN = (*_ASCII, *_letters("à", "þ"), *_letters("а", "џ"))
 
 
@@ -197,6 +198,8 @@ _NAME = r"\p{IsLatin}\p{IsCyrillic}\d"
 _EMAIL = rf"[{_NAME}][{_NAME}._%+-]{{0,63}}+@(?:[{_NAME}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
 _CARD = r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{0,2}\d)?)"
+_HEXTET = r"\p{XDigit}{1,4}"
+_IPV6 = rf"(?=[23fF]\p{{XDigit}}{{3}}:)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})"
 _AMERICAN_PREFIX = r"(?:\+1[ .-]?|1[ .-])?"
 _AMERICAN_PHONE = rf"{_AMERICAN_PREFIX}(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}|\+1(?:[ .-]?\d){{10}}"
 _OTHER_PHONE = r"\+[2-9]\d?(?:[ .()-]{0,2}\d){7,13}"
@@ -208,6 +211,7 @@ FORMATS = (
     Characters("card", _CARD, head=r"\d", tail=r"\d", seal=_with_luhn_digit),
     Characters("iban", _IBAN, head="....", seal=_with_iban_digits),
     Ipv4Address(),
+    Characters("ip", _IPV6, head=".", alphabets=_HEXADECIMAL),
     SocialSecurityNumber(),
     *map(CalendarDate, ["yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"]),
     *map(CalendarDate, ["MMMM d, yyyy", "d MMMM yyyy"]),
