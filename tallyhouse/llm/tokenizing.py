@@ -36,6 +36,7 @@ _CACHE_PARTS = 256
 
 _PLAIN_WORD = re.compile(" ?[A-Za-z]+")
 _STOPS = '.,!?;:#$%&*+=()"-'
+_SPECIAL_TOKEN_STARTS = ("<", "[")
 
 # Steps of a tokenizer file that never look across white space or from a word into punctuation.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -58,7 +59,9 @@ _LETTER = _byte_class(string.ascii_letters.encode())
 _STOP = _byte_class(_STOPS.encode())
 _GAP = _byte_class(b" \n")
 # First bytes of characters that cannot be white space, which may begin with C2, E1, E2 or E3.
+# A special token is no word either: white space before it counts as the end of a text.
 _VISIBLE = _byte_class(range(0x21, 0x7F), range(0xC3, 0xE1), range(0xE4, 0xF5))
+_VISIBLE &= ~_byte_class(*map(str.encode, _SPECIAL_TOKEN_STARTS))
 _CUT_BETWEEN = _LETTER[:, None] & _STOP | np.equal(range(256), ord("\n"))[:, None] & _VISIBLE
 _CUT_BEFORE = _GAP[:, None] & _VISIBLE
 
@@ -75,7 +78,7 @@ def allows_chunks(definition: dict) -> bool:
     """Whether the tokenizer is known to give the same ids for a text as for its `chunk_bounds` parts."""
     for token in definition["added_tokens"]:
         content, needs_context = token["content"], token["lstrip"] or token["rstrip"] or token["single_word"]
-        if needs_context or content.isalpha() or set(content) & set(string.whitespace + _STOPS):
+        if needs_context or not content.startswith(_SPECIAL_TOKEN_STARTS) or set(content) & set(string.whitespace + _STOPS):
             return False
     splitter = definition["pre_tokenizer"] or {}
     normalizer = definition["normalizer"] or {"normalizers": []}

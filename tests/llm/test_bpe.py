@@ -33,7 +33,7 @@ def test_cached_chunks_give_the_ids_of_the_whole_text(name, kind):
 
     @settings(max_examples=500, deadline=None, database=None)
     @given(TRICKY_TEXTS)
-    @example(["\n\n", "a"])
+    @example(["\n\n", "a", "\n\n<|endoftext|>"])
     def agrees(texts):
         assert encoder(pa.array(["skipped", *texts])[1:]).to_pylist() == [expected(text) for text in texts]
 
