@@ -3,7 +3,7 @@
 Pieces are dealt at random into shards of bounded size, so that each shard has the corpus's mix of lengths.
 Several islands search for the packing of each shard, as separate Spark groups. Between two epochs a shuffle
 takes the best packings of each island to the next one in a ring. Only lengths and bin numbers move, never
-token ids. A shard rounds up to whole sequences, which costs about one in 5,000 at the default size.
+token ids. Each shard leaves its slack in one loose sequence, and those of all shards are packed again.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SettingsError
+from tallyhouse.functions.columns import or_zero
+from tallyhouse.llm.executors import prepare_executors
 from tallyhouse.llm.islands import Island
 from tallyhouse.llm.pieces import SequenceFormat, cut_pieces
 from tallyhouse.llm.tokenizing import SharedTokenizer
@@ -58,25 +60,45 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Evolution = Evolution(
     row = F.struct("*").alias("row")
     numbered = pieces.drop("sequence_id", "offset").select(row, F.monotonically_increasing_id().alias("item"))
     # Once written, the numbers stay the same whichever task is repeated.
-    items = store(numbered, "pieces")
-    shards = max(1, ceil(items.count() / search.shard_pieces))
-    items = items.withColumn("shard", F.pmod(F.xxhash64("item"), shards))
-
+    placed = _with_sequences(store(numbered, "pieces"), capacity, search)
+    earlier = Window.partitionBy("sequence_id").orderBy("item").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.select("row.*", "sequence_id", or_zero(F.sum("row.length").over(earlier)).alias("offset"))
+
+
+def _with_sequences(items: DataFrame, capacity: int, search: Evolution) -> DataFrame:
+    """Each `row` and its `item` number, with the first item of its sequence as `sequence_id`."""
+    count = items.count()
+    shards = max(1, ceil(count / search.shard_pieces))
+    placed = store(_packed_by_shard(items, shards, capacity, search), "sequences")
+    loose = placed.where("is_loosest").select("row", "item")
+    # The pool must halve for the recursion to end, and it is used only if it saves a sequence.
+    if shards > 1 and 2 * loose.count() <= count:
+        repacked = _with_sequences(loose, capacity, search)
+        if repacked.where(F.col("item") == F.col("sequence_id")).count() < shards:
+            return placed.where(~F.col("is_loosest")).drop("is_loosest").unionByName(repacked)
+    return placed.drop("is_loosest")
+
+
+def _packed_by_shard(items: DataFrame, shards: int, capacity: int, search: Evolution) -> DataFrame:
+    """The items with their `sequence_id`, and whether that sequence `is_loosest` in its shard."""
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item"), shards))
     in_order = F.sort_array(F.collect_list(F.struct("item", F.col("row.length").cast("int").alias("length"))))
-    best = _best_packings(items.groupBy("shard").agg(in_order["length"].alias("lengths")), capacity, search)
+    best = _best_packings(dealt.groupBy("shard").agg(in_order["length"].alias("lengths")), capacity, search)
     bins = best.select("shard", F.posexplode("packing").alias("slot", "bin"))
+    slots = dealt.withColumn("slot", F.row_number().over(Window.partitionBy("shard").orderBy("item")) - 1)
 
-    slots = items.withColumn("slot", F.row_number().over(Window.partitionBy("shard").orderBy("item")) - 1)
-    earlier = Window.partitionBy("shard", "bin").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    return slots.join(bins, ["shard", "slot"]).select(
-        "row.*",
-        (F.col("bin").cast("long") * shards + F.col("shard")).alias("sequence_id"),
-        F.coalesce(F.sum("row.length").over(earlier), F.lit(0)).alias("offset"),
+    same_bin, same_shard = Window.partitionBy("shard", "bin"), Window.partitionBy("shard")
+    binned = slots.join(bins, ["shard", "slot"]).repartition("shard")
+    sequences = binned.withColumns(
+        {"sequence_id": F.min("item").over(same_bin), "load": F.sum("row.length").over(same_bin)}
     )
+    is_loosest = F.col("bin") == F.min(F.struct("load", "bin")).over(same_shard)["bin"]
+    return sequences.select("row", "item", "sequence_id", is_loosest.alias("is_loosest"))
 
 
 def _best_packings(shards: DataFrame, capacity: int, search: Evolution) -> DataFrame:
     """The fittest `packing` of each shard's `lengths` that any of its islands has found."""
+    prepare_executors(shards.sparkSession)
     islands = F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1))).alias("island")
     population = shards.select("shard", islands, "lengths")
     # Searching costs far more than its rows suggest, so Spark must not merge these partitions by size.

@@ -78,7 +78,8 @@ def allows_chunks(definition: dict) -> bool:
     """Whether the tokenizer is known to give the same ids for a text as for its `chunk_bounds` parts."""
     for token in definition["added_tokens"]:
         content, needs_context = token["content"], token["lstrip"] or token["rstrip"] or token["single_word"]
-        if needs_context or not content.startswith(_SPECIAL_TOKEN_STARTS) or set(content) & set(string.whitespace + _STOPS):
+        could_be_cut = set(content) & set(string.whitespace + _STOPS)
+        if needs_context or could_be_cut or not content.startswith(_SPECIAL_TOKEN_STARTS):
             return False
     splitter = definition["pre_tokenizer"] or {}
     normalizer = definition["normalizer"] or {"normalizers": []}

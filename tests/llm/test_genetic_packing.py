@@ -68,6 +68,14 @@ def test_evolution_beats_best_fit_decreasing(spark):
     assert 40 <= count_sequences(pack_pieces(pieces, 1000).collect(), 1000) <= 42 < greedy_bins
 
 
+def test_the_loose_sequences_of_many_shards_are_packed_again(spark):
+    lengths = np.random.default_rng(0).integers(1, 300, 2000)
+    pieces = spark.createDataFrame(pa.table({"length": lengths}))
+    rows = pack_pieces(pieces, 1000, Evolution(shard_pieces=100)).collect()
+    assert sorted(row.length for row in rows) == sorted(lengths)
+    assert count_sequences(rows, 1000) <= math.ceil(lengths.sum() / 1000) + 2
+
+
 def test_copies_of_one_row_are_spread_over_the_shards(spark):
     pieces = spark.range(3000).select(F.lit(7).alias("doc_id"), F.lit(1).alias("length"))
     rows = pack_pieces(pieces, 2048, Evolution(shard_pieces=300)).collect()
