@@ -1,12 +1,15 @@
 """Joins of facts to a lookup table that hold up when one key has a large share of the facts."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import first_match
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.workspace import is_small, store, store_unless_small
+from tallyhouse.sources.workspace import is_small, store_unless_small
 
 # Share of the facts counted to find heavy keys. It steers the layout only; every row is joined.
 _PROBE_FRACTION = 0.02
@@ -25,31 +28,28 @@ def lookup_join(
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    heavy = store(_heavy_keys(facts if probe is None else probe, on), "heavy-keys")
-    if heavy.isEmpty():
+    heavy = _heavy_keys(facts if probe is None else probe, on)
+    if not heavy:
         return facts.join(lookup, list(on), how)
 
-    ways = F.coalesce("_ways", F.lit(1))
+    key = F.xxhash64(*on)
+    ways = first_match(((count, key.isin(hashes)) for count, hashes in sorted(heavy.items())), 1)
     # Salting by input partition also spreads rows that are equal in every column.
-    salted = _with_ways(facts, heavy, on).withColumn("_salt", F.spark_partition_id() % ways)
-    copies = F.explode(F.sequence(F.lit(0), ways - 1))
-    copied = _with_ways(lookup, heavy, on).withColumn("_salt", copies)
-    return salted.drop("_ways").join(copied.drop("_ways"), [*on, "_salt"], how).drop("_salt")
+    salted = facts.withColumn("_salt", F.spark_partition_id() % ways)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _heavy_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that would fill over a quarter of a task, and how many ways to split them.
+def _heavy_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, list[int]]:
+    """Hashes of the keys that would fill over a quarter of a task, by the power of two to split them into.
 
-    There are at most four such keys per shuffle partition, which makes the result safe to broadcast.
+    There are at most four such keys per shuffle partition, which bounds what is fetched.
     """
     quarters = 4 * shuffle_partitions(facts.sparkSession)
-    keys = facts.select(F.xxhash64(*on).alias("_key"))
-    counts = keys.sample(_PROBE_FRACTION, seed=0).groupBy("_key").count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    split = counts.select("_key", F.ceil(share * quarters).cast("int").alias("_ways"))
-    return split.where(F.col("_ways") > 1)
-
-
-def _with_ways(rows: DataFrame, heavy: DataFrame, on: Sequence[str]) -> DataFrame:
-    hashed = rows.withColumn("_key", F.xxhash64(*on))
-    return hashed.join(F.broadcast(heavy), "_key", "left").drop("_key")
+    keys = facts.select(F.xxhash64(*on).alias("key")).sample(_PROBE_FRACTION, seed=0)
+    counts = dict(keys.rollup("key").count().orderBy(F.desc("count")).take(quarters + 1))
+    sampled, heavy = counts.pop(None, 0), defaultdict(list)
+    for key, count in counts.items():
+        if (ways := ceil(count * quarters / sampled)) > 1:
+            heavy[1 << (ways - 1).bit_length()].append(key)
+    return heavy
