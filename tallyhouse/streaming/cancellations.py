@@ -27,10 +27,12 @@ def update_cancellation_ledger(
     matches = StreamTable(BatchTable(spark, f"{state_dir}/matches", match_schema), [*MATCH_KEY, *LINE_ORDER])
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        new = store(rows.distinct().withColumn(BUCKET, hash_bucket(*MATCH_KEY)), "new-lines")
+        new = store(rows.withColumn(BUCKET, hash_bucket(*MATCH_KEY)), "new-lines")
         lines.add(new, batch)
         nearby = lines.read(before=batch + 1, buckets=buckets_in(new)).drop(BUCKET)
-        affected = store(cancellations.with_keys_of(nearby.where(is_cancellation()), new), "affected")
+        # A key is affected if it has both a new line and a cancellation.
+        cancelled = nearby.where(is_cancellation()).select(MATCH_KEY).distinct()
+        affected = cancelled.join(new.select(MATCH_KEY).distinct(), MATCH_KEY)
         matches.add(cancellations.match_cancellations(nearby, keys_of=affected), batch)
 
     arrivals.process_arrivals(matchable, apply_batch, state_dir)

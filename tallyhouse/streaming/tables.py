@@ -91,7 +91,9 @@ class StreamTable:
             numbered = rows.select(*self.folders.schema, F.lit(batch).alias(_BATCH))
             rows = self._current(numbered.unionByName(self.folders.read(taken_in)))
         if BUCKET in rows.columns:
-            rows = rows.repartitionByRange(BUCKET, F.xxhash64(*rows.columns)).sortWithinPartitions(BUCKET)
+            # The input partition lets a cut fall inside a hot bucket, even between equal rows.
+            spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(BUCKET, "_origin")
+            rows = spread.sortWithinPartitions(BUCKET)
         self.folders.write(rows, batch)
 
     def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
