@@ -14,7 +14,7 @@ from tallyhouse.operators.core.frames import stack_labelled
 from tallyhouse.operators.listening import gate
 from tallyhouse.operators.listening.marts import MARTS, MEASURES, Mart
 from tallyhouse.session import run_together
-from tallyhouse.sources.dated_table import DatedTable, is_read_failure, on_dates
+from tallyhouse.sources.dated_table import DatedTable, dates_with_rowless_files, is_read_failure, on_dates
 from tallyhouse.sources.workspace import store
 
 log = logging.getLogger(__name__)
@@ -76,14 +76,20 @@ class MartStore:
         would let the rest of that date pass. Sound marts take one scan, and damaged ones two more.
         """
         marts = self.read(dates)
+
+        def scan() -> DataFrame:
+            return store(gate.count_violations(marts, dates), "gate")
+
         try:
-            return Inspection(marts, store(gate.count_violations(marts, dates), "gate"))
+            probes = [partial(dates_with_rowless_files, marts[mart]) for mart in MARTS]
+            counts, *doubtful = run_together(self.spark, [scan, *probes])
         except (Py4JJavaError, PySparkException) as error:
             if not is_read_failure(error):
                 raise
-        damage = run_together(self.spark, [partial(self.table(mart).damaged_dates, dates) for mart in MARTS])
-        for mart, damaged in zip(MARTS, damage):
+            counts, doubtful = None, [dates] * len(MARTS)
+        searches = {mart: partial(self.table(mart).damaged_dates, days) for mart, days in zip(MARTS, doubtful) if days}
+        for mart, damaged in zip(searches, run_together(self.spark, searches.values())):
             if damaged:
                 log.warning("%s cannot be read for %s", mart.name, ", ".join(map(str, sorted(damaged))))
-                marts[mart] = on_dates(marts[mart], set(dates) - damaged)
-        return Inspection(marts, store(gate.count_violations(marts, dates), "gate"))
+                marts[mart], counts = on_dates(marts[mart], set(dates) - damaged), None
+        return Inspection(marts, scan() if counts is None else counts)

@@ -1,6 +1,6 @@
 """UTF-8 CSV in the RFC 4180 dialect: quotes are doubled, and quoted text may span lines.
 
-A cheap first pass over the physical lines finds each file's header, its line end, and whether any record
+A first pass over the physical lines finds each file's header, its line end, and whether any record
 spans lines. Files without such records are then parsed in splits, however large they are. The others can
 only be read from their start, by one task each.
 """

@@ -20,6 +20,7 @@ from tallyhouse.sources.workspace import is_small
 
 BUSINESS_DATE = "business_dt"
 
+_FILE = "_metadata.file_path"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -48,7 +49,14 @@ def dates_between(first: date, last: date) -> list[date]:
 
 
 def is_read_failure(error: Exception) -> bool:
-    return "FAILED_READ_FILE" in str(error)
+    return any(condition in str(error) for condition in ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER"))
+
+
+def dates_with_rowless_files(rows: DataFrame) -> set[date]:
+    """The dates, of a table as read, with a file that gives no row. Spark skips one of no bytes in silence."""
+    listed = set(map(_plain_path, rows.inputFiles()))
+    read = rows.select(_FILE).distinct().collect() if listed else []
+    return set(map(_date_of, listed - {_plain_path(file) for (file,) in read}))
 
 
 def _plain_path(uri: str) -> str:
@@ -100,7 +108,7 @@ class DatedTable:
         rows = self.read(dates, skip_damage=True)
         if not rows.inputFiles():
             return set()
-        by_file = rows.groupBy(F.col("_metadata.file_path").alias("file"))
+        by_file = rows.groupBy(_FILE)
         decoded = by_file.agg(F.count("*"), F.max(F.hash(*self.schema))).collect()
         stated = dict(by_file.count().collect())
         whole = {_plain_path(file) for file, count, _ in decoded if count == stated.get(file)}
@@ -109,9 +117,11 @@ class DatedTable:
         return {_date_of(file) for file, is_readable in zip(suspects, readable) if not is_readable}
 
     def _is_readable(self, file: str) -> bool:
-        reader = self.spark.read.schema(as_ddl(self.schema)).option("ignoreCorruptFiles", False)
+        reader = self.spark.read.option("ignoreCorruptFiles", False)
         try:
-            reader.parquet(unquote(file)).write.format("noop").mode("overwrite").save()
+            # Inferring the schema opens the footer even of a file that a scan would skip.
+            reader.parquet(unquote(file))
+            reader.schema(as_ddl(self.schema)).parquet(unquote(file)).write.format("noop").mode("overwrite").save()
         except (Py4JJavaError, PySparkException) as error:
             if not is_read_failure(error):
                 raise

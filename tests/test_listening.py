@@ -160,12 +160,13 @@ def test_registered_marts_show_new_and_republished_dates_to_sql(spark, folders):
     assert dict(spark.table("listening.mart_daily_content_type").dtypes)["is_weekend"] == "tinyint"
 
 
-def test_one_unreadable_file_fails_its_whole_date_and_no_other(spark, folders):
+@pytest.mark.parametrize("content", ["not Parquet", ""])
+def test_one_unreadable_file_fails_its_whole_date_and_no_other(spark, folders, content):
     runs.backfill(spark, *folders, SUNDAY, MONDAY)
     staging = MartStore(spark, folders[1])
     for mart, day in ((GEO_MART, SUNDAY), (TITLE_MART, MONDAY)):
         # Deliberately corrupt content, made up for this test.
-        Path(staging.table(mart).folder(day), "part-extra.parquet").write_text("not Parquet")
+        Path(staging.table(mart).folder(day), "part-extra.parquet").write_text(content)
     assert tuples(runs.check_staged(spark, folders[1], SUNDAY, MONDAY)) == [
         (TITLE_MART.name, MONDAY, "no_data", 1),
         (GEO_MART.name, SUNDAY, "no_data", 1),
