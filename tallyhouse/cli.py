@@ -83,6 +83,11 @@ def _describe(job: Callable) -> str:
     return "\n\n".join(map(inspect.getdoc, [job, *filter(dataclasses.is_dataclass, kinds)]))
 
 
+def _literal(text: str) -> str:
+    """Help text that argparse will not take for a format string."""
+    return text.replace("%", "%%")
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     required = default is inspect.Parameter.empty
     parser.add_argument(
@@ -91,7 +96,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
         required=required,
         default=default,
         metavar="VALUE",
-        help="required" if required else f"default: {format_value(kind, default)}",
+        help="required" if required else _literal(f"default: {format_value(kind, default)}"),
     )
 
 
@@ -102,7 +107,7 @@ def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.Argumen
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in (jobs or all_jobs()).items():
         about = _describe(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about, **layout)
+        command = commands.add_parser(name, help=_literal(about.splitlines()[0]), description=about, **layout)
         command.set_defaults(function=job)
         command.add_argument(
             "--output-dir", help="folder for the result, exports and reports; else they are shown"

@@ -40,6 +40,13 @@ def test_options_become_settings():
     assert arguments("mart_geo --data /tables/v=2") == {"data": "/tables/v=2"}
 
 
+def test_help_may_hold_percent_signs():
+    def job(spark, share: str = "5% of all"):
+        """Spare 95% of the rows."""
+
+    assert "95% of the rows" in cli.build_parser({"job": job} | all_jobs()).format_help()
+
+
 def test_every_job_is_documented():
     guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert [name for name in all_jobs() if f"`{name}`" not in guide] == []
