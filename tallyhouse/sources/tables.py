@@ -28,6 +28,8 @@ def read_table(spark: SparkSession, data: Inputs, table: str) -> DataFrame:
     """One of the input tables, with its declared columns and types. A missing column is an error."""
     path, schema = table_path(data, table), INPUT_SCHEMAS[table]
     stored = spark.read.parquet(path)
+    if stored.dtypes == list(schema.items()):
+        return stored
     if table in _LOOSELY_TYPED_TABLES:
         return conform(stored, schema)
     require_columns(stored, schema)
