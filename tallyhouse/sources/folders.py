@@ -31,6 +31,14 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
 
 
+def rename_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a path that is not yet taken, on the same file system."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
