@@ -43,9 +43,10 @@ def derive_records(records: DataFrame) -> DataFrame:
     `source_problem`, `block_digest` and the whole `record`. The metadata is JSON with all WARC and HTTP
     fields of the response, its digests, title and links, and the id of its conversion record.
 
-    A response with a wrong length or digest is converted as far as it goes, and marked. An empty payload
-    gives an empty text, and a repeated response gives repeated records. Other record types, and rows in
-    which `parse_records` finds no record with an id, give none. Other columns are ignored.
+    A response with a wrong length or digest, a damaged payload or a WARC-Truncated field is converted as
+    far as it goes, and marked. An empty payload gives an empty text, and a repeated response gives repeated
+    records. Other record types, and rows in which `parse_records` finds no record with an id, give none.
+    Other columns are ignored.
     """
     pages = _with_pages(_responses(records))
     named = pages.withColumn("conversion_id", F.when(F.col("page.text").isNotNull(), _derived_id("conversion")))
@@ -88,13 +89,14 @@ def _responses(records: DataFrame) -> DataFrame:
         return stated[name].rlike("^sha1:[A-Z2-7]{32}$") & (stated[name] != F.col(name))
 
     mismatch = contradicts("Block-Digest") | as_stored & contradicts("Payload-Digest")
+    problems = {"truncated": field_value(fields, "WARC-Truncated").isNotNull(), "wrong digest": mismatch}
     return measured.select(
         F.col("record_id").alias("refers_to"),
         field_value(fields, "WARC-Target-URI").alias("target_uri"),
         field_value(fields, "WARC-Date").alias("date"),
         F.coalesce(stated["Block-Digest"], "Block-Digest").alias("source_block_digest"),
         F.coalesce(stated["Payload-Digest"], "Payload-Digest").alias("source_payload_digest"),
-        F.coalesce("problem", F.when(mismatch, "wrong digest")).alias("source_problem"),
+        F.coalesce("problem", first_match(problems.items())).alias("source_problem"),
         "fields",
         "http",
     )
@@ -117,7 +119,7 @@ def _with_pages(responses: DataFrame) -> DataFrame:
     message = F.struct(
         F.col("http.body").alias("payload"),
         F.when(is_http, joined("Content-Type")).otherwise("application/octet-stream").alias("content_type"),
-        joined("Transfer-Encoding", "Content-Encoding").alias("encodings"),
+        joined("Content-Encoding", "Transfer-Encoding").alias("encodings"),
     )
     pages = responses.withColumn("page", read_pages.asNondeterministic()(message))
     return pages.withColumn("source_problem", F.coalesce("source_problem", "page.problem"))

@@ -4,23 +4,30 @@ That source streams, reaches every file system, decompresses gzip and commits sa
 files; a gzip file is one task, as in a crawl of many files.
 """
 
+import gzip
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import SettingsError
 from tallyhouse.llm.executors import SLICE_BYTES, prepare_executors
 from tallyhouse.llm.warc.records import BLANK_LINE
+from tallyhouse.session import run_together
+from tallyhouse.sources.folders import matching_paths, rename_file
 
 _GAP = BLANK_LINE.encode()
 _START = b"WARC/1."
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})")
 # A record is not looked for across more than this, so that a wrong length cannot fill the memory.
 _LONGEST_REJOINED = 128 << 20
+_SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
+_GZIP_LEVEL = 6
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -48,10 +55,38 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def write_warc(records: DataFrame, path: str, compression: str = "gzip", folders: Sequence[str] = ()) -> None:
     """Write each non-null `record` to a new folder, with subfolders for the values of the `folders` columns.
 
-    Each partition gives one archive under Spark's name for it, which is compressed as a whole.
+    Each partition gives one archive. With the compression "gzip" it is a `.warc.gz` file with a gzip member
+    for each record, which archive tools need to seek a record; with "none" it is a plain `.warc` file.
     """
-    present = records.where(F.col("record").isNotNull()).select(F.col("record").cast("string"), *folders)
-    present.write.partitionBy(*folders).text(path, compression=compression, lineSep=BLANK_LINE)
+    if compression not in _SUFFIXES:
+        raise SettingsError(f"the compression of an archive is one of {', '.join(_SUFFIXES)}")
+    spark, record = records.sparkSession, F.col("record").cast("binary")
+    line, line_end = (_gzip_lines(spark, record), "\0") if compression == "gzip" else (record, BLANK_LINE)
+    lines = records.where(record.isNotNull()).select(line.cast("string").alias("record"), *folders)
+    lines.write.partitionBy(*folders).text(path, compression="none", lineSep=line_end)
+
+    written = matching_paths(spark, f"{path}/{'*/' * len(folders)}part-*.txt")
+    named = {file: file.removesuffix(".txt") + _SUFFIXES[compression] for file in written}
+    run_together(spark, [partial(rename_file, spark, *paths) for paths in named.items()])
+
+
+def _gzip_lines(spark: SparkSession, record: Column) -> Column:
+    prepare_executors(spark)
+
+    @F.arrow_udf("binary")
+    def compress(records: pa.Array) -> pa.Array:
+        return pa.array(map(_gzip_line, records.to_pylist()), pa.binary())
+
+    return compress(record)
+
+
+def _gzip_line(record: bytes) -> bytes:
+    """The record as a gzip member without its last byte, a zero that the text writer adds as the line end.
+
+    That byte is the highest of the content's size. From 16 MB on it is no zero, and an empty member follows.
+    """
+    member = gzip.compress(record + _GAP, _GZIP_LEVEL, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
 def _stated_size(record: bytes) -> int:

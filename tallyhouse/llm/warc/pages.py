@@ -2,15 +2,13 @@
 
 import codecs
 import re
-import zlib
 from html import unescape
 
 import pyarrow as pa
 
-PAGE = pa.struct({"text": pa.string(), "title": pa.string(), "links": pa.list_(pa.string()), "problem": pa.string()})
+from tallyhouse.llm.warc.encodings import unpack
 
-# A payload that inflates beyond this is reported as a problem, and not converted in part.
-_LARGEST_PAYLOAD = 64 << 20
+PAGE = pa.struct({"text": pa.string(), "title": pa.string(), "links": pa.list_(pa.string()), "problem": pa.string()})
 
 # HTML elements that begin a new line, and those whose content is not shown.
 _BLOCKS = frozenset(
@@ -30,21 +28,22 @@ _MARKUP = re.compile(
 _HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
-_CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 
 
 def read_page(payload: bytes, content_type: str, encodings: str) -> dict:
-    """A `PAGE`, or else the `problem` that leaves it without text. `encodings` are the transfer and content ones."""
+    """A `PAGE`, with any `problem` that cost it all or part of its text. `encodings` are in the order applied."""
     media = content_type.partition(";")[0].strip().lower()
     if media and not media.startswith("text/") and "html" not in media:
         return {"problem": "not text"}
     try:
-        source = _decoded(_unpacked(payload, re.findall(r"[\w-]+", encodings.lower())), content_type)
-    except (ValueError, zlib.error):
+        content, intact = unpack(payload, re.findall(r"[\w-]+", encodings.lower()))
+    except ValueError:
         return {"problem": "cannot be unpacked"}
+    source = _decoded(content, content_type)
     is_html = "html" in media or not media and source.lstrip().startswith("<")
-    return read_html(source) if is_html else {"text": source}
+    page = read_html(source) if is_html else {"text": source}
+    return page if intact else page | {"problem": "damaged payload"}
 
 
 def read_html(source: str) -> dict:
@@ -74,23 +73,6 @@ def _unescaped(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
-def _unpacked(payload: bytes, encodings: list[str]) -> bytes:
-    if set(encodings) - {"identity", "chunked", "gzip", "x-gzip", "deflate"}:
-        raise ValueError("unknown encoding")
-    if "chunked" in encodings and _CHUNK_HEAD.match(payload):
-        chunks, position = [], 0
-        while (head := _CHUNK_HEAD.match(payload, position)) and (size := int(head[1], 16)):
-            position = min(head.end() + size, len(payload))
-            chunks.append(payload[head.end() : position])
-        payload = b"".join(chunks)
-    if set(encodings) - {"identity", "chunked"}:
-        either_header = zlib.MAX_WBITS | 32
-        payload = zlib.decompressobj(either_header).decompress(payload, _LARGEST_PAYLOAD + 1)
-        if len(payload) > _LARGEST_PAYLOAD:
-            raise ValueError("too large")
-    return payload
-
-
 def _decoded(content: bytes, content_type: str) -> str:
     """Decode by a byte order mark, else by the charset in the header, else by the page's own, else as UTF-8."""
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]

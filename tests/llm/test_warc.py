@@ -3,7 +3,9 @@
 import gzip
 import json
 import time
+import zlib
 from base64 import b32encode
+from functools import partial
 from hashlib import sha1
 from uuid import UUID
 
@@ -15,10 +17,11 @@ from hypothesis import strategies as st
 from tallyhouse import cli
 from tallyhouse.llm.__main__ import JOBS
 from tallyhouse.llm.warc.derivatives import derive_records, parse_records
-from tallyhouse.llm.warc.files import read_warc
+from tallyhouse.llm.warc.encodings import LARGEST_CONTENT
+from tallyhouse.llm.warc.files import read_warc, write_warc
 from tallyhouse.llm.warc.pages import PAGE, read_html, read_page
 from tests.helpers import by_key, plan_of, tuples
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import prose, with_clashing_columns
 
 HTML = """<!DOCTYPE html><html><head><title>Caf&eacute;  menu</title><style>p{}</style>
 <script>var end="</p>";</script></head><body><!-- <p>hidden</p> --><h1>Café</h1>
@@ -89,6 +92,8 @@ def test_encodings_odd_payloads_and_damage_have_defined_results(spark):
         "broken": (b"not gzip", {"http": "Content-Encoding: gzip"}, None, "cannot be unpacked"),
         "altered": (b"text", {"WARC_Payload_Digest": digest(b"other")}, "text", "wrong digest"),
         "cut": (b"text", {"Content_Length": 9999}, "text", "wrong length"),
+        "unfinished": (packed[:-3], {"http": "Content-Encoding: gzip"}, TEXT, "damaged payload"),
+        "shortened": (b"text", {"WARC_Truncated": "length"}, "text", "truncated"),
     }
     records = [response(name, payload, **options) for name, (payload, options, _, _) in cases.items()]
     rows = by_key(derive_records(records_of(spark, records)), "refers_to", "warc_type")
@@ -98,6 +103,38 @@ def test_encodings_odd_payloads_and_damage_have_defined_results(spark):
         assert metadata.source_payload_digest == digest(b"other" if name == "altered" else payload)
 
 
+PACKERS = [
+    ("gzip", gzip.compress),
+    ("gzip", lambda content: gzip.compress(content[:100]) + gzip.compress(content[100:])),
+    ("gzip", zlib.compress),
+    ("deflate", zlib.compress),
+    ("deflate", partial(zlib.compress, wbits=-zlib.MAX_WBITS)),
+    ("br", partial(pa.compress, codec="brotli", asbytes=True)),
+    ("zstd", partial(pa.compress, codec="zstd", asbytes=True)),
+    ("deflate, gzip", lambda content: gzip.compress(zlib.compress(content))),
+    ("chunked", lambda content: b"%x;name=value\r\n%b\r\n0\r\n\r\n" % (len(content), content)),
+]
+
+
+@pytest.mark.parametrize("encodings, pack", PACKERS)
+def test_an_encoded_payload_is_read_whole_or_else_marked(encodings, pack):
+    text = prose(0, 60_000)
+    packed = pack(text.encode())
+    assert read_page(packed, "text/plain", encodings) == {"text": text}
+    assert read_page(b"", "text/plain", encodings) == {"text": ""}
+    cut = read_page(packed[: len(packed) // 2], "text/plain", encodings)
+    assert cut["problem"] == "damaged payload" and cut["text"] and text.startswith(cut["text"])
+
+
+def test_chunks_that_the_crawler_has_joined_are_not_taken_apart():
+    assert read_page(b"Add salt\nand stir", "text/plain", "chunked") == {"text": "Add salt\nand stir"}
+
+
+@pytest.mark.parametrize("encodings, pack", PACKERS[:-1])
+def test_a_compression_bomb_is_refused(encodings, pack):
+    assert read_page(pack(bytes(LARGEST_CONTENT + 1)), "text/plain", encodings) == {"problem": "cannot be unpacked"}
+
+
 def test_only_responses_with_an_id_are_converted_and_repeats_stay(spark):
     others = [None, b"", b"\xff junk", response("a", b"", WARC_Record_ID=None), response("b", b"", WARC_Type="request")]
     problems = [row.problem for row in parse_records(records_of(spark, others)).collect()]
@@ -131,6 +168,29 @@ def test_a_large_file_is_read_in_splits_and_derivatives_survive_being_written(sp
         assert tuples(read_warc(spark, f"{tmp_path}/out/warc_type={kind}")) == tuples(derived, "record")
 
 
+def gzip_members(content):
+    while content:
+        member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        yield member.decompress(content)
+        assert member.eof
+        content = member.unused_data
+
+
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [response("bytes", bytes(range(256))), response("large", b"x" * (17 << 20)), response("empty", b"")]
+    write_warc(records_of(spark, [None, *records]).coalesce(1), f"{tmp_path}/out")
+    (archive,) = (tmp_path / "out").glob("part-*")
+    assert archive.name.endswith(".warc.gz")
+    assert list(filter(None, gzip_members(archive.read_bytes()))) == [record + b"\r\n\r\n" for record in records]
+    assert [row.record for row in read_warc(spark, f"{tmp_path}/out").collect()] == records
+
+
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_an_archive_without_records_can_be_written_and_read(spark, tmp_path, compression):
+    write_warc(records_of(spark, [None]), f"{tmp_path}/out", compression)
+    assert read_warc(spark, f"{tmp_path}/out").collect() == []
+
+
 @pytest.mark.parametrize("unit", ["<a ", "<a b='", "<!--", "<script>", "<", "<a href=" + " " * 50, "</title <title>"])
 def test_unclosed_markup_takes_linear_time(unit):
     started = time.process_time()
