@@ -10,7 +10,7 @@ Bounds spare most scores on clustered data, and few on vectors that are evenly s
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -26,12 +26,12 @@ from tallyhouse.sources.workspace import store
 
 # Up to this squared length, no partial sum of an inner product can overflow 64 bits.
 _LARGEST_SQUARED_NORM = 0.999 * 2**63
-# Bounds are floating-point numbers; this share of the magnitudes involved is far more than they can be off.
-_ROUNDING = 1e-9
+# Bounds are 32-bit floats; this share of the magnitudes involved is far more than they can be off.
+_ROUNDING = 1e-5
 _NO_SCORE = np.iinfo(np.int64).min
 # Queries advance together in groups whose bounds fit into the processor's cache.
 _PAIRS_AT_ONCE = 1 << 16
-_COMPONENTS_AT_ONCE = 1 << 19
+_COMPONENTS_AT_ONCE = 1 << 18
 
 
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -153,16 +153,33 @@ class Points:
         for first in range(0, len(self.ids), size):
             yield Points(*(values[first : first + size] for values in vars(self).values()))
 
+    def squared_norms(self) -> np.ndarray:
+        return np.square(self.vectors, dtype=float).sum(axis=1)
+
     def halves(self) -> np.ndarray:
         """Each point's share |x|² / 2 of a score bound, with room for the bound's rounding errors."""
-        squared_norms = np.square(self.vectors, dtype=float).sum(axis=1)
-        return squared_norms / 2 + _ROUNDING * (squared_norms + self.distances.max(axis=1) ** 2)
+        squared_norms, farthest = self.squared_norms(), self.distances.max(axis=1)
+        return (squared_norms / 2 + _ROUNDING * (squared_norms + farthest**2)).astype(np.float32)
+
+    def narrowed(self, component_type: type) -> "Points":
+        return replace(self, vectors=self.vectors.astype(component_type), distances=self.distances.astype(np.float32))
+
+
+def _exact_type(*sides: Points) -> type:
+    """The fastest type that holds every component, and every partial sum of a score, without rounding.
+
+    By the Cauchy-Schwarz inequality, none of these whole numbers exceeds the largest squared norm.
+    """
+    largest = max(side.squared_norms().max(initial=0) for side in sides)
+    return next((kind for kind in (np.float32, np.float64) if largest < 2 ** np.finfo(kind).nmant), np.int64)
 
 
 def best_in_tile(queries: Points, candidates: Points, k: int) -> tuple[pa.Table, int]:
     """Each query's k best candidates, and how many scores it took to be sure of them."""
     found, scored = [np.empty((3, 0), np.int64)], 0
     if len(candidates.ids):
+        component_type = _exact_type(queries, candidates)
+        queries, candidates = queries.narrowed(component_type), candidates.narrowed(component_type)
         by_pivot, halves = np.ascontiguousarray(candidates.distances.T), candidates.halves()
         for group in queries.groups(ceil(_PAIRS_AT_ONCE / len(candidates.ids))):
             bounds = group.halves()[:, None] + halves - _least_distances(group.distances, by_pivot) ** 2 / 2
@@ -174,7 +191,7 @@ def best_in_tile(queries: Points, candidates: Points, k: int) -> tuple[pa.Table,
 
 def _least_distances(query_distances: np.ndarray, by_pivot: np.ndarray) -> np.ndarray:
     """For each query and candidate, the largest lower bound on their distance that any pivot gives."""
-    least = np.zeros((len(query_distances), by_pivot.shape[1]))
+    least = np.zeros((len(query_distances), by_pivot.shape[1]), by_pivot.dtype)
     gap = np.empty_like(least)
     for to_queries, to_candidates in zip(query_distances.T, by_pivot):
         np.subtract(to_queries[:, None], to_candidates, out=gap)
@@ -192,9 +209,10 @@ def _score_in_bound_order(queries: Points, candidates: Points, bounds: np.ndarra
         going = going[bounds[going, order[going, done]] >= best[going, 0]]
         if not len(going):
             break
-        step = min(k + done, ceil(_COMPONENTS_AT_ONCE / len(going) / max(width, 1)))
+        step = min(k + done, ceil(_COMPONENTS_AT_ONCE / len(going) / max(candidates.vectors.shape[1], 1)))
         picked = order[going, done : done + step]
-        exact = np.einsum("qcd,qd->qc", candidates.vectors[picked, :width], queries.vectors[going, :width])
+        gathered = candidates.vectors.take(picked, axis=0)[..., :width]
+        exact = (gathered @ queries.vectors[going, :width, None])[..., 0].astype(np.int64)
         exact[candidates.ids[picked] == queries.ids[going, None]] = _NO_SCORE
         scores[going[:, None], picked] = exact
         best[going] = np.partition(np.hstack([best[going], exact]), -k, axis=1)[:, -k:]

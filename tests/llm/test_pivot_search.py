@@ -42,6 +42,16 @@ def test_many_tiles_with_ties_and_unequal_norms_match_brute_force(spark, dimensi
     assert_same_rows(index.search(index.table, 5, query_block=40, candidate_block=32).collect(), brute_force(rows, 5))
 
 
+@pytest.mark.parametrize("magnitude", [1440, 1450, 2050, 2**25 - 9, 2**25, 2**26, 2**30])
+def test_scores_that_differ_by_one_are_told_apart_at_any_magnitude(magnitude):
+    vectors = magnitude + np.random.default_rng(0).integers(-3, 4, (80, 4))
+    pivots = np.vstack([np.zeros(4), -vectors[0], vectors[:3]])
+    points = Points(np.arange(80), vectors, np.linalg.norm(vectors[:, None] - pivots, axis=2))
+    best, _ = best_in_tile(points, points, 5)
+    expected = brute_force(list(enumerate((vectors / 256).tolist())), 5)
+    assert [tuple(row.values()) for row in best.to_pylist()] == [(query, *hit) for query, _, *hit in expected]
+
+
 def test_unusable_vectors_take_no_part_and_odd_ones_are_exact(either_spark):
     usable = [(0, [1.0, -0.001]), (1, []), (2, [0.0, 0.0]), (3, [1e6, 1e6, 7.0]), (4, [1e6 + 1 / 256]), (5, [-2.0])]
     usable.append(usable[-1])
