@@ -105,6 +105,32 @@ class Characters(Format):
         return first_match((alphabet, F.lit(alphabet).contains(symbol)) for alphabet in self.alphabets)
 
 
+class WithNeighbour(Format):
+    """A value of another format beside text that could pass for a part of it, and which is kept.
+
+    Otherwise the candidate that begins in that text would fail validation and hide the real value.
+    """
+
+    def __init__(self, inner: Format, before: str = "", after: str = ""):
+        self.inner, self.kind, self.clue = inner, inner.kind, inner.clue
+        self.pattern = f"{before}(?:{inner.pattern}){after}"
+        self._parts = f"^({before})({inner.pattern})({after})$"
+
+    def is_valid(self, value: Column) -> Column:
+        return self.inner.is_valid(F.regexp_extract(value, self._parts, 2))
+
+    def to_number(self, value: Column) -> Column:
+        return self.inner.to_number(F.regexp_extract(value, self._parts, 2))
+
+    def render(self, value: Column, digits: Column) -> Column:
+        before, own, after = (F.regexp_extract(value, self._parts, group) for group in (1, 2, 3))
+        return F.concat(before, self.inner.render(own, digits), after)
+
+
+def _card(pattern: str) -> Format:
+    return Characters("card", pattern, head=r"\d", tail=r"\d", seal=_with_luhn_digit)
+
+
 def _with_luhn_digit(card: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit)
@@ -171,7 +197,9 @@ class CalendarDate(Format):
     _FIELDS = {
         "yyyy": r"(?:19|20)\d\d",
         "MMMM": "(?:January|February|March|April|May|June|July|August|September|October|November|December)",
+        "MMM": "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)",
         "MM": r"[01]\d",
+        "M": r"1?\d",
         "dd": r"[0-3]\d",
         "d": r"[1-3]?\d",
         ".": r"\.",
@@ -197,7 +225,33 @@ class CalendarDate(Format):
 _NAME = r"\p{IsLatin}\p{IsCyrillic}\d"
 _EMAIL = rf"[{_NAME}][{_NAME}._%+-]{{0,63}}+@(?:[{_NAME}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
 _CARD = r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
-_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{0,2}\d)?)"
+# Of five groups of four digits, the first four or the last four may be a card.
+_FOUR_GROUPS = r"[2-6]\d{3}(?: \d{4}){3}"
+_NO_FURTHER_GROUP = r"(?! \d{4}|\S[\w:])"
+# The countries whose account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_LISTED_IBAN = "|".join(rf"(?:{names})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, names in _IBAN_COUNTRIES.items())
+_OTHER_IBAN = r"....(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{0,2}\d)?)"
+_IBAN = rf"(?=[A-Z]{{2}}\d\d)(?:{_LISTED_IBAN}|{_OTHER_IBAN})"
 _HEXTET = r"\p{XDigit}{1,4}"
 _IPV6 = rf"(?=[23fF]\p{{XDigit}}{{3}}:)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})"
 _AMERICAN_PREFIX = r"(?:\+1[ .-]?|1[ .-])?"
@@ -208,13 +262,15 @@ _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key) ?[=:] ?["']?""
 # A value belongs to the first format that accepts it, so 03/04/2020 is read as the 4th of March.
 FORMATS = (
     Characters("email", _EMAIL, tail=r"\.\w+", alphabets=_EUROPEAN, clue="@"),
-    Characters("card", _CARD, head=r"\d", tail=r"\d", seal=_with_luhn_digit),
+    WithNeighbour(_card(_FOUR_GROUPS), after=rf" \d{{4}}{_NO_FURTHER_GROUP}"),
+    WithNeighbour(_card(_FOUR_GROUPS), before=r"[2-6]\d{3} ", after=_NO_FURTHER_GROUP),
+    _card(_CARD),
     Characters("iban", _IBAN, head="....", seal=_with_iban_digits),
     Ipv4Address(),
     Characters("ip", _IPV6, head=".", alphabets=_HEXADECIMAL),
     SocialSecurityNumber(),
     *map(CalendarDate, ["yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"]),
-    *map(CalendarDate, ["MMMM d, yyyy", "d MMMM yyyy"]),
+    *map(CalendarDate, ["M/d/yyyy", "MMMM d, yyyy", "d MMMM yyyy", "MMM d, yyyy", "d MMM yyyy"]),
     Characters("phone", _AMERICAN_PHONE, head=_AMERICAN_PREFIX),
     Characters("phone", _OTHER_PHONE, head=r"\+\d\d?"),
     Characters("credential", r"AKIA[A-Z\d]{16}", head="AKIA", clue="AKIA"),
