@@ -1,8 +1,8 @@
 """Remove boilerplate lines, also those with changing fields, by a fixed-depth template tree.
 
-As in the log parser Drain (He et al., 2017), tokens with a digit are variable from the start, and a line
-descends by its number of tokens and then by its leading tokens to a leaf. Drain then reads a leaf's lines one
-by one, which depends on their order and needs the whole leaf in one place. Here the leaf is counted instead:
+As in the log parser Drain (He et al., 2017), numbers, addresses and paths are variable from the start, and a
+line descends by its number of tokens and then by its leading tokens to a leaf. Drain then reads a leaf's lines
+one by one, which depends on their order and needs the whole leaf in one place. Here the leaf is counted instead:
 a line keeps as constants those tokens that most lines of its leaf have at the same position, and the others
 become wildcards. Lines that end up alike share a template, whatever their order or partitioning.
 
@@ -21,6 +21,9 @@ from tallyhouse.sources.workspace import store, store_outcome
 
 WILDCARD = "<*>"
 
+# A token with one of these characters is a field: a number, an id, an e-mail address, a URL or a path.
+_FIELD_MARK = "[0123456789@/]"
+
 # The filter on leaves has this many 64-bit words at most, which bounds its broadcast to some 16 MB.
 _FILTER_WORDS = 1 << 20
 
@@ -29,7 +32,7 @@ _FILTER_WORDS = 1 << 20
 class TemplateTree:
     """The shape of the tree, and when a template counts as boilerplate.
 
-    Of a line's tokens without digits, the share `similarity` and at least `min_constants` must stay
+    Of a line's tokens that are no fields, the share `similarity` and at least `min_constants` must stay
     constant. A line with under two such tokens is compared as it is. A template recurs if it is found in
     `min_documents` different texts; exact copies of a text count once, and are left to document dedup.
     """
@@ -101,8 +104,8 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     spaced = F.replace(F.replace("line", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     words = F.array_remove(F.split(spaced, " "), "")
-    masked = F.transform(words, lambda word: F.when(word.rlike("[0-9]"), WILDCARD).otherwise(word))
-    has_fields = F.col("line").rlike("[0-9]") & (F.size(F.array_remove(masked, WILDCARD)) >= 2)
+    masked = F.transform(words, lambda word: F.when(word.rlike(_FIELD_MARK), WILDCARD).otherwise(word))
+    has_fields = F.col("line").rlike(_FIELD_MARK) & (F.size(F.array_remove(masked, WILDCARD)) >= 2)
     # A generator keeps the optimiser from computing the tokens again for each use.
     tokens = F.explode(F.array(F.when(has_fields, masked).otherwise(words))).alias("tokens")
     parsed = lines.select("doc_id", "text_key", "number", tokens).where(F.size("tokens") > 0)

@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 def brute_force(texts, tree=TemplateTree()):
     def tokens_of(line):
         words = line.replace("\t", " ").replace("\r", " ").split(" ")
-        masked = ["<*>" if set(word) & set("0123456789") else word for word in words if word]
+        masked = ["<*>" if set(word) & set("0123456789@/") else word for word in words if word]
         return masked if len(masked) - masked.count("<*>") >= 2 else [word for word in words if word]
 
     def slots_of(line):
@@ -48,6 +48,12 @@ def test_variable_fields_are_generalised_and_the_template_is_dropped(either_spar
     assert tuples(drop_recurring_lines(docs), "doc_id", "text") == [(n, prose(n, 9)) for n in range(5)]
 
 
+def test_addresses_and_links_are_fields_even_among_the_leading_tokens(spark):
+    footer = "\nContact {0}@example.com for reprints\nhttps://example.com/{0} was retrieved today"
+    docs = documents(spark, [(n, prose(n, 9) + footer.format(prose(n, 1))) for n in range(5)])
+    assert tuples(recurring_templates(docs)) == [("<*> was retrieved today", 5), ("Contact <*> for reprints", 5)]
+
+
 def test_too_few_texts_and_exact_copies_make_no_template(spark):
     texts = [*pages_with_bylines(4), *((n, "the very same text\n" * 6) for n in range(10, 30))]
     assert tuples(drop_recurring_lines(documents(spark, texts)), "doc_id", "text") == texts
