@@ -5,33 +5,42 @@ difference between a query's and a candidate's distances is a lower bound on the
 <q, x> = (|q|² + |x|² - d²) / 2 turns that into an upper bound on their score. Candidates are scored in the
 order of their bounds until no bound reaches the k-th best score.
 
-Queries and candidates are cut into blocks of bounded size, and each pair of blocks is one Spark group.
-Bounds spare most scores on clustered data, and few on vectors that are evenly spread over many dimensions.
+The same bounds spare shuffles. Rows with like distances form a region, whose range of distances to each pivot
+bounds all its scores at once. A query first searches one block of its own region. The k-th score found there is
+its floor, and it is then sent only to the regions whose bound reaches that floor. A Spark group, or tile, is one
+block of a region and a slice of the queries sent there, and both have a bounded size.
+
+Bounds spare most of the work on clustered data, and little on vectors that are evenly spread over many dimensions.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SettingsError
 from tallyhouse.llm.executors import prepare_executors
+from tallyhouse.llm.pivot_bounds import (
+    NO_SCORE,
+    Points,
+    Regions,
+    best_in_tile,
+    farthest_first,
+    matrix_of,
+    nearest_centres,
+    pivot_distances,
+)
+from tallyhouse.operators.core.joins import lookup_join
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.workspace import store
 
 # Up to this squared length, no partial sum of an inner product can overflow 64 bits.
 _LARGEST_SQUARED_NORM = 0.999 * 2**63
-# Bounds are 32-bit floats; this share of the magnitudes involved is far more than they can be off.
-_ROUNDING = 1e-5
-_NO_SCORE = np.iinfo(np.int64).min
-# Queries advance together in groups whose bounds fit into the processor's cache.
-_PAIRS_AT_ONCE = 1 << 16
-_COMPONENTS_AT_ONCE = 1 << 18
+_POINT = ["vec_id", "vector", "distances"]
 
 
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -48,22 +57,43 @@ def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The `pivots`, and a stored `table` of `vec_id`, `vector`, its `distances` to them and a `row` number."""
+    """A stored `table` of `vec_id`, `vector`, its `distances` to the `pivots`, its `region` and a `row` number.
+
+    A row's region is that of the nearest of the `centres`, which are themselves lists of distances to the pivots.
+    """
 
     pivots: np.ndarray
+    centres: np.ndarray
+    regions: Regions
+    block_rows: int
     table: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, pivots: int = 24, sample_size: int = 2048) -> "PivotIndex":
-        """Index every row. Pivots are chosen far apart among about `sample_size`, which affects only speed."""
-        share = sample_size / max(vectors.count(), sample_size)
-        sample = vectors.select("vector").sample(share, seed=0).toArrow()
-        chosen = _farthest_first(_matrix(sample["vector"]), pivots)
-        return cls(chosen, _pivot_table(vectors, chosen))
-
-    def search(
-        self, queries: DataFrame, k: int, query_block: int = 1024, candidate_block: int = 8192
-    ) -> DataFrame:
+    def build(
+        cls,
+        vectors: DataFrame,
+        pivots: int = 24,
+        block_rows: int = 8192,
+        max_regions: int = 1024,
+        sample_size: int = 4096,
+    ) -> "PivotIndex":
+        """Index every row. The settings affect only speed and memory, never a result.
+
+        Pivots and centres are chosen far apart among about `sample_size` rows. There is a region for each
+        `block_rows` rows, up to `max_regions`, which bounds all that is collected or broadcast.
+        """
+        if min(pivots, block_rows, max_regions, sample_size) < 1:
+            raise SettingsError("an index needs a pivot, a region, a sample, and blocks of at least one row")
+        count = vectors.count()
+        drawn = vectors.select("vector").sample(sample_size / max(count, sample_size), seed=0).toArrow()
+        sample = matrix_of(drawn["vector"])
+        chosen = farthest_first(sample, pivots)
+        spread = farthest_first(pivot_distances(chosen, sample), min(ceil(count / block_rows), max_regions) + 1)
+        centres = spread[1:] if len(sample) else spread
+        table = _pivot_table(vectors, chosen, centres)
+        return cls(chosen, centres, _regions(table, len(chosen)), block_rows, table)
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of each query's k best rows, ties going to the smaller id.
 
         Rows with the query's own id are no candidates. A shorter vector counts as padded with zeros.
@@ -71,160 +101,92 @@ class PivotIndex:
         """
         if k < 1:
             raise SettingsError("k must be at least 1")
-        queries = _pivot_table(queries.select("vec_id", "vector").distinct(), self.pivots)
-        query_blocks = max(1, ceil(queries.count() / query_block))
-        candidate_blocks = max(1, ceil(self.table.count() / candidate_block))
-        grid = query_blocks, candidate_blocks
-        asking = _tiles(queries, _own_block(query_blocks), _every_block(candidate_blocks), grid)
-        offered = _tiles(self.table, _every_block(query_blocks), _own_block(candidate_blocks), grid)
-
-        def search_tile(some_queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            return best_in_tile(Points.of(some_queries), Points.of(candidates), k)[0]
-
-        found = asking.cogroup(offered).applyInArrow(search_tile, "query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("row"), blocks).cast("int")
-
-
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
-def _tiles(rows: DataFrame, query_block: Column, candidate_block: Column, grid: tuple[int, int]) -> GroupedData:
-    """Group rows by tile. Tiles cost alike, so they go to tasks in turn; hashing would pile some up."""
-    tasks = min(grid[0] * grid[1], shuffle_partitions(rows.sparkSession))
-    placed = rows.select(query_block.alias("query_block"), candidate_block.alias("candidate_block"), "*")
-    tile = F.col("query_block").cast("long") * grid[1] + F.col("candidate_block")
-    numbered = placed.select(tile.alias("tile"), (tile % tasks).cast("int").alias("task"), *rows.columns)
+        queries = _pivot_table(queries.select("vec_id", "vector").distinct(), self.pivots, self.centres)
+        sizes = zip(self.regions.numbers.tolist(), self.regions.sizes.tolist())
+        blocks = {region: ceil(size / self.block_rows) for region, size in sizes}
+        at_home = queries.withColumns({"floor": F.lit(NO_SCORE), "first_block": F.lit(0)})
+        first_hits = _ranked(self._hits(at_home, dict.fromkeys(blocks, 1), k), k)
+        if len(self.centres) == 1 and sum(blocks.values()) <= 1:
+            return first_hits
+        first_hits = store(first_hits, "first-hits")
+        further_hits = self._hits(self._further_visits(queries, first_hits, k), blocks, k)
+        return _ranked(first_hits.drop("rank").unionByName(further_hits), k)
+
+    def _further_visits(self, queries: DataFrame, first_hits: DataFrame, k: int) -> DataFrame:
+        """A row for each query and each `region` that may hold a row as good as its k-th hit so far."""
+        regions = self.regions
+
+        @F.arrow_udf("array<int>")
+        def within_reach(distances: pa.Array, floors: pa.Array) -> pa.Array:
+            return pa.array(regions.within_reach(matrix_of(distances), floors.to_numpy()), pa.list_(pa.int32()))
+
+        floors = first_hits.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+        floor = F.coalesce("score", F.lit(NO_SCORE))
+        floored = lookup_join(queries, floors, ["vec_id"], "left").withColumn("floor", floor)
+        routes = store(floored.withColumn("reached", within_reach("distances", "floor")), "routes")
+        visits = routes.withColumnRenamed("region", "home").withColumn("region", F.explode("reached"))
+        return visits.withColumn("first_block", (F.col("region") == F.col("home")).cast("int"))
+
+    def _hits(self, visits: DataFrame, blocks: Mapping[int, int], k: int) -> DataFrame:
+        """Each visit's k best rows in each block of its `region`, from its `first_block` up to `blocks` there."""
+        spark, grids, tiles = visits.sparkSession, [], 0
+        visitors = dict(visits.groupBy("region").count().collect())
+        for region, size in zip(self.regions.numbers.tolist(), self.regions.sizes.tolist()):
+            if slices := ceil(visitors.get(region, 0) / self.block_rows):
+                grids.append((region, ceil(size / self.block_rows), blocks[region], slices, tiles))
+                tiles += blocks[region] * slices
+        names = ["region", "blocks", "searched", "slices", "first_tile"]
+        grid = F.broadcast(spark.createDataFrame(pa.table(list(np.int64(grids).reshape(-1, len(names)).T), names)))
+
+        tasks = max(1, min(tiles, shuffle_partitions(spark)))
+        going = visits.join(grid, "region").where(F.col("first_block") < F.col("searched"))
+        asking = going.withColumn("slice", _own("slices")).withColumn("block", _every("first_block", "searched"))
+        wanted = self.table.join(grid, "region").withColumn("block", _own("blocks"))
+        offered = wanted.where(F.col("block") < F.col("searched")).withColumn("slice", _every(F.lit(0), "slices"))
+
+        def search_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+            return best_in_tile(Points.of(queries), Points.of(candidates), k, queries["floor"].to_numpy())[0]
+
+        paired = _tiles(asking, tasks, [*_POINT, "floor"]).cogroup(_tiles(offered, tasks, _POINT))
+        return paired.applyInArrow(search_tile, "query_id long, vec_id long, score long")
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _own(parts: str) -> Column:
+    return F.pmod(F.xxhash64("row"), F.col(parts))
+
+
+def _every(first: Column | str, end: str) -> Column:
+    return F.explode(F.sequence(first, F.col(end) - 1))
+
+
+def _tiles(rows: DataFrame, tasks: int, columns: list[str]) -> GroupedData:
+    """Group rows by tile. A region's tiles cost alike, so they go to tasks in turn; hashing would pile some up."""
+    tile = F.col("first_tile") + F.col("slice") * F.col("searched") + F.col("block")
+    numbered = rows.select(tile.alias("tile"), (tile % tasks).cast("int").alias("task"), *columns)
     return numbered.repartitionById(tasks, "task").groupBy("task", "tile")
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.ndarray:
-    """The lists as rows, padded with zeros to one width."""
-    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=least_width)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
-
-
-def _distances_to(pivot: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(vectors - np.pad(pivot, (0, vectors.shape[1] - len(pivot))), axis=1)
-
-
-def _farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
-    """The origin, and then again and again the vector that is farthest from all chosen so far."""
-    pivots, nearest = [np.zeros(sample.shape[1], np.int64)], np.inf
-    for _ in range(min(count - 1, len(sample))):
-        nearest = np.minimum(nearest, _distances_to(pivots[-1], sample))
-        pivots.append(sample[nearest.argmax()])
-    return np.array(pivots)
-
-
-def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _pivot_table(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray) -> DataFrame:
     prepare_executors(vectors.sparkSession)
 
-    @F.arrow_udf("array<double>")
-    def measure(lists: pa.Array) -> pa.Array:
-        matrix = _matrix(lists, pivots.shape[1])
-        distances = np.column_stack([_distances_to(pivot, matrix) for pivot in pivots])
-        return pa.FixedSizeListArray.from_arrays(distances.ravel(), len(pivots)).cast(pa.list_(pa.float64()))
+    @F.arrow_udf("distances array<double>, region int")
+    def locate(lists: pa.Array) -> pa.Array:
+        distances = pivot_distances(pivots, matrix_of(lists, pivots.shape[1]))
+        listed = pa.FixedSizeListArray.from_arrays(distances.ravel(), len(pivots)).cast(pa.list_(pa.float64()))
+        return pa.StructArray.from_arrays([listed, nearest_centres(centres, distances)], ["distances", "region"])
 
+    located = vectors.select("vec_id", "vector", locate("vector").alias("place"))
     row = F.monotonically_increasing_id().alias("row")
-    return store(vectors.select("vec_id", "vector", measure("vector").alias("distances"), row), "pivot-table")
-
+    return store(located.select("vec_id", "vector", "place.*", row), "pivot-table")
 
-@dataclass(frozen=True)
-class Points:
-    """Rows of a pivot table as arrays."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    distances: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> "Points":
-        return cls(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), _matrix(rows["distances"]))
 
-    def groups(self, size: int) -> Iterator["Points"]:
-        for first in range(0, len(self.ids), size):
-            yield Points(*(values[first : first + size] for values in vars(self).values()))
-
-    def squared_norms(self) -> np.ndarray:
-        return np.square(self.vectors, dtype=float).sum(axis=1)
-
-    def halves(self) -> np.ndarray:
-        """Each point's share |x|² / 2 of a score bound, with room for the bound's rounding errors."""
-        squared_norms, farthest = self.squared_norms(), self.distances.max(axis=1)
-        return (squared_norms / 2 + _ROUNDING * (squared_norms + farthest**2)).astype(np.float32)
-
-    def narrowed(self, component_type: type) -> "Points":
-        return replace(self, vectors=self.vectors.astype(component_type), distances=self.distances.astype(np.float32))
-
-
-def _exact_type(*sides: Points) -> type:
-    """The fastest type that holds every component, and every partial sum of a score, without rounding.
-
-    By the Cauchy-Schwarz inequality, none of these whole numbers exceeds the largest squared norm.
-    """
-    largest = max(side.squared_norms().max(initial=0) for side in sides)
-    return next((kind for kind in (np.float32, np.float64) if largest < 2 ** np.finfo(kind).nmant), np.int64)
-
-
-def best_in_tile(queries: Points, candidates: Points, k: int) -> tuple[pa.Table, int]:
-    """Each query's k best candidates, and how many scores it took to be sure of them."""
-    found, scored = [np.empty((3, 0), np.int64)], 0
-    if len(candidates.ids):
-        component_type = _exact_type(queries, candidates)
-        queries, candidates = queries.narrowed(component_type), candidates.narrowed(component_type)
-        by_pivot, halves = np.ascontiguousarray(candidates.distances.T), candidates.halves()
-        for group in queries.groups(ceil(_PAIRS_AT_ONCE / len(candidates.ids))):
-            bounds = group.halves()[:, None] + halves - _least_distances(group.distances, by_pivot) ** 2 / 2
-            scores = _score_in_bound_order(group, candidates, bounds, k)
-            scored += np.count_nonzero(scores != _NO_SCORE)
-            found.append(_highest(scores, group.ids, candidates.ids, k))
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"]), scored
-
-
-def _least_distances(query_distances: np.ndarray, by_pivot: np.ndarray) -> np.ndarray:
-    """For each query and candidate, the largest lower bound on their distance that any pivot gives."""
-    least = np.zeros((len(query_distances), by_pivot.shape[1]), by_pivot.dtype)
-    gap = np.empty_like(least)
-    for to_queries, to_candidates in zip(query_distances.T, by_pivot):
-        np.subtract(to_queries[:, None], to_candidates, out=gap)
-        np.maximum(least, np.abs(gap, out=gap), out=least)
-    return least
-
-
-def _score_in_bound_order(queries: Points, candidates: Points, bounds: np.ndarray, k: int) -> np.ndarray:
-    """Scores by query and candidate. A query stops once its next bound is below its k-th best score."""
-    width = min(queries.vectors.shape[1], candidates.vectors.shape[1])
-    order = np.argsort(-bounds, axis=1)
-    scores, best = np.full(bounds.shape, _NO_SCORE), np.full((len(bounds), k), _NO_SCORE)
-    going, done = np.arange(len(bounds)), 0
-    while done < order.shape[1]:
-        going = going[bounds[going, order[going, done]] >= best[going, 0]]
-        if not len(going):
-            break
-        step = min(k + done, ceil(_COMPONENTS_AT_ONCE / len(going) / max(candidates.vectors.shape[1], 1)))
-        picked = order[going, done : done + step]
-        gathered = candidates.vectors.take(picked, axis=0)[..., :width]
-        exact = (gathered @ queries.vectors[going, :width, None])[..., 0].astype(np.int64)
-        exact[candidates.ids[picked] == queries.ids[going, None]] = _NO_SCORE
-        scores[going[:, None], picked] = exact
-        best[going] = np.partition(np.hstack([best[going], exact]), -k, axis=1)[:, -k:]
-        done += step
-    return scores
-
-
-def _highest(scores: np.ndarray, query_ids: np.ndarray, candidate_ids: np.ndarray, k: int) -> np.ndarray:
-    """The query ids, candidate ids and scores of each row's k highest scores."""
-    place = -min(k, scores.shape[1])
-    lowest = np.maximum(np.partition(scores, place, axis=1)[:, place], _NO_SCORE + 1)
-    rows, columns = np.nonzero(scores >= lowest[:, None])
-    columns = columns[np.lexsort((candidate_ids[columns], -scores[rows, columns], rows))]
-    among_first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
-    return np.stack([query_ids[rows], candidate_ids[columns], scores[rows, columns]])[:, among_first]
+def _regions(table: DataFrame, pivots: int) -> Regions:
+    distances = [F.col("distances")[pivot] for pivot in range(pivots)]
+    extremes = (F.array(*map(extreme, distances)) for extreme in (F.min, F.max))
+    numbers, sizes, nearest, farthest = table.groupBy("region").agg(F.count("*"), *extremes).toArrow().columns
+    return Regions(numbers.to_numpy(), sizes.to_numpy(), matrix_of(nearest, pivots), matrix_of(farthest, pivots))

@@ -4,21 +4,36 @@ import duckdb
 import numpy as np
 import pytest
 
-from tallyhouse.llm.pivot_search import PivotIndex, Points, best_in_tile, quantize
+from tallyhouse.llm import pivot_search
+from tallyhouse.llm.pivot_bounds import Points, best_in_tile
+from tallyhouse.llm.pivot_search import PivotIndex, quantize
 from tallyhouse.llm.plain_sql import NEAREST_EMBEDDINGS
 from tallyhouse.llm.queries import nearest_embeddings
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
 
 
-def index_of(spark, rows):
-    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    return PivotIndex.build(quantize(with_clashing_columns(vectors)), pivots=12)
+def vectors_of(spark, rows):
+    return quantize(with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>")))
 
 
-def brute_force(rows, k):
-    vectors = [(number, [math.floor(256 * x) for x in vector]) for number, vector in rows]
-    for query_id, query in dict(vectors).items():
+def index_of(spark, rows, **settings):
+    return PivotIndex.build(vectors_of(spark, rows), pivots=12, **settings)
+
+
+def clustered_rows():
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(20, 32)).repeat(100, axis=0) + 0.05 * rng.normal(size=(2000, 32))
+    return list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+
+
+def floored(rows):
+    return [(number, [math.floor(256 * x) for x in vector]) for number, vector in rows]
+
+
+def brute_force(rows, k, queries=None):
+    vectors = floored(rows)
+    for query_id, query in dict(floored(queries or rows)).items():
         scored = [(-sum(map(math.prod, zip(query, other))), number) for number, other in vectors if number != query_id]
         for rank, (negated, number) in enumerate(sorted(scored)[:k], 1):
             yield query_id, rank, number, -negated
@@ -38,8 +53,8 @@ def test_many_tiles_with_ties_and_unequal_norms_match_brute_force(spark, dimensi
     vectors = rng.integers(-3, 4, (150, dimensions)) * rng.choice([0.01, 1, 50], (150, 1))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist(), -20))
-    index = index_of(spark, rows)
-    assert_same_rows(index.search(index.table, 5, query_block=40, candidate_block=32).collect(), brute_force(rows, 5))
+    index = index_of(spark, rows, block_rows=16)
+    assert_same_rows(index.search(index.table, 5).collect(), brute_force(rows, 5))
 
 
 @pytest.mark.parametrize("magnitude", [1440, 1450, 2050, 2**25 - 9, 2**25, 2**26, 2**30])
@@ -56,8 +71,8 @@ def test_unusable_vectors_take_no_part_and_odd_ones_are_exact(either_spark):
     usable = [(0, [1.0, -0.001]), (1, []), (2, [0.0, 0.0]), (3, [1e6, 1e6, 7.0]), (4, [1e6 + 1 / 256]), (5, [-2.0])]
     usable.append(usable[-1])
     unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30]), (None, [1.0])]
-    index = index_of(either_spark, usable + unusable)
-    assert_same_rows(index.search(index.table, 10, 1, 1).collect(), brute_force(usable, 10))
+    index = index_of(either_spark, usable + unusable, block_rows=1)
+    assert_same_rows(index.search(index.table, 10).collect(), brute_force(usable, 10))
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
@@ -66,10 +81,32 @@ def test_without_candidates_there_are_no_rows(spark, rows):
     assert index.search(index.table, 5).collect() == []
 
 
+def test_without_queries_there_are_no_rows(spark):
+    index = index_of(spark, clustered_rows()[::100], block_rows=4)
+    assert index.search(vectors_of(spark, []), 5).collect() == []
+
+
+def test_queries_far_from_every_region_match_brute_force(spark):
+    rows, rng = clustered_rows()[::5], np.random.default_rng(1)
+    queries = list(enumerate((rng.normal(size=(30, 40)) * rng.choice([0, 0.01, 1, 99], (30, 1))).tolist(), 5000))
+    found = index_of(spark, rows, block_rows=8, max_regions=20).search(vectors_of(spark, queries), 3)
+    assert_same_rows(found.collect(), brute_force(rows, 3, queries))
+
+
 def test_the_bounds_spare_most_scores_on_clustered_vectors(spark):
-    rng = np.random.default_rng(0)
-    vectors = rng.normal(size=(20, 32)).repeat(100, axis=0) + 0.05 * rng.normal(size=(2000, 32))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    table = index_of(spark, list(enumerate(vectors.tolist()))).table.toArrow()
+    table = index_of(spark, clustered_rows()).table.toArrow()
     best, scored = best_in_tile(Points.of(table[::50]), Points.of(table), 5)
     assert len(best) == 40 * 5 and scored < 0.15 * 40 * 2000
+
+
+def test_most_pairs_of_clustered_vectors_never_meet_in_a_task(spark, monkeypatch):
+    rows, pairs = clustered_rows(), spark.sparkContext.accumulator(0)
+
+    def counted(queries, candidates, *rest):
+        pairs.add(len(queries.ids) * len(candidates.ids))
+        return best_in_tile(queries, candidates, *rest)
+
+    monkeypatch.setattr(pivot_search, "best_in_tile", counted)
+    found = index_of(spark, rows, block_rows=64).search(vectors_of(spark, rows[::50]), 5)
+    assert_same_rows(found.collect(), brute_force(rows, 5, rows[::50]))
+    assert 0 < pairs.value < 0.1 * 40 * 2000

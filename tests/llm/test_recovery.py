@@ -21,8 +21,8 @@ def matrices_in_many_shards(spark, sample):
 
 
 def search_in_many_tiles(spark, sample):
-    index = PivotIndex.build(quantize(queries.read_corpus_table(spark, sample, "embeddings")))
-    return index.search(index.table, 5, query_block=50, candidate_block=50)
+    index = PivotIndex.build(quantize(queries.read_corpus_table(spark, sample, "embeddings")), block_rows=50)
+    return index.search(index.table, 5)
 
 
 JOBS = [
