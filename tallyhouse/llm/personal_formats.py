@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_match
+from tallyhouse.functions.columns import any_of, first_match
 from tallyhouse.llm.feistel import let
 
 
@@ -18,12 +18,21 @@ class Format(ABC):
     """A set of values that `to_number` maps one to one onto mixed-radix numbers.
 
     Formats of one `kind` share their permutation. `pattern` is a Java regular expression for candidates,
-    and a text without a match for the much cheaper `clue` has none.
+    and a text without a match for the much cheaper `clue` has none. Within a match of `run`, only validation
+    can tell where a value begins.
     """
 
     kind: str
     pattern: str
     clue: str = "[0-9]"
+    run: str | None = None
+
+    def cut_run(self, run: Column) -> Column:
+        """An array of the run's valid values and the text around them, in order."""
+        return F.array(run)
+
+    def accepts(self, value: Column) -> Column:
+        return F.when(value.rlike(f"^(?:{self.pattern})$"), self.is_valid(value))
 
     def is_valid(self, value: Column) -> Column:
         return F.lit(True)
@@ -105,30 +114,50 @@ class Characters(Format):
         return first_match((alphabet, F.lit(alphabet).contains(symbol)) for alphabet in self.alphabets)
 
 
-class WithNeighbour(Format):
-    """A value of another format beside text that could pass for a part of it, and which is kept.
+class CardNumber(Characters):
+    """A payment card with a right Luhn digit. Numbers that begin with 20 are years and timestamps, and stay.
 
-    Otherwise the candidate that begins in that text would fail validation and hide the real value.
+    In a long run of groups, one number in ten passes the check by chance, and may overlap the real card. The
+    first of overlapping numbers is replaced as a card, and each remaining group of the others by itself.
     """
 
-    def __init__(self, inner: Format, before: str = "", after: str = ""):
-        self.inner, self.kind, self.clue = inner, inner.kind, inner.clue
-        self.pattern = f"{before}(?:{inner.pattern}){after}"
-        self._parts = f"^({before})({inner.pattern})({after})$"
+    _PATTERN = r"(?!20)[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+    _GROUP = Characters("card", r"\d{4}")
+    # Five or more groups of four digits, but none that begins a date, an address or a card of another layout.
+    run = r"\d{4}(?: \d{4}(?!\w|[-./]\d|:[\w:]|[\w.%+-]{0,60}@| \d{6} \d{4})){4,}+"
 
-    def is_valid(self, value: Column) -> Column:
-        return self.inner.is_valid(F.regexp_extract(value, self._parts, 2))
+    def __init__(self):
+        super().__init__("card", self._PATTERN, head=r"2?\d", tail=r"\d", seal=_with_luhn_digit)
 
-    def to_number(self, value: Column) -> Column:
-        return self.inner.to_number(F.regexp_extract(value, self._parts, 2))
+    def cut_run(self, run: Column) -> Column:
+        """A card's first group is marked with "!" and its others with "?", which only remaining groups keep."""
 
-    def render(self, value: Column, digits: Column) -> Column:
-        before, own, after = (F.regexp_extract(value, self._parts, group) for group in (1, 2, 3))
-        return F.concat(before, self.inner.render(own, digits), after)
+        def marked(groups: Column) -> Column:
+            def begins_card(_: Column, place: Column) -> Column:
+                return let(F.concat_ws(" ", *[F.get(groups, place + step) for step in range(4)]), self.accepts)
+
+            def marks(begins: Column) -> Column:
+                def mark(own: Column, place: Column) -> Column:
+                    continues = any_of(F.get(begins, place - step) for step in (1, 2, 3))
+                    return first_match([("!", own), ("?", continues)], "")
 
+                return F.transform(begins, mark)
 
-def _card(pattern: str) -> Format:
-    return Characters("card", pattern, head=r"\d", tail=r"\d", seal=_with_luhn_digit)
+            pairs = F.zip_with(let(F.transform(groups, begins_card), marks), groups, lambda a, b: F.concat(a, b))
+            return F.array_join(pairs, " ")
+
+        parts = _matches(let(F.split(run, " "), marked), r"!\d{4}(?: .\d{4}){3}|\?\d{4}|[^!?]+")
+        return F.transform(parts, lambda part: F.regexp_replace(part, r"!|(?<= )\?", ""))
+
+    def accepts(self, value: Column) -> Column:
+        return value.startswith("?") | super().accepts(value)
+
+    def to_number(self, value: Column) -> Column:
+        return F.when(value.startswith("?"), self._GROUP.to_number(value)).otherwise(super().to_number(value))
+
+    def render(self, value: Column, digits: Column) -> Column:
+        group = F.array_join(digits.cast("array<string>"), "")
+        return F.when(value.startswith("?"), group).otherwise(super().render(value, digits))
 
 
 def _with_luhn_digit(card: Column) -> Column:
@@ -224,10 +253,6 @@ class CalendarDate(Format):
 
 _NAME = r"\p{IsLatin}\p{IsCyrillic}\d"
 _EMAIL = rf"[{_NAME}][{_NAME}._%+-]{{0,63}}+@(?:[{_NAME}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
-_CARD = r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
-# Of five groups of four digits, the first four or the last four may be a card.
-_FOUR_GROUPS = r"[2-6]\d{3}(?: \d{4}){3}"
-_NO_FURTHER_GROUP = r"(?! \d{4}|\S[\w:])"
 # The countries whose account numbers have each length.
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -262,9 +287,7 @@ _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key) ?[=:] ?["']?""
 # A value belongs to the first format that accepts it, so 03/04/2020 is read as the 4th of March.
 FORMATS = (
     Characters("email", _EMAIL, tail=r"\.\w+", alphabets=_EUROPEAN, clue="@"),
-    WithNeighbour(_card(_FOUR_GROUPS), after=rf" \d{{4}}{_NO_FURTHER_GROUP}"),
-    WithNeighbour(_card(_FOUR_GROUPS), before=r"[2-6]\d{3} ", after=_NO_FURTHER_GROUP),
-    _card(_CARD),
+    CardNumber(),
     Characters("iban", _IBAN, head="....", seal=_with_iban_digits),
     Ipv4Address(),
     Characters("ip", _IPV6, head=".", alphabets=_HEXADECIMAL),

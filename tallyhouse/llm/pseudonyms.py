@@ -41,20 +41,26 @@ def pseudonymize(
 
 def _rewritten(text: Column, key: str, formats: Sequence[Format]) -> Column:
     """A struct of the new `text` and the `kinds` replaced in it."""
-    candidate = f"{_BEFORE}(?:{'|'.join(form.pattern for form in formats)}){_AFTER}"
+    patterns = [pattern for form in formats for pattern in (form.run, form.pattern) if pattern]
+    candidate = f"{_BEFORE}(?:{'|'.join(patterns)}){_AFTER}"
     has_clue = any_of(text.rlike(clue) for clue in sorted({form.clue for form in formats}))
 
+    def replaced_parts(match: Column) -> Column:
+        runs = [F.when(match.rlike(f"^(?:{form.run})$"), form.cut_run(match)) for form in formats if form.run]
+        return F.transform(F.coalesce(*runs, F.array(match)), lambda value: _replacement(value, key, formats))
+
     def put_back(found: Column) -> Column:
-        changed = F.when(F.size(found) > 0, interleave(F.split(text, candidate), found["text"])).otherwise(text)
-        return F.struct(changed.alias("text"), F.filter(found["kind"], F.isnotnull).alias("kinds"))
+        texts = F.transform(found, lambda parts: F.array_join(parts["text"], ""))
+        changed = F.when(F.size(found) > 0, interleave(F.split(text, candidate), texts)).otherwise(text)
+        return F.struct(changed.alias("text"), F.filter(F.flatten(found)["kind"], F.isnotnull).alias("kinds"))
 
     candidates = F.when(has_clue, F.regexp_extract_all(text, F.lit(candidate), 0)).otherwise(F.array())
-    return let(F.transform(candidates, lambda value: _replacement(value, key, formats)), put_back)
+    return let(F.transform(candidates, replaced_parts), put_back)
 
 
 def _replacement(value: Column, key: str, formats: Sequence[Format]) -> Column:
     """A struct of the `text` to stand for a candidate and its `kind`, which is null if no format accepts it."""
-    accepts = [F.when(value.rlike(f"^(?:{form.pattern})$"), form.is_valid(value)) for form in formats]
+    accepts = [form.accepts(value) for form in formats]
 
     def replace(chosen: Column) -> Column:
         def of_format(choices: list) -> Column:
