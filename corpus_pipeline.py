@@ -4,7 +4,7 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 return the columns that they were given. Stages read no table but `docs`.
 
     spark-submit --conf spark.checkpoint.dir=SHARED --conf spark.tallyhouse.pseudonyms.secret=KEY \
-        corpus_pipeline.py TABLES OUTPUT
+        corpus_pipeline.py TABLES OUTPUT [--stages-dir FOLDER]
 """
 
 import argparse
@@ -18,6 +18,7 @@ from tallyhouse.llm.genetic_packing import pack_documents
 from tallyhouse.llm.language_id import keep_identified
 from tallyhouse.llm.line_templates import drop_recurring_lines
 from tallyhouse.llm.pseudonyms import pseudonymize
+from tallyhouse.llm.saved_stages import saved_stage
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.session import build_session
 from tallyhouse.sources.workspace import release, store_outcome
@@ -67,6 +68,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Like `run`, but keep every result in `stages_dir`, and skip the stages that are already finished there."""
+    docs = queries.read_corpus_table(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = saved_stage(docs, partial(stage, spark, docs, sf_dir), f"{stages_dir}/{name}")
+    return docs
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring `n_chars`, where there is such a column, in line with a text that may have changed."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
@@ -76,5 +85,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("--stages-dir", help="keep each stage's result here, so that a failed run can be resumed")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+    apply_stages = partial(resume, stages_dir=options.stages_dir) if options.stages_dir else run
+    apply_stages(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
