@@ -1,5 +1,7 @@
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from tests.helpers import by_key
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -47,3 +49,27 @@ def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(row.doc_id for row in result.collect()) == list(range(10))
     assert len({file.parent for file in set(shared.rglob("*.parquet")) - before}) == 1
+
+
+def test_a_resumed_run_repeats_only_what_failed_or_has_new_input(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    def resumed(last_condition):
+        started.clear()
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id > 0"), stage("last", last_condition)])
+        return sorted(row.doc_id for row in corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/kept").collect())
+
+    documents(spark, enumerate("abcd")).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="made-up failure"):
+        resumed("raise_error('made-up failure') IS NULL")
+    assert resumed("doc_id != 2") == [1, 3] and started == ["last"]
+    assert resumed("doc_id != 2") == [1, 3] and started == []
+    documents(spark, [(9, "e")]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert resumed("doc_id != 2") == [1, 3, 9] and started == ["first", "last"]
