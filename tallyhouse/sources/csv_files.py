@@ -1,8 +1,9 @@
 """UTF-8 CSV in the RFC 4180 dialect: quotes are doubled, and quoted text may span lines.
 
 A first pass over the physical lines finds each file's header, its line end, and whether any record
-spans lines. Files without such records are then parsed in splits, however large they are. The others can
-only be read from their start, by one task each.
+spans lines. Files without such records are then parsed in splits, however large they are. Each of the
+others is read by one task, unless it exceeds `ONE_TASK_BYTES`: then a running count of its quotes tells which
+lines belong together. That takes shuffles, and at a stray quote it falls back to a task per file.
 """
 
 import csv
@@ -17,10 +18,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhouse.errors import DataCheckError, MissingDataError
 from tallyhouse.functions.columns import first_match, quoted
 from tallyhouse.operators.core.frames import stack
-from tallyhouse.operators.core.ranking import top_per_group
+from tallyhouse.operators.core.ranking import accumulate, top_per_group
 from tallyhouse.sources.schemas import Schema, as_ddl
 from tallyhouse.sources.workspace import store
 
+ONE_TASK_BYTES = 1 << 30
+
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -34,8 +37,8 @@ _NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 # From narrow to wide: a column takes the widest type that any of its values needs.
 _INFERRED_TYPES = ("bigint", "double", "string")
 
-
 _FILE = "_metadata.file_path"
+_FIELD = r"""(?:(?:"[^"]*+")++|[^",\r]*+)"""
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,7 @@ class _Layout:
 
     header: tuple[str, ...]
     line_end: str | None
+    needs_joining: bool = False
 
 
 def _reader(spark: SparkSession, header: bool, line_end: str | None) -> DataFrameReader:
@@ -52,22 +56,30 @@ def _reader(spark: SparkSession, header: bool, line_end: str | None) -> DataFram
     return reader.options(multiLine=True, lineSep=line_end) if line_end else reader
 
 
-def _layouts(spark: SparkSession, path: str, has_header: bool) -> dict[_Layout, list[str]]:
-    """The files that have content, by layout. This fetches one row per file."""
+def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's `value`, its `place` in its `file`, and whether it has an `odd` number of quotes."""
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = spark.read.text(path, lineSep="\n").select(
+    # A gzip file is a single block, so joining its lines could not spread the reading.
+    one_task_reads = F.greatest("_metadata.file_block_length", F.lit(ONE_TASK_BYTES))
+    return spark.read.text(path, lineSep="\n").select(
         line,
         F.col(_FILE).alias("file"),
+        (F.col("_metadata.file_size") > one_task_reads).alias("is_large"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         (quotes % 2 == 1).alias("odd"),
     )
+
+
+def _layouts(spark: SparkSession, path: str, has_header: bool) -> dict[_Layout, list[str]]:
+    """The files that have content, by layout. This fetches one row per file."""
+    line, lines = F.col("value"), _physical_lines(spark, path)
     is_cut = F.col("odd") | F.rtrim(line, F.lit("\r")).contains("\r")
     # The first line of each kind tells all, and a second line with odd quotes ends the record that the first began.
     kinds = lines.where(~line.isin("", "\r")).withColumn("is_cut", is_cut)
     telling = top_per_group(kinds, ["file", "odd", "is_cut"], ["place"], 2)
     telling = telling.where(F.col("odd") | (F.col("position") == 1))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value", "odd", "is_cut")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value", "odd", "is_cut", "is_large")))
 
     layouts = defaultdict(list)
     for file, (first, *later) in telling.groupBy("file").agg(in_order).collect():
@@ -79,16 +91,45 @@ def _layouts(spark: SparkSession, path: str, has_header: bool) -> dict[_Layout,
         header = tuple(next(csv.reader([first.value]))) if has_header else ()
         if has_header and (first.odd or len({name.lower() for name in header}) < len(header)):
             raise DataCheckError(f"the header of {file} spans lines or names a column twice")
-        layouts[_Layout(header, line_end if spans_lines else None)].append(file)
+        layout = _Layout(header, line_end, first.is_large) if spans_lines else _Layout(header, None)
+        layouts[layout].append(file)
     return dict(sorted(layouts.items(), key=lambda entry: min(entry[1])))
 
 
+def _joined_records(lines: DataFrame, layout: _Layout) -> DataFrame | None:
+    """The text of each `record` but the header, or None if a stray quote or line end leaves them in doubt.
+
+    A line ends inside a value exactly if an odd number of quotes comes before its end.
+    """
+    line, odd_so_far = F.col("value"), F.col("odd_running")
+    amounts = {"odd": F.col("odd").cast("int"), "filled": (~line.isin("", "\r")).cast("int")}
+    counted = accumulate(lines.withColumns(amounts), ["place"], ["file"], list(amounts))
+    body = counted.where(F.col("filled_running") > int(bool(layout.header)))
+    body = store(body.select("file", "position", line, *amounts, odd_so_far), "csv-lines")
+
+    begins_inside, ends_inside = (odd_so_far - F.col("odd")) % 2 == 1, odd_so_far % 2 == 1
+    closed = F.concat_ws("", F.when(begins_inside, '"'), line, F.when(ends_inside, '"'))
+    end = r"\r?" if layout.line_end == "\r\n" else ""
+    if not body.where(~closed.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+{end}\z")).isEmpty():
+        return None
+    parts = body.where(begins_inside | ends_inside).groupBy("file", F.ceil(odd_so_far / 2))
+    in_order = F.sort_array(F.collect_list(F.struct("position", line)))["value"]
+    joined = parts.agg(F.array_join(in_order, "\n").alias("value"))
+    whole = body.where(~begins_inside & ~ends_inside & (F.col("filled") == 1))
+    return stack(rows.select(F.rtrim(line, F.lit("\r")).alias("record")) for rows in (whole, joined))
+
+
 def _read_by_layout(
     spark: SparkSession, path: str, layouts: dict[_Layout, list[str]], schema: str | None = None
 ) -> DataFrame:
     def read(layout: _Layout) -> DataFrame:
         names = [name or f"_c{index}" for index, name in enumerate(layout.header)]
         columns = schema or StructType([StructField(name, StringType()) for name in names])
+        if layout.needs_joining:
+            records = _joined_records(_physical_lines(spark, path).where(F.col("file").isin(layouts[layout])), layout)
+            if records is not None:
+                parsed = F.from_csv("record", schema or columns.toDDL(), _DIALECT)
+                return records.select(F.inline(F.array(parsed)))
         rows = _reader(spark, bool(layout.header), layout.line_end).schema(columns).csv(path)
         return rows if len(layouts) == 1 else rows.where(F.col(_FILE).isin(layouts[layout]))
 
