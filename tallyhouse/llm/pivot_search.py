@@ -40,6 +40,8 @@ from tallyhouse.sources.workspace import store
 
 # Up to this squared length, no partial sum of an inner product can overflow 64 bits.
 _LARGEST_SQUARED_NORM = 0.999 * 2**63
+# A region that mixes clusters has loose bounds, so there are more regions than full blocks.
+_REGIONS_PER_BLOCK = 4
 _POINT = ["vec_id", "vector", "distances"]
 
 
@@ -79,7 +81,7 @@ class PivotIndex:
     ) -> "PivotIndex":
         """Index every row. The settings affect only speed and memory, never a result.
 
-        Pivots and centres are chosen far apart among about `sample_size` rows. There is a region for each
+        Pivots and centres are chosen far apart among about `sample_size` rows. There are a few regions for each
         `block_rows` rows, up to `max_regions`, which bounds all that is collected or broadcast.
         """
         if min(pivots, block_rows, max_regions, sample_size) < 1:
@@ -88,7 +90,8 @@ class PivotIndex:
         drawn = vectors.select("vector").sample(sample_size / max(count, sample_size), seed=0).toArrow()
         sample = matrix_of(drawn["vector"])
         chosen = farthest_first(sample, pivots)
-        spread = farthest_first(pivot_distances(chosen, sample), min(ceil(count / block_rows), max_regions) + 1)
+        wanted = min(count // block_rows * _REGIONS_PER_BLOCK or 1, max_regions)
+        spread = farthest_first(pivot_distances(chosen, sample), wanted + 1)
         centres = spread[1:] if len(sample) else spread
         table = _pivot_table(vectors, chosen, centres)
         return cls(chosen, centres, _regions(table, len(chosen)), block_rows, table)
