@@ -34,18 +34,24 @@ class TemplateTree:
 
     Of a line's tokens that are no fields, the share `similarity` and at least `min_constants` must stay
     constant. A line with under two such tokens is compared as it is. A template recurs if it is found in
-    `min_documents` different texts; exact copies of a text count once, and are left to document dedup.
+    two different texts. Only one of up to `short_tokens` tokens, which texts may share by chance, needs
+    `min_documents` of them. Exact copies of a text count once, and are left to document dedup.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_constants: int = 4
     min_documents: int = 5
+    short_tokens: int = 50
 
     def __post_init__(self):
         if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
             raise SettingsError("a template needs a similarity in (0, 1] and at least two documents")
 
+    def quorum(self, tokens: Column) -> Column:
+        """The number of different texts from which a template as long as this array of tokens recurs."""
+        return F.when(F.size(tokens) > self.short_tokens, 2).otherwise(self.min_documents)
+
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring `template` and its number of `documents`, to review what `drop_recurring_lines` drops."""
@@ -113,9 +119,10 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _lines_of_large_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines whose leaf has `min_documents` lines, and by the false hits of a bit filter some more."""
+    """The lines whose leaf has a quorum of lines, and by the false hits of a bit filter some more."""
     lines = _parsed_lines(docs, tree)
-    large = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("count"), F.min(tree.quorum(F.col("tokens"))).alias("quorum"))
+    large = leaves.where(F.col("count") >= F.col("quorum"))
     word, bit = F.pmod(F.shiftright("leaf", 6), _FILTER_WORDS), F.pmod("leaf", 64).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
     leaf_filter = store(large.groupBy(word.alias("word")).agg(bits), "leaf-filter")
@@ -135,12 +142,13 @@ def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template` of each distinct line that has enough tokens in common with enough other lines."""
-    tokens = shapes.select("*", F.posexplode(F.split("shape", " ")).alias("position", "token"))
+    sized = shapes.withColumn("quorum", tree.quorum(F.split("shape", " ")))
+    tokens = sized.select("*", F.posexplode(F.split("shape", " ")).alias("position", "token"))
     slot = F.xxhash64("leaf", "position", "token").alias("slot")
-    uses = tokens.where(F.col("token") != WILDCARD).select("shape_key", "position", "count", slot)
-    supports = uses.groupBy("slot").agg(F.sum("count").alias("support"))
-    common = supports.where(F.col("support") >= tree.min_documents)
-    supported = lookup_join(uses.drop("count"), common, ["slot"], "inner").groupBy("shape_key")
+    uses = tokens.where(F.col("token") != WILDCARD).select("shape_key", "position", "count", "quorum", slot)
+    supports = uses.groupBy("slot").agg(F.sum("count").alias("support"), F.min("quorum").alias("quorum"))
+    common = supports.where(F.col("support") >= F.col("quorum")).drop("quorum")
+    supported = lookup_join(uses.drop("count", "quorum"), common, ["slot"], "inner").groupBy("shape_key")
     ranked = supported.agg(F.sort_array(F.collect_list(F.struct("support", "position")), asc=False).alias("ranked"))
 
     words = F.size(F.array_remove(F.split("shape", " "), WILDCARD))
@@ -169,4 +177,4 @@ def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     texts = lines.groupBy("template_key", "template", "text_key").agg(F.min("doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))["text_key"].alias("first_text")
     counted = texts.groupBy("template_key", "template").agg(F.count("*").alias("documents"), first)
-    return counted.where(F.col("documents") >= tree.min_documents)
+    return counted.where(F.col("documents") >= tree.quorum(F.split("template", " ")))

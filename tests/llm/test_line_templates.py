@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
@@ -27,6 +28,9 @@ def brute_force(texts, tree=TemplateTree()):
         bar = sorted((support[slot] for slot in slots), reverse=True)[needed - 1] if slots else 0
         return tuple(slot for slot in slots if support[slot] >= bar)
 
+    def quorum_of(line):
+        return 2 if len(tokens_of(line)) > 50 else tree.min_documents
+
     lines = [(text, line) for _, text in texts for line in text.split("\n")]
     support = Counter(slot for _, line in lines for slot in slots_of(line))
     holders = defaultdict(set)
@@ -34,7 +38,7 @@ def brute_force(texts, tree=TemplateTree()):
         holders[template_of(line)].add(text)
     holders[()] = set()
     for number, text in texts:
-        kept = [line for line in text.split("\n") if len(holders[template_of(line)]) < tree.min_documents]
+        kept = [line for line in text.split("\n") if len(holders[template_of(line)]) < quorum_of(line)]
         yield number, "\n".join(kept), text.count("\n") + 1 - len(kept)
 
 
@@ -59,6 +63,17 @@ def test_too_few_texts_and_exact_copies_make_no_template(spark):
     assert tuples(drop_recurring_lines(documents(spark, texts)), "doc_id", "text") == texts
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_long_passage_recurs_from_two_unrelated_texts(either_spark, keep_first):
+    passage, signed, short, copied = prose(100, 51), prose(101, 60), prose(102, 50), prose(103, 70)
+    shared = [passage, passage, f"{signed} by Ann in 2023", f"{signed} by Bob in 2024"]
+    texts = [(n, f"{prose(n, 20)}\n{line}") for n, line in enumerate([*shared, *[short] * 4])]
+    texts += [(n, f"{copied}\n{copied}") for n in (8, 9)]
+    shortened = (1, 3) if keep_first else (0, 1, 2, 3)
+    result = drop_recurring_lines(documents(either_spark, texts), keep_first=keep_first)
+    assert tuples(result, "doc_id", "text") == [(n, prose(n, 20) if n in shortened else text) for n, text in texts]
+
+
 def test_the_first_text_and_its_copies_can_keep_their_lines(spark):
     texts = pages_with_bylines(6)
     docs = documents(spark, [*texts, (9, texts[0][1])])
