@@ -297,5 +297,5 @@ FORMATS = (
     Characters("phone", _AMERICAN_PHONE, head=_AMERICAN_PREFIX),
     Characters("phone", _OTHER_PHONE, head=r"\+\d\d?"),
     Characters("credential", r"AKIA[A-Z\d]{16}", head="AKIA", clue="AKIA"),
-    Characters("credential", rf"{_SECRET_LABEL}(?=[A-Za-z_+/-]{{0,255}}\d)[\w+/-]{{8,256}}", head=_SECRET_LABEL),
+    Characters("credential", rf"{_SECRET_LABEL}(?=[A-Za-z_+/-]*+\d)[\w+/-]{{8,}}", head=_SECRET_LABEL),
 )

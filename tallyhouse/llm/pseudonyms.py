@@ -66,9 +66,13 @@ def _replacement(value: Column, key: str, formats: Sequence[Format]) -> Column:
         def of_format(choices: list) -> Column:
             return first_match((choice, chosen == number) for number, choice in enumerate(choices))
 
+        def permuted(places: Column) -> Column:
+            # Extracting the radices anew for each place would take time quadratic in a value's length.
+            return let(places["radix"], lambda radices: permute(places["digit"], radices, F.concat(F.lit(key), kind)))
+
         kind = of_format([form.kind for form in formats])
         number = of_format([form.to_number(value) for form in formats])
-        digits = let(number, lambda places: permute(places["digit"], places["radix"], F.concat(F.lit(key), kind)))
+        digits = let(number, permuted)
         pseudonym = let(digits, lambda image: of_format([form.render(value, image) for form in formats]))
         return F.struct(F.when(chosen.isNull(), value).otherwise(pseudonym).alias("text"), kind.alias("kind"))
 
