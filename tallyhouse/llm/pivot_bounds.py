@@ -1,6 +1,7 @@
 """The arithmetic of pivot search within one task: bounds for regions and for rows, and scoring in bound order."""
 
 from dataclasses import dataclass, replace
+from heapq import nsmallest
 from math import ceil
 
 import numpy as np
@@ -9,6 +10,9 @@ import pyarrow.compute as pc
 
 NO_SCORE = np.iinfo(np.int64).min
 
+# Up to this squared length, no partial sum of an inner product can overflow 64 bits.
+_LARGEST_SQUARED_NORM = 0.999 * 2**63
+_HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 # Bounds are 32-bit floats; this share of the magnitudes involved is far more than they can be off.
 _ROUNDING = 1e-5
 # Queries advance together in groups whose bounds fit into the processor's cache.
@@ -24,6 +28,12 @@ def matrix_of(lists: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.nda
     return matrix
 
 
+def are_huge(vectors: np.ndarray) -> np.ndarray:
+    """Which rows are so long that their scores may need more than 64 bits."""
+    with np.errstate(over="ignore"):
+        return np.square(vectors, dtype=float).sum(axis=1) >= _LARGEST_SQUARED_NORM
+
+
 def _distances_to(pivot: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.linalg.norm(vectors - np.pad(pivot, (0, vectors.shape[1] - len(pivot))), axis=1)
 
@@ -65,7 +75,8 @@ class Regions:
         halves, reached = _halves(self.farthest), []
         for to_pivots, half, floor in zip(distances, _halves(distances), floors):
             least = np.maximum(self.nearest - to_pivots, to_pivots - self.farthest).max(axis=1, initial=0)
-            reached.append(self.numbers[half + halves - least**2 / 2 >= floor])
+            # A bound that overflows to NaN rules nothing out.
+            reached.append(self.numbers[~(half + halves - least**2 / 2 < floor)])
         return reached
 
 
@@ -81,7 +92,7 @@ class Points:
     def of(cls, rows: pa.Table) -> "Points":
         return cls(rows["vec_id"].to_numpy(), matrix_of(rows["vector"]), matrix_of(rows["distances"]))
 
-    def __getitem__(self, rows: slice) -> "Points":
+    def __getitem__(self, rows: slice | np.ndarray) -> "Points":
         return Points(self.ids[rows], self.vectors[rows], self.distances[rows])
 
     def squared_norms(self) -> np.ndarray:
@@ -103,13 +114,43 @@ def _exact_type(*sides: Points) -> type:
 def best_in_tile(
     queries: Points, candidates: Points, k: int, floors: np.ndarray | int = NO_SCORE
 ) -> tuple[pa.Table, int]:
-    """Each query's k best candidates that score its floor or more, and how many scores it took to be sure."""
+    """Each query's k best candidates that score its floor or more, and how many scores it took to be sure.
+
+    Huge candidates are ranked apart, and may add k more hits. A score below the range of a long is null.
+    """
+    floors = np.broadcast_to(floors, queries.ids.shape)
+    huge, huge_candidates = are_huge(queries.vectors), are_huge(candidates.vectors)
+    hits, scored = zip(
+        _best_by_bounds(queries[~huge], candidates[~huge_candidates], k, floors[~huge]),
+        _best_by_big_integers(queries[~huge], candidates[huge_candidates], k, floors[~huge]),
+        _best_by_big_integers(queries[huge], candidates, k, floors[huge]),
+    )
+    return pa.concat_tables(hits).combine_chunks(), sum(scored)
+
+
+def _best_by_big_integers(queries: Points, candidates: Points, k: int, floors: np.ndarray) -> tuple[pa.Table, int]:
+    """Score every pair in Python's integers. A score too high for a long fails at once, as its query's best is too."""
+    hits = []
+    if len(queries.ids) and len(candidates.ids):
+        width, whole = min(queries.vectors.shape[1], candidates.vectors.shape[1]), np.frompyfunc(int, 1, 1)
+        offered = whole(candidates.vectors[:, :width])
+        for query_id, vector, floor in zip(queries.ids.tolist(), queries.vectors, floors.tolist()):
+            pairs = zip(-(offered @ whole(vector[:width])), candidates.ids.tolist())
+            for negated, vec_id in nsmallest(k, (pair for pair in pairs if pair[1] != query_id)):
+                if (score := -negated) >= 2**63:
+                    raise OverflowError(f"the score of vectors {query_id} and {vec_id} does not fit a long")
+                if max(score, NO_SCORE) >= floor:
+                    hits.append({"query_id": query_id, "vec_id": vec_id, "score": None if score < NO_SCORE else score})
+    return pa.Table.from_pylist(hits, _HITS), len(queries.ids) * len(candidates.ids)
+
+
+def _best_by_bounds(queries: Points, candidates: Points, k: int, floors: np.ndarray) -> tuple[pa.Table, int]:
     found, scored = [np.empty((3, 0), np.int64)], 0
     if len(candidates.ids):
         component_type = _exact_type(queries, candidates)
         queries, candidates = queries.narrowed(component_type), candidates.narrowed(component_type)
         by_pivot, halves = np.ascontiguousarray(candidates.distances.T), _halves(candidates.distances)
-        floors, size = np.broadcast_to(floors, queries.ids.shape), ceil(_PAIRS_AT_ONCE / len(candidates.ids))
+        size = ceil(_PAIRS_AT_ONCE / len(candidates.ids))
         for first in range(0, len(queries.ids), size):
             group, own_floors = queries[first : first + size], floors[first : first + size]
             bounds = _halves(group.distances)[:, None] + halves - _least_distances(group.distances, by_pivot) ** 2 / 2

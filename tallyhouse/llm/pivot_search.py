@@ -15,7 +15,7 @@ Bounds spare most of the work on clustered data, and little on vectors that are
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from tallyhouse.llm.pivot_bounds import (
     NO_SCORE,
     Points,
     Regions,
+    are_huge,
     best_in_tile,
     farthest_first,
     matrix_of,
@@ -38,23 +39,28 @@ from tallyhouse.operators.core.joins import lookup_join
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.workspace import store
 
-# Up to this squared length, no partial sum of an inner product can overflow 64 bits.
-_LARGEST_SQUARED_NORM = 0.999 * 2**63
+# From here on every double is a whole number, and need not fit the long that Spark's floor returns.
+_ALWAYS_WHOLE = 2.0**52
 # A region that mixes clusters has loose bounds, so there are more regions than full blocks.
 _REGIONS_PER_BLOCK = 4
 _POINT = ["vec_id", "vector", "distances"]
 
 
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """`vec_id` and the integer `vector` floor(scale * x) of each `embedding` that can be scored.
+    """`vec_id` and the `vector` floor(scale * x) of each `embedding`, as doubles that are whole numbers.
 
-    Left out are rows with a null id, a null vector, or a null or non-finite component, and vectors so
-    long that their scores would not fit into 64 bits (components of about 10^7 at the default scale).
+    Left out are rows with a null id, a null vector, or a null or non-finite component. A component that
+    scaling takes beyond the range of a double is an error.
     """
+
+    def floored(x: Column) -> Column:
+        whole = F.when(F.abs(x) < _ALWAYS_WHOLE, F.floor(x).cast("double")).when(F.abs(x) < inf, x)
+        return whole.otherwise(F.raise_error("a scaled component does not fit a double"))
+
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared_norm < _LARGEST_SQUARED_NORM))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < inf)
+    usable = vectors.where(F.col("vec_id").isNotNull() & finite)
+    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, floored).alias("vector"))
 
 
 @dataclass(frozen=True)
@@ -89,6 +95,8 @@ class PivotIndex:
         count = vectors.count()
         drawn = vectors.select("vector").sample(sample_size / max(count, sample_size), seed=0).toArrow()
         sample = matrix_of(drawn["vector"])
+        # A huge pivot is about equally far from all other rows, and would bound nothing.
+        sample = sample[~are_huge(sample)]
         chosen = farthest_first(sample, pivots)
         wanted = min(count // block_rows * _REGIONS_PER_BLOCK or 1, max_regions)
         spread = farthest_first(pivot_distances(chosen, sample), wanted + 1)
@@ -101,6 +109,7 @@ class PivotIndex:
 
         Rows with the query's own id are no candidates. A shorter vector counts as padded with zeros.
         Repeated candidates each take a rank, and queries that share an id share one ranking.
+        Scores are exact at any magnitude, and the search fails if one that it returns does not fit a long.
         """
         if k < 1:
             raise SettingsError("k must be at least 1")
@@ -110,10 +119,10 @@ class PivotIndex:
         at_home = queries.withColumns({"floor": F.lit(NO_SCORE), "first_block": F.lit(0)})
         first_hits = _ranked(self._hits(at_home, dict.fromkeys(blocks, 1), k), k)
         if len(self.centres) == 1 and sum(blocks.values()) <= 1:
-            return first_hits
+            return _checked(first_hits)
         first_hits = store(first_hits, "first-hits")
         further_hits = self._hits(self._further_visits(queries, first_hits, k), blocks, k)
-        return _ranked(first_hits.drop("rank").unionByName(further_hits), k)
+        return _checked(_ranked(first_hits.drop("rank").unionByName(further_hits), k))
 
     def _further_visits(self, queries: DataFrame, first_hits: DataFrame, k: int) -> DataFrame:
         """A row for each query and each `region` that may hold a row as good as its k-th hit so far."""
@@ -159,6 +168,12 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _checked(hits: DataFrame) -> DataFrame:
+    """Fail on a null score, which stands for one too low for a long and ranks last."""
+    problem = F.format_string("the score of vectors %d and %d does not fit a long", "query_id", "vec_id")
+    return hits.withColumn("score", F.coalesce("score", F.raise_error(problem)))
+
+
 def _own(parts: str) -> Column:
     return F.pmod(F.xxhash64("row"), F.col(parts))
 

@@ -3,6 +3,7 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyhouse.llm import pivot_search
 from tallyhouse.llm.pivot_bounds import Points, best_in_tile
@@ -70,11 +71,26 @@ def test_scores_that_differ_by_one_are_told_apart_at_any_magnitude(magnitude):
 def test_unusable_vectors_take_no_part_and_odd_ones_are_exact(either_spark):
     usable = [(0, [1.0, -0.001]), (1, []), (2, [0.0, 0.0]), (3, [1e6, 1e6, 7.0]), (4, [1e6 + 1 / 256]), (5, [-2.0])]
     usable.append(usable[-1])
-    unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30]), (None, [1.0])]
+    unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (10, [math.inf]), (None, [1.0])]
     index = index_of(either_spark, usable + unusable, block_rows=1)
     assert_same_rows(index.search(index.table, 10).collect(), brute_force(usable, 10))
 
 
+@pytest.mark.parametrize("block_rows", [2, 8192])
+def test_huge_vectors_are_exact_as_queries_and_as_candidates(spark, block_rows):
+    rows = [(n, [n + 1 / 256, 1.0, 1.0]) for n in range(5)]
+    rows += [(5, [2e7, 0.01, 0.01]), (6, [0.0, 1e30, -1e30]), (7, [-1e30]), (8, [0.0, 0.0, 0.0, 1e200]), (9, [])]
+    index = index_of(spark, rows, block_rows=block_rows)
+    assert_same_rows(index.search(index.table, 3).collect(), brute_force(rows, 3))
+
+
+@pytest.mark.parametrize("component", [1e30, -1e30])
+def test_a_returned_score_beyond_a_long_is_an_error(spark, component):
+    index = index_of(spark, [(0, [1.0]), (1, [component])])
+    with pytest.raises(PySparkException, match="does not fit a long"):
+        index.search(index.table, 1).collect()
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     index = index_of(spark, rows)
