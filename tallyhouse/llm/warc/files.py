@@ -7,13 +7,15 @@ files; a gzip file is one task, as in a crawl of many files.
 import gzip
 import re
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.errors import SettingsError
 from tallyhouse.llm.executors import SLICE_BYTES, prepare_executors
@@ -23,33 +25,56 @@ from tallyhouse.sources.folders import matching_paths, rename_file
 
 _GAP = BLANK_LINE.encode()
 _START = b"WARC/1."
+_SEPARATOR = _GAP + _START
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})")
 # A record is not looked for across more than this, so that a wrong length cannot fill the memory.
 _LONGEST_REJOINED = 128 << 20
 _SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
 _GZIP_LEVEL = 6
 
+_RECORD = pa.schema({"record": pa.binary()})
+_SPLIT = {"file": pa.string(), "split": pa.int64()}
+_OUTLINE = pa.schema(_SPLIT | {"size": pa.int64(), "spans": pa.list_(pa.list_(pa.int64()))})
+_SEAMS = pa.schema(_SPLIT | {"seams": pa.list_(pa.list_(pa.int64()))})
+_SEAM_PART = pa.schema(_SPLIT | {"seam": pa.int64(), "offset": pa.int64(), "part": pa.binary()})
+
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Each binary `record` of the plain or gzip files under `path`. Damaged ones come as they are.
 
-    A block may itself quote an archive, and is then joined again by its Content-Length. Only if Spark
-    splits a plain file at such a quote does the record arrive in parts, the first of which is too short.
+    A block may itself quote an archive, and is then joined again by its Content-Length. Spark may split a
+    plain file inside such a record, so a first pass finds these seams, and only their parts are shuffled.
     """
     prepare_executors(spark)
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, size = [], 0
-        for record in _rejoined(part.as_py() for batch in batches for part in batch["part"]):
-            records.append(record)
-            size += len(record)
-            if size > SLICE_BYTES:
-                yield pa.record_batch({"record": records})
-                records, size = [], 0
-        yield pa.record_batch({"record": pa.array(records, pa.binary())})
-
-    parts = spark.read.text(path, lineSep=(_GAP + _START).decode())
-    return parts.select(F.col("value").cast("binary").alias("part")).mapInArrow(assemble, "record binary")
+    parts = spark.read.text(path, lineSep=_SEPARATOR.decode()).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").cast("binary").alias("part"),
+    )
+    is_gzip = F.col("file").endswith(".gz")
+    plain = _with_fixed_splits(parts.where(~is_gzip))
+    seams = _seams(plain)
+
+    def within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for split, rows in _groups(batches, "file", "split"):
+            for seam, run in groupby(_placed(rows, seams.get(split, ())), itemgetter(0)):
+                if seam is None:
+                    yield from zip(_rejoined(part for _, _, part in run))
+
+    def seam_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for split, rows in _groups(batches, "file", "split"):
+            yield from (split + row for row in _placed(rows, seams.get(split, ())) if row[0] is not None)
+
+    def across_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, rows in _groups(batches, "file", "seam"):
+            yield from zip(_rejoined(row["part"] for row in rows))
+
+    records = _mapped(plain.union(parts.where(is_gzip)), within_splits, _RECORD)
+    if not seams:
+        return records
+    gathered = _mapped(plain, seam_parts, _SEAM_PART).repartition("file", "seam")
+    ordered = gathered.sortWithinPartitions("file", "seam", "split", "offset")
+    return records.union(_mapped(ordered, across_splits, _RECORD))
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip", folders: Sequence[str] = ()) -> None:
@@ -89,6 +114,87 @@ def _gzip_line(record: bytes) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
+def _with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """The rows, split alike in every action. Spark would otherwise split anew by the cores it has by then."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
+def _groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple]:
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
+
+
+def _mapped(rows: DataFrame, compute: Callable[..., Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    """The tuples that `compute` makes of each partition, sent in batches bounded by their last column's length."""
+
+    def batch_of(results: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(list, zip(*results))), schema=schema)
+
+    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, size = [], 0
+        for result in compute(batches):
+            results.append(result)
+            size += len(result[-1])
+            if size > SLICE_BYTES:
+                yield batch_of(results)
+                results, size = [], 0
+        if results:
+            yield batch_of(results)
+
+    return rows.mapInArrow(batched, from_arrow_schema(schema))
+
+
+def _seams(parts: DataFrame) -> dict[tuple[str, int], list[list[int]]]:
+    """By file and split, the id, start and end of each seam that reaches into it, which are two at most.
+
+    A part shorter than its stated size spans the parts that could complete it. Overlapping spans are merged,
+    so no record crosses the edge of a span. A seam is a span that lies in several splits.
+    """
+
+    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for split, rows in _groups(batches, "file", "split"):
+            spans, end = [], 0
+            for row in rows:
+                record = _with_start(row["part"])
+                start, end = end, end + len(row["part"]) + len(_SEPARATOR)
+                if 0 < (missing := _stated_size(record) - len(record)) < _LONGEST_REJOINED:
+                    _add_span(spans, start, end + missing)
+            yield *split, end, spans
+
+    def crossings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for file, splits in _groups(batches, "file"):
+            spans, base = [], 0
+            for split in splits:
+                for start, end in split["spans"]:
+                    _add_span(spans, base + start, base + end)
+                limit = base + split["size"]
+                if seams := [[start, start - base, end - base] for start, end in spans if start < base or end > limit]:
+                    yield file, split["split"], seams
+                spans, base = [span for span in spans if span[1] > limit], limit
+
+    by_file = _mapped(parts, outlines, _OUTLINE).repartition("file").sortWithinPartitions("file", "split")
+    return {(file, split): seams for file, split, seams in _mapped(by_file, crossings, _SEAMS).collect()}
+
+
+def _add_span(spans: list[list[int]], start: int, end: int) -> None:
+    if spans and start < spans[-1][1]:
+        spans[-1][1] = max(spans[-1][1], end)
+    else:
+        spans.append([start, end])
+
+
+def _placed(rows: Iterable[dict], seams: Sequence[list[int]]) -> Iterator[tuple[int | None, int, bytes]]:
+    """Each part of a split, after the id of the seam that it lies in, if any, and its offset."""
+    offset = 0
+    for row in rows:
+        yield next((seam for seam, start, end in seams if start <= offset < end), None), offset, row["part"]
+        offset += len(row["part"]) + len(_SEPARATOR)
+
+
+def _with_start(part: bytes) -> bytes:
+    return part if part.startswith(_START) else _START + part
+
+
 def _stated_size(record: bytes) -> int:
     head = record.find(_GAP)
     length = _CONTENT_LENGTH.search(record, 0, max(head, 0))
@@ -99,14 +205,13 @@ def _rejoined(parts: Iterable[bytes]) -> Iterator[bytes]:
     """Records from the parts between separators. Parts are joined only if that meets a stated size exactly."""
     parts, ahead = iter(parts), deque()
     while ahead or (ahead := deque(islice(parts, 1))):
-        record = ahead.popleft()
-        record = record if record.startswith(_START) else _START + record
+        record = _with_start(ahead.popleft())
         size, taken = _stated_size(record), []
         missing = size - len(record)
         while 0 < missing < _LONGEST_REJOINED and (ahead or (ahead := deque(islice(parts, 1)))):
             taken.append(ahead.popleft())
-            missing -= len(_GAP + _START) + len(taken[-1])
-        whole = (_GAP + _START).join([record, *taken])
+            missing -= len(_SEPARATOR) + len(taken[-1])
+        whole = _SEPARATOR.join([record, *taken])
         # The last record of a file still has the gap after it.
         if missing <= 0 and not whole[size:].strip():
             yield whole[:size]

@@ -168,6 +168,25 @@ def test_a_large_file_is_read_in_splits_and_derivatives_survive_being_written(sp
         assert tuples(read_warc(spark, f"{tmp_path}/out/warc_type={kind}")) == tuples(derived, "record")
 
 
+@pytest.mark.parametrize("split_bytes", [1000, 5000])
+def test_records_that_quote_archives_are_whole_wherever_a_file_is_split(spark, tmp_path, split_bytes):
+    def quoting(name, quotes):
+        return response(name, b"\r\n\r\n".join([b"before", *quotes, b"after"]))
+
+    inner, cut = response("inner", b"a" * 900), response("cut", b"x", Content_Length=2000)
+    records = []
+    for n in range(4):
+        records += [quoting(f"outer{n}", [inner] * n), response(str(n), b"y" * n), cut]
+        records.append(quoting(f"nested{n}", [quoting("middle", [inner, cut])]))
+    for name, pack in [("a.warc", bytes), ("b.warc", bytes), ("c.warc.gz", gzip.compress)]:
+        (tmp_path / name).write_bytes(pack(b"\r\n\r\n".join([*records, b""])))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    read = read_warc(session, str(tmp_path))
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3333)
+    assert sorted(row.record for row in read.collect()) == sorted(records * 3)
+
+
 def gzip_members(content):
     while content:
         member = zlib.decompressobj(zlib.MAX_WBITS | 16)
