@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match
@@ -40,6 +40,12 @@ def lookup_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def has_heavy_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    """A condition, never null, that holds for the keys with too large a share of the facts for one task."""
+    hashes = [key for keys in _heavy_keys(facts, on).values() for key in keys]
+    return F.xxhash64(*on).isin(hashes) if hashes else F.lit(False)
+
+
 def _heavy_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, list[int]]:
     """Hashes of the keys that would fill over a quarter of a task, by the power of two to split them into.
 

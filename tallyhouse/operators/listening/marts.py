@@ -5,13 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import one_row_each
+from tallyhouse.operators.core.frames import stack
+from tallyhouse.operators.core.joins import has_heavy_key
 from tallyhouse.operators.listening.sessions import TITLE_ID, TITLE_NAME, unique_sessions, unique_titles
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.dated_table import BUSINESS_DATE
 from tallyhouse.sources.schemas import Schema
-from tallyhouse.sources.workspace import store
+from tallyhouse.sources.workspace import is_small, store
 
 MEASURES = ("total_minutes", "sessions", "unique_users")
 
+_LISTENER_DAY = (BUSINESS_DATE, "puid")
+
 
 @dataclass(frozen=True, eq=False)
 class Mart:
@@ -30,19 +36,26 @@ class Mart:
         """As published: BI tools get flags as 0 and 1."""
         return {name: "tinyint" if kind == "boolean" else kind for name, kind in self.schema.items()}
 
+    @property
+    def groups(self) -> list[str]:
+        """The dimensions that sessions are grouped by."""
+        return [name for name in self.dimensions if name != TITLE_NAME]
+
     def build(self, log: DataFrame, catalog: DataFrame) -> DataFrame:
         """This mart alone, for all dates of the log."""
         titles = unique_titles(catalog)
         return self.aggregate(unique_sessions(log, titles.drop(TITLE_NAME)), titles)
 
     def aggregate(self, sessions: DataFrame, titles: DataFrame) -> DataFrame:
-        """Title names can be long, so they join the totals rather than travel with every session."""
-        groups = [name for name in self.dimensions if name != TITLE_NAME]
-        totals = sessions.groupBy(BUSINESS_DATE, *groups).agg(
+        totals = sessions.groupBy(BUSINESS_DATE, *self.groups).agg(
             F.sum("minutes").alias("total_minutes"),
             F.count("*").alias("sessions"),
             F.count_distinct("puid").alias("unique_users"),
         )
+        return self.from_totals(totals, titles)
+
+    def from_totals(self, totals: DataFrame, titles: DataFrame) -> DataFrame:
+        """Title names can be long, so they join the totals rather than travel with every session."""
         if TITLE_NAME in self.dimensions:
             totals = totals.join(titles.select(TITLE_ID, TITLE_NAME), TITLE_ID)
         return totals.select(*self.schema)
@@ -74,9 +87,43 @@ TITLE_MART = Mart(
 
 MARTS = (CONTENT_TYPE_MART, GEO_MART, TITLE_MART)
 
+_ALL_GROUPS = list(dict.fromkeys(name for mart in MARTS for name in mart.groups))
+
 
 def build_marts(log: DataFrame, catalog: DataFrame) -> dict[Mart, DataFrame]:
-    """All three marts, from sessions that are cleaned and stored once."""
+    """All three marts, from sessions that are cleaned and added up once."""
     titles = unique_titles(catalog)
-    sessions = store(unique_sessions(log, titles.drop(TITLE_NAME)).drop("audition_id"), "sessions")
-    return {mart: mart.aggregate(sessions, titles) for mart in MARTS}
+    sessions = unique_sessions(log, titles.drop(TITLE_NAME))
+    listeners = stack(map(_totals_per_listener, _gather_listeners(sessions, log)))
+    totals = listeners.groupBy("mart", *_ALL_GROUPS, BUSINESS_DATE).agg(
+        F.sum("minutes").alias("total_minutes"),
+        F.sum("sessions").alias("sessions"),
+        F.count("puid").alias("unique_users"),
+    )
+    # With a title's dates side by side, its id and name take little room in any file written from these rows.
+    stored = store(totals.sortWithinPartitions(TITLE_ID, "mart"), "totals")
+    return {mart: mart.from_totals(stored.where(F.col("mart") == number), titles) for number, mart in enumerate(MARTS)}
+
+
+def _gather_listeners(sessions: DataFrame, log: DataFrame) -> list[DataFrame]:
+    """Split the sessions into parts that share no listener on any date.
+
+    Once a listener's day lies in one task, all marts count that listener without a further shuffle. Ranges give
+    a task few dates, and so few totals to pass on, and cut a large date between listeners. Days too large for
+    one task, such as a robot's, form a part of their own, which is reduced before it is shuffled.
+    """
+    if is_small(log):
+        return [sessions]
+    heavy = has_heavy_key(log, _LISTENER_DAY)
+    gathered = sessions.where(~heavy).repartitionByRange(shuffle_partitions(log.sparkSession), *_LISTENER_DAY)
+    return [gathered, sessions.where(heavy)]
+
+
+def _totals_per_listener(sessions: DataFrame) -> DataFrame:
+    """Each listener's share of each row of each `mart`, by its place in `MARTS`. Other marts' groups are null."""
+    in_each_mart = one_row_each(
+        {"mart": number, **{name: F.col(name) if name in mart.groups else None for name in _ALL_GROUPS}}
+        for number, mart in enumerate(MARTS)
+    )
+    shares = sessions.select(*_LISTENER_DAY, "minutes", in_each_mart).groupBy(*_LISTENER_DAY, "mart", *_ALL_GROUPS)
+    return shares.agg(F.sum("minutes").alias("minutes"), F.count("*").alias("sessions"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.operators.core.joins import lookup_join
 from tallyhouse.operators.core.ranking import first_per_group
+from tallyhouse.operators.core.repeats import MAY_REPEAT, flag_repeats
 from tallyhouse.sources.dated_table import BUSINESS_DATE
 
 DATE_TEXT = "msk_business_dt_str"
@@ -46,13 +47,15 @@ def unique_sessions(log: DataFrame, titles: DataFrame) -> DataFrame:
     """One row per date and session id, with the columns of `unique_titles` that were passed in.
 
     Sessions of unknown titles drop out. Of a session's versions the longest stays, and the other fields
-    settle ties, so the result does not depend on row order.
+    settle ties, so the result does not depend on row order. Only sessions that may have several are ranked.
     """
-    known = lookup_join(session_features(log), titles, [TITLE_ID], "inner").select(
-        BUSINESS_DATE, "audition_id", "puid", *titles.columns, *_PLACE, *_AUDIENCE, "is_weekend", "minutes"
+    usable, key = session_features(log), ["audition_id", BUSINESS_DATE]
+    known = lookup_join(flag_repeats(usable, key), titles, [TITLE_ID], "inner", probe=usable).select(
+        BUSINESS_DATE, "audition_id", "puid", *titles.columns, *_PLACE, *_AUDIENCE, "is_weekend", "minutes", MAY_REPEAT
     )
     ties = [F.asc_nulls_last(name) for name in (TITLE_ID, "puid", *_PLACE, *_AUDIENCE)]
-    return first_per_group(known, ["audition_id", BUSINESS_DATE], [F.desc("minutes"), *ties])
+    longest = first_per_group(known.where(MAY_REPEAT), key, [F.desc("minutes"), *ties])
+    return known.where(~F.col(MAY_REPEAT)).unionByName(longest).drop(MAY_REPEAT)
 
 
 def audience_minutes(log: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.core import repeats
 from tallyhouse.operators.core.components import connected_components
 from tallyhouse.operators.core.joins import lookup_join
 from tallyhouse.operators.core.quantiles import exact_percentiles
@@ -95,6 +96,16 @@ def test_first_per_group_is_limited_before_the_shuffle(spark):
     assert tuples(first) == [(0, 98), (1, 99)]
 
 
+@pytest.mark.parametrize("words, single_rows_flagged", [(1 << 19, 0), (1, 1000)], ids=["roomy", "full"])
+def test_flag_repeats_misses_no_repeated_key(large_spark, monkeypatch, words, single_rows_flagged):
+    monkeypatch.setattr(repeats, "_FILTER_WORDS", words)
+    keys = [*range(2000), *range(1000), None, None]
+    flagged = repeats.flag_repeats(frame(large_spark, {"key": "bigint"}, [(key,) for key in keys]), ["key"]).collect()
+    assert Counter(key for key, _ in flagged) == Counter(keys)
+    assert all(flag for key, flag in flagged if key is None or key < 1000)
+    assert sum(flag for _, flag in flagged) == 2002 + single_rows_flagged
+
+
 def test_distinct_reach_counts_an_entity_once_per_group(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (3, "other"), (4, None), (None, "a")]
     source = frame(spark, {"entity": "bigint", "label": "string"}, rows)
